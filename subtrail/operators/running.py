@@ -1,0 +1,36 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    *,
+    within: Sequence[str],
+    block: Column,
+    order: Column,
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over a group's rows up to this one, ties included.
+
+    A plain window would sort each group in one task. Here a group is ordered by ``block`` and
+    then by ``order``; every block is summed on its own, and only the block totals, one row each,
+    meet in a per-group window. The columns ``within`` and the block must not be null.
+
+    ``rows`` is read twice, so it should be a stored table or the result of a shuffle.
+    """
+    blocked = rows.withColumns({"_block": block, "_amount": amount})
+    block_key = [*within, "_block"]
+    totals = blocked.groupBy(*block_key).agg(F.sum("_amount").alias("_total"))
+    through_block = F.sum("_total").over(Window.partitionBy(*within).orderBy("_block"))
+    offsets = totals.select(*block_key, (through_block - F.col("_total")).alias("_offset"))
+    inside_block = F.sum("_amount").over(Window.partitionBy(*block_key).orderBy(order))
+    return (
+        blocked.withColumn("_inside", inside_block)
+        .join(offsets, block_key)
+        .select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias(name))
+    )

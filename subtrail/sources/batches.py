@@ -1,0 +1,23 @@
+"""Batches: the numbered deliveries that a log arrives in."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from subtrail.sources.text import read_filed_lines
+
+# Every batch is a commit of its own, so a run with more than this is taken to be a mistake.
+MAX_BATCHES_PER_RUN = 10_000
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The ``batch_id`` and ``line`` of text files filed in ``batch_id=<n>`` folders."""
+    return read_filed_lines(spark, root, "batch_id bigint")
+
+
+def pending_batches(rows: DataFrame) -> list[int]:
+    """The distinct ``batch_id`` values of the rows, ascending."""
+    batches = rows.select("batch_id").distinct().orderBy("batch_id").take(MAX_BATCHES_PER_RUN + 1)
+    if len(batches) > MAX_BATCHES_PER_RUN:
+        raise ValueError(f"one run takes at most {MAX_BATCHES_PER_RUN} batches")
+    if batches and batches[0].batch_id is None:
+        raise ValueError("every line must have a batch_id")
+    return [batch.batch_id for batch in batches]

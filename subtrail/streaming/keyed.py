@@ -1,0 +1,47 @@
+"""A stored table with one row per key, updated at the cost of the changed rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subtrail.sources.store import Store
+from subtrail.streaming.runner import Change
+
+MAX_PARTS = 8
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of a store in which a later row replaces the earlier one with the same ``key``.
+
+    An update appends its rows as a new part, and reading keeps each key's latest row. Once there
+    are ``MAX_PARTS`` parts, the next update folds them into one.
+    """
+
+    name: str
+    key: str
+    schema: str
+
+    def read(self, store: Store) -> DataFrame:
+        """The current row of every key."""
+        return self.latest(self.revisions(store))
+
+    def revisions(self, store: Store) -> DataFrame:
+        """All stored rows, replaced ones too. Narrow them by key, then pass them to ``latest``."""
+        return store.read(self.name, f"{self.schema}, revision bigint")
+
+    def latest(self, revisions: DataFrame) -> DataFrame:
+        """The row with the greatest revision of each key."""
+        row = F.struct(*revisions.drop("revision").columns)
+        newest = revisions.groupBy(self.key).agg(F.max_by(row, "revision").alias("row"))
+        return newest.select("row.*")
+
+    def stage_update(self, store: Store, rows: DataFrame) -> Change:
+        """Stage the insertion or replacement of the given rows, at most one per key."""
+        revision = F.lit(store.commit_no + 1).cast("long")
+        update = rows.withColumn("revision", revision)
+        if len(store.parts(self.name)) < MAX_PARTS:
+            return Change(append={self.name: [store.stage(update)]})
+        folded = self.latest(self.revisions(store).unionByName(update))
+        return Change(replace={self.name: [store.stage(folded.withColumn("revision", revision))]})
