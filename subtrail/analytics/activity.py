@@ -115,51 +115,51 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 
 def activity_profiles(events: DataFrame) -> DataFrame:
-    """Per subscriber, over their distinct times: volume, recency, streaks and gaps."""
-    times = events.select("subscriber", "ts_ms").distinct()
-    times = times.withColumn("day", day_number(F.col("ts_ms")))
-    by_day = Window.partitionBy("subscriber").orderBy("day")
-    days = (
-        times.groupBy("subscriber", "day")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("ts_ms").alias("first_ms"),
-            F.max("ts_ms").alias("last_ms"),
-        )
-        .withColumn("streak", F.col("day") - F.row_number().over(by_day))
-        .withColumn("gap_ms", F.col("first_ms") - F.lag("last_ms").over(by_day))
+    """Per subscriber, over their distinct times: volume, recency, streaks and exact gaps."""
+    subscriber = Window.partitionBy("subscriber")
+    by_day = subscriber.orderBy("day")
+    day_before_ends = F.max("last_ms").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    linked = _daily_gap_counts(events).withColumns(
+        {
+            "gap_ms": F.coalesce("gap_ms", F.col("first_ms") - day_before_ends),
+            "day_no": F.dense_rank().over(by_day).cast("long"),
+        }
+    )
+    streak = Window.partitionBy("subscriber", F.col("day") - F.col("day_no"))
+    gaps = F.sum(F.when(F.isnotnull("gap_ms"), F.col("records")))
+    placed = linked.withColumns(
+        {
+            "streak_days": F.col("day") - F.min("day").over(streak) + 1,
+            "past_middle": 2 * gaps.over(subscriber.orderBy("gap_ms")) - gaps.over(subscriber),
+        }
     )
-    totals = (
+    lower_middle = F.min(F.when(F.col("past_middle") >= 0, F.col("gap_ms")))
+    upper_middle = F.min(F.when(F.col("past_middle") > 0, F.col("gap_ms")))
+    return placed.groupBy("subscriber").agg(
         F.sum("records").alias("records"),
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
+        F.max("day_no").alias("active_days"),
+        F.max("streak_days").alias("longest_streak"),
+        ((lower_middle + upper_middle) / 2).alias("median_gap_ms"),
+        F.max("gap_ms").alias("longest_gap_ms"),
     )
-    streaks = days.groupBy("subscriber", "streak").agg(*totals, F.count("*").alias("days"))
-    profiles = streaks.groupBy("subscriber").agg(
-        *totals, F.sum("days").alias("active_days"), F.max("days").alias("longest_streak")
-    )
-    in_day = Window.partitionBy("subscriber", "day").orderBy("ts_ms")
-    within_days = times.withColumn("gap_ms", F.col("ts_ms") - F.lag("ts_ms").over(in_day))
-    gaps = within_days.select("subscriber", "gap_ms").union(days.select("subscriber", "gap_ms"))
-    return profiles.join(_gap_statistics(gaps), "subscriber", "left")
 
 
-def _gap_statistics(gaps: DataFrame) -> DataFrame:
-    """The exact median and the maximum of each subscriber's gaps, from a histogram of lengths.
+def _daily_gap_counts(events: DataFrame) -> DataFrame:
+    """Count a subscriber's distinct times per day and gap before them; a day's first has no gap.
 
-    Gaps add up to the subscriber's time span T, so they take at most sqrt(2T) distinct lengths.
+    A day's gaps add up to less than a day, so in whole seconds they take at most 415 lengths.
     """
-    lengths = gaps.where(F.col("gap_ms").isNotNull()).groupBy("subscriber", "gap_ms").count()
-    subscriber = Window.partitionBy("subscriber")
-    placed = lengths.withColumns(
-        {
-            "through": F.sum("count").over(subscriber.orderBy("gap_ms")),
-            "gaps": F.sum("count").over(subscriber),
-        }
-    )
-    before = F.col("through") - F.col("count")
-    in_middle = F.col("gaps").between(2 * before, 2 * F.col("through"))
-    return placed.groupBy("subscriber").agg(
-        F.avg(F.when(in_middle, F.col("gap_ms"))).alias("median_gap_ms"),
-        F.max("gap_ms").alias("longest_gap_ms"),
+    times = events.select("subscriber", "ts_ms").distinct()
+    in_day = Window.partitionBy("subscriber", "day").orderBy("ts_ms")
+    return (
+        times.withColumn("day", day_number(F.col("ts_ms")))
+        .withColumn("gap_ms", F.col("ts_ms") - F.lag("ts_ms").over(in_day))
+        .groupBy("subscriber", "day", "gap_ms")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("ts_ms").alias("first_ms"),
+            F.max("ts_ms").alias("last_ms"),
+        )
     )

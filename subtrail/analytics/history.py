@@ -1,8 +1,9 @@
 """Views and audits of stored history cells. None of them changes the history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtrail.functions.times import UTC
 from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     COLUMN,
@@ -61,6 +62,29 @@ def column_inventory(cells: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     )
 
 
+def load_inventory(cells: DataFrame) -> DataFrame:
+    """Per load: what it stores, how much of that readers see, and what compaction would free."""
+    per_load = cells.groupBy("load_id", *VERSION).agg(
+        F.count("*").alias("cells"),
+        F.sum(F.octet_length("value")).alias("bytes"),
+        F.octet_length(F.max(precedence(cells))["value"]).alias("winner_bytes"),
+    )
+    is_visible = F.col("load_id") == F.max("load_id").over(Window.partitionBy(*VERSION))
+    visible_bytes = F.when(F.col("is_visible"), F.col("winner_bytes")).otherwise(0)
+    return (
+        per_load.withColumn("is_visible", is_visible)
+        .groupBy("load_id")
+        .agg(
+            F.sum("cells").alias("stored_cells"),
+            F.count_if("is_visible").alias("visible_cells"),
+            F.sum("bytes").alias("stored_bytes"),
+            F.sum(F.col("bytes") - visible_bytes).alias("reclaimable_bytes"),
+            F.min("ts_ms").alias("oldest_ms"),
+            F.max("ts_ms").alias("newest_ms"),
+        )
+    )
+
+
 def range_fill(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """How full each key range is, empty ones included, from cells with their ``range_id``."""
     rows = cells.groupBy("range_id", "row_key").agg(
@@ -105,11 +129,16 @@ def visible_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def rollback_effects(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The versions that withdrawing a load ``removed``, or ``restored`` to an earlier value."""
-    effect = F.when(F.col("value_after").isNull(), "removed").otherwise("restored")
-    changed = visible_differences(before, after)
-    return changed.select(*VERSION, effect.alias("effect"), "value_before", "value_after")
+def rollback_effects(withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The versions that withdrawing some cells ``removed``, or ``restored`` to an earlier value."""
+    cells = _tagged(withdrawn, remaining)
+    before, after = F.col("value_before"), F.col("value_after")
+    versions = cells.groupBy(*VERSION).agg(
+        _visible_value(cells, F.lit(True)).alias("value_before"),
+        _visible_value(cells, F.col("is_second")).alias("value_after"),
+    )
+    effect = F.when(after.isNull(), "removed").otherwise("restored").alias("effect")
+    return versions.where(~before.eqNullSafe(after)).select(*VERSION, effect, before, after)
 
 
 def load_preview(cells: DataFrame, incoming: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
@@ -138,7 +167,7 @@ def load_preview(cells: DataFrame, incoming: DataFrame, n: int = MAX_VERSIONS) -
     return counts.join(survivors, "row_key").select("row_key", *outcomes, pushed_out)
 
 
-def integrity_faults(cells: DataFrame) -> DataFrame:
+def integrity_faults(cells: DataFrame, tz: str = UTC) -> DataFrame:
     """The visible log records whose key or version time disagrees with their own line."""
     stored = merge_loads(log_column(cells)).select(
         "row_key", F.col("ts_ms").alias("stored_ms"), F.col("value").alias("line")
@@ -149,7 +178,7 @@ def integrity_faults(cells: DataFrame) -> DataFrame:
         .when(F.col("tel") != F.col("row_key"), "wrong_key")
         .when(offset != 0, "wrong_time")
     )
-    checked = with_event_time(to_records(stored)).select(
+    checked = with_event_time(to_records(stored), tz).select(
         "row_key",
         F.col("stored_ms").alias("ts_ms"),
         fault.alias("fault"),
@@ -159,11 +188,18 @@ def integrity_faults(cells: DataFrame) -> DataFrame:
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.withColumn("side", F.lit("before")).unionByName(
-        after.withColumn("side", F.lit("after")), allowMissingColumns=True
+    cells = _tagged(before, after)
+    return cells.groupBy(*VERSION).agg(
+        _visible_value(cells, ~F.col("is_second")).alias("value_before"),
+        _visible_value(cells, F.col("is_second")).alias("value_after"),
     )
-    visible = (
-        F.max(F.when(F.col("side") == side, precedence(both)))["value"].alias(f"value_{side}")
-        for side in ("before", "after")
+
+
+def _tagged(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.withColumn("is_second", F.lit(False)).unionByName(
+        second.withColumn("is_second", F.lit(True)), allowMissingColumns=True
     )
-    return both.groupBy(*VERSION).agg(*visible)
+
+
+def _visible_value(cells: DataFrame, among: Column) -> Column:
+    return F.max(F.when(among, precedence(cells)))["value"]

@@ -70,7 +70,7 @@ def key_variants(lines: DataFrame) -> DataFrame:
     )
     split = groups.where(F.col("spellings") > 1)
     is_main = (F.col("key") == F.col("main_key")).alias("is_main")
-    joined = lookup_join(spellings, split, ["normal_key"], spread=F.col("key"))
+    joined = lookup_join(spellings, split, ["normal_key"], spread=F.col("key"), size="spellings")
     return joined.select("key", "normal_key", "cnt", "group_cnt", is_main)
 
 
@@ -84,9 +84,9 @@ def lost_versions(lines: DataFrame) -> DataFrame:
     winners = events.groupBy(*version).agg(
         F.max("line").alias("kept_line"), F.count("*").alias("lines")
     )
-    contested = materialize(winners.where(F.col("lines") > 1).drop("lines"), "contested-versions")
+    contested = materialize(winners.where(F.col("lines") > 1), "contested-versions")
     return (
-        lookup_join(events, contested, version, spread=F.col("line_id"))
+        lookup_join(events, contested, version, spread=F.col("line_id"), size="lines")
         .where(F.col("line") != F.col("kept_line"))
         .groupBy(F.col("line").alias("lost_line"), *version, "kept_line")
         .agg(F.count("*").alias("copies"))
@@ -100,18 +100,22 @@ def file_groups(lines: DataFrame) -> DataFrame:
     A record links each of its files to the least of them, its home, so a record in k files gives
     k - 1 links rather than all pairs. It counts towards the group through its home file.
     """
-    events = to_events(lines)
-    records = events.groupBy("line").agg(
-        F.min("file_path").alias("home"), F.max("file_path").alias("last_file")
+    texts = to_events(lines).groupBy("line")
+    records = texts.agg(
+        F.min("file_path").alias("home"),
+        F.when(F.min("file_path") != F.max("file_path"), F.col("line")).alias("shared_line"),
+        F.count("*").alias("copies"),
+    )
+    # A shared record keeps its own row; the others collapse to one row per file.
+    homes = records.groupBy("home", F.col("shared_line").alias("line")).agg(
+        F.count("*").alias("records"), F.sum("copies").alias("copies")
     )
-    resent_line = F.when(F.col("home") != F.col("last_file"), F.col("line")).alias("line")
-    homes = records.groupBy("home", resent_line).agg(F.count("*").alias("records"))
     homes = materialize(homes, "record-homes")
-    resent = homes.where(F.col("line").isNotNull()).select("line", "home")
-    links = lookup_join(lines, resent, ["line"], spread=F.col("line_id"))
+    shared = homes.where(F.col("line").isNotNull())
+    links = lookup_join(lines, shared, ["line"], spread=F.col("line_id"), size="copies")
     roots = connected_components(links.select("file_path", "home")).toDF("file_path", "root")
 
-    per_file = homes.groupBy(F.col("home").alias("file_path")).agg(F.sum("records").alias("records"))
+    per_file = homes.groupBy("home").sum("records").toDF("file_path", "records")
     members = (
         lines.select("file_path")
         .distinct()
@@ -123,5 +127,6 @@ def file_groups(lines: DataFrame) -> DataFrame:
     groups = members.groupBy("group_path").agg(
         F.count("*").alias("group_files"), F.zeroifnull(F.sum("records")).alias("group_records")
     )
-    grouped = salted_join(members, groups, ["group_path"], spread=F.col("file_path"))
+    spread = F.col("file_path")
+    grouped = salted_join(members, groups, ["group_path"], spread=spread, size="group_files")
     return grouped.select("file_path", "group_path", "group_files", "group_records")

@@ -8,9 +8,9 @@ from subtrail.operators.joins import lookup_join
 from subtrail.sources.reports import REPORT, parse_counts
 from subtrail.sources.scratch import materialize
 
-# Order is checked in blocks of 2**22 line ids, then in blocks of blocks. Three levels cover 64 bits.
-_BLOCK_BITS = 22
-_BLOCK_LEVELS = 3
+# Order is checked in blocks of 2**16 line ids, then in blocks of 2**24 of those, and last over the
+# at most 2**24 blocks that a report's 64-bit ids can then fall into.
+_BLOCK_BITS = (16, 24)
 
 
 def unsound_reports(report_lines: DataFrame) -> DataFrame:
@@ -86,8 +86,7 @@ def _rank_order(counts: DataFrame) -> DataFrame:
         F.col("cnt").alias("greatest"),
         F.lit(True).alias("is_ranked"),
     )
-    for level in range(1, _BLOCK_LEVELS + 1):
-        block = F.shiftright("place", _BLOCK_BITS) if level < _BLOCK_LEVELS else F.lit(0)
+    for block in [*(F.shiftright("place", bits) for bits in _BLOCK_BITS), F.lit(0)]:
         in_order = Window.partitionBy(*REPORT, "block").orderBy("place")
         least_before = F.min("least").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pieces = (

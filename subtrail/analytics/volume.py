@@ -8,6 +8,7 @@ from subtrail.functions.times import MINUTE_MS, SECOND_MS, day_number, day_to_da
 from subtrail.operators.counts import count_by_subscriber, key_by_subscriber, with_rank
 from subtrail.operators.records import drop_empty, to_events, to_records
 from subtrail.operators.spells import merge_spans, to_spans
+from subtrail.sources.scratch import materialize
 
 
 def count_pairs(lines: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def counts_without_repeats(lines: DataFrame) -> DataFrame:
             F.count_if("in_several_files").alias("cross_file"),
         )
     )
-    return with_rank(counts, by="distinct_cnt", name="distinct_rank")
+    return with_rank(materialize(counts, "counts"), by="distinct_cnt", name="distinct_rank")
 
 
 def silences(lines: DataFrame, max_pause_ms: int = 30 * MINUTE_MS) -> DataFrame:

@@ -74,7 +74,7 @@ def format_wall_clock(wall_clock: Column, date_separator: str = "-") -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also for times before 1970."""
+    """The exact floor of an integer division, also for times before 1970."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics.reports import sound_counts, unsound_reports
 from subtrail.jobs.reports import UNSOUND_SCHEMA, write_kinds
+from subtrail.operators.batches import pending_batches
 from subtrail.operators.counts import KINDS, count_by_kind, key_by_day
 from subtrail.operators.records import drop_empty, to_records
 from subtrail.sources import files
-from subtrail.sources.batches import pending_batches
 from subtrail.sources.scratch import materialize, scratch_scope
 from subtrail.sources.store import Store
 
@@ -22,6 +22,16 @@ _EDITION_SCHEMA = (
 )
 
 
+def merge_reports(
+    report_lines: DataFrame, lines: DataFrame, log_name: str, totals: str, out: str
+) -> None:
+    """Add a log to the totals of all earlier reports, once, and write both cumulative reports."""
+    files.require_absent(lines.sparkSession, out)
+    start_totals(report_lines, totals)
+    add_log_to_totals(lines, totals, log_name)
+    write_cumulative_reports(lines.sparkSession, totals, out)
+
+
 def start_totals(report_lines: DataFrame, totals: str) -> None:
     """Create the stored totals from earlier reports, unless they exist.
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import UTC
+from subtrail.operators.batches import pending_batches
 from subtrail.operators.records import to_cells, to_events, to_rejected
 from subtrail.operators.versions import cluster_history, dedupe_versions
-from subtrail.sources.batches import pending_batches
 from subtrail.sources.history import (
     CELLS,
     LAST_LOAD_ID,
@@ -90,7 +90,7 @@ def stage_lines(
     Copies of a version are collapsed before cells are sorted, so they never pile up in a task.
     """
     lines = lines.withColumn("load_id", F.col("load_id").cast("long"))
-    cells = cluster_history(dedupe_versions(to_cells(to_events(lines, tz))))
+    cells = cluster_history(dedupe_versions(to_cells(to_events(lines, tz))), within=["load_id"])
     written = {
         CELLS: history.stage_cells(cells),
         REJECTED: history.stage_rejected(to_rejected(lines)),

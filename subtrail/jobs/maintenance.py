@@ -6,20 +6,25 @@ the history as it was. Replaced folders stay on storage for readers that are sti
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.lookups import covered_times
+from subtrail.functions.times import UTC
 from subtrail.operators.joins import lookup_join
+from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     MAX_VERSIONS,
     VERSION,
     cell_spread,
     cluster_history,
+    is_log_record,
     latest_versions,
     merge_loads,
 )
+from subtrail.sketches.quantiles import split_keys
 from subtrail.sources.history import (
     ARCHIVE,
     CELLS,
@@ -27,8 +32,10 @@ from subtrail.sources.history import (
     MERGED_THROUGH,
     RANGES,
     REJECTED,
+    REJECTED_SCHEMA,
     History,
     load_of,
+    with_filed_load,
 )
 from subtrail.sources.scratch import materialize, scratch_scope
 
@@ -52,6 +59,36 @@ def recluster(spark: SparkSession, table: str, ranges: DataFrame) -> None:
     _commit_merged(history, {CELLS: cells, RANGES: [history.stage(ranges)]})
 
 
+@scratch_scope()
+def rebalance(spark: SparkSession, table: str, range_count: int) -> None:
+    """Recluster the history into up to ``range_count`` key ranges of about equal size.
+
+    A row key is never split, so a very large one leaves fewer ranges.
+    """
+    splits = split_keys(History.open(spark, table).cells(), range_count)
+    first = spark.range(1, numPartitions=1).select("id", F.lit(""))
+    starts = first.union(splits).toDF("range_id", "start_key")
+    ranges = starts.groupBy("start_key").agg(F.min("range_id").alias("range_id"))
+    recluster(spark, table, materialize(ranges, "key-ranges"))
+
+
+def refile(spark: SparkSession, table: str, tz: str = UTC) -> None:
+    """Store each visible log record under the key and time that its own line names.
+
+    This mends loads that ran in the wrong zone or mangled keys. A line without an event time
+    stays where it is. If a moved record meets another, the later load wins as always.
+    """
+    history = History.open(spark, table)
+    visible = merge_loads(history.cells())
+    lines = visible.withColumnRenamed("ts_ms", "stored_ms").withColumn(
+        "line", F.when(is_log_record(), F.col("value"))
+    )
+    refiled = with_event_time(to_records(lines), tz).withColumns(
+        {"row_key": F.nvl2("ts_ms", "tel", "row_key"), "ts_ms": F.coalesce("ts_ms", "stored_ms")}
+    )
+    _commit_merged(history, {CELLS: _stage_merged(history, merge_loads(refiled))})
+
+
 @scratch_scope()
 def apply_retention(
     spark: SparkSession, table: str, keep_from_ms: int, n: int = MAX_VERSIONS
@@ -92,18 +129,35 @@ def roll_back(spark: SparkSession, table: str, load_id: int) -> None:
 def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     """Delete the cells that ``erase`` requests cover from every load and from the archive.
 
-    Replaced cells go too, so no older value shows again. Only loads that hold a covered cell are
-    rewritten. Their old files are deleted if this run wrote them; the unused folders of earlier
-    runs are returned, and the erasure is complete once the storage's owner has removed those.
+    Replaced cells go too, so no older value shows again. Rejected lines have no time, and go if
+    a request for their subscriber has no bounds. Only loads that hold such rows are rewritten.
+
+    Their old files are deleted if this run wrote them. The unused folders of earlier runs are
+    returned instead, and the erasure is complete once the storage's owner has removed those.
     """
     history = History.open(spark, table)
     spans = requests.where(F.col("request_type") == "erase")
     stored = history.cells().unionByName(history.archive())
     covered = materialize(covered_times(stored, spans), "covered-times")
-    cleaned = {
-        name: _without_covered(history, history.parts(name), covered) for name in (CELLS, ARCHIVE)
-    }
-    history.commit(replace=cleaned)
+    unbounded = spans.where(F.isnull("from_ms") & F.isnull("until_ms"))
+    forgotten = unbounded.select(F.col("row_key").alias("tel")).distinct()
+
+    def match_cells(parts: list[str], how: str) -> DataFrame:
+        cells = with_filed_load(history.cells(parts=parts))
+        return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=cell_spread())
+
+    def match_rejected(parts: list[str], how: str) -> DataFrame:
+        lines = with_filed_load(history.read_parts(parts, REJECTED_SCHEMA))
+        matched = lookup_join(to_records(lines), forgotten, ["tel"], how, spread=F.col("line"))
+        return matched.select(lines.columns)
+
+    history.commit(
+        replace={
+            CELLS: _purged(history.parts(CELLS), match_cells, history.stage_cells),
+            ARCHIVE: _purged(history.parts(ARCHIVE), match_cells, history.stage_cells),
+            REJECTED: _purged(history.parts(REJECTED), match_rejected, history.stage_rejected),
+        }
+    )
     history.remove_own_unused()
     unused = history.unused_paths()
     for path in unused:
@@ -111,20 +165,17 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     return unused
 
 
-def _without_covered(history: History, parts: list[str], covered: DataFrame) -> list[str]:
-    """The parts, with those that hold a covered cell exchanged for staged copies that do not."""
-
-    def matched(chosen: list[str], how: str) -> DataFrame:
-        cells = history.filed_cells(chosen)
-        return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=cell_spread())
-
+def _purged(
+    parts: list[str],
+    match: Callable[[list[str], str], DataFrame],
+    stage: Callable[[DataFrame], dict[int, str]],
+) -> list[str]:
+    """The parts, with those that hold a matching row exchanged for staged copies that do not."""
     if not parts:
         return []
-    hit = {row.load for row in matched(parts, "left_semi").select("load").distinct().collect()}
+    hit = {row.load for row in match(parts, "left_semi").select("load").distinct().collect()}
     touched = [part for part in parts if load_of(part) in hit]
-    if not touched:
-        return parts
-    rewritten = history.stage_cells(matched(touched, "left_anti"))
+    rewritten = stage(match(touched, "left_anti")) if touched else {}
     return [part for part in parts if load_of(part) not in hit] + list(rewritten.values())
 
 

@@ -4,7 +4,7 @@ The model is ``events(subscriber, date) = rate(subscriber) * index(date)``, over
 subscriber's first event to their last. It is fitted by updating rates and indexes in turn.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import day_number, day_to_date
@@ -21,21 +21,16 @@ def demand_index(events: DataFrame, iterations: int = 10) -> DataFrame:
     Subscribers with the same first and last date share a divisor, so they are summed into one
     *stay* up front. The log is read once; the iterations only touch stays and dates.
     """
+    if iterations < 1:
+        raise ValueError(f"at least one iteration is needed, not {iterations}")
     summary = materialize(_summarise(events), "stays-and-dates")
-    stays = summary.where(~F.col("is_date"))
-    dates = summary.where("is_date").select(F.col("first_day").alias("day"), "events")
-    indexed = dates.withColumn("demand_index", F.lit(1.0))
+    stays = summary.where("NOT is_date")
+    dates = summary.where("is_date").selectExpr("first_day AS day", "events")
+    indexed = _stored_with_totals(dates.withColumn("demand_index", F.lit(1.0)))
     for _ in range(iterations):
-        rated = _sum_over_present(dates, _rates(stays, indexed), "rate")
-        index = F.col("events") / F.col("rate").cast("double")
-        indexed = materialize(rated.select("day", "events", index.alias("demand_index")), "indexes")
-    present = _sum_over_present(dates, stays, "subscribers").drop("events")
-    return indexed.join(present, "day").select(
-        day_to_date(F.col("day")).alias("event_date"),
-        "events",
-        F.col("subscribers").alias("present"),
-        "demand_index",
-    )
+        indexed = _stored_with_totals(_indexes(dates, _rates(stays, indexed)))
+    event_date = day_to_date(F.col("day")).alias("event_date")
+    return indexed.select(event_date, "events", "present", "demand_index")
 
 
 def _summarise(events: DataFrame) -> DataFrame:
@@ -55,27 +50,36 @@ def _summarise(events: DataFrame) -> DataFrame:
     )
 
 
+def _stored_with_totals(indexed: DataFrame) -> DataFrame:
+    """Store the indexes, one row per calendar date, with their sums before and through each."""
+    index = f"CAST(demand_index AS {_EXACT})"
+    through = f"sum({index}) OVER (ORDER BY day)"
+    totals = f"struct({through} - {index} AS before, {through} AS through) AS totals"
+    return materialize(indexed.selectExpr("*", totals), "indexes")
+
+
 def _rates(stays: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Each stay's summed rate: its events over the summed indexes of its dates."""
-    index = F.col("demand_index").cast(_EXACT)
-    totals = indexed.select("day", index.alias("own"), _to_date(index).alias("through"))
-    first, last = totals.alias("first"), totals.alias("last")
-    exposure = (F.col("last.through") - F.col("first.through") + F.col("first.own")).cast("double")
+    """Add each stay's summed ``rate``: its events over the summed indexes of its dates."""
+    totals = indexed.select("day", "totals")
+    exposure = "CAST(at_last.through - at_first.before AS double)"
     return (
-        stays.join(first, F.col("first_day") == F.col("first.day"))
-        .join(last, F.col("last_day") == F.col("last.day"))
-        .select("first_day", "last_day", (F.col("events") / exposure).cast(_EXACT).alias("rate"))
+        stays.join(totals.toDF("first_day", "at_first"), "first_day")
+        .join(totals.toDF("last_day", "at_last"), "last_day")
+        .selectExpr("*", f"CAST(events / {exposure} AS {_EXACT}) AS rate")
     )
 
 
-def _sum_over_present(dates: DataFrame, stays: DataFrame, name: str) -> DataFrame:
-    """Add to each date the sum of the column ``name`` over the stays that include it."""
-    moves = F.stack(F.lit(2), "first_day", name, F.col("last_day") + 1, -F.col(name))
-    changes = dates.unionByName(stays.select(moves.alias("day", name)), allowMissingColumns=True)
-    daily = changes.groupBy("day").agg(F.sum("events").alias("events"), F.sum(name).alias(name))
-    return daily.withColumn(name, _to_date(F.col(name))).where(F.col("events").isNotNull())
-
-
-def _to_date(amount: Column) -> Column:
-    """A running total over a frame with one row per calendar date."""
-    return F.sum(amount).over(Window.orderBy("day"))
+def _indexes(dates: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each date's events over the summed rates of the stays that have begun and not yet ended."""
+    moves = rates.selectExpr(
+        "stack(2, first_day, rate, subscribers, last_day + 1, -rate, -subscribers)"
+        " AS (day, rate, subscribers)"
+    )
+    daily = dates.unionByName(moves, allowMissingColumns=True).groupBy("day")
+    summed = daily.sum("events", "rate", "subscribers").toDF("day", "events", "rate", "subscribers")
+    return summed.selectExpr(
+        "day",
+        "events",
+        "sum(subscribers) OVER (ORDER BY day) AS present",
+        "try_divide(events, CAST(sum(rate) OVER (ORDER BY day) AS double)) AS demand_index",
+    ).where("events IS NOT NULL")

@@ -1,8 +1,11 @@
 """Groups of subscribers with similar daily rhythms, learned by k-means."""
 
+import json
 import logging
+from itertools import pairwise
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ log = logging.getLogger(__name__)
 HOURS = 24
 
 _SEEDS = range(5)
+_MODEL_SCHEMA = "segment int, centre array<double>"
 
 
 def daily_rhythms(events: DataFrame, min_events: int = 20) -> DataFrame:
@@ -32,50 +36,65 @@ def daily_rhythms(events: DataFrame, min_events: int = 20) -> DataFrame:
 
 
 def learn_segments(rhythms: DataFrame, model_path: str, k: int = 4) -> None:
-    """Learn ``k`` segments from stored rhythms, of which there must be some, and store them.
+    """Learn up to ``k`` segments from stored rhythms, and store each one's centre."""
+    centres = [row.profile for row in rhythms.select("profile").distinct().take(k + 1)]
+    if len(centres) > k:
+        centres = _fit_centres(rhythms, k)
+    spark = rhythms.sparkSession
+    numbered = F.posexplode(_literal(sorted(centres))).alias("segment", "centre")
+    with files.new_output(spark, model_path) as draft:
+        spark.range(1, numPartitions=1).select(numbered).write.parquet(draft)
 
-    K-means can settle badly. While it fits worse than simply grouping subscribers by the busiest
-    of ``k`` parts of the day, it is restarted with another seed, and the best fit is kept.
+
+def assign_segments(rhythms: DataFrame, model_path: str) -> DataFrame:
+    """Give each subscriber, known or new, the nearest stored ``segment``.
+
+    ``sq_distance`` is the squared distance to the mean profile of that segment's members here.
     """
-    plain = _with_distance(rhythms.withColumn("segment", _busiest_part(k)))
-    plain_cost = plain.agg(F.sum("sq_distance")).first()[0]
-    if plain_cost is None:
-        raise ValueError("no subscriber has enough events to learn segments from")
+    model = rhythms.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_path)
+    centres = _literal([row.centre for row in sorted(model.collect())])
+    distances = F.transform(centres, _distance_to)
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    assigned = rhythms.withColumn("segment", nearest)
+    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)))
+    one_row_per_segment = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
+    return assigned.join(one_row_per_segment, "segment", "left").select(
+        "subscriber", "events", "segment", _distance_to(F.col("mean")).alias("sq_distance")
+    )
+
+
+def _fit_centres(rhythms: DataFrame, k: int) -> list[list[float]]:
+    """K-means can settle badly, so it gets further seeds while a plain grouping fits better."""
+    points = rhythms.select(array_to_vector(F.col("profile")).alias("features"))
+    plain_cost = _plain_cost(rhythms, k)
     fits = []
     for seed in _SEEDS:
-        learner = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="segment")
-        fits.append(learner.fit(rhythms))
+        fits.append(KMeans(k=k, seed=seed, tol=1e-3).fit(points))
         if fits[-1].summary.trainingCost <= plain_cost * 1.01:
             break
     else:
         log.warning("the segments fit worse than grouping by the busiest part of the day")
-    with files.new_output(rhythms.sparkSession, model_path) as draft:
-        min(fits, key=lambda fit: fit.summary.trainingCost).save(draft)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def assign_segments(rhythms: DataFrame, model_path: str) -> DataFrame:
-    """Give each subscriber, known or new, the nearest stored ``segment``.
+def _plain_cost(rhythms: DataFrame, parts: int) -> float:
+    """The summed squared distances if subscribers are grouped by their busiest part of the day."""
+    edges = [HOURS * part // parts for part in range(parts + 1)]
+    shares = F.array(*(_total(F.slice("profile", a + 1, b - a)) for a, b in pairwise(edges)))
+    busiest = F.array_position(shares, F.array_max(shares))
+    hours = rhythms.withColumn("part", busiest).select("part", F.posexplode("profile"))
+    scatter = hours.groupBy("part", "pos").agg((F.var_pop("col") * F.count("*")).alias("scatter"))
+    return scatter.agg(F.sum("scatter")).first()[0]
 
-    ``sq_distance`` is the squared distance to the mean profile of that segment's members here.
-    """
-    assigned = _with_distance(KMeansModel.load(model_path).transform(rhythms))
-    return assigned.select("subscriber", "events", "segment", "sq_distance")
 
+def _distance_to(centre: Column) -> Column:
+    return _total(F.zip_with("profile", centre, lambda share, usual: (share - usual) ** 2))
 
-def _busiest_part(parts: int) -> Column:
-    shares = F.array(
-        *(
-            sum(F.col("profile")[hour] for hour in range(HOURS) if hour * parts // HOURS == part)
-            + F.lit(0.0)
-            for part in range(parts)
-        )
-    )
-    return F.array_position(shares, F.array_max(shares)) - 1
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
-    one_row_per_segment = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(one_row_per_segment, "segment").withColumn("sq_distance", distance)
+
+def _literal(centres: list[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")

@@ -7,11 +7,11 @@ The links never grow in number, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtrail.operators.joins import ROWS_PER_SALT, salted_join
+from subtrail.operators.joins import rows_per_salt, salted_join
 from subtrail.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to ``root``, the least node of its component.
 
     ``links`` has two columns of nodes. Roots themselves get no row.
@@ -23,32 +23,29 @@ def connected_components(links: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -
         settled, link_count = _inspect(edges)
         if settled:
             return edges.withColumnRenamed("peer", "root")
-        # The large star can hand a node the links of all its neighbours, so both steps are salted
-        # as soon as there are enough links to overfill a task.
-        salt_size = rows_per_salt if link_count > rows_per_salt else None
-        edges = materialize(_small_star(_large_star(edges, salt_size), salt_size), "links")
+        salted = link_count > rows_per_salt(links.sparkSession)
+        edges = materialize(_small_star(_large_star(edges, salted), salted), "links")
 
 
-def _large_star(edges: DataFrame, rows_per_salt: int | None) -> DataFrame:
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    upward = edges.select(F.col("peer").alias("node"), F.col("node").alias("peer"))
-    joined = _join_least_peer(upward, edges, rows_per_salt)
-    return joined.select(F.col("peer").alias("node"), F.coalesce("least", "node").alias("peer"))
+    upward = edges.select("peer", "node").toDF("node", "peer")
+    joined = _with_least_peer(upward, edges, salted)
+    return joined.select("peer", F.coalesce("least", "node")).toDF("node", "peer")
 
 
-def _small_star(edges: DataFrame, rows_per_salt: int | None) -> DataFrame:
+def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = _join_least_peer(edges, edges, rows_per_salt)
-    moved = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
-    return joined.select(moved.alias("node"), F.col("least").alias("peer")).distinct()
+    moved = F.coalesce(F.nullif("peer", "least"), "node")
+    joined = _with_least_peer(edges, edges, salted)
+    return joined.select(moved, "least").toDF("node", "peer").distinct()
 
 
-def _join_least_peer(rows: DataFrame, edges: DataFrame, rows_per_salt: int | None) -> DataFrame:
+def _with_least_peer(rows: DataFrame, edges: DataFrame, salted: bool) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("peer").alias("least"))
-    if rows_per_salt is None:
-        return rows.join(least, "node", "left")
-    spread = F.col("peer")
-    return salted_join(rows, least, ["node"], "left", spread=spread, rows_per_salt=rows_per_salt)
+    if salted:
+        return salted_join(rows, least, ["node"], "left", spread=F.col("peer"))
+    return rows.join(least, "node", "left")
 
 
 def _inspect(edges: DataFrame) -> tuple[bool, int]:

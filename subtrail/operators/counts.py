@@ -61,6 +61,8 @@ def with_rank(
 
     Only the distinct counts are ordered, never the keys. Counts that add up to N take at most
     sqrt(2N) distinct values, which is 1.4 million for a trillion lines.
+
+    ``counts`` is read twice, so it should be a stored table.
     """
     greater = Window.partitionBy(*within).orderBy(F.desc(by))
     histogram = counts.groupBy(*within, by).agg(F.count("*").alias("_tied"))

@@ -6,11 +6,11 @@ They support the join types that look at the left rows one by one: ``inner``, ``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT_SETTING = "spark.subtrail.rowsPerSalt"
 
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
@@ -28,18 +28,23 @@ def salted_join(
     how: str = "inner",
     *,
     spread: Column,
-    rows_per_salt: int = ROWS_PER_SALT,
+    size: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, splitting hot keys over tasks.
 
     A key gets one salt per ``rows_per_salt`` of its rows. Rows choose their salt by a hash of
     ``spread``, and the key's lookup rows are repeated for each salt. Other keys are not repeated.
     The list of hot keys is broadcast: at most ``MAX_SALTED_KEYS`` pairs of numbers.
+
+    Finding them takes an extra pass over ``rows``, unless ``size`` names a column of the lookup
+    that already holds each key's number of rows.
     """
     hashed_rows = rows.withColumn("_key_hash", F.xxhash64(*on))
+    hashed_lookup = lookup.withColumn("_key_hash", F.xxhash64(*on))
+    measured, key_rows = (hashed_lookup, F.max(size)) if size else (hashed_rows, F.count("*"))
     hot = F.broadcast(
-        hashed_rows.groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        measured.groupBy("_key_hash")
+        .agg(F.ceil(key_rows / rows_per_salt(rows.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
@@ -51,15 +56,18 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     left = salted(hashed_rows, F.pmod(F.xxhash64(spread), salts))
-    right = salted(
-        lookup.withColumn("_key_hash", F.xxhash64(*on)),
-        F.explode(F.sequence(F.lit(0), salts - 1)),
-    )
+    right = salted(hashed_lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread: Column
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: Column,
+    size: str | None = None,
 ) -> DataFrame:
     """Join without moving ``rows`` if ``lookup`` is measured to be small, else with salts.
 
@@ -67,7 +75,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread=spread)
+    return salted_join(rows, lookup, on, how, spread=spread, size=size)
 
 
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str, *, spread: Column) -> DataFrame:
@@ -83,6 +91,11 @@ def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str, *, spread: Co
     return lookup_join(rows, keys, [key], "left_semi", spread=spread)
 
 
+def rows_per_salt(spark: SparkSession) -> int:
+    """How many rows of one key a join leaves in one task."""
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, "100000"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns, uncompressed, is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

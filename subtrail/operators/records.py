@@ -3,6 +3,8 @@
 The input of each step has a ``line`` column; other columns, such as ``file_path``, pass through.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,30 +30,19 @@ def to_records(lines: DataFrame, *, subscriber_field: int = 1, time_field: int =
 
     Fields count from 0. A missing field is null; one that is present but empty is ``''``.
     """
-    leading = split_fields(F.col("line"), max(subscriber_field, time_field) + 2)
-    return lines.withColumns(
-        {
-            "n_fields": field_count(split_fields(F.col("line"))),
-            "tel": F.get(leading, subscriber_field),
-            "time_text": F.get(leading, time_field),
-        }
-    )
+    return lines.withColumns(_field_columns(subscriber_field, time_field))
 
 
 def with_event_time(records: DataFrame, tz: str = UTC) -> DataFrame:
     """Add ``wall_clock`` and its instant ``ts_ms`` in the zone ``tz``; null without a time."""
-    stamped = records.withColumn("_stamp", time_stamp(F.col("time_text")))
-    # Catalyst copies a projected expression into every filter on its result. It cannot do that
-    # through a generator, so each time is parsed once.
-    parsed_once = F.explode(F.array(stamp_to_wall_clock(F.col("_stamp"))))
-    timed = stamped.withColumn("wall_clock", parsed_once).drop("_stamp")
-    return timed.withColumn("ts_ms", wall_clock_to_ms(F.col("wall_clock"), tz))
+    for name, column in _time_steps(tz):
+        records = records.withColumn(name, column)
+    return records.drop("_stamp")
 
 
 def with_reason(records: DataFrame) -> DataFrame:
     """Add the ``reason`` why a timed record cannot be loaded, or null if it can."""
-    reason = F.when(F.col("time_text").isNull(), TOO_FEW_FIELDS).otherwise(BAD_TIME)
-    return records.withColumn("reason", F.when(F.col("wall_clock").isNull(), reason))
+    return records.withColumn("reason", _reason())
 
 
 def parse_lines(lines: DataFrame, tz: str = UTC) -> DataFrame:
@@ -95,3 +86,35 @@ def rejection_counts() -> list[Column]:
     """Aggregates that count parsed records per reason, each named after its reason."""
     reasons = (TOO_FEW_FIELDS, BAD_TIME)
     return [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]
+
+
+# Building an expression costs many calls into the JVM. Nearly every job and every delivery of a
+# stream needs the following ones, so they are built once.
+
+
+@cache
+def _field_columns(subscriber_field: int, time_field: int) -> dict[str, Column]:
+    line = F.col("line")
+    leading = split_fields(line, max(subscriber_field, time_field) + 2)
+    return {
+        "n_fields": field_count(split_fields(line)),
+        "tel": F.get(leading, subscriber_field),
+        "time_text": F.get(leading, time_field),
+    }
+
+
+@cache
+def _time_steps(tz: str) -> list[tuple[str, Column]]:
+    return [
+        ("_stamp", time_stamp(F.col("time_text"))),
+        # Catalyst copies a projected expression into every filter on its result. It cannot do
+        # that through a generator, so each time is parsed once.
+        ("wall_clock", F.explode(F.array(stamp_to_wall_clock(F.col("_stamp"))))),
+        ("ts_ms", wall_clock_to_ms(F.col("wall_clock"), tz)),
+    ]
+
+
+@cache
+def _reason() -> Column:
+    reason = F.when(F.isnull("time_text"), TOO_FEW_FIELDS).otherwise(BAD_TIME)
+    return F.when(F.isnull("wall_clock"), reason)

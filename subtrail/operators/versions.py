@@ -4,6 +4,8 @@ A *column* is a row key, family and qualifier. A *version* is a column and a tim
 cells may hold the same version, and readers see one of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ VERSION = (*COLUMN, "ts_ms")
 MAX_VERSIONS = 100
 
 
+def is_log_record() -> Column:
+    """Whether a cell holds a log record, rather than something from another writer."""
+    return (F.col("family") == LOG_FAMILY) & (F.col("qualifier") == LOG_QUALIFIER)
+
+
 def log_column(cells: DataFrame) -> DataFrame:
-    """The cells that hold log records, without those of other writers."""
-    return cells.where((F.col("family") == LOG_FAMILY) & (F.col("qualifier") == LOG_QUALIFIER))
+    """The cells that hold log records."""
+    return cells.where(is_log_record())
 
 
 def origin_columns(cells: DataFrame) -> list[str]:
@@ -79,14 +86,17 @@ def history_order() -> list[Column]:
     return [*(F.asc(name) for name in COLUMN), F.desc("ts_ms")]
 
 
-def cluster_history(cells: DataFrame, num_files: int | None = None) -> DataFrame:
+def cluster_history(
+    cells: DataFrame, num_files: int | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Sort cells into partitions of about equal size that do not overlap in history order.
 
-    Time is part of the boundaries, so a hot subscriber spreads over several partitions.
+    Time is part of the boundaries, so a hot subscriber spreads over several partitions. The
+    columns ``within`` come first in the order, which keeps loads that are written together apart.
     """
     partitions = [] if num_files is None else [num_files]
-    ranged = cells.repartitionByRange(*partitions, *history_order())
-    return ranged.sortWithinPartitions(*history_order())
+    order = [*within, *history_order()]
+    return cells.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
 
 
 def render_history(cells: DataFrame, tz: str = UTC) -> DataFrame:

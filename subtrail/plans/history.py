@@ -41,6 +41,22 @@ FROM numbered GROUP BY family, qualifier
 """
 
 
+def history_load_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show per load how much is stored, still visible and reclaimable, to decide on compaction."""
+    return history.load_inventory(read_table(spark, sf_dir, "history_cells"))
+
+
+HISTORY_LOAD_INVENTORY_SQL = f"""
+WITH {VISIBLE},
+shown AS (SELECT load_id, count(*) AS cells, sum(strlen(value)) AS bytes FROM visible GROUP BY ALL)
+SELECT load_id, count(*) AS stored_cells, coalesce(max(cells), 0) AS visible_cells,
+    sum(strlen(value))::BIGINT AS stored_bytes,
+    stored_bytes - coalesce(max(bytes), 0)::BIGINT AS reclaimable_bytes,
+    min(ts_ms) AS oldest_ms, max(ts_ms) AS newest_ms
+FROM history_cells LEFT JOIN shown USING (load_id) GROUP BY load_id
+"""
+
+
 def history_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Derive what each stored load inserted or replaced, for copies of the history to follow."""
     return history.change_feed(read_table(spark, sf_dir, "history_cells"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtrail.analytics.history import range_fill, rollback_effects
+from subtrail.analytics.history import range_fill, rollback_effects, visible_differences
 from subtrail.functions.times import instant_ms
 from subtrail.jobs import maintenance
 from subtrail.operators.versions import COLUMN
-from subtrail.plans.common_sql import NUMBERED_VERSIONS, VISIBLE, visible_of
+from subtrail.plans.common_sql import NUMBERED_VERSIONS, VISIBLE, records_of, visible_of
 from subtrail.sources.dataset import cells_as_history, read_table
 from subtrail.sources.history import CELLS, History, load_of, read_history
 
@@ -52,13 +52,22 @@ FROM history_ranges LEFT JOIN row_sizes USING (range_id) GROUP BY range_id
 """
 
 
+def history_range_rebalance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut the history into up to sixteen new key ranges of about equal size, and show them."""
+    table = cells_as_history(spark, sf_dir).root
+    maintenance.rebalance(spark, table, range_count=16)
+    history = History.open(spark, table)
+    ranges = history.ranges()
+    return ranges.join(range_fill(history.cells("range_id bigint"), ranges), "range_id")
+
+
 def history_load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Withdraw the last load but one, and list what readers now see differently."""
     history = cells_as_history(spark, sf_dir)
-    before = history.cells()
-    if last_two := sorted(map(load_of, history.parts(CELLS)))[-2:]:
-        maintenance.roll_back(spark, history.root, last_two[0])
-    return rollback_effects(before, read_history(spark, history.root))
+    faulty = sorted(history.parts(CELLS), key=load_of)[-2:][:1]
+    if faulty:
+        maintenance.roll_back(spark, history.root, load_of(faulty[0]))
+    return rollback_effects(history.cells(parts=faulty), read_history(spark, history.root))
 
 
 HISTORY_LOAD_ROLLBACK_SQL = f"""
@@ -88,10 +97,10 @@ def history_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 HISTORY_RETENTION_SQL = f"""
 WITH {NUMBERED_VERSIONS},
-judged AS (SELECT *, version_no <= 100 AND ts_ms >= {KEEP_FROM_MS} AS is_kept FROM numbered)
+marked AS (SELECT *, version_no <= 100 AND ts_ms >= {KEEP_FROM_MS} AS is_kept FROM numbered)
 SELECT row_key, family, qualifier, count(*) FILTER (is_kept) AS kept,
     count(*) FILTER (NOT is_kept) AS archived, min(ts_ms) FILTER (is_kept) AS oldest_kept_ms
-FROM judged GROUP BY row_key, family, qualifier
+FROM marked GROUP BY row_key, family, qualifier
 """
 
 
@@ -111,7 +120,7 @@ def history_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 HISTORY_ERASURE_SQL = """
-WITH judged AS (
+WITH marked AS (
     SELECT row_key, ts_ms, EXISTS (
         FROM history_requests request
         WHERE request_type = 'erase' AND request.row_key = cell.row_key
@@ -121,5 +130,27 @@ WITH judged AS (
 )
 SELECT row_key, count(*) FILTER (is_covered) AS erased,
     count(*) FILTER (NOT is_covered) AS remaining, max(ts_ms) FILTER (NOT is_covered) AS newest_ms
-FROM judged GROUP BY row_key
+FROM marked GROUP BY row_key
+"""
+
+
+def history_refile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move records stored under the wrong key or time to where their line says, and list that."""
+    history = cells_as_history(spark, sf_dir)
+    maintenance.refile(spark, history.root)
+    return visible_differences(history.cells(), read_history(spark, history.root))
+
+
+HISTORY_REFILE_SQL = f"""
+WITH {VISIBLE},
+stored AS (SELECT DISTINCT value AS line FROM visible), {records_of("stored")},
+refiled AS (
+    SELECT coalesce(tel, row_key) AS row_key, family, qualifier,
+        coalesce(records.ts_ms, visible.ts_ms) AS ts_ms, value, load_id
+    FROM visible LEFT JOIN records
+        ON line = if(family = 'f' AND qualifier = 'q', value, NULL) AND reason IS NULL
+), {visible_of("refiled", "visible_after")}
+SELECT row_key, family, qualifier, ts_ms, b.value AS value_before, a.value AS value_after
+FROM visible b FULL JOIN visible_after a USING (row_key, family, qualifier, ts_ms)
+WHERE b.value IS DISTINCT FROM a.value
 """

@@ -1,7 +1,6 @@
 """Queries that learn a model from the log and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtrail.functions.times import instant_ms
 from subtrail.models import inactivity, segments
@@ -23,9 +22,6 @@ def daily_demand_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def activity_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn and store four groups of subscribers with similar daily rhythms, and assign them."""
     rhythms = materialize(segments.daily_rhythms(read_events(spark, sf_dir)), "rhythms")
-    if rhythms.isEmpty():
-        unassigned = {"segment": F.lit(0), "sq_distance": F.lit(0.0)}
-        return rhythms.drop("profile").withColumns(unassigned)
     model_path = scratch_path(spark, "segments")
     segments.learn_segments(rhythms, model_path)
     return segments.assign_segments(rhythms, model_path)

@@ -134,12 +134,14 @@ FROM audited this LEFT JOIN audited other ON this.run_id = other.run_id AND this
 def report_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the log's counts to the totals of all sound earlier reports, and rank the sums."""
     folder = scratch_path(spark, "cumulative")
-    totals = f"{folder}/totals"
-    cumulative.start_totals(read_table(spark, sf_dir, "report_lines"), totals)
-    lines = read_table(spark, sf_dir, "log_lines")
-    cumulative.add_log_to_totals(lines, totals, log_name=table_path(sf_dir, "log_lines"))
-    cumulative.write_cumulative_reports(spark, totals, f"{folder}/reports")
-    return with_rank(cumulative.read_totals(spark, totals), within=["kind"])
+    cumulative.merge_reports(
+        read_table(spark, sf_dir, "report_lines"),
+        read_table(spark, sf_dir, "log_lines"),
+        log_name=table_path(sf_dir, "log_lines"),
+        totals=f"{folder}/totals",
+        out=f"{folder}/reports",
+    )
+    return with_rank(cumulative.read_totals(spark, f"{folder}/totals"), within=["kind"])
 
 
 REPORT_MERGE_SQL = f"""

@@ -3,21 +3,17 @@
 The log lands in several deliveries, and the job is stopped and resumed between them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.operators.counts import with_rank
 from subtrail.operators.versions import VERSION, merge_loads
 from subtrail.plans.common_sql import EVENTS, RECORDS
 from subtrail.plans.loads import HISTORY_INCREMENTAL_LOAD_SQL
-from subtrail.sources.dataset import cells_as_history, log_files_as_tree, read_table
+from subtrail.sources.dataset import cells_as_history, read_table
 from subtrail.sources.history import read_history
-from subtrail.sources.scratch import scratch_path, scratch_scope
-from subtrail.sources.text import stream_lines
+from subtrail.sources.scratch import scratch_path
 from subtrail.streaming import alerts, counts, distinct, versions
-from subtrail.streaming.replay import replay_folders, replay_log
+from subtrail.streaming.replay import Start, replay_files, replay_log
 
 
 def stream_subscriber_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,12 +32,7 @@ FROM records GROUP BY subscriber_key
 def stream_daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch a landing folder for raw log files and keep the daily report current."""
     out = scratch_path(spark, "stream")
-    with scratch_scope():
-        replay_folders(
-            spark,
-            log_files_as_tree(spark, sf_dir),
-            lambda landing: counts.start_day_counts(stream_lines(spark, landing), out),
-        )
+    replay_files(read_table(spark, sf_dir, "log_files"), counts.start_day_counts, out)
     return counts.read_current_counts(spark, out)
 
 
@@ -77,13 +68,13 @@ def stream_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_HOURLY_VOLUME_SQL = f"""
 WITH {EVENTS},
-judged AS (
+marked AS (
     SELECT *, coalesce(arrived_at > event_time + INTERVAL 24 HOUR, false) AS is_late FROM events
 )
 SELECT epoch_ms(date_trunc('hour', event_time)) AS hour_ms,
     count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late,
     count(DISTINCT subscriber) FILTER (NOT is_late) AS subscribers
-FROM judged GROUP BY hour_ms
+FROM marked GROUP BY hour_ms
 """
 
 
@@ -131,9 +122,7 @@ FROM windowed GROUP BY window_ms
 """
 
 
-def _replay(
-    spark: SparkSession, sf_dir: str, start: Callable[[DataFrame, str], StreamingQuery]
-) -> str:
+def _replay(spark: SparkSession, sf_dir: str, start: Start) -> str:
     out = scratch_path(spark, "stream")
     replay_log(read_table(spark, sf_dir, "log_lines"), start, out)
     return out

@@ -30,7 +30,8 @@ def daily_top_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
 DAILY_TOP_SUBSCRIBERS_SQL = f"""
 WITH {RECORDS},
 pairs AS (SELECT day_key, subscriber_key AS subscriber, count(*) AS cnt FROM records GROUP BY ALL)
-SELECT day_key, row_number() OVER (PARTITION BY day_key ORDER BY cnt DESC, subscriber)::INT AS place,
+SELECT day_key,
+    row_number() OVER (PARTITION BY day_key ORDER BY cnt DESC, subscriber)::INT AS place,
     subscriber, cnt, cnt / sum(cnt) OVER (PARTITION BY day_key) AS day_share
 FROM pairs QUALIFY place <= 10
 """

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.operators.counts import key_by_subscriber
 from subtrail.operators.records import drop_empty, to_records
 
-# The sketches of the scan's tasks are merged in this many groups before the final merge.
+# The sketches of the scan's tasks are merged in this many groups, whose heads are then added up.
 _MERGE_GROUPS = 256
 
 
@@ -18,18 +18,19 @@ def heavy_subscribers(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
     ``cnt_estimate`` is within a quarter of ``min_share`` times ``total``, the exact number of
     lines. Memory and shuffle depend on ``min_share`` only, not on the number of subscribers.
     """
-    # A sketch of m items is off by at most 3.5 / m of the total.
-    tracked = F.lit(math.ceil(16 / min_share))
+    # A sketch of m items is off by at most 3.5 / m of its lines, and a key outside its top k holds
+    # at most 1 / k of them. Each of the two gets an eighth of min_share.
+    top, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (8, 28))
     keys = key_by_subscriber(to_records(drop_empty(lines)))
-    sketches = keys.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
-        F.call_function("approx_top_k_accumulate", F.col("key"), tracked).alias("sketch"),
+    heads = keys.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.call_function("approx_top_k", "key", top, tracked).alias("head"),
         F.count("*").alias("lines"),
     )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("lines").alias("total"),
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        heads.withColumn("total", F.sum("lines").over(everything))
+        .select(F.inline("head").alias("key", "estimate"), "total")
+        .groupBy("key")
+        .agg(F.sum("estimate").alias("cnt_estimate"), F.max("total").alias("total"))
+        .where(F.col("cnt_estimate") >= 0.75 * min_share * F.col("total"))
     )
-    # No more than 2 / min_share keys can each hold half of min_share.
-    head = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / min_share)))
-    estimates = merged.select(F.inline(head).alias("key", "cnt_estimate"), "total")
-    return estimates.where(F.col("cnt_estimate") >= 0.75 * min_share * F.col("total"))

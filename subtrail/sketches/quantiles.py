@@ -11,8 +11,8 @@ from subtrail.operators.records import to_events
 # Ranks are off by at most one part in this many.
 _ACCURACY = 1000
 
-# Row keys are summarised in this many hash groups, so a summary has at most a million rows.
-_KEY_GROUPS = 1000
+# Row keys are summarised in at most this many groups, so a summary stays within a million rows.
+_MAX_KEY_GROUPS = 1000
 
 
 def arrival_delays(lines: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
@@ -25,13 +25,14 @@ def arrival_delays(lines: DataFrame, percents: Sequence[int] = (50, 90, 95, 99))
     return batches.select("*", pairs).select("batch_id", "percent", "lines", "delay_ms")
 
 
-def split_keys(cells: DataFrame, ranges: int = 16, groups: int = _KEY_GROUPS) -> DataFrame:
+def split_keys(cells: DataFrame, ranges: int = 16) -> DataFrame:
     """The ``ranges - 1`` row keys that cut the cells into ranges of about equal size.
 
-    Keys are counted and hashed into ``groups``. Each group keeps only the keys at which another
+    Keys are counted and hashed into groups. Each group keeps only the keys at which another
     thousandth of its cells is reached, with the cells since the last kept key as their weight.
     A rank among the kept keys is then off by at most a thousandth of all cells.
     """
+    groups = min(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_KEY_GROUPS)
     counts = cells.groupBy("row_key").agg(F.count("*").alias("weight"))
     grouped = counts.withColumn("group", F.pmod(F.xxhash64("row_key"), F.lit(groups)))
     group = Window.partitionBy("group").orderBy("row_key")

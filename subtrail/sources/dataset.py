@@ -5,13 +5,12 @@ its rows were delivered, so that the same jobs can run on it. They change no row
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtrail.operators.records import to_events
-from subtrail.sources import files, task_files
 from subtrail.sources.history import CELL_SCHEMA, RANGE_SCHEMA, History
 from subtrail.sources.reports import REPORT
 from subtrail.sources.scratch import scratch_path
+from subtrail.sources.task_files import write_files
 from subtrail.sources.text import write_lines
 
 LOG_LINE_SCHEMA = (
@@ -56,19 +55,8 @@ def log_as_text(spark: SparkSession, folder: str) -> str:
 
 def log_files_as_tree(spark: SparkSession, folder: str) -> str:
     """Write each row of ``log_files`` as a file below a scratch folder, and return that folder."""
-
-    def write(system, path: str, body: bytes) -> None:
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as target:
-            target.write(body)
-
     root = scratch_path(spark, "log-files")
-    files.make_folder(spark, root)
-    escapes = F.col("file_path").rlike(r"(?:^|/)\.\.(?:/|\z)")
-    failure = F.raise_error(F.format_string("%s leaves its folder", "file_path"))
-    path = F.when(escapes, failure).otherwise(F.concat(F.lit(f"{root}/"), "file_path"))
-    bodies = read_table(spark, folder, "log_files").select(path.alias("path"), "body")
-    task_files.run(task_files.visit_files(bodies, write))
+    write_files(read_table(spark, folder, "log_files"), root)
     return root
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
 
+# Reader options that make unreadable data an error, whatever the session tolerates.
+STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 _own_paths: set[str] = set()
 
 
@@ -20,6 +23,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_location(spark: SparkSession, path: str) -> str:
+    """The authority and path of a location, escaped as in Spark's ``_metadata.file_path``."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)

@@ -9,13 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from subtrail.operators.key_ranges import with_range_id
 from subtrail.operators.versions import cluster_history, dedupe_versions, history_order
 from subtrail.sources import files
+from subtrail.sources.parquet import read_checked
 from subtrail.sources.store import Store
-from subtrail.sources.text import STRICT
 
 CELL_SCHEMA = (
     "row_key string, family string, qualifier string, ts_ms bigint, value string, load_id bigint"
@@ -103,11 +102,6 @@ class History(Store):
         schema = ", ".join([CELL_SCHEMA, "batch_id bigint", *extra_columns])
         return self.read_parts(self.parts(CELLS) if parts is None else parts, schema)
 
-    def filed_cells(self, parts: Sequence[str]) -> DataFrame:
-        """The cells of one or more parts, with the ``load`` that each is filed under."""
-        load = F.regexp_extract("_metadata.file_path", r".*/load=(-?\d+)/", 1).cast("long")
-        return self.cells(parts=parts).withColumn("load", load)
-
     def archive(self) -> DataFrame:
         """The versions that retention has moved out of the history."""
         return self.cells(parts=self.parts(ARCHIVE))
@@ -126,14 +120,16 @@ class History(Store):
         A cell is filed under its ``load_id`` unless a ``load`` column names another part for it,
         as when loads are merged. ``ranges`` overrides the history's own.
         """
-        filed = cells if "load" in cells.columns else cells.withColumn("load", F.col("load_id"))
-        folders = ["load"]
+        folders = {"load": "load" if "load" in cells.columns else "load_id"}
         ranges = self.ranges() if ranges is None else ranges
         if ranges is not None:
-            filed = with_range_id(filed, ranges).withColumn("range", F.col("range_id"))
-            folders.append("range")
+            cells, folders["range"] = with_range_id(cells, ranges), "range_id"
+        # If Catalyst can tell that a folder's value is constant, the writer replaces the sort below
+        # with its own, by folder only. Values that come out of a generator are never constant.
+        values = F.inline(F.array(F.struct(*folders.values()))).alias(*folders)
+        filed = cells.select(*cells.drop("load").columns, values)
         ordered = filed.sortWithinPartitions(*folders, *history_order())
-        return self._parts_by_load(self.stage(ordered, folders))
+        return self._parts_by_load(self.stage(ordered, list(folders)))
 
     def stage_rejected(self, rejected: DataFrame) -> dict[int, str]:
         """Stage rejected lines that have a ``load_id``, and return each load's part."""
@@ -149,6 +145,12 @@ def load_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
+def with_filed_load(scan: DataFrame) -> DataFrame:
+    """Add to a scan of a history's parts the ``load`` that each row is filed under."""
+    load = F.regexp_extract("_metadata.file_path", r".*/load=(-?\d+)/", 1)
+    return scan.withColumn("load", load.cast("long"))
+
+
 def read_history(spark: SparkSession, table: str) -> DataFrame:
     """All stored cells of a history, or of a plain Parquet table of cells.
 
@@ -156,11 +158,7 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
     """
     if not files.children(spark, table):
         return History.open(spark, table).cells()
-    stored = spark.read.options(**STRICT).parquet(table).columns
-    missing = [name for name in StructType.fromDDL(CELL_SCHEMA).names if name not in stored]
-    if missing:
-        raise ValueError(f"{table} is not a table of cells: it lacks {', '.join(missing)}")
-    return spark.read.options(**STRICT).schema(CELL_SCHEMA).parquet(table)
+    return read_checked(spark, table, CELL_SCHEMA)
 
 
 def append_history(cells: DataFrame, table: str) -> int:

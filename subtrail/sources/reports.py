@@ -13,7 +13,8 @@ from subtrail.functions.fields import TAB
 from subtrail.operators.counts import rank_counts
 from subtrail.operators.running import with_running_total
 from subtrail.sources import files
-from subtrail.sources.text import BYTE_ORDER_MARK, STRICT, read_filed_lines, read_lines
+from subtrail.sources.files import STRICT
+from subtrail.sources.text import BYTE_ORDER_MARK, read_filed_lines, read_lines
 
 REPORT = ("run_id", "kind")
 REPORT_FOLDERS = "run_id bigint, kind string"
@@ -46,6 +47,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def read_ranked(spark: SparkSession, path: str, *, archive: bool = False) -> DataFrame:
     """A written report, or archive, with each line's number in its report as ``position``."""
+    if archive and files.exists(spark, path) and not files.children(spark, path):
+        return spark.createDataFrame([], f"{REPORT_FOLDERS}, key string, cnt long, position long")
     report = REPORT if archive else ()
     schema = f"value string, {REPORT_FOLDERS}" if archive else "value string"
     name = F.col("_metadata.file_name")

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from subtrail.sources import files
-from subtrail.sources.text import STRICT
+from subtrail.sources.files import STRICT
 
 _COMMITS = "_commits"
 _DATA = "_data"
@@ -49,9 +49,10 @@ class Store:
 
     def read_parts(self, parts: Sequence[str], schema: str) -> DataFrame:
         """The rows of the given parts, whether staged or committed."""
-        reader = self.spark.read.schema(schema).options(**STRICT, recursiveFileLookup=True)
         if not parts:
+            # The limit tells Catalyst that the frame is empty, so joins with it are planned away.
             return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).options(**STRICT, recursiveFileLookup=True)
         return reader.parquet(*(f"{self.root}/{part}" for part in parts))
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

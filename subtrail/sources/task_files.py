@@ -6,6 +6,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subtrail.sources import files
 
 
 def visit_files(rows: DataFrame, visit: Callable[..., None]) -> DataFrame:
@@ -27,6 +30,22 @@ def visit_files(rows: DataFrame, visit: Callable[..., None]) -> DataFrame:
     return rows.mapInArrow(visit_all, "path string")
 
 
+def write_files(bodies: DataFrame, root: str) -> None:
+    """Publish a new folder that holds each row's ``body`` at its relative ``file_path``."""
+
+    def write(system: FileSystem, path: str, body: bytes) -> None:
+        system.create_dir(path.rpartition("/")[0])
+        with system.open_output_stream(path, compression=None) as target:
+            target.write(body)
+
+    escapes = F.col("file_path").rlike(r"(?:^|/)\.\.(?:/|\z)")
+    failure = F.raise_error(F.format_string("%s leaves its folder", "file_path"))
+    with files.new_output(bodies.sparkSession, root) as draft:
+        files.make_folder(bodies.sparkSession, draft)
+        path = F.when(escapes, failure).otherwise(F.concat(F.lit(f"{draft}/"), "file_path"))
+        run(visit_files(bodies.select(path.alias("path"), "body"), write))
+
+
 def run(rows: DataFrame) -> None:
     """Evaluate every row of a frame and keep none."""
     rows.write.format("noop").mode("append").save()

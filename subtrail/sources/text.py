@@ -8,19 +8,18 @@ with ``_`` or ``.`` are skipped. A missing input or a broken archive is an error
 import re
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from subtrail.sources import files, task_files
+from subtrail.sources.files import STRICT
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Reader options that make unreadable data an error, whatever the session tolerates.
-STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_SYMBOL = r"[*?\[\]{}\\]"
 _UNESCAPED_GLOB_START = r"(?<!\\)[*?\[{]"
 _COMMA_OUTSIDE_BRACES = r",(?![^{]*})"
@@ -38,10 +37,9 @@ def read_lines(
     paths = split_inputs(inputs) if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ValueError("at least one input path is needed")
-    archives = [_bzip2_files(spark, spark.read, path, recursive) for path in paths]
-    task_files.run(_check_bzip2(reduce(DataFrame.unionByName, archives)))
-    scans = [_lines(spark, spark.read, path, recursive) for path in paths]
-    return reduce(DataFrame.unionByName, scans)
+    sources = [_Input(spark, path, recursive) for path in paths]
+    _require_whole(reduce(DataFrame.union, (source.bzip2_files(spark.read) for source in sources)))
+    return reduce(DataFrame.union, (source.lines(spark.read) for source in sources))
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -49,17 +47,19 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
     reader = spark.readStream
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = _lines(spark, reader, landing, recursive=True).select("line")
-    checked = _check_bzip2(_bzip2_files(spark, spark.readStream, landing, recursive=True))
-    return lines.union(checked)
+    source = _Input(spark, landing)
+    checked = _check_bzip2(source.bzip2_files(spark.readStream))
+    return source.lines(reader).select("line").union(checked)
 
 
 def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
     """The lines of text files filed in ``name=value`` folders, with those values as columns.
 
-    ``folders`` declares the columns, such as ``"batch_id bigint"``. Filters on them skip folders.
+    ``folders`` declares the columns, such as ``"run_id bigint"``. Filters on them skip folders.
     """
-    task_files.run(_check_bzip2(_bzip2_files(spark, spark.read, root, recursive=True)))
+    _require_whole(_Input(spark, root).bzip2_files(spark.read))
+    if not files.children(spark, root):
+        return spark.createDataFrame([], f"{folders}, line string")
     scan = spark.read.options(**STRICT).schema(f"value string, {folders}").text(root)
     return scan.withColumn("line", F.make_valid_utf8("value")).drop("value")
 
@@ -86,41 +86,42 @@ def escape_glob(name: str) -> str:
     return re.sub(_GLOB_SYMBOL, r"\\\g<0>", name)
 
 
-def _lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, recursive: bool
-) -> DataFrame:
-    relative = _relative_uri(spark, path)
-    scan = reader.options(**STRICT, recursiveFileLookup=recursive).text(path)
-    # In a URI a plus sign is itself, but url_decode would read it as a space.
-    file_path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return scan.where(_is_visible(relative)).select(
-        file_path.alias("file_path"), F.make_valid_utf8("value").alias("line")
-    )
+class _Input:
+    """A file, folder or pattern, to be scanned as a batch or as a stream."""
 
+    def __init__(self, spark: SparkSession, path: str, recursive: bool = True) -> None:
+        fixed, *pattern = re.split(_UNESCAPED_GLOB_START, files.qualify(spark, path), maxsplit=1)
+        folder = re.sub(r"\\(.)", r"\1", fixed.rpartition("/")[0] + "/" if pattern else fixed)
+        prefix = files.uri_location(spark, folder).rstrip("/") + "/"
+        start = F.instr("_metadata.file_path", prefix)
+        below = F.substr("_metadata.file_path", start + len(prefix))
+        self._relative = F.when(start > 0, below).otherwise(F.col("_metadata.file_name"))
+        self._path = path
+        self._options = STRICT | {"recursiveFileLookup": recursive}
 
-def _relative_uri(spark: SparkSession, path: str) -> Column:
-    """The scanned file's URI without the folders that the input names literally."""
-    fixed, *pattern = re.split(_UNESCAPED_GLOB_START, files.qualify(spark, path), maxsplit=1)
-    folder = fixed.rpartition("/")[0] if pattern else fixed.rstrip("/")
-    depth = urlsplit(quote(folder, safe="/:")).path.count("/")
-    leading_folders = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/"
-    return F.regexp_replace("_metadata.file_path", leading_folders, "")
+    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # In a URI a plus sign is itself, but url_decode would read it as a space.
+        decoded = F.url_decode(F.replace(self._relative, F.lit("+"), F.lit("%2B")))
+        file_path = F.when(self._relative.contains("%"), decoded).otherwise(self._relative)
+        scan = self._visible(reader.options(**self._options).text(self._path))
+        return scan.select(file_path.alias("file_path"), F.make_valid_utf8("value").alias("line"))
 
+    def bzip2_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        listing = reader.load(
+            self._path, "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.bz2", **self._options
+        )
+        return self._visible(listing).select("path", "length")
 
-def _is_visible(relative: Column) -> Column:
-    return ~relative.rlike("(?:^|/)[_.]")
+    def _visible(self, scan: DataFrame) -> DataFrame:
+        # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's
+        # folder part matches. A filter on the path drops the files before they are opened.
+        path = F.concat(F.lit("/"), self._relative)
+        return scan.where(~(path.contains("/_") | path.contains("/.")))
 
 
-def _bzip2_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, recursive: bool
-) -> DataFrame:
-    listing = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.bz2", recursiveFileLookup=recursive)
-        .load(path)
-    )
-    return listing.where(_is_visible(_relative_uri(spark, path))).select("path", "length")
+def _require_whole(archives: DataFrame) -> None:
+    if not archives.isEmpty():
+        task_files.run(_check_bzip2(archives))
 
 
 def _check_bzip2(archives: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def _check_bzip2(archives: DataFrame) -> DataFrame:
     none. Damage inside a block is caught by the block's checksum when it is unpacked.
     """
 
-    def check(system, path: str, length: int) -> None:
+    def check(system: FileSystem, path: str, length: int) -> None:
         with system.open_input_file(path) as archive:
             head = archive.read(3)
             tail = int.from_bytes(archive.read_at(11, max(length - 11, 0)), "big")

@@ -1,6 +1,7 @@
 """Reading collected lines as a stream, and replaying stored data into one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.sources import files
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
+from subtrail.sources.files import STRICT
 from subtrail.sources.scratch import scratch_path, scratch_scope
-from subtrail.sources.text import STRICT
+from subtrail.sources.task_files import write_files
+from subtrail.sources.text import stream_lines
 
 DELIVERIES = 3
 
+# A streaming job: it takes the stream of lines and the path of its output.
+Start = Callable[[DataFrame, str], StreamingQuery]
+
 
 def stream_log_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The collected lines in the Parquet files that land below ``landing``."""
@@ -22,37 +28,33 @@ def stream_log_lines(spark: SparkSession, landing: str, max_files: int | None =
     return reader.parquet(landing)
 
 
-@scratch_scope()
-def replay_folders(
-    spark: SparkSession,
-    held: str,
-    start: Callable[[str], StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Move the subfolders of the scratch folder ``held`` into a landing folder, some at a time.
+def replay_log(lines: DataFrame, start: Start, out: str, deliveries: int = DELIVERIES) -> None:
+    """Deliver all collected lines, a few batches at a time, to a streaming job writing ``out``."""
+    by_batch = lines.withColumn("batch", F.col("batch_id")).write.partitionBy("batch")
+    with scratch_scope():
+        for landing in _land(lines.sparkSession, by_batch.parquet, deliveries):
+            start(stream_log_lines(lines.sparkSession, landing), out).awaitTermination()
+
+
+def replay_files(bodies: DataFrame, start: Start, out: str, deliveries: int = DELIVERIES) -> None:
+    """Deliver raw files, a few top folders at a time, to a streaming job writing ``out``."""
+    with scratch_scope():
+        for landing in _land(bodies.sparkSession, partial(write_files, bodies), deliveries):
+            start(stream_lines(bodies.sparkSession, landing), out).awaitTermination()
+
 
-    After each delivery ``start(landing)`` runs until it has caught up and ends, as a scheduled
-    job would, so every delivery but the first resumes from the checkpoint.
+def _land(spark: SparkSession, write: Callable[[str], None], deliveries: int) -> Iterator[str]:
+    """Have ``write`` fill a scratch folder, then move its subfolders into a landing folder.
+
+    The landing folder is yielded after each delivery. The job then runs until it has caught up
+    and ends, as a scheduled one would, so each later delivery resumes from the checkpoint.
     """
-    landing = scratch_path(spark, "landing")
+    held, landing = scratch_path(spark, "undelivered"), scratch_path(spark, "landing")
+    write(held)
     waiting = files.children(spark, held)
     for remaining in range(min(deliveries, len(waiting)), 0, -1):
         size = len(waiting) // remaining
         for name in waiting[:size]:
             files.move(spark, f"{held}/{name}", f"{landing}/{name}")
         waiting = waiting[size:]
-        start(landing).awaitTermination()
-
-
-@scratch_scope()
-def replay_log(
-    lines: DataFrame,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    out: str,
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Deliver all collected lines, a few batches at a time, to a streaming job writing ``out``."""
-    spark = lines.sparkSession
-    held = scratch_path(spark, "batches")
-    lines.withColumn("batch", F.col("batch_id")).write.partitionBy("batch").parquet(held)
-    replay_folders(spark, held, lambda path: start(stream_log_lines(spark, path), out), deliveries)
+        yield landing
