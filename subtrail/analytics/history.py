@@ -9,6 +9,7 @@ from subtrail.operators.versions import (
     COLUMN,
     MAX_VERSIONS,
     VERSION,
+    by_version,
     latest_versions,
     log_column,
     merge_loads,
@@ -64,7 +65,7 @@ def column_inventory(cells: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
 
 def load_inventory(cells: DataFrame) -> DataFrame:
     """Per load: what it stores, how much of that readers see, and what compaction would free."""
-    per_load = cells.groupBy("load_id", *VERSION).agg(
+    per_load = by_version(cells, "load_id").agg(
         F.count("*").alias("cells"),
         F.sum(F.octet_length("value")).alias("bytes"),
         F.octet_length(F.max(precedence(cells))["value"]).alias("winner_bytes"),
@@ -106,7 +107,7 @@ def change_feed(cells: DataFrame) -> DataFrame:
 
     A version's window holds one row per load, however often a load repeats the version.
     """
-    per_load = cells.groupBy("load_id", *VERSION).agg(
+    per_load = by_version(cells, "load_id").agg(
         F.max(precedence(cells))["value"].alias("new_value")
     )
     old, new = F.col("old_value"), F.col("new_value")
@@ -124,16 +125,15 @@ def visible_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
     ``value_before`` or ``value_after`` is null where that side lacks the version.
     """
-    return _side_by_side(before, after).where(
-        ~F.col("value_before").eqNullSafe(F.col("value_after"))
-    )
+    old, new = F.col("value_before"), F.col("value_after")
+    return _side_by_side(before, after).where(~old.eqNullSafe(new)).select(*VERSION, old, new)
 
 
 def rollback_effects(withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
     """The versions that withdrawing some cells ``removed``, or ``restored`` to an earlier value."""
     cells = _tagged(withdrawn, remaining)
     before, after = F.col("value_before"), F.col("value_after")
-    versions = cells.groupBy(*VERSION).agg(
+    versions = by_version(cells).agg(
         _visible_value(cells, F.lit(True)).alias("value_before"),
         _visible_value(cells, F.col("is_second")).alias("value_after"),
     )
@@ -189,7 +189,7 @@ def integrity_faults(cells: DataFrame, tz: str = UTC) -> DataFrame:
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     cells = _tagged(before, after)
-    return cells.groupBy(*VERSION).agg(
+    return by_version(cells).agg(
         _visible_value(cells, ~F.col("is_second")).alias("value_before"),
         _visible_value(cells, F.col("is_second")).alias("value_after"),
     )

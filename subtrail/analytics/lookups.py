@@ -23,6 +23,10 @@ from subtrail.operators.versions import (
 )
 from subtrail.sources.scratch import materialize
 
+# The types of request. Any other is ignored.
+READ = "read"
+ERASE = "erase"
+
 _EARLIEST_MS = -(2**63)
 _LATEST_MS = 2**63 - 1
 
@@ -30,6 +34,11 @@ _LATEST_MS = 2**63 - 1
 _PAGE_SIZE = 32
 
 
+def of_type(requests: DataFrame, request_type: str) -> DataFrame:
+    """The requests of exactly the given type."""
+    return requests.where(F.col("request_type") == request_type)
+
+
 def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and column: the ``max_versions`` newest visible versions within its span.
 

@@ -80,7 +80,7 @@ def lost_versions(lines: DataFrame) -> DataFrame:
     Lines are compared with their version's winner, never with each other.
     """
     events = to_events(lines)
-    version = ["subscriber", "ts_ms"]
+    version = ["ts_ms", "subscriber"]
     winners = events.groupBy(*version).agg(
         F.max("line").alias("kept_line"), F.count("*").alias("lines")
     )
@@ -90,7 +90,7 @@ def lost_versions(lines: DataFrame) -> DataFrame:
         .where(F.col("line") != F.col("kept_line"))
         .groupBy(F.col("line").alias("lost_line"), *version, "kept_line")
         .agg(F.count("*").alias("copies"))
-        .select("lost_line", *version, "copies", "kept_line")
+        .select("lost_line", "subscriber", "ts_ms", "copies", "kept_line")
     )
 
 

@@ -22,18 +22,19 @@ from subtrail.sources.text import split_inputs, stream_lines
 from subtrail.streaming import alerts, counts, distinct, versions
 from subtrail.streaming.replay import stream_log_lines
 
-# Streaming jobs that need nothing but a line's text, and so can also watch raw log files.
+# Each streaming job, with the reader of what it stores. The first ones need nothing but a line's
+# text, and so can also watch raw log files.
 TEXT_STREAMS = {
-    "subscriber-report": counts.start_subscriber_counts,
-    "daily-report": counts.start_day_counts,
-    "history-load": versions.start_history_load,
-    "drop-resent-lines": distinct.start_cleaned_log,
+    "subscriber-report": (counts.start_subscriber_counts, counts.read_current_counts),
+    "daily-report": (counts.start_day_counts, counts.read_current_counts),
+    "history-load": (versions.start_history_load, exports.history_report),
+    "drop-resent-lines": (distinct.start_cleaned_log, distinct.read_cleaned_log),
 }
 STREAMS = TEXT_STREAMS | {
-    "newest-versions": versions.start_newest_versions,
-    "hourly-volume": distinct.start_hourly_volume,
-    "silence-alerts": alerts.start_silence_alerts,
-    "error-rate": counts.start_error_rate,
+    "newest-versions": (versions.start_newest_versions, versions.read_newest_versions),
+    "hourly-volume": (distinct.start_hourly_volume, distinct.read_hourly_volume),
+    "silence-alerts": (alerts.start_silence_alerts, alerts.read_silence_alerts),
+    "error-rate": (counts.start_error_rate, counts.read_error_rate),
 }
 
 
@@ -63,7 +64,17 @@ def run_stream(
     if text and stream not in TEXT_STREAMS:
         raise ValueError(f"{stream} needs batch ids or arrival times, which raw text lacks")
     lines = (stream_lines if text else stream_log_lines)(spark, landing, max_files)
-    STREAMS[stream](lines, table, every).awaitTermination()
+    start, _ = STREAMS[stream]
+    start(lines, table, every).awaitTermination()
+
+
+def export_stream(spark: SparkSession, stream: str, table: str, out: str) -> None:
+    """Write what a streaming job has stored so far as a plain Parquet table."""
+    if not Store(spark, table).commit_no:
+        raise FileNotFoundError(f"no stream has stored anything at {table}")
+    _, read = STREAMS[stream]
+    with files.new_output(spark, out) as draft:
+        read(spark, table).write.parquet(draft)
 
 
 def run_query(spark: SparkSession, query: str, dataset: str, out: str) -> None:
@@ -87,6 +98,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "export-history": exports.export_history,
     "export-timelines": exports.export_timelines,
     "restore-log": exports.restore_log,
+    "look-up": exports.answer_requests,
     "run-all": full_run.run_all,
     "compact": maintenance.compact,
     "recluster": maintenance.recluster,
@@ -100,6 +112,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "validate-log": intake.validate_lines,
     "recover-lines": intake.recover_lines,
     "stream": run_stream,
+    "export-stream": export_stream,
     "query": run_query,
 }
 
@@ -127,6 +140,7 @@ PARAMETERS: dict[str, dict[str, Any]] = {
     "n": {"type": int, "help": "the most versions per column (default: %(default)s)"},
     "range_count": {"type": int, "help": "the number of key ranges to aim for"},
     "keep_from_ms": {"type": instant_ms, "metavar": "keep_from", "help": "an ISO date or time"},
+    "as_of": {"action": "store_true", "help": "give the last record before each request's end"},
     "load_id": {"type": int, "help": "the load to withdraw"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of the jobs below"},
     "landing": {"help": "the folder in which Parquet files of collected lines land"},
@@ -142,8 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line."""
     parser = argparse.ArgumentParser(prog="subtrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    listings = {"query": QUERIES, "stream": {key: start for key, (start, _) in STREAMS.items()}}
     for name, job in COMMANDS.items():
-        choices = PARAMETERS.get(name, {}).get("choices", {})
+        parameters = inspect.signature(job).parameters
+        choices = next((listed for key, listed in listings.items() if key in parameters), {})
         command = commands.add_parser(
             name,
             help=_summary(job),
@@ -151,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
             epilog="\n".join(f"{key}\n    {_summary(choice)}" for key, choice in choices.items()),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters.values():
             if parameter.name != "spark":
                 _add_argument(command, parameter)
     return parser

@@ -18,6 +18,9 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+# Spark's timestamps reach about this far from 1970, either way.
+_CALENDAR_MS = 9 * 10**15
+
 # "Y-M-D h:m:s" at the start of a text; numbers may be unpadded and may follow spaces.
 STAMP_PATTERN = r"^ *(\d{4}- *\d{1,4}- *\d{1,4} +\d{1,4}: *\d{1,4}: *\d{1,4})(?!\d)"
 
@@ -44,7 +47,9 @@ def is_rolled_over(time_text: Column, wall_clock: Column) -> Column:
     """Whether a parsed time differs from its six numbers as written; null if it did not parse."""
     units = (F.year, F.month, F.day, F.hour, F.minute, F.second)
     parsed = F.array(*(unit(wall_clock) for unit in units))
-    return F.when(wall_clock.isNotNull(), parsed != _stamp_numbers(time_stamp(time_text)))
+    stamp = time_stamp(time_text)
+    is_rolled = stamp.try_cast("timestamp_ntz").isNull() & (parsed != _stamp_numbers(stamp))
+    return F.when(wall_clock.isNotNull(), is_rolled)
 
 
 def wall_clock_to_ms(wall_clock: Column, tz: str = UTC) -> Column:
@@ -52,19 +57,27 @@ def wall_clock_to_ms(wall_clock: Column, tz: str = UTC) -> Column:
 
     A wall time that daylight saving skips or repeats is read as standard time.
     """
-    utc = wall_clock if tz == UTC else _zone_to_utc(wall_clock, tz)
-    return (utc - _epoch()).cast("long") * SECOND_MS
+    wall_ms = (wall_clock - _epoch()).cast("long") * SECOND_MS
+    if tz == UTC:
+        return wall_ms
+    # Spark reads a repeated wall time as its first, daylight-saving occurrence. The offset in
+    # force a day later gives the second one, and is used whenever it maps back to the same time.
+    by_later_offset = _from_zone(wall_ms + DAY_MS, tz) - DAY_MS
+    maps_back = _to_zone(by_later_offset, tz) == wall_ms
+    return F.when(maps_back, by_later_offset).otherwise(_from_zone(wall_ms, tz))
 
 
 def utc_timestamp_to_ms(timestamp: Column) -> Column:
     """Epoch milliseconds of a UTC ``timestamp_ntz`` that may have a fraction, rounded down."""
-    return F.floor((timestamp - _epoch()).cast("decimal(18,6)") * SECOND_MS).cast("long")
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return floor_div(F.call_function("div", timestamp - _epoch(), microsecond), 1000)
 
 
 def ms_to_wall_clock(ts_ms: Column, tz: str = UTC) -> Column:
     """The wall clock in ``tz``, rounded down to the second; null beyond Spark's calendar."""
-    utc = _epoch() + F.try_multiply(F.expr("INTERVAL '1' SECOND"), floor_div(ts_ms, SECOND_MS))
-    return utc if tz == UTC else F.convert_timezone(F.lit(UTC), F.lit(tz), utc)
+    wall_ms = ts_ms if tz == UTC else _to_zone(ts_ms, tz)
+    wall_clock = _epoch() + F.expr("INTERVAL '1' SECOND") * floor_div(wall_ms, SECOND_MS)
+    return F.when(ts_ms.between(-_CALENDAR_MS, _CALENDAR_MS), wall_clock)
 
 
 def format_wall_clock(wall_clock: Column, date_separator: str = "-") -> Column:
@@ -118,10 +131,9 @@ def _stamp_numbers(stamp: Column) -> Column:
     return F.split(stamp, "[-: ]+").cast("array<int>")
 
 
-def _zone_to_utc(wall_clock: Column, tz: str) -> Column:
-    # Spark reads a repeated wall time as its first, daylight-saving occurrence. The offset in
-    # force a day later gives the second one, and is used whenever it maps back to the same time.
-    zone, utc, day = F.lit(tz), F.lit(UTC), F.expr("INTERVAL '1' DAY")
-    by_later_offset = F.convert_timezone(zone, utc, wall_clock + day) - day
-    maps_back = F.convert_timezone(utc, zone, by_later_offset) == wall_clock
-    return F.when(maps_back, by_later_offset).otherwise(F.convert_timezone(zone, utc, wall_clock))
+def _from_zone(wall_ms: Column, tz: str) -> Column:
+    return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_ms), tz))
+
+
+def _to_zone(ts_ms: Column, tz: str) -> Column:
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts_ms), tz))

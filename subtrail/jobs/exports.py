@@ -1,9 +1,10 @@
-"""Getting records back out of the history: as a listing, as documents, or as log text."""
+"""Getting records back out of the history: as a listing, documents, answers or log text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.history import timelines
+from subtrail.analytics.lookups import READ, as_of_lookup, of_type, range_lookup
 from subtrail.functions.times import UTC
 from subtrail.operators.versions import (
     COLUMN,
@@ -16,6 +17,7 @@ from subtrail.operators.versions import (
 )
 from subtrail.sources import files
 from subtrail.sources.history import read_history
+from subtrail.sources.scratch import scratch_scope
 from subtrail.sources.text import write_lines
 
 LISTING_SCHEMA = (
@@ -61,6 +63,19 @@ def read_timelines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIMELINE_SCHEMA).json(path, mode="FAILFAST")
 
 
+@scratch_scope()
+def answer_requests(
+    spark: SparkSession, table: str, requests: DataFrame, out: str, as_of: bool = False
+) -> None:
+    """Answer each ``read`` request with the subscriber's newest versions within its time span.
+
+    With ``as_of``, a request instead gets the last record before its end, and the record count.
+    """
+    lookup = as_of_lookup if as_of else range_lookup
+    with files.new_output(spark, out) as draft:
+        lookup(read_history(spark, table), of_type(requests, READ)).write.parquet(draft)
+
+
 def restore_log(spark: SparkSession, table: str, out: str) -> None:
     """Write every visible log record of a history as text that the other jobs can read again."""
     records = merge_loads(log_column(read_history(spark, table)))

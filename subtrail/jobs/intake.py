@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtrail.functions.fields import day_key, repair_separators, split_fields
+from subtrail.functions.fields import day_key, field_count, repair_separators, split_fields
 from subtrail.operators.joins import lookup_join, salted_join
 from subtrail.operators.records import parse_lines, to_events, to_rejected
 from subtrail.sources import files
@@ -23,23 +23,22 @@ RECOVERED_SCHEMA = (
 def write_records_table(lines: DataFrame, out: str) -> None:
     """Parse collected lines once into a typed table with one folder per event date.
 
-    Records without a date are kept in a folder of their own. Tasks get equal shares of the
-    records in time order, so a busy date is written by many and a quiet one is a single file.
+    Records without a date are kept in a folder of their own. The records are rebalanced by date,
+    so a busy date is split over many tasks and a quiet one becomes a single file.
     """
+    fields = split_fields(F.col("line"))
     records = parse_lines(lines).select(
         "line_id",
-        "n_fields",
+        field_count(fields).alias("n_fields"),
         "tel",
         "time_text",
-        F.slice(split_fields(F.col("line")), 4, F.col("n_fields")).alias("extra"),
+        F.slice(fields, 4, F.size(fields)).alias("extra"),
         day_key(F.col("time_text")).alias("day_key"),
         "ts_ms",
         F.col("wall_clock").cast("date").alias("event_date"),
     )
-    order = ("event_date", "ts_ms", "line_id")
     with files.new_output(lines.sparkSession, out) as draft:
-        ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.partitionBy("event_date").parquet(draft)
+        records.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(draft)
 
 
 def read_records_table(spark: SparkSession, path: str) -> DataFrame:

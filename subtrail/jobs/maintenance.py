@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtrail.analytics.lookups import covered_times
+from subtrail.analytics.lookups import ERASE, covered_times, of_type
 from subtrail.functions.times import UTC
 from subtrail.operators.joins import lookup_join
 from subtrail.operators.records import to_records, with_event_time
@@ -48,7 +48,7 @@ def compact(spark: SparkSession, table: str) -> None:
     Each cell keeps its load id and records in ``dropped`` how many others of its version went.
     """
     history = History.open(spark, table)
-    visible = merge_loads(history.cells(), (F.count("*") - 1).alias("dropped"))
+    visible = merge_loads(history.cells(), dropped=F.count("*") - 1)
     _commit_merged(history, {CELLS: _stage_merged(history, visible)})
 
 
@@ -136,7 +136,7 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     returned instead, and the erasure is complete once the storage's owner has removed those.
     """
     history = History.open(spark, table)
-    spans = requests.where(F.col("request_type") == "erase")
+    spans = of_type(requests, ERASE)
     stored = history.cells().unionByName(history.archive())
     covered = materialize(covered_times(stored, spans), "covered-times")
     unbounded = spans.where(F.isnull("from_ms") & F.isnull("until_ms"))

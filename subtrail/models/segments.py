@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans
@@ -64,18 +65,19 @@ def assign_segments(rhythms: DataFrame, model_path: str) -> DataFrame:
 
 
 def _fit_centres(rhythms: DataFrame, k: int) -> list[list[float]]:
-    """K-means can settle badly, so it gets further seeds while a plain grouping fits better."""
+    """K-means, with further seeds while a segment is empty or a plain grouping fits better."""
     points = rhythms.select(array_to_vector(F.col("profile")).alias("features"))
     plain_cost = _plain_cost(rhythms, k)
     fits = []
     for seed in _SEEDS:
-        fits.append(KMeans(k=k, seed=seed, tol=1e-3).fit(points))
-        if fits[-1].summary.trainingCost <= plain_cost * 1.01:
+        model = KMeans(k=k, seed=seed, tol=1e-3).fit(points)
+        cost = model.summary.trainingCost if all(model.summary.clusterSizes) else math.inf
+        fits.append((cost, [centre.tolist() for centre in model.clusterCenters()]))
+        if cost <= plain_cost * 1.01:
             break
     else:
         log.warning("the segments fit worse than grouping by the busiest part of the day")
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    return min(fits)[1]
 
 
 def _plain_cost(rhythms: DataFrame, parts: int) -> float:

@@ -42,7 +42,7 @@ def with_event_time(records: DataFrame, tz: str = UTC) -> DataFrame:
 
 def with_reason(records: DataFrame) -> DataFrame:
     """Add the ``reason`` why a timed record cannot be loaded, or null if it can."""
-    return records.withColumn("reason", _reason())
+    return records.withColumn("reason", F.when(F.isnull("wall_clock"), _reason()))
 
 
 def parse_lines(lines: DataFrame, tz: str = UTC) -> DataFrame:
@@ -64,8 +64,10 @@ def to_events(lines: DataFrame, tz: str = UTC) -> DataFrame:
 
 def to_rejected(lines: DataFrame) -> DataFrame:
     """The non-empty lines that cannot be loaded, each with its ``reason``."""
-    _, rejected = split_loadable(parse_lines(lines))
-    return rejected.select(*lines.columns, "reason")
+    # Every stamp gives a time, so the rejected lines can be found without computing any.
+    stamp = F.coalesce(time_stamp(F.col("time_text")), F.lit(""))
+    rejected = to_records(drop_empty(lines)).where(stamp == "")
+    return rejected.select(*lines.columns, _reason().alias("reason"))
 
 
 def to_cells(
@@ -116,5 +118,4 @@ def _time_steps(tz: str) -> list[tuple[str, Column]]:
 
 @cache
 def _reason() -> Column:
-    reason = F.when(F.isnull("time_text"), TOO_FEW_FIELDS).otherwise(BAD_TIME)
-    return F.when(F.isnull("wall_clock"), reason)
+    return F.when(F.isnull("time_text"), TOO_FEW_FIELDS).otherwise(BAD_TIME)

@@ -6,7 +6,7 @@ cells may hold the same version, and readers see one of them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import UTC, day_number, format_wall_clock, ms_to_wall_clock
@@ -44,16 +44,27 @@ def precedence(cells: DataFrame) -> Column:
     return F.struct(*origin_columns(cells), "value")
 
 
+def by_version(cells: DataFrame, *more: str) -> GroupedData:
+    """Group cells by version and any further columns.
+
+    Picking a text needs a sort by the grouping columns, which is faster with the number first.
+    """
+    return cells.groupBy("ts_ms", *COLUMN, *more)
+
+
 def dedupe_versions(cells: DataFrame) -> DataFrame:
     """Keep one cell per version within each load and batch: the one with the greatest value."""
-    return cells.groupBy(*VERSION, *origin_columns(cells)).agg(F.max("value").alias("value"))
+    origin = origin_columns(cells)
+    deduped = by_version(cells, *origin).agg(F.max("value").alias("value"))
+    return deduped.select(*VERSION, "value", *origin)
 
 
-def merge_loads(cells: DataFrame, *extra: Column) -> DataFrame:
+def merge_loads(cells: DataFrame, **extra: Column) -> DataFrame:
     """The visible cell of every version, with any ``extra`` aggregates over all of its cells."""
-    merged = cells.groupBy(*VERSION).agg(F.max(precedence(cells)).alias("_visible"), *extra)
-    fields = {name: F.col("_visible")[name] for name in ("value", *origin_columns(cells))}
-    return merged.withColumns(fields).drop("_visible")
+    aggregates = {"_visible": F.max(precedence(cells))} | extra
+    merged = by_version(cells).agg(*(column.alias(name) for name, column in aggregates.items()))
+    fields = [f"_visible.{name}" for name in ("value", *origin_columns(cells))]
+    return merged.select(*VERSION, *fields, *extra)
 
 
 def latest_versions(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that read and audit the history without changing it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtrail.analytics import history, lookups
 from subtrail.plans.common_sql import VISIBLE, records_of
@@ -135,4 +134,4 @@ FROM requests LEFT JOIN answers USING (request_id)
 
 
 def _read_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "history_requests").where(F.col("request_type") == "read")
+    return lookups.of_type(read_table(spark, sf_dir, "history_requests"), lookups.READ)

@@ -133,7 +133,7 @@ class History(Store):
 
     def stage_rejected(self, rejected: DataFrame) -> dict[int, str]:
         """Stage rejected lines that have a ``load_id``, and return each load's part."""
-        filed = rejected.withColumn("load", F.col("load_id"))
+        filed = rejected.withColumn("load", F.col("load_id")).hint("rebalance")
         return self._parts_by_load(self.stage(filed, ["load"]))
 
     def _parts_by_load(self, staged: str) -> dict[int, str]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -37,9 +37,17 @@ def read_lines(
     paths = split_inputs(inputs) if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ValueError("at least one input path is needed")
-    sources = [_Input(spark, path, recursive) for path in paths]
-    _require_whole(reduce(DataFrame.union, (source.bzip2_files(spark.read) for source in sources)))
-    return reduce(DataFrame.union, (source.lines(spark.read) for source in sources))
+    lines, archives = [], []
+    for source in (_Input(spark, path, recursive) for path in paths):
+        scan = source.scan(spark.read)
+        listed = scan.inputFiles()
+        may_be_hidden = any("/_" in uri or "/." in uri for uri in listed)
+        lines.append(source.lines(source.visible(scan) if may_be_hidden else scan))
+        if _has_bzip2(listed):
+            archives.append(source.bzip2_files(spark.read))
+    if archives:
+        task_files.run(_check_bzip2(reduce(DataFrame.union, archives)))
+    return reduce(DataFrame.union, lines)
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -48,8 +56,8 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = _Input(spark, landing)
-    checked = _check_bzip2(source.bzip2_files(spark.readStream))
-    return source.lines(reader).select("line").union(checked)
+    lines = source.lines(source.visible(source.scan(reader))).select("line")
+    return lines.union(_check_bzip2(source.bzip2_files(spark.readStream)))
 
 
 def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
@@ -57,10 +65,11 @@ def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
 
     ``folders`` declares the columns, such as ``"run_id bigint"``. Filters on them skip folders.
     """
-    _require_whole(_Input(spark, root).bzip2_files(spark.read))
-    if not files.children(spark, root):
+    if files.exists(spark, root) and not files.children(spark, root):
         return spark.createDataFrame([], f"{folders}, line string")
     scan = spark.read.options(**STRICT).schema(f"value string, {folders}").text(root)
+    if _has_bzip2(scan.inputFiles()):
+        task_files.run(_check_bzip2(_Input(spark, root).bzip2_files(spark.read)))
     return scan.withColumn("line", F.make_valid_utf8("value")).drop("value")
 
 
@@ -99,29 +108,35 @@ class _Input:
         self._path = path
         self._options = STRICT | {"recursiveFileLookup": recursive}
 
-    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.options(**self._options).text(self._path)
+
+    def lines(self, scan: DataFrame) -> DataFrame:
         # In a URI a plus sign is itself, but url_decode would read it as a space.
         decoded = F.url_decode(F.replace(self._relative, F.lit("+"), F.lit("%2B")))
         file_path = F.when(self._relative.contains("%"), decoded).otherwise(self._relative)
-        scan = self._visible(reader.options(**self._options).text(self._path))
         return scan.select(file_path.alias("file_path"), F.make_valid_utf8("value").alias("line"))
 
+    def visible(self, scan: DataFrame) -> DataFrame:
+        # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's
+        # folder part matches. A filter on the path drops such files before they are opened, but
+        # it also runs for every line.
+        whole, relative = F.col("_metadata.file_path"), F.concat(F.lit("/"), self._relative)
+        return scan.where(F.when(_has_hidden(whole), ~_has_hidden(relative)).otherwise(True))
+
     def bzip2_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         listing = reader.load(
             self._path, "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.bz2", **self._options
         )
-        return self._visible(listing).select("path", "length")
+        return self.visible(listing).select("path", "length")
 
-    def _visible(self, scan: DataFrame) -> DataFrame:
-        # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's
-        # folder part matches. A filter on the path drops the files before they are opened.
-        path = F.concat(F.lit("/"), self._relative)
-        return scan.where(~(path.contains("/_") | path.contains("/.")))
+
+def _has_hidden(path: Column) -> Column:
+    return path.contains("/_") | path.contains("/.")
 
 
-def _require_whole(archives: DataFrame) -> None:
-    if not archives.isEmpty():
-        task_files.run(_check_bzip2(archives))
+def _has_bzip2(uris: Sequence[str]) -> bool:
+    return any(uri.endswith(".bz2") for uri in uris)
 
 
 def _check_bzip2(archives: DataFrame) -> DataFrame:

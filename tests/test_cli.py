@@ -8,8 +8,8 @@ import pytest
 
 from subtrail.cli import COMMANDS, main
 from subtrail.jobs.exports import read_listing
-from subtrail.streaming.counts import read_current_counts
-from tests.helpers import assert_rows, part_lines, write_file
+from subtrail.plans.history import HISTORY_AS_OF_LOOKUP_SQL
+from tests.helpers import assert_matches_sql, assert_rows, part_lines, write_file
 
 OLD, NEW = "1\tA\t2024-01-01 08:00:00", "2\tA\t2024-01-02 08:00:00"
 
@@ -50,9 +50,16 @@ def test_a_history_from_creation_to_export(spark, logs, odd_dataset, tmp_path, c
     assert capsys.readouterr().out.count(f"{table}/_data/") == 1
 
 
+def test_requests_are_answered(spark, odd_dataset, tmp_path):
+    tables = [f"{odd_dataset}/history_{name}.parquet" for name in ("cells", "requests")]
+    main(["look-up", *tables, f"{tmp_path}/out", "--as-of"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dataset, HISTORY_AS_OF_LOOKUP_SQL)
+
+
 def test_a_stream_of_raw_files(spark, logs, tmp_path):
     main(["stream", "subscriber-report", f"{tmp_path}/in", f"{tmp_path}/out", "--text"])
-    assert_rows(read_current_counts(spark, f"{tmp_path}/out"), [("A", 2), ("B", 1)])
+    main(["export-stream", "subscriber-report", f"{tmp_path}/out", f"{tmp_path}/counts"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [("A", 2), ("B", 1)])
     with pytest.raises(ValueError, match="raw text lacks"):
         main(["stream", "error-rate", f"{tmp_path}/in", f"{tmp_path}/other", "--text"])
 
