@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import day_number, floor_div
-from subtrail.operators.joins import lookup_join, restrict_to_keys
+from subtrail.operators.joins import lookup_join, restrict_to_keys, scan_spread
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
 from subtrail.operators.running import with_running_total
 from subtrail.operators.versions import (
     COLUMN,
     MAX_VERSIONS,
     VERSION,
-    cell_spread,
     log_column,
     merge_loads,
 )
@@ -32,6 +31,7 @@ _LATEST_MS = 2**63 - 1
 
 # Requests fetch versions in pages of this many places.
 _PAGE_SIZE = 32
+_CHAPTER_PAGES = 1024
 
 
 def of_type(requests: DataFrame, request_type: str) -> DataFrame:
@@ -47,7 +47,7 @@ def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = F.coalesce("max_versions", F.lit(MAX_VERSIONS)).alias("wanted")
     asks = _with_closed_span(requests).select("request_id", "row_key", "span.*", wanted)
     asks = asks.where(F.col("wanted") > 0).distinct()
-    requested = restrict_to_keys(cells, asks, "row_key", spread=cell_spread())
+    requested = _requested(cells, asks)
     versions = materialize(merge_loads(requested), "requested-versions")
 
     spread = F.col("request_id")
@@ -68,11 +68,10 @@ def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .where(F.col("oldest") <= F.col("newest"))
     )
-    pages = runs.withColumn("page", F.explode(F.sequence(_page("oldest"), _page("newest"))))
     paged = _placed_versions(timeline).withColumn("page", _page("place"))
     version_no = (F.col("newest") - F.col("place") + 1).cast("int").alias("version_no")
     return (
-        lookup_join(pages, paged, [*COLUMN, "page"], spread=spread)
+        lookup_join(_with_pages(runs), paged, [*COLUMN, "page"], spread=spread)
         .where(F.col("place").between(F.col("oldest"), F.col("newest")))
         .select("request_id", "family", "qualifier", version_no, "ts_ms", "value")
     )
@@ -87,7 +86,7 @@ def as_of_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(LOG_QUALIFIER).alias("qualifier"),
         _last_included().alias("ts_ms"),
     ).distinct()
-    requested = restrict_to_keys(log_column(cells), requests, "row_key", spread=cell_spread())
+    requested = _requested(log_column(cells), requests)
     timeline = _timeline(merge_loads(requested), bounds.dropna())
 
     spread = F.col("request_id")
@@ -107,7 +106,7 @@ def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
     spans = _with_closed_span(requests)
     changes = F.stack(F.lit(2), "span.first_ms", F.lit(1), "until_ms", F.lit(-1))
     edges = spans.select("row_key", changes.alias("ts_ms", "change"), F.lit(False).alias("stored"))
-    times = restrict_to_keys(cells, spans, "row_key", spread=cell_spread()).select(
+    times = _requested(cells, spans).select(
         "row_key", "ts_ms", F.lit(0).alias("change"), F.lit(True).alias("stored")
     )
     points = (
@@ -126,6 +125,10 @@ def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return swept.where(F.col("stored") & (F.col("open_spans") > 0)).select("row_key", "ts_ms")
 
 
+def _requested(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    return restrict_to_keys(cells, requests, "row_key", spread=scan_spread("ts_ms"))
+
+
 def _last_included() -> Column:
     """The last time before ``until_ms``; null if no time can be before it."""
     until = F.col("until_ms")
@@ -166,5 +169,13 @@ def _placed_versions(timeline: DataFrame) -> DataFrame:
     return timeline.where("is_version").select(*VERSION, "place", "value")
 
 
+def _with_pages(runs: DataFrame) -> DataFrame:
+    """One row per page of each run. Two steps keep the arrays small even for a huge run."""
+    last = _page("newest")
+    chapters = F.sequence(_page("oldest"), last, F.lit(_CHAPTER_PAGES))
+    pages = F.sequence("chapter", F.least(F.col("chapter") + (_CHAPTER_PAGES - 1), last))
+    return runs.withColumn("chapter", F.explode(chapters)).withColumn("page", F.explode(pages))
+
+
 def _page(place: str) -> Column:
     return floor_div(F.col(place), _PAGE_SIZE)

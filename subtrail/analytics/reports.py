@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.operators.counts import SUBSCRIBER, with_rank
-from subtrail.operators.joins import lookup_join
+from subtrail.operators.joins import lookup_join, scan_spread
 from subtrail.sources.reports import REPORT, parse_counts
 from subtrail.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def unsound_reports(report_lines: DataFrame) -> DataFrame:
 def sound_counts(report_lines: DataFrame, unsound: DataFrame) -> DataFrame:
     """The lines, with ``key`` and ``cnt``, of all reports but the stored ``unsound`` ones."""
     spoiled = unsound.select(*REPORT)
-    sound = lookup_join(report_lines, spoiled, REPORT, "left_anti", spread=F.col("line"))
+    sound = lookup_join(report_lines, spoiled, REPORT, "left_anti", spread=scan_spread("line"))
     return parse_counts(sound)
 
 

@@ -1,13 +1,14 @@
 """Reports that grow delivery by delivery, so that old logs need not be kept or read again."""
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.reports import sound_counts, unsound_reports
 from subtrail.jobs.reports import UNSOUND_SCHEMA, write_kinds
-from subtrail.operators.batches import pending_batches
+from subtrail.operators.batches import batch_groups
 from subtrail.operators.counts import KINDS, count_by_kind, key_by_day
 from subtrail.operators.records import drop_empty, to_records
 from subtrail.sources import files
@@ -93,7 +94,7 @@ def restate_daily_report(lines: DataFrame, report: str) -> None:
     keyed = key_by_day(to_records(drop_empty(fresh))).withColumnRenamed("key", "day_key")
     counts = keyed.groupBy("batch_id", "day_key").agg(F.count("*").alias("added"))
     counts = materialize(counts, "batch-days")
-    for batch_id in pending_batches(counts):
+    for batch_id in chain.from_iterable(batch_groups(counts)):
         before = _current_edition(store).select("day_key", F.col("cnt_after").alias("cnt_before"))
         batch = counts.where(F.col("batch_id") == batch_id).drop("batch_id")
         edition = _sum_by(["day_key"], before, batch).withColumns(

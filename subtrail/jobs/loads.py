@@ -5,14 +5,14 @@ Lines that cannot be loaded do not fail it: they are published with it, in its r
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import UTC
-from subtrail.operators.batches import pending_batches
+from subtrail.operators.batches import batch_groups
 from subtrail.operators.records import to_cells, to_events, to_rejected
 from subtrail.operators.versions import cluster_history, dedupe_versions
 from subtrail.sources.history import (
@@ -62,24 +62,24 @@ def load_batches(lines: DataFrame, table: str, tz: str = UTC) -> list[int]:
     again over the whole input.
     """
     history = History(lines.sparkSession, table)
-    loads = stage_batches(history, lines, tz)
-    for load in loads:
+    published = []
+    for load in stage_batches(history, lines, tz):
         publish(history, load)
-    return [load.load_id for load in loads]
+        published.append(load.load_id)
+    return published
 
 
-def stage_batches(history: History, lines: DataFrame, tz: str = UTC) -> list[StagedLoad]:
-    """Stage one load per batch that the history lacks. One Spark write serves all of them."""
+def stage_batches(history: History, lines: DataFrame, tz: str = UTC) -> Iterator[StagedLoad]:
+    """Stage one load per batch that the history lacks. One Spark write serves a group of them."""
     fresh = lines.where(~F.col("batch_id").isin(list(history.load_of_batch)))
-    batches = pending_batches(fresh)
-    if not batches:
-        return []
-    place = F.array_position(F.lit(batches).cast("array<long>"), F.col("batch_id"))
-    staged = stage_lines(history, fresh.withColumn("load_id", place + history.last_load_id), tz)
-    return [
-        StagedLoad(load_id, staged.get(load_id, {}), batch_id)
-        for load_id, batch_id in enumerate(batches, start=history.last_load_id + 1)
-    ]
+    last_id = history.last_load_id
+    for batches in batch_groups(fresh):
+        place = F.array_position(F.lit(batches).cast("array<long>"), F.col("batch_id"))
+        group = fresh.where(F.col("batch_id").between(batches[0], batches[-1]))
+        staged = stage_lines(history, group.withColumn("load_id", place + last_id), tz)
+        for load_id, batch_id in enumerate(batches, start=last_id + 1):
+            yield StagedLoad(load_id, staged.get(load_id, {}), batch_id)
+        last_id += len(batches)
 
 
 def stage_lines(

@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics.lookups import ERASE, covered_times, of_type
 from subtrail.functions.times import UTC
-from subtrail.operators.joins import lookup_join
+from subtrail.operators.joins import lookup_join, scan_spread
 from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     MAX_VERSIONS,
     VERSION,
-    cell_spread,
     cluster_history,
     is_log_record,
     latest_versions,
     merge_loads,
 )
 from subtrail.sketches.quantiles import split_keys
+from subtrail.sources import files
 from subtrail.sources.history import (
     ARCHIVE,
     CELLS,
@@ -144,7 +144,7 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
 
     def match_cells(parts: list[str], how: str) -> DataFrame:
         cells = with_filed_load(history.cells(parts=parts))
-        return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=cell_spread())
+        return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=scan_spread())
 
     def match_rejected(parts: list[str], how: str) -> DataFrame:
         lines = with_filed_load(history.read_parts(parts, REJECTED_SCHEMA))
@@ -158,8 +158,7 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
             REJECTED: _purged(history.parts(REJECTED), match_rejected, history.stage_rejected),
         }
     )
-    history.remove_own_unused()
-    unused = history.unused_paths()
+    unused = files.remove_those_own(spark, history.unused_paths())
     for path in unused:
         log.warning("%s is no longer used but may hold erased cells; remove it", path)
     return unused

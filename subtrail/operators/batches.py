@@ -1,16 +1,20 @@
 """Batches: the numbered deliveries that a log arrives in."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Every batch is a commit of its own, so a run with more than this is taken to be a mistake.
-MAX_BATCHES_PER_RUN = 10_000
+BATCHES_PER_GROUP = 64
 
 
-def pending_batches(rows: DataFrame) -> list[int]:
-    """The distinct ``batch_id`` values of the rows, ascending."""
-    batches = rows.select("batch_id").distinct().orderBy("batch_id").take(MAX_BATCHES_PER_RUN + 1)
-    if len(batches) > MAX_BATCHES_PER_RUN:
-        raise ValueError(f"one run takes at most {MAX_BATCHES_PER_RUN} batches")
-    if batches and batches[0].batch_id is None:
-        raise ValueError("every line must have a batch_id")
-    return [batch.batch_id for batch in batches]
+def batch_groups(rows: DataFrame) -> Iterator[list[int]]:
+    """All distinct ``batch_id`` values of the rows, ascending, a limited group at a time."""
+    waiting = rows.select("batch_id").distinct()
+    while group := [row.batch_id for row in waiting.orderBy("batch_id").take(BATCHES_PER_GROUP)]:
+        if group[0] is None:
+            raise ValueError("every line must have a batch_id")
+        yield group
+        if len(group) < BATCHES_PER_GROUP:
+            return
+        waiting = waiting.where(F.col("batch_id") > group[-1])

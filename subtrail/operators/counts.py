@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.functions.fields import ERROR_KEY, day_key, subscriber_key
+from subtrail.operators.joins import lookup_join
 
 # What a report counts by.
 SUBSCRIBER = "subscriber"
@@ -51,7 +52,10 @@ def count_by_kind(records: DataFrame, error_key: str = ERROR_KEY) -> DataFrame:
 
 def rank_counts(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Order counts busiest first, ties by key, with a parallel range sort. Every row is kept."""
-    return counts.orderBy(*within, F.desc("cnt"), "key")
+    # Equal rows, as in a report that repeats a line, are told apart by the task that read them, so
+    # that the sort can spread them too.
+    sourced = counts.withColumn("_source", F.spark_partition_id())
+    return sourced.orderBy(*within, F.desc("cnt"), "key", "_source").drop("_source")
 
 
 def with_rank(
@@ -62,10 +66,11 @@ def with_rank(
     Only the distinct counts are ordered, never the keys. Counts that add up to N take at most
     sqrt(2N) distinct values, which is 1.4 million for a trillion lines.
 
-    ``counts`` is read twice, so it should be a stored table.
+    ``counts`` is read more than once, so it should be a stored table.
     """
     greater = Window.partitionBy(*within).orderBy(F.desc(by))
     histogram = counts.groupBy(*within, by).agg(F.count("*").alias("_tied"))
     rank = F.sum("_tied").over(greater) - F.col("_tied") + 1
-    ranks = histogram.select(*within, by, rank.alias(name))
-    return counts.join(ranks, [*within, by]).select(*counts.columns, name)
+    ranks, spread = histogram.withColumn(name, rank), F.struct(*counts.columns)
+    ranked = lookup_join(counts, ranks, [*within, by], spread=spread, size="_tied")
+    return ranked.select(*counts.columns, name)

@@ -4,6 +4,7 @@ They support the join types that look at the left rows one by one: ``inner``, ``
 ``left_semi`` and ``left_anti``. Key columns must have the same types on both sides.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +92,14 @@ def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str, *, spread: Co
     return lookup_join(rows, keys, [key], "left_semi", spread=spread)
 
 
+def scan_spread(*columns: str) -> Column:
+    """A ``spread`` for rows without an id. It also parts exact copies that different tasks read.
+
+    Use it directly on a scan, where a retried task reads the same rows again.
+    """
+    return F.xxhash64(*columns, F.spark_partition_id())
+
+
 def rows_per_salt(spark: SparkSession) -> int:
     """How many rows of one key a join leaves in one task."""
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, "100000"))
@@ -98,10 +107,16 @@ def rows_per_salt(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns, uncompressed, is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _to_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit < 0:
         return False
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     fixed_bytes = _FIELD_BYTES * (len(table.columns) + 1)
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + fixed_bytes
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _to_bytes(size: str) -> int:
+    """A size in Spark's notation, such as ``10485760b``, ``10MB`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -114,11 +114,3 @@ def render_history(cells: DataFrame, tz: str = UTC) -> DataFrame:
     """Add ``version_time``: the version's time in ``tz`` as ``yyyy/MM/dd HH:mm:ss``."""
     wall_clock = ms_to_wall_clock(F.col("ts_ms"), tz)
     return cells.withColumn("version_time", format_wall_clock(wall_clock, "/"))
-
-
-def cell_spread() -> Column:
-    """What spreads the stored cells of one key over salts, even exact copies in different files.
-
-    Use it directly on a scan, where a retried task reads the same rows again.
-    """
-    return F.xxhash64("ts_ms", F.spark_partition_id())

@@ -66,7 +66,7 @@ def history_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     lines = read_table(spark, sf_dir, "log_lines")
     history = History.create(spark, scratch_path(spark, "history"))
-    for load in stage_batches(history, lines)[:-1]:
+    for load in list(stage_batches(history, lines))[:-1]:
         publish(history, load)
     at_stop = read_history(spark, history.root)
 

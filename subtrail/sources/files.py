@@ -4,7 +4,7 @@ This is the only module that deletes, and it deletes only paths that it named it
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,9 @@ HIDDEN_PREFIXES = ("_", ".")
 # Reader options that make unreadable data an error, whatever the session tolerates.
 STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# By default a file stream skips files that were last changed a week before its newest one.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 _own_paths: set[str] = set()
 
 
@@ -128,6 +131,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     _own_paths.discard(path)
 
 
+def remove_those_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Delete those of the paths that this run made, and return the others."""
+    foreign = []
+    for path in paths:
+        if is_own(path):
+            remove_own(spark, path)
+        else:
+            foreign.append(path)
+    return foreign
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -89,11 +89,6 @@ class Store:
             folders += self.subparts(part) if part in partly_used else [part]
         return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
-    def remove_own_unused(self) -> None:
-        """Delete the unused folders that this run wrote. Those of earlier runs are left alone."""
-        for path in filter(files.is_own, self.unused_paths()):
-            files.remove_own(self.spark, path)
-
     def subparts(self, part: str) -> list[str]:
         """The partition folders of a part, each of which can be committed as a part of its own."""
         return [f"{part}/{name}" for name in files.children(self.spark, f"{self.root}/{part}")]

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from subtrail.sources import files, task_files
-from subtrail.sources.files import STRICT
+from subtrail.sources.files import ANY_AGE, STRICT
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The 48-bit markers that open a bzip2 block and close a bzip2 stream.
+_BZIP2_BLOCK = 0x314159265359
+_BZIP2_END = 0x177245385090
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_SYMBOL = r"[*?\[\]{}\\]"
 _UNESCAPED_GLOB_START = r"(?<!\\)[*?\[{]"
@@ -52,12 +56,12 @@ def read_lines(
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The ``line`` of every file that lands below ``landing``, at most ``max_files`` at a time."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = _Input(spark, landing)
     lines = source.lines(source.visible(source.scan(reader))).select("line")
-    return lines.union(_check_bzip2(source.bzip2_files(spark.readStream)))
+    return lines.union(_check_bzip2(source.bzip2_files(spark.readStream.options(**ANY_AGE))))
 
 
 def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
@@ -148,11 +152,12 @@ def _check_bzip2(archives: DataFrame) -> DataFrame:
 
     def check(system: FileSystem, path: str, length: int) -> None:
         with system.open_input_file(path) as archive:
-            head = archive.read(3)
+            head = archive.read(10)
             tail = int.from_bytes(archive.read_at(11, max(length - 11, 0)), "big")
-        # An archive ends with a 48-bit marker, a 32-bit checksum and up to 7 bits of padding.
+        # The end marker is followed by a 32-bit checksum and up to 7 bits of padding.
         endings = {(tail >> (32 + padding)) & (2**48 - 1) for padding in range(8)}
-        if head != b"BZh" or 0x177245385090 not in endings:
+        opening = int.from_bytes(head[4:], "big") if head.startswith(b"BZh") else None
+        if opening not in (_BZIP2_BLOCK, _BZIP2_END) or _BZIP2_END not in endings:
             raise OSError(f"{path} is not a complete bzip2 archive")
 
     return task_files.visit_files(archives, check)

@@ -25,7 +25,8 @@ class KeyedTable:
 
     def read(self, store: Store) -> DataFrame:
         """The current row of every key."""
-        return self.latest(self.revisions(store))
+        rows = self.revisions(store)
+        return self.latest(rows) if len(store.parts(self.name)) > 1 else rows.drop("revision")
 
     def revisions(self, store: Store) -> DataFrame:
         """All stored rows, replaced ones too. Narrow them by key, then pass them to ``latest``."""

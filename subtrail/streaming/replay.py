@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.sources import files
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
-from subtrail.sources.files import STRICT
+from subtrail.sources.files import ANY_AGE, STRICT
 from subtrail.sources.scratch import scratch_path, scratch_scope
 from subtrail.sources.task_files import write_files
 from subtrail.sources.text import stream_lines
@@ -22,10 +22,10 @@ Start = Callable[[DataFrame, str], StreamingQuery]
 
 def stream_log_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The collected lines in the Parquet files that land below ``landing``."""
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA).options(**STRICT, recursiveFileLookup=True)
+    reader = spark.readStream.options(**STRICT, **ANY_AGE, recursiveFileLookup=True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    return reader.schema(LOG_LINE_SCHEMA).parquet(landing)
 
 
 def replay_log(lines: DataFrame, start: Start, out: str, deliveries: int = DELIVERIES) -> None:

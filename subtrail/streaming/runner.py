@@ -11,14 +11,14 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from subtrail.sources import task_files
+from subtrail.sources import files, task_files
 from subtrail.sources.scratch import scratch_scope
 from subtrail.sources.store import Store
 
 _LAST_DELIVERY = "last_delivery"
 
-# Replaced parts are cleared every so many deliveries, before the delivery's own work.
-_CLEAR_EVERY = 10
+# A part that this run wrote and replaced stays for readers for at least this many deliveries.
+CLEAR_EVERY = 10
 
 AnyStore = TypeVar("AnyStore", bound=Store)
 
@@ -43,14 +43,16 @@ def start_deliveries(
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it works off what has
     landed and ends. Its checkpoint lies in the store, so the next start resumes from there.
     """
+    retired: list[str] = []
 
     def apply(delivery: DataFrame, number: int) -> None:
         if number <= store.notes.get(_LAST_DELIVERY, -1):
             # Spark's own state only advances if the delivery is computed.
             task_files.run(delivery)
             return
-        if number and number % _CLEAR_EVERY == 0:
-            store.remove_own_unused()
+        if number and number % CLEAR_EVERY == 0:
+            files.remove_those_own(store.spark, retired)
+            retired[:] = store.unused_paths()
         with scratch_scope():
             change = stage(store, delivery)
         notes = change.notes | {_LAST_DELIVERY: number}

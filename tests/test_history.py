@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from subtrail.jobs import maintenance
 from subtrail.jobs.exports import export_history, history_report
 from subtrail.jobs.loads import load_batches, load_history, publish, stage_batches
+from subtrail.operators.batches import BATCHES_PER_GROUP
 from subtrail.operators.versions import merge_loads
 from subtrail.plans.maintenance import history_range_rebalance
 from subtrail.sources import files
@@ -129,6 +130,14 @@ def test_a_restart_skips_published_batches(spark, tmp_path):
     assert f"{history.root}/{last.parts[CELLS][0]}" in History(spark, table).unused_paths()
 
 
+def test_a_backlog_is_loaded_group_by_group(spark, tmp_path):
+    batches = range(BATCHES_PER_GROUP + 2)
+    lines = frame(spark, [(2 * n, line("A", n)) for n in batches], "batch_id bigint, line string")
+    assert load_batches(lines, str(tmp_path)) == [n + 1 for n in batches]
+    loaded = read_history(spark, str(tmp_path)).select("load_id", "batch_id", "ts_ms")
+    assert_rows(loaded, [(n + 1, 2 * n, 1000 * n) for n in batches])
+
+
 def test_a_missing_or_unreadable_table_fails_the_export(spark, table, tmp_path):
     out = f"{tmp_path}/out"
     with pytest.raises(FileNotFoundError):

@@ -67,7 +67,7 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark):
         rows = hot_cells(spark, 60)
         return final_plan(joins.lookup_join(rows, lookup, ["row_key"], spread=F.col("ts_ms")))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert "_salt" not in plan("short") and "_salt" in plan("long" * 300)
 
 
@@ -137,6 +137,10 @@ def test_lookups_do_not_pair_requests_with_versions(spark):
     assert_rows(answers, [(1, count - 1), (2, count - 2)])
     assert covered_times(cells, requests).count() == count - 1
 
+    everything = frame(spark, [(1, "read", "hot", None, None, 2**31 - 1)], "history_requests")
+    answer = range_lookup(cells, everything).groupBy(F.expr("version_no + ts_ms div 60000")).count()
+    assert_rows(answer, [(count, count)])
+
 
 def test_counts_read_one_column_and_combine_before_the_shuffle(spark, odd_dataset):
     plan = final_plan(count_by_subscriber(to_records(read_table(spark, odd_dataset, "log_lines"))))

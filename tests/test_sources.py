@@ -21,6 +21,7 @@ DAMAGED = {
     "cut.gz": gzip.compress(TEXT)[:-20],
     "plain.bz2": TEXT,
     "header-only.bz2": bz2.compress(TEXT)[:7],
+    "no-block.bz2": b"BZh9" + bytes(6) + bz2.compress(TEXT)[10:],
     "cut.bz2": bz2.compress(TEXT)[:-5],
     "zeroed.bz2": bz2.compress(TEXT)[:300] + bytes(8) + bz2.compress(TEXT)[308:],
 }

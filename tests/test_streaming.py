@@ -1,6 +1,7 @@
 """Streams under any order of delivery, and with stops at the worst moments."""
 
 import bz2
+import os
 import random
 from datetime import timedelta
 
@@ -17,7 +18,7 @@ from subtrail.sources.dataset import LOG_LINE_SCHEMA, cells_as_history
 from subtrail.sources.history import History
 from subtrail.sources.store import Store
 from subtrail.sources.text import stream_lines
-from subtrail.streaming import alerts, counts, distinct, keyed, versions
+from subtrail.streaming import alerts, counts, distinct, keyed, runner, versions
 from subtrail.streaming.replay import stream_log_lines
 from tests import plain
 from tests.helpers import (
@@ -171,11 +172,23 @@ def test_a_running_stream_picks_up_files_and_fails_on_a_broken_archive(spark, tm
         query.stop()
 
 
+def test_a_file_that_was_written_long_ago_is_not_skipped(spark, tmp_path):
+    feed = Feed(spark, tmp_path, counts.start_subscriber_counts)
+    feed.deliver([(0, 1, "f", None, "1\tA")])
+    feed.land([(1, 1, "f", None, "2\tA")])
+    os.utime(feed.landing / "1.parquet", (0, 1))
+    feed.run()
+    assert_rows(counts.read_current_counts(spark, feed.out), [("A", 2)])
+
+
 def test_a_long_stream_keeps_few_parts(spark, tmp_path):
-    for number in range(11):
+    deliveries = 2 * runner.CLEAR_EVERY + 1
+    for number in range(deliveries):
         write_file(tmp_path / "landing" / f"{number}.log", ["1\tA", f"2\tK{number}"])
     lines, out = stream_lines(spark, f"{tmp_path}/landing", max_files=1), f"{tmp_path}/out"
     counts.start_subscriber_counts(lines, out).awaitTermination()
-    expected = [("A", 11), *((f"K{number}", 1) for number in range(11))]
+    expected = [("A", deliveries), *((f"K{number}", 1) for number in range(deliveries))]
     assert_rows(counts.read_current_counts(spark, out), expected)
-    assert len(list(tmp_path.glob("out/_data/*"))) <= keyed.MAX_PARTS
+    assert len(Store(spark, out).parts("counts")) <= keyed.MAX_PARTS
+    # The parts that the first fold replaced are gone; those of the second still serve readers.
+    assert len(Store(spark, out).unused_paths()) == keyed.MAX_PARTS
