@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from subtrail.functions.times import day_number, floor_div
 from subtrail.operators.joins import lookup_join, restrict_to_keys, scan_spread
+from subtrail.operators.ordering import with_running_total
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
-from subtrail.operators.running import with_running_total
 from subtrail.operators.versions import (
     COLUMN,
     MAX_VERSIONS,

@@ -7,7 +7,8 @@ The links never grow in number, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtrail.operators.joins import rows_per_salt, salted_join
+from subtrail.operators.joins import salted_join
+from subtrail.settings import rows_per_salt
 from subtrail.sources.scratch import materialize
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subtrail.functions.fields import ERROR_KEY, day_key, subscriber_key
 from subtrail.operators.joins import lookup_join
+from subtrail.operators.ordering import range_sort
 
 # What a report counts by.
 SUBSCRIBER = "subscriber"
@@ -50,12 +51,15 @@ def count_by_kind(records: DataFrame, error_key: str = ERROR_KEY) -> DataFrame:
     return keyed.groupBy("kind", "key").agg(F.count("*").alias("cnt"))
 
 
-def rank_counts(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def rank_counts(
+    counts: DataFrame, within: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """Order counts busiest first, ties by key, with a parallel range sort. Every row is kept."""
     # Equal rows, as in a report that repeats a line, are told apart by the task that read them, so
     # that the sort can spread them too.
     sourced = counts.withColumn("_source", F.spark_partition_id())
-    return sourced.orderBy(*within, F.desc("cnt"), "key", "_source").drop("_source")
+    order = [*within, F.desc("cnt"), "key", "_source"]
+    return range_sort(sourced, order, partitions).drop("_source")
 
 
 def with_rank(

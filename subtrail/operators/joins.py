@@ -4,14 +4,13 @@ They support the join types that look at the left rows one by one: ``inner``, ``
 ``left_semi`` and ``left_anti``. Key columns must have the same types on both sides.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-ROWS_PER_SALT_SETTING = "spark.subtrail.rowsPerSalt"
+from subtrail.settings import broadcast_limit, rows_per_salt
 
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
@@ -100,23 +99,12 @@ def scan_spread(*columns: str) -> Column:
     return F.xxhash64(*columns, F.spark_partition_id())
 
 
-def rows_per_salt(spark: SparkSession) -> int:
-    """How many rows of one key a join leaves in one task."""
-    return int(spark.conf.get(ROWS_PER_SALT_SETTING, "100000"))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns, uncompressed, is within the session's broadcast limit."""
-    limit = _to_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     fixed_bytes = _FIELD_BYTES * (len(table.columns) + 1)
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + fixed_bytes
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _to_bytes(size: str) -> int:
-    """A size in Spark's notation, such as ``10485760b``, ``10MB`` or ``-1``."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

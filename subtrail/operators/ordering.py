@@ -1,4 +1,4 @@
-"""Running totals over groups of any size."""
+"""Sorting, and running totals over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def range_sort(
+    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
+) -> DataFrame:
+    """Sort rows into consecutive partitions of about equal size; Spark picks how many if unset."""
+    count = [] if partitions is None else [partitions]
+    return rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

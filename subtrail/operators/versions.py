@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import UTC, day_number, format_wall_clock, ms_to_wall_clock
+from subtrail.operators.ordering import range_sort, with_running_total
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
-from subtrail.operators.running import with_running_total
+from subtrail.settings import top_n_limit
 
 COLUMN = ("row_key", "family", "qualifier")
 VERSION = (*COLUMN, "ts_ms")
@@ -75,8 +76,7 @@ def latest_versions(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """
     if n < 1:
         raise ValueError(f"the number of versions must be at least 1, not {n}")
-    trimmed_up_to = versions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if n <= int(trimmed_up_to):
+    if n <= top_n_limit(versions.sparkSession):
         newest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("ts_ms"))
         numbered = versions.withColumn("version_no", F.row_number().over(newest_first))
     else:
@@ -105,9 +105,7 @@ def cluster_history(
     Time is part of the boundaries, so a hot subscriber spreads over several partitions. The
     columns ``within`` come first in the order, which keeps loads that are written together apart.
     """
-    partitions = [] if num_files is None else [num_files]
-    order = [*within, *history_order()]
-    return cells.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
+    return range_sort(cells, [*within, *history_order()], num_files)
 
 
 def render_history(cells: DataFrame, tz: str = UTC) -> DataFrame:

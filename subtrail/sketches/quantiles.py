@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtrail.functions.times import utc_timestamp_to_ms
 from subtrail.operators.records import to_events
+from subtrail.settings import shuffle_partitions
 
 # Ranks are off by at most one part in this many.
 _ACCURACY = 1000
@@ -32,7 +33,7 @@ def split_keys(cells: DataFrame, ranges: int = 16) -> DataFrame:
     thousandth of its cells is reached, with the cells since the last kept key as their weight.
     A rank among the kept keys is then off by at most a thousandth of all cells.
     """
-    groups = min(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_KEY_GROUPS)
+    groups = min(shuffle_partitions(cells.sparkSession), _MAX_KEY_GROUPS)
     counts = cells.groupBy("row_key").agg(F.count("*").alias("weight"))
     grouped = counts.withColumn("group", F.pmod(F.xxhash64("row_key"), F.lit(groups)))
     group = Window.partitionBy("group").orderBy("row_key")

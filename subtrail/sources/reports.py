@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from subtrail.functions.fields import TAB
 from subtrail.operators.counts import rank_counts
-from subtrail.operators.running import with_running_total
+from subtrail.operators.ordering import with_running_total
+from subtrail.settings import shuffle_partitions
 from subtrail.sources import files
 from subtrail.sources.files import STRICT
 from subtrail.sources.text import BYTE_ORDER_MARK, read_filed_lines, read_lines
@@ -86,7 +87,8 @@ def write_counts(counts: DataFrame, path: str, single_file: bool = False) -> Non
 
 def write_archive(counts: DataFrame, root: str) -> None:
     """Write one ranked report per ``run_id`` and ``kind``, all in one parallel sort."""
-    ranked = rank_counts(counts, within=REPORT)
+    # Left to itself, Spark would give many small reports to one task, which creates files slowly.
+    ranked = rank_counts(counts, REPORT, shuffle_partitions(counts.sparkSession))
     _report_text(ranked, *REPORT).write.partitionBy(*REPORT).text(root)
 
 

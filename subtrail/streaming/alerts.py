@@ -15,8 +15,8 @@ from subtrail.functions.times import WEEK_MS, ms_to_wall_clock
 from subtrail.operators.records import to_events
 from subtrail.operators.spells import merge_spans, to_spans
 from subtrail.sources.store import Store
-from subtrail.streaming.keyed import KeyedTable
 from subtrail.streaming.runner import Change, start_deliveries
+from subtrail.streaming.tables import KeyedTable
 
 _CLOCK = "latest_arrival"
 

@@ -19,8 +19,8 @@ from subtrail.operators.records import (
     to_records,
 )
 from subtrail.sources.store import Store
-from subtrail.streaming.keyed import KeyedTable
 from subtrail.streaming.runner import start_deliveries
+from subtrail.streaming.tables import KeyedTable
 
 _COUNTS = KeyedTable("counts", "key", "key string, cnt bigint")
 _WINDOWS = KeyedTable(

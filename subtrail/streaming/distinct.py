@@ -16,11 +16,19 @@ from subtrail.operators.records import to_events
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
 from subtrail.sources.store import Store
 from subtrail.streaming.runner import Change, start_deliveries
+from subtrail.streaming.tables import GrowingTable
 
-_CLEANED_SCHEMA = "line string, subscriber string, ts_ms bigint, day bigint, digest binary"
-_VISIT_SCHEMA = (
-    "day bigint, hour_ms bigint, subscriber string, on_time bigint, late bigint, is_first boolean"
+_CLEANED = GrowingTable(
+    "cleaned",
+    "line string, subscriber string, ts_ms bigint, day bigint, digest binary",
+    order=("ts_ms", "digest"),
 )
+_VISITS = GrowingTable(
+    "visits",
+    "day bigint, hour_ms bigint, subscriber string, on_time bigint, late bigint, is_first boolean",
+    order=("hour_ms", "subscriber"),
+)
+_LATE = GrowingTable("late", LOG_LINE_SCHEMA, order=("line_id",))
 _HOUR_SCHEMA = "hour_ms bigint, on_time bigint, late bigint, subscribers bigint"
 
 
@@ -32,17 +40,18 @@ def start_cleaned_log(lines: DataFrame, out: str, every: str | None = None) -> S
 
     def stage(store: Store, delivery: DataFrame) -> Change:
         events = to_events(delivery.select("line")).withColumn("day", day_number(F.col("ts_ms")))
-        records = events.distinct().withColumn("digest", F.unhex(F.sha2("line", 256)))
-        seen = _on_days_of(records, store, "cleaned", _CLEANED_SCHEMA)
-        fresh = records.join(seen, "digest", "left_anti")
-        return Change(append={"cleaned": [store.stage(fresh.sortWithinPartitions("day"))]})
+        records = events.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
+            *(F.any_value(name).alias(name) for name in events.columns)
+        )
+        fresh = records.join(_on_days_of(events, store, _CLEANED), "digest", "left_anti")
+        return Change(replace={_CLEANED.name: _CLEANED.stage_append(store, fresh)})
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 
 
 def read_cleaned_log(spark: SparkSession, path: str) -> DataFrame:
     """Everything that ``start_cleaned_log`` has passed on."""
-    return Store(spark, path).read("cleaned", _CLEANED_SCHEMA).drop("day", "digest")
+    return _CLEANED.read(Store(spark, path)).drop("day", "digest")
 
 
 def start_hourly_volume(
@@ -60,23 +69,26 @@ def start_hourly_volume(
             {"day": day_number(F.col("ts_ms")), "hour_ms": hour_start(F.col("ts_ms"))}
         )
         visit = ["hour_ms", "subscriber"]
-        seen = _on_days_of(events, store, "visits", _VISIT_SCHEMA).where("is_first")
+        seen = _on_days_of(events, store, _VISITS).where("is_first")
         visits = (
             events.groupBy("day", *visit)
             .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
             .join(seen.select(*visit, "is_first"), visit, "left")
             .withColumn("is_first", F.col("is_first").isNull() & (F.col("on_time") > 0))
         )
-        visits_part = store.stage(visits.sortWithinPartitions("day"))
-        added = store.read_parts([visits_part], _VISIT_SCHEMA).select(
+        visit_parts = _VISITS.stage_append(store, visits)
+        added = store.read_parts(visit_parts[-1:], _VISITS.schema).select(
             "hour_ms", "on_time", "late", F.col("is_first").cast("long").alias("subscribers")
         )
         hours = store.read("hours", _HOUR_SCHEMA).union(added).groupBy("hour_ms")
         totals = hours.agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
         late = events.where(is_late).select(*delivery.columns)
         return Change(
-            append={"visits": [visits_part], "late": [store.stage(late)]},
-            replace={"hours": [store.stage(totals)]},
+            replace={
+                _VISITS.name: visit_parts,
+                _LATE.name: _LATE.stage_append(store, late),
+                "hours": [store.stage(totals)],
+            }
         )
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
@@ -89,11 +101,11 @@ def read_hourly_volume(spark: SparkSession, path: str) -> DataFrame:
 
 def read_late_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that ``start_hourly_volume`` has set aside as late."""
-    return Store(spark, path).read("late", LOG_LINE_SCHEMA)
+    return _LATE.read(Store(spark, path))
 
 
-def _on_days_of(delivery: DataFrame, store: Store, table: str, schema: str) -> DataFrame:
-    stored = store.read(table, schema)
-    if not store.parts(table):
+def _on_days_of(delivery: DataFrame, store: Store, table: GrowingTable) -> DataFrame:
+    stored = table.read(store)
+    if not store.parts(table.name):
         return stored
     return restrict_to_keys(stored, delivery, "day", spread=scan_spread("subscriber"))

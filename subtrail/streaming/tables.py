@@ -1,10 +1,15 @@
-"""A stored table with one row per key, updated at the cost of the changed rows."""
+"""Tables that a stream changes with every delivery.
+
+Each delivery writes only its own rows, as a new part. From time to time parts are folded together,
+so that reading stays cheap however long the stream runs.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtrail.operators.ordering import range_sort
 from subtrail.sources.store import Store
 from subtrail.streaming.runner import Change
 
@@ -46,3 +51,30 @@ class KeyedTable:
             return Change(append={self.name: [store.stage(update)]})
         folded = self.latest(self.revisions(store).unionByName(update))
         return Change(replace={self.name: [store.stage(folded.withColumn("revision", revision))]})
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table of a store that gets one new part with every commit, sorted by ``order``."""
+
+    name: str
+    schema: str
+    order: tuple[str, ...]
+
+    def read(self, store: Store) -> DataFrame:
+        """All rows of the table."""
+        return store.read(self.name, self.schema)
+
+    def stage_append(self, store: Store, rows: DataFrame) -> list[str]:
+        """Stage new rows, and return all parts that the table should have, the new one last.
+
+        Older parts fold like the digits of a counter carry: ``MAX_PARTS`` of one size make one of
+        the next. The number of parts, and of rewrites per row, grows with the logarithm of time.
+        """
+        parts, appends, tail = store.parts(self.name), store.commit_no, 1
+        while appends and appends % MAX_PARTS == 0:
+            appends, tail = appends // MAX_PARTS, tail + MAX_PARTS - 1
+        if tail > 1:
+            folded = range_sort(store.read_parts(parts[-tail:], self.schema), self.order)
+            parts[-tail:] = [store.stage(folded)]
+        return [*parts, store.stage(rows.sortWithinPartitions(*self.order))]

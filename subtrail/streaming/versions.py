@@ -15,8 +15,8 @@ from subtrail.operators.versions import COLUMN, MAX_VERSIONS, latest_versions, m
 from subtrail.sources.history import LAST_LOAD_ID, History
 from subtrail.sources.scratch import materialize
 from subtrail.sources.store import Store
-from subtrail.streaming.keyed import KeyedTable
 from subtrail.streaming.runner import Change, start_deliveries
+from subtrail.streaming.tables import KeyedTable
 
 _STREAM_LOAD_ID = "stream_load_id"
 
@@ -56,12 +56,13 @@ def start_newest_versions(
 
     def stage(store: Store, delivery: DataFrame) -> Change:
         newest = latest_versions(merge_loads(to_cells(to_events(delivery))), n)
-        entries = F.collect_list(F.struct("ts_ms", "batch_id", "value")).alias("versions")
-        arrived = newest.groupBy(*COLUMN).agg(entries).select("row_key", "versions")
+        entries = F.collect_list(F.struct("ts_ms", "batch_id", "value")).alias("arrived")
+        arrived = newest.groupBy(*COLUMN).agg(entries).select("row_key", "arrived")
         arrived = materialize(arrived, "arrived-versions")
         stored = _NEWEST.latest(_NEWEST.revisions(store).join(arrived, "row_key", "left_semi"))
-        best_first = F.sort_array(F.flatten(F.collect_list("versions")), asc=False)
-        merged = stored.union(arrived).groupBy("row_key").agg(best_first.alias("versions"))
+        candidates = F.concat("arrived", F.coalesce("versions", F.array()))
+        best_first = F.sort_array(candidates, asc=False)
+        merged = arrived.join(stored, "row_key", "left").withColumn("versions", best_first)
         winners = F.filter(
             "versions",
             lambda entry, index: ~entry["ts_ms"].eqNullSafe(F.get("versions", index - 1)["ts_ms"]),

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from subtrail.operators.joins import ROWS_PER_SALT_SETTING
 from subtrail.session import start_session
+from subtrail.settings import ROWS_PER_SALT
 from subtrail.sources.scratch import scratch_scope
 from tests.helpers import settings, write_dataset
 from tests.odd_data import odd_tables
@@ -39,7 +39,7 @@ def as_if_large(spark):
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ROWS_PER_SALT_SETTING: "20",
+        ROWS_PER_SALT: "20",
     }
     with settings(spark, large):
         yield

@@ -18,7 +18,7 @@ from subtrail.sources.dataset import LOG_LINE_SCHEMA, cells_as_history
 from subtrail.sources.history import History
 from subtrail.sources.store import Store
 from subtrail.sources.text import stream_lines
-from subtrail.streaming import alerts, counts, distinct, keyed, runner, versions
+from subtrail.streaming import alerts, counts, distinct, runner, tables, versions
 from subtrail.streaming.replay import stream_log_lines
 from tests import plain
 from tests.helpers import (
@@ -189,6 +189,17 @@ def test_a_long_stream_keeps_few_parts(spark, tmp_path):
     counts.start_subscriber_counts(lines, out).awaitTermination()
     expected = [("A", deliveries), *((f"K{number}", 1) for number in range(deliveries))]
     assert_rows(counts.read_current_counts(spark, out), expected)
-    assert len(Store(spark, out).parts("counts")) <= keyed.MAX_PARTS
+    assert len(Store(spark, out).parts("counts")) <= tables.MAX_PARTS
     # The parts that the first fold replaced are gone; those of the second still serve readers.
-    assert len(Store(spark, out).unused_paths()) == keyed.MAX_PARTS
+    assert len(Store(spark, out).unused_paths()) == tables.MAX_PARTS
+
+
+def test_a_growing_table_folds_its_parts_like_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    store, table = Store(spark, str(tmp_path)), tables.GrowingTable("ids", "id bigint", ("id",))
+    part_counts = []
+    for number in range(13):
+        store.commit(replace={"ids": table.stage_append(store, spark.range(number, number + 1))})
+        part_counts.append(len(store.parts("ids")))
+    assert part_counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3]
+    assert_rows(table.read(store), [(number,) for number in range(13)])
