@@ -2,14 +2,14 @@
 
 Joining requests to versions on the key would pair each request for a hot subscriber with all of
 that subscriber's versions. Instead the requests' bounds are sorted in among the versions, and one
-running count, taken day by day, gives every version and every bound its place. An answer is then
-a run of places, so the work grows with the input and the output, never with their product.
+running count, taken hour by hour, gives every version and every bound its place. An answer is
+then a run of places, so the work grows with the input and the output, never with their product.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtrail.functions.times import day_number, floor_div
+from subtrail.functions.times import floor_div, hour_number
 from subtrail.operators.joins import lookup_join, restrict_to_keys, scan_spread
 from subtrail.operators.ordering import with_running_total
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
@@ -119,7 +119,7 @@ def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
         "open_spans",
         F.col("change"),
         within=["row_key"],
-        block=day_number(F.col("ts_ms")),
+        block=hour_number(F.col("ts_ms")),
         order=F.col("ts_ms"),
     )
     return swept.where(F.col("stored") & (F.col("open_spans") > 0)).select("row_key", "ts_ms")
@@ -159,7 +159,7 @@ def _timeline(versions: DataFrame, bounds: DataFrame) -> DataFrame:
         "place",
         F.col("is_version").cast("long"),
         within=COLUMN,
-        block=day_number(F.col("ts_ms")),
+        block=hour_number(F.col("ts_ms")),
         order=F.col("ts_ms"),
     )
     return materialize(placed, "timeline")

@@ -104,15 +104,14 @@ def file_groups(lines: DataFrame) -> DataFrame:
     records = texts.agg(
         F.min("file_path").alias("home"),
         F.when(F.min("file_path") != F.max("file_path"), F.col("line")).alias("shared_line"),
-        F.count("*").alias("copies"),
     )
     # A shared record keeps its own row; the others collapse to one row per file.
     homes = records.groupBy("home", F.col("shared_line").alias("line")).agg(
-        F.count("*").alias("records"), F.sum("copies").alias("copies")
+        F.count("*").alias("records")
     )
     homes = materialize(homes, "record-homes")
     shared = homes.where(F.col("line").isNotNull())
-    links = lookup_join(lines, shared, ["line"], spread=F.col("line_id"), size="copies")
+    links = lookup_join(lines, shared, ["line"], spread=F.col("line_id"))
     roots = connected_components(links.select("file_path", "home")).toDF("file_path", "root")
 
     per_file = homes.groupBy("home").sum("records").toDF("file_path", "records")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtrail.functions.times import instant_ms
 from subtrail.jobs import cumulative, exports, full_run, intake, loads, maintenance, reports
+from subtrail.jobs.erasure import erase
 from subtrail.plans.catalog import QUERIES
 from subtrail.session import start_session
 from subtrail.sources import files
@@ -106,7 +107,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "refile": maintenance.refile,
     "apply-retention": maintenance.apply_retention,
     "roll-back": maintenance.roll_back,
-    "erase": maintenance.erase,
+    "erase": erase,
     "list-unused": list_unused,
     "structure-log": intake.write_records_table,
     "validate-log": intake.validate_lines,

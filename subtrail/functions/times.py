@@ -96,6 +96,11 @@ def day_number(ts_ms: Column) -> Column:
     return floor_div(ts_ms, DAY_MS)
 
 
+def hour_number(ts_ms: Column) -> Column:
+    """The clock hour of an instant, as hours since 1970-01-01."""
+    return floor_div(ts_ms, HOUR_MS)
+
+
 def monday_of(day: Column) -> Column:
     """The day number of the Monday that starts a day number's week."""
     return day - F.pmod(day + 3, F.lit(7))
@@ -113,7 +118,7 @@ def hour_start(ts_ms: Column) -> Column:
 
 def hour_of_day(ts_ms: Column) -> Column:
     """The UTC hour of an instant, from 0 to 23."""
-    return F.pmod(floor_div(ts_ms, HOUR_MS), F.lit(24))
+    return F.pmod(hour_number(ts_ms), F.lit(24))
 
 
 def instant_ms(text: str) -> int:

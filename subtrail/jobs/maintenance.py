@@ -5,15 +5,10 @@ the history as it was. Replaced folders stay on storage for readers that are sti
 ``History.unused_paths`` lists them for the storage's owner to remove.
 """
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtrail.analytics.lookups import ERASE, covered_times, of_type
 from subtrail.functions.times import UTC
-from subtrail.operators.joins import lookup_join, scan_spread
 from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     MAX_VERSIONS,
@@ -24,7 +19,6 @@ from subtrail.operators.versions import (
     merge_loads,
 )
 from subtrail.sketches.quantiles import split_keys
-from subtrail.sources import files
 from subtrail.sources.history import (
     ARCHIVE,
     CELLS,
@@ -32,15 +26,11 @@ from subtrail.sources.history import (
     MERGED_THROUGH,
     RANGES,
     REJECTED,
-    REJECTED_SCHEMA,
     History,
     load_of,
-    with_filed_load,
 )
 from subtrail.sources.scratch import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 
 def compact(spark: SparkSession, table: str) -> None:
     """Merge all loads into one, without the replaced and repeated cells that readers never see.
@@ -125,59 +115,6 @@ def roll_back(spark: SparkSession, table: str, load_id: int) -> None:
     history.commit(replace=others, notes={LOAD_OF_BATCH: batches})
 
 
-@scratch_scope()
-def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
-    """Delete the cells that ``erase`` requests cover from every load and from the archive.
-
-    Replaced cells go too, so no older value shows again. Rejected lines have no time, and go if
-    a request for their subscriber has no bounds. Only loads that hold such rows are rewritten.
-
-    Their old files are deleted if this run wrote them. The unused folders of earlier runs are
-    returned instead, and the erasure is complete once the storage's owner has removed those.
-    """
-    history = History.open(spark, table)
-    spans = of_type(requests, ERASE)
-    stored = history.cells().unionByName(history.archive())
-    covered = materialize(covered_times(stored, spans), "covered-times")
-    unbounded = spans.where(F.isnull("from_ms") & F.isnull("until_ms"))
-    forgotten = unbounded.select(F.col("row_key").alias("tel")).distinct()
-
-    def match_cells(parts: list[str], how: str) -> DataFrame:
-        cells = with_filed_load(history.cells(parts=parts))
-        return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=scan_spread())
-
-    def match_rejected(parts: list[str], how: str) -> DataFrame:
-        lines = with_filed_load(history.read_parts(parts, REJECTED_SCHEMA))
-        matched = lookup_join(to_records(lines), forgotten, ["tel"], how, spread=F.col("line"))
-        return matched.select(lines.columns)
-
-    history.commit(
-        replace={
-            CELLS: _purged(history.parts(CELLS), match_cells, history.stage_cells),
-            ARCHIVE: _purged(history.parts(ARCHIVE), match_cells, history.stage_cells),
-            REJECTED: _purged(history.parts(REJECTED), match_rejected, history.stage_rejected),
-        }
-    )
-    unused = files.remove_those_own(spark, history.unused_paths())
-    for path in unused:
-        log.warning("%s is no longer used but may hold erased cells; remove it", path)
-    return unused
-
-
-def _purged(
-    parts: list[str],
-    match: Callable[[list[str], str], DataFrame],
-    stage: Callable[[DataFrame], dict[int, str]],
-) -> list[str]:
-    """The parts, with those that hold a matching row exchanged for staged copies that do not."""
-    if not parts:
-        return []
-    hit = {row.load for row in match(parts, "left_semi").select("load").distinct().collect()}
-    touched = [part for part in parts if load_of(part) in hit]
-    rewritten = stage(match(touched, "left_anti")) if touched else {}
-    return [part for part in parts if load_of(part) not in hit] + list(rewritten.values())
-
-
 def _stage_merged(
     history: History, versions: DataFrame, ranges: DataFrame | None = None
 ) -> list[str]:

@@ -7,7 +7,7 @@ is normal is learned from the subscribers themselves, by quantiles that the outl
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtrail.functions.times import HOUR_MS, day_number, floor_div
+from subtrail.functions.times import day_number, hour_number
 from subtrail.operators.counts import with_rank
 from subtrail.sources.scratch import materialize
 
@@ -35,17 +35,16 @@ def subscriber_traits(events: DataFrame) -> DataFrame:
         events.groupBy("subscriber", "ts_ms")
         .count()
         .withColumn("repeats_gap", F.abs(gap - previous_gap) <= 0.02 * gap)
-        .groupBy("subscriber", floor_div(F.col("ts_ms"), HOUR_MS).alias("hour"))
+        .groupBy("subscriber", hour_number(F.col("ts_ms")).alias("hour"))
         .agg(
             F.sum("count").alias("events"),
             F.count("repeats_gap").alias("gaps"),
             F.count_if("repeats_gap").alias("repeated_gaps"),
         )
     )
-    events_of = F.sum("events").over
-    hour_share = events_of(Window.partitionBy("subscriber", F.pmod("hour", F.lit(24)))) / events_of(
-        Window.partitionBy("subscriber")
-    )
+    same_hour = Window.partitionBy("subscriber", F.pmod("hour", F.lit(24)))
+    any_hour = Window.partitionBy("subscriber")
+    hour_share = F.sum("events").over(same_hour) / F.sum("events").over(any_hour)
     entropy = -F.sum(F.col("events") * F.log("hour_share")) / F.sum("events")
     return (
         hours.withColumn("hour_share", hour_share)

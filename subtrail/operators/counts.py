@@ -55,11 +55,7 @@ def rank_counts(
     counts: DataFrame, within: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """Order counts busiest first, ties by key, with a parallel range sort. Every row is kept."""
-    # Equal rows, as in a report that repeats a line, are told apart by the task that read them, so
-    # that the sort can spread them too.
-    sourced = counts.withColumn("_source", F.spark_partition_id())
-    order = [*within, F.desc("cnt"), "key", "_source"]
-    return range_sort(sourced, order, partitions).drop("_source")
+    return range_sort(counts, [*within, F.desc("cnt"), "key"], partitions, split_ties=True)
 
 
 def with_rank(

@@ -37,7 +37,7 @@ def salted_join(
     The list of hot keys is broadcast: at most ``MAX_SALTED_KEYS`` pairs of numbers.
 
     Finding them takes an extra pass over ``rows``, unless ``size`` names a column of the lookup
-    that already holds each key's number of rows.
+    that already holds each key's number of rows. Keys that the lookup lacks must then be small.
     """
     hashed_rows = rows.withColumn("_key_hash", F.xxhash64(*on))
     hashed_lookup = lookup.withColumn("_key_hash", F.xxhash64(*on))

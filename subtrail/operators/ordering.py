@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 
 def range_sort(
-    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    partitions: int | None = None,
+    *,
+    split_ties: bool = False,
 ) -> DataFrame:
-    """Sort rows into consecutive partitions of about equal size; Spark picks how many if unset."""
+    """Sort rows into consecutive partitions of about equal size; Spark picks how many if unset.
+
+    Where very many rows may be equal in ``order``, ``split_ties`` tells them apart by the task
+    that they come from, so that they are spread too.
+    """
+    if split_ties:
+        sourced = rows.withColumn("_source", F.spark_partition_id())
+        return range_sort(sourced, [*order, "_source"], partitions).drop("_source")
     count = [] if partitions is None else [partitions]
     return rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
 

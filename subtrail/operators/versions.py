@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from subtrail.functions.times import UTC, day_number, format_wall_clock, ms_to_wall_clock
+from subtrail.functions.times import UTC, format_wall_clock, hour_number, ms_to_wall_clock
 from subtrail.operators.ordering import range_sort, with_running_total
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
 from subtrail.settings import top_n_limit
@@ -72,7 +72,7 @@ def latest_versions(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """Keep each column's ``n`` newest versions and number them from 1 in ``version_no``.
 
     ``versions`` has one row per version. Spark trims each column to ``n`` rows per task before
-    the shuffle, but only for a small ``n``; beyond that, versions are numbered day by day.
+    the shuffle, but only for a small ``n``; beyond that, versions are numbered hour by hour.
     """
     if n < 1:
         raise ValueError(f"the number of versions must be at least 1, not {n}")
@@ -85,7 +85,7 @@ def latest_versions(versions: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
             "version_no",
             F.lit(1),
             within=COLUMN,
-            block=-day_number(F.col("ts_ms")),
+            block=-hour_number(F.col("ts_ms")),
             order=F.desc("ts_ms"),
         )
     newest = numbered.where(F.col("version_no") <= n)
@@ -108,6 +108,11 @@ def cluster_history(
     return range_sort(cells, [*within, *history_order()], num_files)
 
 
+def cluster_copies(cells: DataFrame, load: str) -> DataFrame:
+    """Like ``cluster_history`` within the column ``load``, for cells that may repeat a version."""
+    return range_sort(cells, [load, *history_order()], split_ties=True)
+
+
 def render_history(cells: DataFrame, tz: str = UTC) -> DataFrame:
     """Add ``version_time``: the version's time in ``tz`` as ``yyyy/MM/dd HH:mm:ss``."""
     wall_clock = ms_to_wall_clock(F.col("ts_ms"), tz)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from subtrail.analytics.history import range_fill, rollback_effects, visible_differences
 from subtrail.functions.times import instant_ms
 from subtrail.jobs import maintenance
+from subtrail.jobs.erasure import erase
 from subtrail.operators.versions import COLUMN
 from subtrail.plans.common_sql import NUMBERED_VERSIONS, VISIBLE, records_of, visible_of
 from subtrail.sources.dataset import cells_as_history, read_table
@@ -107,7 +108,7 @@ FROM marked GROUP BY row_key, family, qualifier
 def history_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete what the erase requests cover from every load, and count what went and what stays."""
     table = cells_as_history(spark, sf_dir).root
-    maintenance.erase(spark, table, read_table(spark, sf_dir, "history_requests"))
+    erase(spark, table, read_table(spark, sf_dir, "history_requests"))
     before = read_table(spark, sf_dir, "history_cells").groupBy("row_key").count()
     after = (
         read_history(spark, table)

@@ -1,6 +1,8 @@
 """The session settings that the library sizes its work by."""
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 def top_n_limit(spark: SparkSession) -> int:
     """The greatest N for which Spark trims a top N per group before the shuffle."""
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

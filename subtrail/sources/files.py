@@ -26,6 +26,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder that holds a path, in absolute form. The root is its own parent."""
+    system, location = _resolve(spark, path)
+    qualified = system.makeQualified(location)
+    return (qualified.getParent() or qualified).toString()
+
+
 def uri_location(spark: SparkSession, path: str) -> str:
     """The authority and path of a location, escaped as in Spark's ``_metadata.file_path``."""
     system, location = _resolve(spark, path)
@@ -100,7 +107,7 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
     so an output that exists is complete.
     """
     require_absent(spark, path)
-    draft = new_own_path(qualify(spark, path).rpartition("/")[0], "_draft")
+    draft = new_own_path(parent_of(spark, path), "_draft")
     try:
         yield draft
         move(spark, draft, path)

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.operators.key_ranges import with_range_id
-from subtrail.operators.versions import cluster_history, dedupe_versions, history_order
+from subtrail.operators.versions import (
+    cluster_copies,
+    cluster_history,
+    dedupe_versions,
+    history_order,
+)
 from subtrail.sources import files
 from subtrail.sources.parquet import read_checked
 from subtrail.sources.store import Store
@@ -40,11 +45,6 @@ class History(Store):
     The constructor accepts a path where there is nothing yet; the first load creates it.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        if not self.commit_no and files.children(spark, self.root):
-            raise FileExistsError(f"{root} holds other data than a history")
-
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "History":
         """Open a history that must exist."""
@@ -64,11 +64,13 @@ class History(Store):
     ) -> "History":
         """Create a history, optionally with key ranges and the cells of earlier loads.
 
-        The cells are copied as they are, repeats included, without a shuffle.
+        The cells are copied as they are, repeats included. Only key ranges call for a shuffle.
         """
         history = cls(spark, root)
         if history.commit_no:
             raise FileExistsError(f"there already is a history at {root}")
+        if cells is not None and ranges is not None:
+            cells = cluster_copies(cells, "load_id")
         loads = {} if cells is None else history.stage_cells(cells, ranges)
         history.commit(
             replace={

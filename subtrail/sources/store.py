@@ -35,6 +35,8 @@ class Store:
         state = {"commit_no": 0, "tables": {}, "notes": {}}
         if commits:
             state = json.loads(files.read_text(spark, f"{self.root}/{_COMMITS}/{commits[-1]}"))
+        elif files.children(spark, self.root):
+            raise FileExistsError(f"{root} already holds other data")
         self.commit_no: int = state["commit_no"]
         self.notes: dict[str, Any] = state["notes"]
         self._tables: dict[str, list[str]] = state["tables"]

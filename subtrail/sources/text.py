@@ -6,6 +6,7 @@ with ``_`` or ``.`` are skipped. A missing input or a broken archive is an error
 """
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,7 +24,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BZIP2_BLOCK = 0x314159265359
 _BZIP2_END = 0x177245385090
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _GLOB_SYMBOL = r"[*?\[\]{}\\]"
 _UNESCAPED_GLOB_START = r"(?<!\\)[*?\[{]"
 _COMMA_OUTSIDE_BRACES = r",(?![^{]*})"
@@ -35,14 +36,14 @@ def read_lines(
     """One row per line of the given files, folders and glob patterns: ``file_path`` and ``line``.
 
     ``inputs`` is a list or a comma-separated text. Inputs are concatenated, so a file that two
-    of them match is read twice. ``file_path`` is relative to the input's folder, or to the fixed
-    part of its pattern.
+    of them match is read twice. ``file_path`` starts at the last name that the input spells out:
+    both ``logs/east`` and ``logs/east/*.gz`` give ``east/a.gz``.
     """
     paths = split_inputs(inputs) if isinstance(inputs, str) else list(inputs)
     if not paths:
         raise ValueError("at least one input path is needed")
     lines, archives = [], []
-    for source in (_Input(spark, path, recursive) for path in paths):
+    for source in _group_inputs(spark, paths, recursive):
         scan = source.scan(spark.read)
         listed = scan.inputFiles()
         may_be_hidden = any("/_" in uri or "/." in uri for uri in listed)
@@ -59,7 +60,7 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
     reader = spark.readStream.options(**ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    source = _Input(spark, landing)
+    (source,) = _group_inputs(spark, [landing])
     lines = source.lines(source.visible(source.scan(reader))).select("line")
     return lines.union(_check_bzip2(source.bzip2_files(spark.readStream.options(**ANY_AGE))))
 
@@ -73,7 +74,8 @@ def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
         return spark.createDataFrame([], f"{folders}, line string")
     scan = spark.read.options(**STRICT).schema(f"value string, {folders}").text(root)
     if _has_bzip2(scan.inputFiles()):
-        task_files.run(_check_bzip2(_Input(spark, root).bzip2_files(spark.read)))
+        (source,) = _group_inputs(spark, [root])
+        task_files.run(_check_bzip2(source.bzip2_files(spark.read)))
     return scan.withColumn("line", F.make_valid_utf8("value")).drop("value")
 
 
@@ -99,17 +101,14 @@ def escape_glob(name: str) -> str:
     return re.sub(_GLOB_SYMBOL, r"\\\g<0>", name)
 
 
-class _Input:
-    """A file, folder or pattern, to be scanned as a batch or as a stream."""
+class _Inputs:
+    """Inputs below one ``parent`` that share a scan, as a batch or as a stream."""
 
-    def __init__(self, spark: SparkSession, path: str, recursive: bool = True) -> None:
-        fixed, *pattern = re.split(_UNESCAPED_GLOB_START, files.qualify(spark, path), maxsplit=1)
-        folder = re.sub(r"\\(.)", r"\1", fixed.rpartition("/")[0] + "/" if pattern else fixed)
-        prefix = files.uri_location(spark, folder).rstrip("/") + "/"
-        start = F.instr("_metadata.file_path", prefix)
-        below = F.substr("_metadata.file_path", start + len(prefix))
-        self._relative = F.when(start > 0, below).otherwise(F.col("_metadata.file_name"))
-        self._path = path
+    def __init__(self, spark: SparkSession, parent: str, paths: list[str], recursive: bool) -> None:
+        prefix = files.uri_location(spark, parent).rstrip("/") + "/"
+        start = F.instr("_metadata.file_path", prefix) + len(prefix)
+        self._relative = F.substr("_metadata.file_path", start)
+        self._path = paths if len(paths) > 1 else paths[0]
         self._options = STRICT | {"recursiveFileLookup": recursive}
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -125,8 +124,8 @@ class _Input:
         # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's
         # folder part matches. A filter on the path drops such files before they are opened, but
         # it also runs for every line.
-        whole, relative = F.col("_metadata.file_path"), F.concat(F.lit("/"), self._relative)
-        return scan.where(F.when(_has_hidden(whole), ~_has_hidden(relative)).otherwise(True))
+        may_be_hidden = _has_hidden(F.col("_metadata.file_path"))
+        return scan.where(F.when(may_be_hidden, ~_has_hidden(self._relative)).otherwise(True))
 
     def bzip2_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         listing = reader.load(
@@ -135,6 +134,21 @@ class _Input:
         return self.visible(listing).select("path", "length")
 
 
+def _group_inputs(spark: SparkSession, paths: list[str], recursive: bool = True) -> list[_Inputs]:
+    """Group the inputs into few scans, so that a long list of files or folders stays cheap.
+
+    A scan reads a file once, so only inputs that cannot overlap share one: distinct siblings.
+    """
+    groups, repeats = defaultdict(list), Counter()
+    for path in (files.qualify(spark, path) for path in paths):
+        fixed, *pattern = re.split(_UNESCAPED_GLOB_START, path, maxsplit=1)
+        named = fixed[: fixed.rindex("/") + 1] if pattern else fixed
+        parent = files.parent_of(spark, re.sub(r"\\(.)", r"\1", named))
+        repeats[path] += 1
+        groups[parent, repeats[path], path if pattern else None].append(path)
+    return [_Inputs(spark, key[0], members, recursive) for key, members in groups.items()]
+
+
 def _has_hidden(path: Column) -> Column:
     return path.contains("/_") | path.contains("/.")
 

@@ -18,10 +18,15 @@ from subtrail.operators.records import (
     rejection_counts,
     to_records,
 )
+from subtrail.settings import overridden, shuffle_partitions
 from subtrail.sources.store import Store
 from subtrail.streaming.runner import start_deliveries
 from subtrail.streaming.tables import KeyedTable
 
+# Every partition of state writes files with every delivery, so keys that follow the calendar rather
+# than the volume get no more partitions than this.
+_FEW_PARTITIONS = 32
+
 _COUNTS = KeyedTable("counts", "key", "key string, cnt bigint")
 _WINDOWS = KeyedTable(
     "windows",
@@ -38,8 +43,7 @@ def start_subscriber_counts(lines: DataFrame, out: str, every: str | None = None
 
 def start_day_counts(lines: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Keep a stored table of lines per day key current; no day is ever closed."""
-    counts = count_by_day(to_records(drop_empty(lines)))
-    return start_deliveries(counts, Store(lines.sparkSession, out), _COUNTS.stage_update, every)
+    return _start_with_few_keys(count_by_day(to_records(drop_empty(lines))), _COUNTS, out, every)
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +64,18 @@ def start_error_rate(lines: DataFrame, out: str, every: str | None = None) -> St
         BAD_TIME,
         ((F.col(TOO_FEW_FIELDS) + F.col(BAD_TIME)) / F.col("lines")).alias("rejected_share"),
     )
-    return start_deliveries(rates, Store(lines.sparkSession, out), _WINDOWS.stage_update, every)
+    return _start_with_few_keys(rates, _WINDOWS, out, every)
 
 
 def read_error_rate(spark: SparkSession, path: str) -> DataFrame:
     """The windows that ``start_error_rate`` has stored so far."""
     return _WINDOWS.read(Store(spark, path))
+
+
+def _start_with_few_keys(
+    totals: DataFrame, table: KeyedTable, out: str, every: str | None
+) -> StreamingQuery:
+    spark = totals.sparkSession
+    partitions = min(shuffle_partitions(spark), _FEW_PARTITIONS)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start_deliveries(totals, Store(spark, out), table.stage_update, every)

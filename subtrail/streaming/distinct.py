@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.functions.times import DAY_MS, day_number, hour_start, ms_to_wall_clock
-from subtrail.operators.joins import restrict_to_keys, scan_spread
+from subtrail.operators.joins import restrict_to_keys
 from subtrail.operators.records import to_events
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
 from subtrail.sources.store import Store
@@ -108,4 +108,4 @@ def _on_days_of(delivery: DataFrame, store: Store, table: GrowingTable) -> DataF
     stored = table.read(store)
     if not store.parts(table.name):
         return stored
-    return restrict_to_keys(stored, delivery, "day", spread=scan_spread("subscriber"))
+    return restrict_to_keys(stored, delivery, "day", spread=F.struct(*table.order))

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from subtrail.session import start_session
-from subtrail.settings import ROWS_PER_SALT
+from subtrail.settings import ROWS_PER_SALT, overridden
 from subtrail.sources.scratch import scratch_scope
-from tests.helpers import settings, write_dataset
+from tests.helpers import write_dataset
 from tests.odd_data import odd_tables
 
 
@@ -41,7 +41,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         ROWS_PER_SALT: "20",
     }
-    with settings(spark, large):
+    with overridden(spark, large):
         yield
 
 

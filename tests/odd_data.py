@@ -28,8 +28,8 @@ BROKEN_LINES = [None, "", " ", "\t\t", "7\t", "8\tB", "9\tB\t\t", "id\tsubscribe
 _START = datetime(2024, 2, 26)
 
 
-def odd_tables():
-    rng = random.Random(7)
+def odd_tables(seed=7):
+    rng = random.Random(seed)
     log = _log_lines(rng)
     cells = _history_cells(rng, [row[-1] for row in log])
     return {

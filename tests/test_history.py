@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from subtrail.jobs import maintenance
+from subtrail.jobs.erasure import erase
 from subtrail.jobs.exports import export_history, history_report
 from subtrail.jobs.loads import load_batches, load_history, publish, stage_batches
 from subtrail.operators.batches import BATCHES_PER_GROUP
@@ -159,9 +160,7 @@ CHANGES = {
     "compact": maintenance.compact,
     "retention": lambda spark, table: maintenance.apply_retention(spark, table, 2000),
     "roll back": lambda spark, table: maintenance.roll_back(spark, table, 2),
-    "erase": lambda spark, table: maintenance.erase(
-        spark, table, erase_requests(spark, ("A", None, None))
-    ),
+    "erase": lambda spark, table: erase(spark, table, erase_requests(spark, ("A", None, None))),
 }
 
 
@@ -175,16 +174,17 @@ def test_a_job_that_stops_before_its_commit_changes_nothing(spark, table, monkey
 
 
 @pytest.mark.parametrize("starts", [[""], ["", "HOT", "S05"]])
-def test_rewritten_files_are_sorted(spark, odd_dataset, starts):
+def test_rewritten_files_are_sorted_and_do_not_overlap(spark, odd_dataset, as_if_large, starts):
     table = cells_as_history(spark, odd_dataset).root
     maintenance.recluster(spark, table, frame(spark, enumerate(starts), "history_ranges"))
-    maintenance.erase(spark, table, erase_requests(spark, ("A", None, None)))
-    written = read_history(spark, table).inputFiles()
-    assert len(written) >= len(starts)
-    for path in written:
+    erase(spark, table, erase_requests(spark, ("A", None, None)))
+    stretches = []
+    for path in read_history(spark, table).inputFiles():
         cells = pq.ParquetFile(urlsplit(path).path).read().to_pylist()
-        order = [(c["row_key"], c["family"], c["qualifier"], -c["ts_ms"]) for c in cells]
-        assert order == sorted(order) and len({cell["range_id"] for cell in cells}) == 1
+        assert len({cell["range_id"] for cell in cells}) == 1
+        stretches.append([(c["row_key"], c["family"], c["qualifier"], -c["ts_ms"]) for c in cells])
+    order = [cell for stretch in sorted(stretches) for cell in stretch]
+    assert len(stretches) >= 3 and order == sorted(order)
 
 
 def test_compacting_twice_drops_nothing_more(spark, table):
@@ -222,7 +222,7 @@ def test_a_second_retention_run_moves_nothing(spark, table):
 
 def test_erasure_removes_replaced_cells_from_storage_and_spares_other_loads(spark, table):
     spared = History(spark, table).parts(CELLS)[-1]
-    assert maintenance.erase(spark, table, erase_requests(spark, ("A", 2000, 3000))) == []
+    assert erase(spark, table, erase_requests(spark, ("A", 2000, 3000))) == []
     remaining = [row for row in STORED if row[3] not in "zc"]
     assert_rows(stored(spark, table), remaining)
     assert on_storage(table, "value") == set("abdef")
@@ -232,7 +232,7 @@ def test_erasure_removes_replaced_cells_from_storage_and_spares_other_loads(spar
 def test_erasure_reaches_the_archive_and_the_rejected_lines(spark, table, tmp_path):
     load_history(spark, write_file(tmp_path / "log", ["1\tA", "2\tB", "3"]), table)
     maintenance.apply_retention(spark, table, keep_from_ms=3000)
-    maintenance.erase(spark, table, erase_requests(spark, ("A", None, None), ("B", 0, 1)))
+    erase(spark, table, erase_requests(spark, ("A", None, None), ("B", 0, 1)))
     assert on_storage(table, "value") == {"e", "f"}
     assert on_storage(table, "line") == {"2\tB", "3"}
     assert_rows(History(spark, table).archive().select("value", "load_id"), [("e", 1)])
@@ -241,7 +241,7 @@ def test_erasure_reaches_the_archive_and_the_rejected_lines(spark, table, tmp_pa
 def test_erasure_only_names_the_files_of_earlier_runs(spark, table, monkeypatch):
     monkeypatch.setattr(files, "_own_paths", set())
     history = History(spark, table)
-    left = maintenance.erase(spark, table, erase_requests(spark, ("B", 4000, None)))
+    left = erase(spark, table, erase_requests(spark, ("B", 4000, None)))
     assert left == [f"{history.root}/{history.parts(CELLS)[-1]}"]
     assert files.exists(spark, left[0])
     assert_rows(visible(spark, table), [row for row in VISIBLE if row[2] != "f"])

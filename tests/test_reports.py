@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics.reports import audit_reports
 from subtrail.jobs import cumulative, full_run, reports
+from subtrail.settings import overridden
 from subtrail.sources.history import History
 from subtrail.sources.reports import read_counts, read_ranked, write_counts
-from tests.helpers import Stop, assert_rows, frame, part_lines, settings, stop, write_file
+from tests.helpers import Stop, assert_rows, frame, part_lines, stop, write_file
 
 LOG = [
     "1\tA\t2024-01-01 10:00:00",
@@ -50,7 +51,7 @@ def test_part_files_are_in_rank_order(spark, as_if_large, tmp_path, single_file,
     ranked = sorted(((f"k{n:03d}", n % 7) for n in range(600)), key=lambda row: -row[1])
     assert len(list(tmp_path.glob("out/part-*"))) == parts
     assert part_lines(tmp_path / "out") == [f"{key}\t{count}" for key, count in ranked]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         numbered = [(*row, position) for position, row in enumerate(ranked, start=1)]
         assert_rows(read_ranked(spark, f"{tmp_path}/out"), numbered)
 

@@ -13,18 +13,19 @@ from subtrail.operators import joins
 from subtrail.operators.components import connected_components
 from subtrail.operators.counts import count_by_subscriber
 from subtrail.operators.key_ranges import MAX_FENCES, with_range_id
+from subtrail.operators.ordering import with_running_total
 from subtrail.operators.records import to_records
-from subtrail.operators.running import with_running_total
 from subtrail.operators.versions import cluster_history, latest_versions
 from subtrail.plans.catalog import QUERIES
+from subtrail.settings import overridden
 from subtrail.sources.dataset import read_events, read_table, table_path
-from tests.helpers import assert_rows, final_plan, frame, rows_of, settings
+from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.plain import HOUR
 
 
 @pytest.fixture
 def many_tasks(spark, as_if_large):
-    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "12"}):
         yield
 
 
@@ -67,7 +68,7 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark):
         rows = hot_cells(spark, 60)
         return final_plan(joins.lookup_join(rows, lookup, ["row_key"], spread=F.col("ts_ms")))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert "_salt" not in plan("short") and "_salt" in plan("long" * 300)
 
 

@@ -8,12 +8,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from subtrail.settings import overridden
 from subtrail.sources import files
 from subtrail.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from subtrail.sources.store import Store
 from subtrail.sources.task_files import write_files
 from subtrail.sources.text import read_lines, split_inputs, write_lines
-from tests.helpers import assert_rows, frame, lines_frame, rows_of, settings, write_file
+from tests.helpers import assert_rows, final_plan, frame, lines_frame, rows_of, write_file
 
 TEXT = b"".join(b"%d\tkey\n" % number for number in range(2000))
 DAMAGED = {
@@ -37,8 +38,19 @@ def test_inputs_are_concatenated(spark, tmp_path):
     first = write_file(tmp_path / "in" / "a.log", ["a"])
     write_file(tmp_path / "in" / "sub" / "b.gz", gzip.compress(b"b"))
     inputs = f"{first},{tmp_path}/in,{tmp_path}/in/{{sub,other}}/*.gz"
-    assert_rows(read_lines(spark, inputs), [("a.log", "a"), ("sub/b.gz", "b")] * 2)
-    assert_rows(read_lines(spark, f"{tmp_path}/in", recursive=False), [("a.log", "a")])
+    expected = [("a.log", "a"), ("in/a.log", "a"), ("in/sub/b.gz", "b"), ("in/sub/b.gz", "b")]
+    assert_rows(read_lines(spark, inputs), expected)
+    assert_rows(read_lines(spark, f"{tmp_path}/in", recursive=False), [("in/a.log", "a")])
+
+
+def test_sibling_inputs_share_a_scan_and_a_repeated_one_counts_twice(spark, tmp_path):
+    names = [f"{number}.log" for number in range(20)] + ["week1/a", "week10/a"]
+    for name in names:
+        write_file(tmp_path / name, [name])
+    listed = [*names, "0.log", "week1/a"]
+    lines = read_lines(spark, [f"{tmp_path}/{name.partition('/')[0]}" for name in listed])
+    assert final_plan(lines).count("FileScan") == 2
+    assert_rows(lines, [(name, name) for name in listed])
 
 
 def test_only_names_below_the_input_can_hide_a_file(spark, tmp_path):
@@ -46,7 +58,7 @@ def test_only_names_below_the_input_can_hide_a_file(spark, tmp_path):
     for name in ["a/seen", "a/_unseen", "a/.unseen", "_b/unseen", "a/_day=1/unseen"]:
         write_file(root / name, [name])
     for inputs in (f"{root}", f"{root}/", f"{root}/*/*"):
-        assert_rows(read_lines(spark, inputs), [("a/seen", "a/seen")])
+        assert_rows(read_lines(spark, inputs), [("in/a/seen", "a/seen")])
 
 
 def test_missing_inputs_are_an_error(spark, tmp_path):
@@ -62,7 +74,7 @@ def test_missing_inputs_are_an_error(spark, tmp_path):
 def test_damaged_archives_fail_even_in_a_tolerant_session(spark, tmp_path, name):
     write_file(tmp_path / name, DAMAGED[name])
     with (
-        settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}),
+        overridden(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}),
         pytest.raises((Py4JJavaError, PySparkException), match=name),
     ):
         read_lines(spark, str(tmp_path)).collect()
