@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from subtrail.settings import broadcast_limit, rows_per_salt
+from subtrail.settings import broadcast_limit, rows_per_salt, shuffle_partitions
 
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
 
+# With this many salts per partition a key is spread evenly; more would only repeat lookup rows.
+_SALTS_PER_PARTITION = 16
+
 # Up to this many wanted keys are handed to the scan as a filter.
 MAX_PUSHED_KEYS = 500
 
@@ -42,9 +45,12 @@ def salted_join(
     hashed_rows = rows.withColumn("_key_hash", F.xxhash64(*on))
     hashed_lookup = lookup.withColumn("_key_hash", F.xxhash64(*on))
     measured, key_rows = (hashed_lookup, F.max(size)) if size else (hashed_rows, F.count("*"))
+    spark = rows.sparkSession
+    needed = F.ceil(key_rows / rows_per_salt(spark))
+    useful = F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark))
     hot = F.broadcast(
         measured.groupBy("_key_hash")
-        .agg(F.ceil(key_rows / rows_per_salt(rows.sparkSession)).alias("_salts"))
+        .agg(F.least(needed, useful).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)

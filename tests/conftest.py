@@ -19,6 +19,8 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }
