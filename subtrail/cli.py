@@ -9,10 +9,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from subtrail.functions.times import instant_ms
-from subtrail.jobs import cumulative, exports, full_run, intake, loads, maintenance, reports
+from subtrail.jobs import (
+    cumulative,
+    exports,
+    full_run,
+    intake,
+    loads,
+    maintenance,
+    reports,
+    summaries,
+)
 from subtrail.jobs.erasure import erase
 from subtrail.plans.catalog import QUERIES
 from subtrail.session import start_session
+from subtrail.sketches.distinct import estimate_active
+from subtrail.sketches.membership import candidate_loads
 from subtrail.sources import files
 from subtrail.sources.dataset import SCHEMAS
 from subtrail.sources.history import History
@@ -69,22 +80,20 @@ def run_stream(
     start(lines, table, every).awaitTermination()
 
 
-def export_stream(spark: SparkSession, stream: str, table: str, out: str) -> None:
-    """Write what a streaming job has stored so far as a plain Parquet table."""
-    if not Store(spark, table).commit_no:
-        raise FileNotFoundError(f"no stream has stored anything at {table}")
+def export_stream(spark: SparkSession, stream: str, table: str) -> DataFrame:
+    """Export what a streaming job has stored so far."""
+    Store.open(spark, table)
     _, read = STREAMS[stream]
-    with files.new_output(spark, out) as draft:
-        read(spark, table).write.parquet(draft)
+    return read(spark, table)
 
 
-def run_query(spark: SparkSession, query: str, dataset: str, out: str) -> None:
-    """Run a ready-made query on a dataset folder and write its result as Parquet."""
-    with scratch_scope(), files.new_output(spark, out) as draft:
-        QUERIES[query](spark, dataset).write.parquet(draft)
+def run_query(spark: SparkSession, query: str, dataset: str) -> DataFrame:
+    """Run a ready-made query on a dataset folder."""
+    return QUERIES[query](spark, dataset)
 
 
 # A command's arguments are its function's parameters, and its help is the function's docstring.
+# If the function returns a DataFrame, one more argument names the folder to write it to.
 COMMANDS: dict[str, Callable[..., Any]] = {
     "subscriber-report": reports.subscriber_report,
     "daily-report": reports.daily_report,
@@ -93,11 +102,13 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "resort-archive": reports.resort_archive,
     "merge-reports": cumulative.merge_reports,
     "restate-daily-report": cumulative.restate_daily_report,
+    "export-restatements": cumulative.read_restatements,
     "create-history": create_history,
     "load-history": loads.load_history,
     "load-batches": loads.load_batches,
     "export-history": exports.export_history,
     "export-timelines": exports.export_timelines,
+    "export-rejected": exports.rejected_by_loads,
     "restore-log": exports.restore_log,
     "look-up": exports.answer_requests,
     "run-all": full_run.run_all,
@@ -112,6 +123,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "structure-log": intake.write_records_table,
     "validate-log": intake.validate_lines,
     "recover-lines": intake.recover_lines,
+    "learn-segments": summaries.learn_segments,
+    "assign-segments": summaries.assign_segments,
+    "train-inactivity": summaries.train_inactivity,
+    "score-inactivity": summaries.score_inactivity,
+    "sketch-days": summaries.sketch_days,
+    "estimate-active": estimate_active,
+    "sketch-loads": summaries.sketch_loads,
+    "find-loads": candidate_loads,
     "stream": run_stream,
     "export-stream": export_stream,
     "query": run_query,
@@ -143,6 +162,12 @@ PARAMETERS: dict[str, dict[str, Any]] = {
     "keep_from_ms": {"type": instant_ms, "metavar": "keep_from", "help": "an ISO date or time"},
     "as_of": {"action": "store_true", "help": "give the last record before each request's end"},
     "load_id": {"type": int, "help": "the load to withdraw"},
+    "model": {"help": "the folder of the stored model"},
+    "k": {"type": int, "help": "the number of groups (default: %(default)s)"},
+    "cutoff_ms": {"type": instant_ms, "metavar": "cutoff", "help": "an ISO date or time"},
+    "sketches": {"help": "the folder of the stored sketches"},
+    "trailing_days": {"type": int, "help": "the length of the span (default: %(default)s)"},
+    "filters": {"help": "the folder of the stored filters"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of the jobs below"},
     "landing": {"help": "the folder in which Parquet files of collected lines land"},
     "text": {"action": "store_true", "help": "raw log files land instead of Parquet files"},
@@ -171,6 +196,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters.values():
             if parameter.name != "spark":
                 _add_argument(command, parameter)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("result", help="the new folder for the result, as Parquet")
     return parser
 
 
@@ -188,7 +215,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, kind in TABLE_PARAMETERS.items():
         if arguments.get(name) is not None:
             arguments[name] = read_checked(spark, arguments[name], SCHEMAS[kind])
-    job(**arguments)
+    result = arguments.pop("result", None)
+    if result is None:
+        job(**arguments)
+    else:
+        with scratch_scope(), files.new_output(spark, result) as draft:
+            job(**arguments).write.parquet(draft)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

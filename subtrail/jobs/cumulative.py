@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subtrail.analytics.reports import sound_counts, unsound_reports
 from subtrail.jobs.reports import UNSOUND_SCHEMA, write_kinds
 from subtrail.operators.batches import batch_groups
-from subtrail.operators.counts import KINDS, count_by_kind, key_by_day
+from subtrail.operators.counts import KINDS, count_by_kind, key_by_day, sum_by
 from subtrail.operators.records import drop_empty, to_records
 from subtrail.sources import files
 from subtrail.sources.scratch import materialize, scratch_scope
@@ -64,12 +64,12 @@ def add_log_to_totals(lines: DataFrame, totals: str, log_name: str) -> None:
 
 def read_totals(spark: SparkSession, totals: str) -> DataFrame:
     """Per ``kind`` and ``key``: the count before the last log, that log's, and their sum."""
-    return Store(spark, totals).read("totals", _TOTAL_SCHEMA)
+    return Store.open(spark, totals).read("totals", _TOTAL_SCHEMA)
 
 
 def read_left_out(spark: SparkSession, totals: str) -> DataFrame:
     """The earlier reports that the totals leave out, with their number of bad lines."""
-    return Store(spark, totals).read("left_out", UNSOUND_SCHEMA)
+    return Store.open(spark, totals).read("left_out", UNSOUND_SCHEMA)
 
 
 def write_cumulative_reports(spark: SparkSession, totals: str, out: str) -> None:
@@ -90,14 +90,16 @@ def restate_daily_report(lines: DataFrame, report: str) -> None:
     has one row per day key; the earlier editions stay as the record of what was restated.
     """
     store = Store(lines.sparkSession, report)
-    fresh = lines.where(~F.col("batch_id").isin(store.notes.get("batches", [])))
+    if not store.commit_no:
+        store.commit(notes={"batches": []})
+    fresh = lines.where(~F.col("batch_id").isin(store.notes["batches"]))
     keyed = key_by_day(to_records(drop_empty(fresh))).withColumnRenamed("key", "day_key")
     counts = keyed.groupBy("batch_id", "day_key").agg(F.count("*").alias("added"))
     counts = materialize(counts, "batch-days")
     for batch_id in chain.from_iterable(batch_groups(counts)):
         before = _current_edition(store).select("day_key", F.col("cnt_after").alias("cnt_before"))
         batch = counts.where(F.col("batch_id") == batch_id).drop("batch_id")
-        edition = _sum_by(["day_key"], before, batch).withColumns(
+        edition = sum_by(["day_key"], before, batch).withColumns(
             {
                 "batch_id": F.lit(batch_id).cast("long"),
                 "cnt_after": F.col("cnt_before") + F.col("added"),
@@ -105,19 +107,19 @@ def restate_daily_report(lines: DataFrame, report: str) -> None:
         )
         store.commit(
             append={"editions": [store.stage(edition)]},
-            notes={"batches": [*store.notes.get("batches", []), batch_id]},
+            notes={"batches": [*store.notes["batches"], batch_id]},
         )
 
 
 def read_daily_report(spark: SparkSession, report: str) -> DataFrame:
     """The ``key`` and ``cnt`` of a stored daily report after all batches so far."""
-    edition = _current_edition(Store(spark, report))
+    edition = _current_edition(Store.open(spark, report))
     return edition.select(F.col("day_key").alias("key"), F.col("cnt_after").alias("cnt"))
 
 
 def read_restatements(spark: SparkSession, report: str) -> DataFrame:
-    """What each batch added to each day, and whether that day had been reported before."""
-    changes = Store(spark, report).read("editions", _EDITION_SCHEMA).where(F.col("added") > 0)
+    """List what each batch added to each day, and whether that day had been reported before."""
+    changes = Store.open(spark, report).read("editions", _EDITION_SCHEMA).where(F.col("added") > 0)
     return changes.withColumn("restated", F.col("cnt_before") > 0)
 
 
@@ -126,16 +128,9 @@ def _current_edition(store: Store) -> DataFrame:
 
 
 def _add_counts(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    summed = _sum_by(
+    summed = sum_by(
         ["kind", "key"],
         earlier.select("kind", "key", F.col("cnt").alias("earlier_cnt")),
         new.select("kind", "key", F.col("cnt").alias("new_cnt")),
     )
     return summed.withColumn("cnt", F.col("earlier_cnt") + F.col("new_cnt"))
-
-
-def _sum_by(keys: list[str], first: DataFrame, second: DataFrame) -> DataFrame:
-    """Sum the other columns of two frames per key, with 0 where a frame lacks the key."""
-    both = first.unionByName(second, allowMissingColumns=True)
-    amounts = [name for name in both.columns if name not in keys]
-    return both.fillna(0, amounts).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in amounts))

@@ -16,8 +16,7 @@ from subtrail.operators.versions import (
     render_history,
 )
 from subtrail.sources import files
-from subtrail.sources.history import read_history
-from subtrail.sources.scratch import scratch_scope
+from subtrail.sources.history import History, read_history
 from subtrail.sources.text import write_lines
 
 LISTING_SCHEMA = (
@@ -63,17 +62,20 @@ def read_timelines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIMELINE_SCHEMA).json(path, mode="FAILFAST")
 
 
-@scratch_scope()
 def answer_requests(
-    spark: SparkSession, table: str, requests: DataFrame, out: str, as_of: bool = False
-) -> None:
+    spark: SparkSession, table: str, requests: DataFrame, as_of: bool = False
+) -> DataFrame:
     """Answer each ``read`` request with the subscriber's newest versions within its time span.
 
     With ``as_of``, a request instead gets the last record before its end, and the record count.
     """
     lookup = as_of_lookup if as_of else range_lookup
-    with files.new_output(spark, out) as draft:
-        lookup(read_history(spark, table), of_type(requests, READ)).write.parquet(draft)
+    return lookup(read_history(spark, table), of_type(requests, READ))
+
+
+def rejected_by_loads(spark: SparkSession, table: str) -> DataFrame:
+    """List the lines that a history's loads rejected, with their load, file and reason."""
+    return History.open(spark, table).rejected()
 
 
 def restore_log(spark: SparkSession, table: str, out: str) -> None:

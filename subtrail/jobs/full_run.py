@@ -1,7 +1,6 @@
 """Both reports, the load and the export over one log, with an account of every line."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from subtrail.functions.times import UTC
 from subtrail.jobs.exports import export_history, read_listing
 from subtrail.jobs.loads import load_history
 from subtrail.jobs.reports import both_reports, daily_report, subscriber_report
-from subtrail.operators.counts import key_by_subscriber
+from subtrail.operators.counts import key_by_subscriber, sum_by
 from subtrail.operators.records import BAD_TIME, TOO_FEW_FIELDS, parse_lines, rejection_counts
 from subtrail.operators.versions import MAX_VERSIONS
 from subtrail.sources import files
@@ -90,15 +89,13 @@ def _reconcile(spark: SparkSession, inputs: str | Sequence[str], out: str) -> Da
     """Each figure comes from its own output, so the sum is a real check; a mismatch fails."""
     row_key = F.col("row_key").alias("key")
     records = key_by_subscriber(parse_lines(read_lines(spark, inputs)))
-    figures = [
+    totals = sum_by(
+        ["key"],
         read_counts(spark, [f"{out}/{SUBSCRIBER_REPORT}"]).withColumnRenamed("cnt", "reported"),
         records.groupBy("key").agg(*rejection_counts(), F.count("wall_clock").alias("loadable")),
         read_history(spark, f"{out}/{HISTORY}").groupBy(row_key).agg(F.count("*").alias("stored")),
         read_listing(spark, f"{out}/{LISTING}").groupBy(row_key).agg(F.count("*").alias("listed")),
-    ]
-    joined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), figures)
-    names = joined.columns[1:]
-    totals = joined.fillna(0, names).groupBy("key").agg(*(F.sum(n).alias(n) for n in names))
+    )
     balanced = F.col("reported") == F.col(TOO_FEW_FIELDS) + F.col(BAD_TIME) + F.col("loadable")
     mismatch = F.raise_error(F.format_string("the report and the log disagree on %s", "key"))
     return totals.select(

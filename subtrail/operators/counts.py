@@ -4,6 +4,7 @@ Counts are combined inside each task before the shuffle, so a hot key costs one
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,3 +75,10 @@ def with_rank(
     ranks, spread = histogram.withColumn(name, rank), F.struct(*counts.columns)
     ranked = lookup_join(counts, ranks, [*within, by], spread=spread, size="_tied")
     return ranked.select(*counts.columns, name)
+
+
+def sum_by(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Sum the other columns of several frames per key, with 0 where a frame lacks the key."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    amounts = [name for name in rows.columns if name not in keys]
+    return rows.fillna(0, amounts).groupBy(*keys).sum(*amounts).toDF(*keys, *amounts)

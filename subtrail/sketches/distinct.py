@@ -21,7 +21,7 @@ def write_daily_sketches(events: DataFrame, out: str) -> None:
 
 
 def estimate_active(spark: SparkSession, sketches: str, trailing_days: int = 28) -> DataFrame:
-    """Per date: estimated subscribers on it, in the trailing days, and on all dates up to it.
+    """Estimate the subscribers of each date, of its trailing days, and of all dates up to it.
 
     Only the stored sketches are read, one row per calendar date.
     """

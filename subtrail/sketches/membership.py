@@ -48,16 +48,16 @@ def write_key_filters(cells: DataFrame, out: str) -> None:
         blocks.withColumn("words", dense).write.partitionBy("load_id").parquet(draft)
 
 
-def candidate_loads(keys: DataFrame, filters: str) -> DataFrame:
-    """The pairs of a ``row_key`` and a ``load_id`` that the stored filters cannot rule out.
+def candidate_loads(requests: DataFrame, filters: str) -> DataFrame:
+    """Pair each requested ``row_key`` with the loads that the stored filters cannot rule out.
 
     A key is probed once per distinct filter size, which serves all loads of that size. Sizes are
     powers of two, so there are fewer than 64 of them.
     """
-    stored = keys.sparkSession.read.schema(_FILTER_SCHEMA).parquet(filters)
+    stored = requests.sparkSession.read.schema(_FILTER_SCHEMA).parquet(filters)
     sizes = stored.agg(F.collect_set("filter_words")).first()[0]
     probes = (
-        keys.select("row_key")
+        requests.select("row_key")
         .dropna()
         .distinct()
         .select("*", _key_hash(), F.explode(F.lit(sizes).cast("array<long>")).alias("filter_words"))

@@ -6,6 +6,7 @@ files; which of several cells of a version is visible is settled on reading, by
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,6 @@ class History(Store):
     The constructor accepts a path where there is nothing yet; the first load creates it.
     """
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "History":
-        """Open a history that must exist."""
-        history = cls(spark, root)
-        if not history.commit_no:
-            raise FileNotFoundError(f"there is no history at {root}")
-        return history
-
     @classmethod
     def create(
         cls,
@@ -61,7 +54,7 @@ class History(Store):
         *,
         ranges: DataFrame | None = None,
         cells: DataFrame | None = None,
-    ) -> "History":
+    ) -> Self:
         """Create a history, optionally with key ranges and the cells of earlier loads.
 
         The cells are copied as they are, repeats included. Only key ranges call for a shuffle.

@@ -8,7 +8,7 @@ data and therefore also works on object stores. One job at a time may write to a
 
 import json
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,14 @@ class Store:
         self.notes: dict[str, Any] = state["notes"]
         self._tables: dict[str, list[str]] = state["tables"]
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """Open a store that must exist."""
+        store = cls(spark, root)
+        if not store.commit_no:
+            raise FileNotFoundError(f"no table has been stored at {root}")
+        return store
+
     def parts(self, table: str) -> list[str]:
         """The parts of a table, oldest first, as paths relative to the root."""
         return list(self._tables.get(table, ()))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.functions.times import DAY_MS, day_number, hour_start, ms_to_wall_clock
+from subtrail.operators.counts import sum_by
 from subtrail.operators.joins import restrict_to_keys
 from subtrail.operators.records import to_events
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
@@ -80,8 +81,7 @@ def start_hourly_volume(
         added = store.read_parts(visit_parts[-1:], _VISITS.schema).select(
             "hour_ms", "on_time", "late", F.col("is_first").cast("long").alias("subscribers")
         )
-        hours = store.read("hours", _HOUR_SCHEMA).union(added).groupBy("hour_ms")
-        totals = hours.agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
+        totals = sum_by(["hour_ms"], store.read("hours", _HOUR_SCHEMA), added)
         late = events.where(is_late).select(*delivery.columns)
         return Change(
             replace={

@@ -8,8 +8,9 @@ import pytest
 
 from subtrail.cli import COMMANDS, main
 from subtrail.jobs.exports import read_listing
+from subtrail.plans.catalog import QUERIES
 from subtrail.plans.history import HISTORY_AS_OF_LOOKUP_SQL
-from tests.helpers import assert_matches_sql, assert_rows, part_lines, write_file
+from tests.helpers import assert_matches_sql, assert_rows, part_lines, rows_of, write_file
 
 OLD, NEW = "1\tA\t2024-01-01 08:00:00", "2\tA\t2024-01-02 08:00:00"
 
@@ -56,6 +57,35 @@ def test_requests_are_answered(spark, odd_dataset, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dataset, HISTORY_AS_OF_LOOKUP_SQL)
 
 
+@pytest.mark.parametrize(
+    ("store", "use", "query"),
+    [
+        ("learn-segments LOG KEPT", "assign-segments LOG KEPT", "activity_segments"),
+        (
+            "train-inactivity LOG 2024-03-18 KEPT",
+            "score-inactivity LOG 2024-03-18 KEPT",
+            "inactivity_model",
+        ),
+        ("sketch-days LOG KEPT", "estimate-active KEPT", "approx_active_subscribers"),
+        ("sketch-loads CELLS KEPT", "find-loads REQUESTS KEPT", "approx_load_key_filter"),
+        ("restate-daily-report LOG KEPT", "export-restatements KEPT", "daily_report_restatements"),
+        ("load-batches LOG KEPT", "export-rejected KEPT", "rejected_lines"),
+    ],
+)
+def test_what_one_command_stores_another_uses(spark, odd_dataset, tmp_path, store, use, query):
+    paths = {
+        "LOG": f"{odd_dataset}/log_lines.parquet",
+        "CELLS": f"{odd_dataset}/history_cells.parquet",
+        "REQUESTS": f"{odd_dataset}/history_requests.parquet",
+        "KEPT": f"{tmp_path}/kept",
+    }
+    main([paths.get(word, word) for word in store.split()])
+    main([paths.get(word, word) for word in use.split()] + [f"{tmp_path}/out"])
+    written, expected = spark.read.parquet(f"{tmp_path}/out"), QUERIES[query](spark, odd_dataset)
+    exact = [name for name, kind in expected.dtypes if name in written.columns and kind != "double"]
+    assert_rows(written.select(exact), rows_of(expected.select(exact)))
+
+
 def test_a_stream_of_raw_files(spark, logs, tmp_path):
     main(["stream", "subscriber-report", f"{tmp_path}/in", f"{tmp_path}/out", "--text"])
     main(["export-stream", "subscriber-report", f"{tmp_path}/out", f"{tmp_path}/counts"])

@@ -143,6 +143,17 @@ def test_lookups_do_not_pair_requests_with_versions(spark):
     assert_rows(answer, [(count, count)])
 
 
+@pytest.mark.parametrize("name", ["daily_report", "history_as_of_lookup", "daily_demand_index"])
+def test_a_result_outlives_everything_that_executors_hold(spark, odd_dataset, as_if_large, name):
+    result = QUERIES[name](spark, odd_dataset)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert sorted(result.collect()) == before
+
+
 def test_counts_read_one_column_and_combine_before_the_shuffle(spark, odd_dataset):
     plan = final_plan(count_by_subscriber(to_records(read_table(spark, odd_dataset, "log_lines"))))
     assert "ReadSchema: struct<line:string>" in plan and "partial_count" in plan
