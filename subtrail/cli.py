@@ -58,7 +58,7 @@ def create_history(
 
 
 def list_unused(spark: SparkSession, table: str) -> None:
-    """Print the folders that a history or a stream's output no longer uses, for removal."""
+    """Print the paths that a history or a stream's output no longer uses, for removal."""
     for path in Store(spark, table).unused_paths():
         print(path)
 

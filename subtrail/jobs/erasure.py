@@ -11,15 +11,7 @@ from subtrail.operators.joins import fits_broadcast, lookup_join, scan_spread
 from subtrail.operators.records import to_records
 from subtrail.operators.versions import cluster_copies
 from subtrail.sources import files
-from subtrail.sources.history import (
-    ARCHIVE,
-    CELLS,
-    REJECTED,
-    REJECTED_SCHEMA,
-    History,
-    load_of,
-    with_filed_load,
-)
+from subtrail.sources.history import ARCHIVE, CELLS, REJECTED, REJECTED_SCHEMA, History, with_filing
 from subtrail.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -30,11 +22,11 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     """Delete the cells that ``erase`` requests cover from every load and from the archive.
 
     Replaced cells go too, so no older value shows again. Rejected lines have no time, and go if
-    a request for their subscriber has no bounds. Only loads that hold such rows are rewritten,
+    a request for their subscriber has no bounds. Only files that hold such rows are rewritten,
     and one commit switches to all of them.
 
-    Their old files are deleted if this run wrote them. The unused folders of earlier runs are
-    returned instead, and the erasure is complete once the storage's owner has removed those.
+    The old files are deleted if this run wrote them. Those that earlier runs wrote are returned
+    instead, and the erasure is complete once the storage's owner has removed them.
     """
     history = History.open(spark, table)
     spans = of_type(requests, ERASE)
@@ -56,7 +48,7 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
 
 def _without_times(history: History, table: str, covered: DataFrame) -> list[str]:
     def match(parts: list[str], how: str) -> DataFrame:
-        cells = with_filed_load(history.cells(parts=parts))
+        cells = with_filing(history.cells(parts=parts))
         return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=scan_spread())
 
     def stage(cells: DataFrame) -> dict[int, str]:
@@ -64,28 +56,29 @@ def _without_times(history: History, table: str, covered: DataFrame) -> list[str
         in_order = cells if fits_broadcast(covered) else cluster_copies(cells, "load")
         return history.stage_cells(in_order)
 
-    return _purged(history.parts(table), match, stage)
+    return _purged(history, table, match, stage)
 
 
 def _without_subscribers(history: History, requests: DataFrame) -> list[str]:
     def match(parts: list[str], how: str) -> DataFrame:
-        lines = with_filed_load(history.read_parts(parts, REJECTED_SCHEMA))
+        lines = with_filing(history.read_parts(parts, REJECTED_SCHEMA))
         keys = requests.select(F.col("row_key").alias("tel")).distinct()
         matched = lookup_join(to_records(lines), keys, ["tel"], how, spread=scan_spread("line"))
         return matched.select(lines.columns)
 
-    return _purged(history.parts(REJECTED), match, history.stage_rejected)
+    return _purged(history, REJECTED, match, history.stage_rejected)
 
 
 def _purged(
-    parts: list[str],
+    history: History,
+    table: str,
     match: Callable[[list[str], str], DataFrame],
     stage: Callable[[DataFrame], dict[int, str]],
 ) -> list[str]:
-    """The parts, with those that hold a matching row exchanged for staged copies that do not."""
+    """A table's parts, with each file that holds a matching row exchanged for a clean copy."""
+    parts = history.parts(table)
     if not parts:
         return []
-    hit = {row.load for row in match(parts, "left_semi").select("load").distinct().collect()}
-    touched = [part for part in parts if load_of(part) in hit]
-    rewritten = stage(match(touched, "left_anti")) if touched else {}
-    return [part for part in parts if load_of(part) not in hit] + list(rewritten.values())
+    hit = {row.file for row in match(parts, "left_semi").select("file").distinct().collect()}
+    rewritten = stage(match(sorted(hit), "left_anti").drop("file")) if hit else {}
+    return history.without(parts, hit) + list(rewritten.values())

@@ -33,6 +33,11 @@ def parent_of(spark: SparkSession, path: str) -> str:
     return (qualified.getParent() or qualified).toString()
 
 
+def ancestors(path: str) -> list[str]:
+    """The beginnings of a path that end before one of its slashes."""
+    return [path[:index] for index, symbol in enumerate(path) if symbol == "/"]
+
+
 def uri_location(spark: SparkSession, path: str) -> str:
     """The authority and path of a location, escaped as in Spark's ``_metadata.file_path``."""
     system, location = _resolve(spark, path)
@@ -123,9 +128,8 @@ def new_own_path(parent: str, prefix: str) -> str:
 
 
 def is_own(path: str) -> bool:
-    """Whether ``new_own_path`` named this path, or the folder it lies directly in, in this run."""
-    parent, _, name = path.rpartition("/")
-    return path in _own_paths or (parent in _own_paths and name != "..")
+    """Whether ``new_own_path`` named this path, or a folder that it lies in, in this run."""
+    return ".." not in path.split("/") and not _own_paths.isdisjoint([path, *ancestors(path)])
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

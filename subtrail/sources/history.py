@@ -5,6 +5,7 @@ key skips nearly all of it. If the history has key ranges, no file crosses one.
 files; which of several cells of a version is visible is settled on reading, by ``merge_loads``.
 """
 
+import re
 from collections.abc import Sequence
 from typing import Self
 
@@ -20,7 +21,7 @@ from subtrail.operators.versions import (
 )
 from subtrail.sources import files
 from subtrail.sources.parquet import read_checked
-from subtrail.sources.store import Store
+from subtrail.sources.store import Store, scanned_file
 
 CELL_SCHEMA = (
     "row_key string, family string, qualifier string, ts_ms bigint, value string, load_id bigint"
@@ -39,6 +40,8 @@ LAST_LOAD_ID = "last_load_id"
 MERGED_THROUGH = "merged_through"
 LOAD_OF_BATCH = "load_of_batch"
 
+_LOAD_FOLDER = r"/load=(-?\d+)"
+
 
 class History(Store):
     """A stored history, with its archive, its rejected lines and its key ranges.
@@ -137,13 +140,13 @@ class History(Store):
 
 def load_of(part: str) -> int:
     """The load whose rows a part of a history holds; of merged loads, the last."""
-    return int(part.rpartition("=")[2])
+    return int(re.search(_LOAD_FOLDER, part)[1])
 
 
-def with_filed_load(scan: DataFrame) -> DataFrame:
-    """Add to a scan of a history's parts the ``load`` that each row is filed under."""
-    load = F.regexp_extract("_metadata.file_path", r".*/load=(-?\d+)/", 1)
-    return scan.withColumn("load", load.cast("long"))
+def with_filing(scan: DataFrame) -> DataFrame:
+    """Add to a scan of a history's parts each row's ``file``, and the ``load`` it is filed in."""
+    load = F.regexp_extract(scanned_file(), _LOAD_FOLDER, 1).cast("long")
+    return scan.withColumns({"file": scanned_file(), "load": load})
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

@@ -7,10 +7,12 @@ data and therefore also works on object stores. One job at a time may write to a
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Mapping, Sequence, Set
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtrail.sources import files
 from subtrail.sources.files import STRICT
@@ -91,14 +93,27 @@ class Store:
         self.commit_no, self._tables, self.notes = commit_no, tables, notes
 
     def unused_paths(self) -> list[str]:
-        """Folders that no table uses: replaced parts, and what stopped jobs left behind."""
+        """Folders and files that no table uses: replaced ones, and what stopped jobs left."""
         used = {part for parts in self._tables.values() for part in parts}
-        partly_used = {part.rpartition("/")[0] for part in used}
-        folders = []
-        for part in self.subparts(_DATA):
-            folders += self.subparts(part) if part in partly_used else [part]
-        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+        return [f"{self.root}/{path}" for path in self.without(self.subparts(_DATA), used)]
 
     def subparts(self, part: str) -> list[str]:
-        """The partition folders of a part, each of which can be committed as a part of its own."""
+        """The folders and files in a part, each of which can be committed as a part of its own."""
         return [f"{part}/{name}" for name in files.children(self.spark, f"{self.root}/{part}")]
+
+    def without(self, parts: Sequence[str], dropped: Set[str]) -> list[str]:
+        """The fewest parts that hold everything in ``parts`` but the ``dropped`` subparts."""
+        opened = {folder for path in dropped for folder in files.ancestors(path)}
+        kept, waiting = [], deque(parts)
+        while waiting:
+            part = waiting.popleft()
+            if part in opened:
+                waiting.extend(self.subparts(part))
+            elif part not in dropped:
+                kept.append(part)
+        return kept
+
+
+def scanned_file() -> Column:
+    """On a scan of a store: the file that a row comes from, named as a part."""
+    return F.concat(F.lit(f"{_DATA}/"), F.substring_index("_metadata.file_path", f"/{_DATA}/", -1))

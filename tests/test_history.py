@@ -229,6 +229,20 @@ def test_erasure_removes_replaced_cells_from_storage_and_spares_other_loads(spar
     assert spared in History(spark, table).parts(CELLS)
 
 
+def test_erasure_rewrites_only_the_files_that_it_must(spark, as_if_large, tmp_path):
+    table, rows = f"{tmp_path}/history", [(1, f"K{n:03d}", n, f"v{n}") for n in range(300)]
+    append_history(cells_frame(spark, rows), table)
+    for erased in (rows.pop(), rows.pop(0)):
+        before = set(read_history(spark, table).inputFiles())
+        assert erase(spark, table, erase_requests(spark, (erased[1], None, None))) == []
+        after = set(read_history(spark, table).inputFiles())
+        assert len(before) >= 3 and len(before - after) == 1
+    assert_rows(stored(spark, table), rows)
+    assert on_storage(table, "value") == {row[3] for row in rows}
+    maintenance.roll_back(spark, table, 1)
+    assert_rows(stored(spark, table), [])
+
+
 def test_erasure_reaches_the_archive_and_the_rejected_lines(spark, table, tmp_path):
     load_history(spark, write_file(tmp_path / "log", ["1\tA", "2\tB", "3"]), table)
     maintenance.apply_retention(spark, table, keep_from_ms=3000)
