@@ -11,6 +11,15 @@ TAB = "\t"
 ERROR_KEY = "Error_Record"
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, to be selected as a column that later filters do not compute again.
+
+    Catalyst copies a projected expression into every filter on its result, but it cannot do that
+    through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def split_fields(line: Column, limit: int = -1) -> Column:
     """Split a line at tabs, without its trailing empty fields.
 

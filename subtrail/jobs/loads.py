@@ -46,7 +46,7 @@ def load_history(
     """
     history = History(spark, table)
     load_id = history.last_load_id + 1
-    lines = read_lines(spark, inputs).withColumn("load_id", F.lit(load_id))
+    lines = read_lines(spark, inputs, with_path=True).withColumn("load_id", F.lit(load_id))
     load = StagedLoad(load_id, stage_lines(history, lines, tz).get(load_id, {}))
     publish(history, load)
     rejected = history.read_parts(load.parts.get(REJECTED, []), REJECTED_SCHEMA)

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtrail.functions.fields import field_count, split_fields
+from subtrail.functions.fields import evaluated_once, field_count, split_fields
 from subtrail.functions.times import UTC, stamp_to_wall_clock, time_stamp, wall_clock_to_ms
 
 # The reasons for which a line cannot be loaded.
@@ -109,9 +109,7 @@ def _field_columns(subscriber_field: int, time_field: int) -> dict[str, Column]:
 def _time_steps(tz: str) -> list[tuple[str, Column]]:
     return [
         ("_stamp", time_stamp(F.col("time_text"))),
-        # Catalyst copies a projected expression into every filter on its result. It cannot do
-        # that through a generator, so each time is parsed once.
-        ("wall_clock", F.explode(F.array(stamp_to_wall_clock(F.col("_stamp"))))),
+        ("wall_clock", evaluated_once(stamp_to_wall_clock(F.col("_stamp")))),
         ("ts_ms", wall_clock_to_ms(F.col("wall_clock"), tz)),
     ]
 

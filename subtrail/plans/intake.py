@@ -17,7 +17,7 @@ FEED_ZONE = "America/New_York"
 
 def log_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read a tree of raw, partly compressed log files as decoded lines with their file."""
-    lines = read_lines(spark, [log_files_as_tree(spark, sf_dir)])
+    lines = read_lines(spark, [log_files_as_tree(spark, sf_dir)], with_path=True)
     below_root = F.substr("file_path", F.instr("file_path", "/") + 1)
     return lines.withColumn("file_path", below_root)
 

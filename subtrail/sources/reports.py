@@ -37,7 +37,7 @@ def parse_counts(lines: DataFrame) -> DataFrame:
 def read_counts(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """The ``key`` and ``cnt`` of every line of the given reports. A bad line fails the query."""
     failure = F.raise_error(F.format_string("bad count in %s: %s", "file_path", "line"))
-    counts = parse_counts(read_lines(spark, inputs))
+    counts = parse_counts(read_lines(spark, inputs, with_path=True))
     return counts.select("key", F.coalesce("cnt", failure).alias("cnt"))
 
 

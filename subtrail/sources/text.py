@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from subtrail.functions.fields import evaluated_once
 from subtrail.sources import files, task_files
 from subtrail.sources.files import ANY_AGE, STRICT
 
@@ -31,13 +32,19 @@ _COMMA_OUTSIDE_BRACES = r",(?![^{]*})"
 
 
 def read_lines(
-    spark: SparkSession, inputs: str | Sequence[str], *, recursive: bool = True
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    *,
+    recursive: bool = True,
+    with_path: bool = False,
 ) -> DataFrame:
-    """One row per line of the given files, folders and glob patterns: ``file_path`` and ``line``.
+    """One row per ``line`` of the given files, folders and glob patterns.
 
     ``inputs`` is a list or a comma-separated text. Inputs are concatenated, so a file that two
-    of them match is read twice. ``file_path`` starts at the last name that the input spells out:
-    both ``logs/east`` and ``logs/east/*.gz`` give ``east/a.gz``.
+    of them match is read twice.
+
+    ``with_path`` adds ``file_path``, at some cost per line. It starts at the last name that the
+    input spells out: both ``logs/east`` and ``logs/east/*.gz`` give ``east/a.gz``.
     """
     paths = split_inputs(inputs) if isinstance(inputs, str) else list(inputs)
     if not paths:
@@ -47,7 +54,7 @@ def read_lines(
         scan = source.scan(spark.read)
         listed = scan.inputFiles()
         may_be_hidden = any("/_" in uri or "/." in uri for uri in listed)
-        lines.append(source.lines(source.visible(scan) if may_be_hidden else scan))
+        lines.append(source.lines(source.visible(scan) if may_be_hidden else scan, with_path))
         if _has_bzip2(listed):
             archives.append(source.bzip2_files(spark.read))
     if archives:
@@ -61,7 +68,7 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     (source,) = _group_inputs(spark, [landing])
-    lines = source.lines(source.visible(source.scan(reader))).select("line")
+    lines = source.lines(source.visible(source.scan(reader)))
     return lines.union(_check_bzip2(source.bzip2_files(spark.readStream.options(**ANY_AGE))))
 
 
@@ -114,11 +121,14 @@ class _Inputs:
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.options(**self._options).text(self._path)
 
-    def lines(self, scan: DataFrame) -> DataFrame:
+    def lines(self, scan: DataFrame, with_path: bool = False) -> DataFrame:
+        line = evaluated_once(F.make_valid_utf8("value")).alias("line")
+        if not with_path:
+            return scan.select(line)
         # In a URI a plus sign is itself, but url_decode would read it as a space.
         decoded = F.url_decode(F.replace(self._relative, F.lit("+"), F.lit("%2B")))
         file_path = F.when(self._relative.contains("%"), decoded).otherwise(self._relative)
-        return scan.select(file_path.alias("file_path"), F.make_valid_utf8("value").alias("line"))
+        return scan.select(file_path.alias("file_path"), line)
 
     def visible(self, scan: DataFrame) -> DataFrame:
         # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -27,11 +28,13 @@ DAMAGED = {
     "zeroed.bz2": bz2.compress(TEXT)[:300] + bytes(8) + bz2.compress(TEXT)[308:],
 }
 
+read_with_path = partial(read_lines, with_path=True)
+
 
 def test_line_endings_byte_order_mark_and_invalid_bytes(spark, tmp_path):
     path = write_file(tmp_path / "log", b"\xef\xbb\xbfa\r\nb\rc\n\nd\xff\x0b\xc2\x85")
     lines = ["a", "b", "c", "", "d\ufffd\x0b\x85"]
-    assert rows_of(read_lines(spark, path)) == [("log", line) for line in lines]
+    assert rows_of(read_with_path(spark, path)) == [("log", line) for line in lines]
 
 
 def test_inputs_are_concatenated(spark, tmp_path):
@@ -39,8 +42,8 @@ def test_inputs_are_concatenated(spark, tmp_path):
     write_file(tmp_path / "in" / "sub" / "b.gz", gzip.compress(b"b"))
     inputs = f"{first},{tmp_path}/in,{tmp_path}/in/{{sub,other}}/*.gz"
     expected = [("a.log", "a"), ("in/a.log", "a"), ("in/sub/b.gz", "b"), ("in/sub/b.gz", "b")]
-    assert_rows(read_lines(spark, inputs), expected)
-    assert_rows(read_lines(spark, f"{tmp_path}/in", recursive=False), [("in/a.log", "a")])
+    assert_rows(read_with_path(spark, inputs), expected)
+    assert_rows(read_with_path(spark, f"{tmp_path}/in", recursive=False), [("in/a.log", "a")])
 
 
 def test_sibling_inputs_share_a_scan_and_a_repeated_one_counts_twice(spark, tmp_path):
@@ -48,7 +51,7 @@ def test_sibling_inputs_share_a_scan_and_a_repeated_one_counts_twice(spark, tmp_
     for name in names:
         write_file(tmp_path / name, [name])
     listed = [*names, "0.log", "week1/a"]
-    lines = read_lines(spark, [f"{tmp_path}/{name.partition('/')[0]}" for name in listed])
+    lines = read_with_path(spark, [f"{tmp_path}/{name.partition('/')[0]}" for name in listed])
     assert final_plan(lines).count("FileScan") == 2
     assert_rows(lines, [(name, name) for name in listed])
 
@@ -58,7 +61,7 @@ def test_only_names_below_the_input_can_hide_a_file(spark, tmp_path):
     for name in ["a/seen", "a/_unseen", "a/.unseen", "_b/unseen", "a/_day=1/unseen"]:
         write_file(root / name, [name])
     for inputs in (f"{root}", f"{root}/", f"{root}/*/*"):
-        assert_rows(read_lines(spark, inputs), [("in/a/seen", "a/seen")])
+        assert_rows(read_with_path(spark, inputs), [("in/a/seen", "a/seen")])
 
 
 def test_missing_inputs_are_an_error(spark, tmp_path):
