@@ -48,13 +48,13 @@ def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
     asks = _with_closed_span(requests).select("request_id", "row_key", "span.*", wanted)
     asks = asks.where(F.col("wanted") > 0).distinct()
     requested = _requested(cells, asks)
-    versions = materialize(merge_loads(requested), "requested-versions")
 
     spread = F.col("request_id")
-    asks = lookup_join(asks, versions.select(*COLUMN).distinct(), ["row_key"], spread=spread)
+    asks = lookup_join(asks, requested.select(*COLUMN).distinct(), ["row_key"], spread=spread)
     ends = F.stack(F.lit(2), F.lit(False), "first_ms", F.lit(True), "last_ms")
     bounds = asks.select("request_id", *COLUMN, "wanted", ends.alias("is_end", "ts_ms"))
-    timeline = _timeline(versions, bounds)
+    bounds = materialize(bounds, "request-bounds")
+    timeline = _timeline(merge_loads(requested), bounds)
 
     marks = timeline.where("is_bound").select(*VERSION, "place", "is_version")
     first_inside = F.col("place") + F.when(F.col("is_version"), 0).otherwise(1)
