@@ -1,5 +1,6 @@
-"""Sorting, and running totals over groups of any size."""
+"""Sorting, searching sorted values, and running totals over groups of any size."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,22 @@ def range_sort(
     return rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal. It is passed to Spark in one piece, which matters for thousands of values."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def search_sorted(key: Column, bounds: Sequence, element_type: str) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, by binary search in the row."""
+    table = constant_array(bounds, element_type)
+    steps = constant_array([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "int")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

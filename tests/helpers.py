@@ -77,8 +77,8 @@ def assert_rows(result, expected):
 
 def run_sql(dataset, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{dataset}/{name}.parquet'")
+        for table in Path(dataset).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
