@@ -18,7 +18,8 @@ from subtrail.llm import arrays
 from subtrail.llm.arrays import Texts
 from subtrail.llm.words import Words
 
-_BAGS_AT_ONCE = 128
+_BAGS_AT_ONCE = 64
+_POINTS_AT_ONCE = 4096
 
 
 class Bags(NamedTuple):
@@ -128,15 +129,26 @@ def _split_to_leaves(nodes: _Processes, horizons: np.ndarray) -> _Processes:
 
 
 def _record_points(leaves: _Processes, horizons: np.ndarray, earliest: np.ndarray) -> None:
+    """Run each leaf up to its horizon. The fewer are left, the more points each draws at once."""
     size = earliest.shape[1]
+
+    def record(bags: np.ndarray, points: np.ndarray, draws: np.ndarray) -> None:
+        components = ((draws & 0xFFFFFF) * size >> 24).view(np.int64)
+        np.minimum.at(earliest.ravel(), (bags * size + components).ravel(), points.ravel())
+
     bag, point, state = leaves.bag, leaves.point, leaves.state
+    record(bag, point, state)
     while len(bag):
-        component = ((state & 0xFFFFFF) * size >> 24).view(np.int64)
-        np.minimum.at(earliest.ravel(), bag * size + component, point)
-        state = _next(state)
-        point = point + _exponential(state)
-        live = np.flatnonzero(point < horizons[bag])
-        bag, point, state = bag[live], point[live], state[live]
+        steps = np.arange(1, 2 + _POINTS_AT_ONCE // len(bag), dtype=np.uint64)
+        states = state + steps[:, None] * arrays.GOLDEN
+        draws = arrays.mix(states)
+        points = _exponential(draws)
+        points[0] += point
+        points = np.cumsum(points, axis=0) if len(steps) > 1 else points
+        points[points >= horizons[bag]] = np.inf
+        record(bag, points, draws)
+        live = np.flatnonzero(points[-1] < np.inf)
+        bag, point, state = bag[live], points[-1, live], states[-1, live]
 
 
 def _next(state: np.ndarray) -> np.ndarray:

@@ -25,13 +25,17 @@ from subtrail.llm.arrays import Texts
 from subtrail.llm.bag_minhash import Bags, signatures
 from subtrail.operators.components import connected_components
 from subtrail.operators.joins import salted_join
-from subtrail.sources.scratch import materialize
+from subtrail.settings import overridden
+from subtrail.sources.scratch import materialize, scratch_path, scratch_scope
 
 # A side of a grid cell holds about this much text at most.
 _SIDE_BYTES = 1 << 20
 
 _SHINGLES_AT_ONCE = 4096
 
+# Each step ends in a stored table, after which its shuffle files only take up disk.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class SimilarityRule(NamedTuple):
     """With the defaults, a pair right at the threshold shares no band 6 times in 100,000."""
@@ -55,25 +59,12 @@ def near_duplicate_classes(
     any of its texts. Rows without an id take no part. An empty table gives no rows, and other
     columns are ignored.
     """
-    texts = docs.select(columns.doc_id(), columns.text_or_empty().alias("text")).dropna()
-    band_keys = tasks.map_texts(partial(_band_keys, rule=rule), "array<long>")
-    digest = F.unhex(F.sha2("text", 256))
-    signed = texts.select("doc_id", digest, F.octet_length("text"), band_keys)
-    signed = materialize(signed.toDF("doc_id", "digest", "bytes", "buckets"), "signatures")
-
-    originals = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("copies")
-    )
-    signed = salted_join(signed, originals, ["digest"], spread=F.col("doc_id"), size="copies")
-    copies = signed.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
-    members = _shared_buckets(signed.where(F.col("doc_id") == F.col("original")))
-    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
-
-    settled = connected_components(_links_to_first_members(members, texts, rule))
-    further = _links_across_classes(members, settled, texts, rule, side_docs)
-    classes = connected_components(settled.union(further).union(copies))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "classes")
+    with scratch_scope(), overridden(spark, _FREE_SHUFFLES_AT_ONCE):
+        _find_classes(docs, rule, side_docs).write.parquet(path)
     ids = docs.select(columns.doc_id()).dropna().distinct()
-    return _with_class(ids, classes)
+    return _with_class(ids, spark.read.schema("node long, root long").parquet(path))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
@@ -89,11 +80,36 @@ def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _find_classes(docs: DataFrame, rule: SimilarityRule, side_docs: int) -> DataFrame:
+    """Map each document that is not the first of its class to that first one."""
+    texts = docs.select(columns.doc_id(), columns.text_or_empty().alias("text")).dropna()
+    band_keys = tasks.map_texts(partial(_band_keys, rule=rule), "array<long>")
+    digest = F.unhex(F.sha2("text", 256))
+    signed = texts.select("doc_id", digest, F.octet_length("text"), band_keys)
+    signed = materialize(signed.toDF("doc_id", "digest", "bytes", "buckets"), "signatures")
+
+    originals = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("original"),
+        F.count("*").alias("copies"),
+        *(F.any_value(name).alias(name) for name in ("bytes", "buckets")),
+    )
+    digests = signed.select("digest", "doc_id")
+    copies = salted_join(digests, originals, ["digest"], spread=F.col("doc_id"), size="copies")
+    members = _shared_buckets(originals.withColumnRenamed("original", "doc_id"))
+    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
+
+    settled = connected_components(_links_to_first_members(members, texts, rule))
+    further = _links_across_classes(members, settled, texts, rule, side_docs)
+    return connected_components(settled.union(further).union(copies["doc_id", "original"]))
+
+
 def _band_keys(texts: Texts, rule: SimilarityRule) -> pa.Array:
     """Per text, a hash of each band of its signature; none if it has no words."""
     bags = Bags.of(texts, rule.shingle_words)
     rows = np.flatnonzero(bags.sizes)
-    components = signatures(bags, rule.bands * rule.band_size)[rows].view(np.uint64)
+    # Rounding hides the last digits of a logarithm, in which processors may differ.
+    points = signatures(bags, rule.bands * rule.band_size)[rows].astype(np.float32)
+    components = points.view(np.uint32)
     placed = arrays.mix(components + arrays.mix(np.arange(components.shape[1])))
     keys = placed.reshape(-1, rule.band_size).sum(axis=1).view(np.int64)
     return arrays.to_lists(keys, np.repeat(rows, rule.bands), len(bags.sizes))
@@ -115,7 +131,9 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _links_to_first_members(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+def _links_to_first_members(
+    members: DataFrame, texts: DataFrame, rule: SimilarityRule
+) -> DataFrame:
     pairs = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
     partners = pairs.groupBy("first").agg(F.count("*").alias("partners"))
     firsts = texts.toDF("first", "first_text").join(partners, "first")
@@ -125,16 +143,21 @@ def _links_to_first_members(members: DataFrame, texts: DataFrame, rule: Similari
     return both.mapInArrow(partial(_verify_pairs, rule=rule), "doc_id long, first long")
 
 
-def _verify_pairs(batches: Iterator[pa.RecordBatch], rule: SimilarityRule) -> Iterator[pa.RecordBatch]:
+def _verify_pairs(
+    batches: Iterator[pa.RecordBatch], rule: SimilarityRule
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = Texts.of(batch["text"]).lengths + Texts.of(batch["first_text"]).lengths
         for part in arrays.weighted_slices(sizes, arrays.PORTION_BYTES):
             pairs = batch[part]
             left, right = (
-                Bags.of(Texts.of(pairs[name]), rule.shingle_words) for name in ("text", "first_text")
+                Bags.of(
+                    Texts.of(pairs[name]), rule.shingle_words
+                ) for name in ("text", "first_text")
             )
             (own, own_pair), (other, other_pair) = left.unrolled(), right.unrolled()
-            shared, _ = arrays.find(np.sort(other + arrays.mix(other_pair)), own + arrays.mix(own_pair))
+            table = np.sort(other + arrays.mix(other_pair))
+            shared, _ = arrays.find(table, own + arrays.mix(own_pair))
             common = np.bincount(own_pair[shared], minlength=len(pairs))
             similar = _is_similar(common, left.sizes + right.sizes, rule)
             yield pairs.select(["doc_id", "first"]).filter(similar)
@@ -180,7 +203,7 @@ def _links_across_classes(
 
 
 def _cells() -> Column:
-    """Every member fills one column of its bucket's grid; those outside the main class a row too."""
+    """A member fills one column of its bucket's grid, and outside the main class a row too."""
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
@@ -189,7 +212,9 @@ def _cells() -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     def cell(row: Column, column: Column, asks: bool) -> Column:
-        return F.struct(row.alias("grid_row"), column.alias("grid_column"), F.lit(asks).alias("asks"))
+        return F.struct(
+            row.alias("grid_row"), column.alias("grid_column"), F.lit(asks).alias("asks")
+        )
 
     column = F.transform(every("grid_rows"), lambda row: cell(row, own("grid_columns"), False))
     row = F.transform(every("grid_columns"), lambda column: cell(own("grid_rows"), column, True))
