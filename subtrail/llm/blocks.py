@@ -36,7 +36,9 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table) -> Self:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(rows["block"][0].as_py(), rows["doc_id"].combine_chunks(), Texts.of(rows["text"]))
+        return cls(
+            rows["block"][0].as_py(), rows["doc_id"].combine_chunks(), Texts.of(rows["text"])
+        )
 
     def identified(self) -> tuple[np.ndarray, Texts]:
         """The ids and texts of the rows that have an id. They come first in the block."""
@@ -133,11 +135,12 @@ class BlockedCorpus:
             return work(block, SharedKeys(tally.take(np.argsort(tally.key)), buckets))
 
         by_bucket = self.map(tally_block, _MESSAGE).groupBy("bucket")
-        return self.map_with(by_bucket.applyInArrow(_tally_bucket, _MESSAGE), work_on_replies, schema)
+        answered = by_bucket.applyInArrow(_tally_bucket, _MESSAGE)
+        return self.map_with(answered, work_on_replies, schema)
 
     def _grouped(self) -> GroupedData:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks))
-        return self._rows.select(block.alias("block"), "*").toDF("block", "doc_id", "text").groupBy("block")
+        return self._rows.select(block, "*").toDF("block", "doc_id", "text").groupBy("block")
 
 
 def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -193,9 +196,7 @@ def _to_messages(tally: Tally, blocks: np.ndarray) -> pa.Table:
 
 
 def _from_messages(messages: pa.Table) -> tuple[Tally, np.ndarray]:
-    tally = Tally(
-        *(arrays.from_binary(messages[name], dtype) for name, dtype in _WIRE_TYPES._asdict().items())
-    )
+    tally = Tally(*map(arrays.from_binary, messages.select(Tally._fields).columns, _WIRE_TYPES))
     sizes = Texts.of(messages["key"]).lengths // tally.key.itemsize
     buckets, blocks = (np.repeat(messages[name].to_numpy(), sizes) for name in ("bucket", "block"))
     return tally._replace(key=buckets << 32 | tally.key), blocks

@@ -85,7 +85,9 @@ def _render_turn(turn: Column, perspective: Column) -> Column:
 
 
 def _join_turns(rendered: Column) -> Column:
-    ends = running(F.transform(rendered.text, lambda text: F.length(text).cast("long")), operator.add)
+    ends = running(
+        F.transform(rendered.text, lambda text: F.length(text).cast("long")), operator.add
+    )
     spans = F.zip_with(
         rendered.trained,
         ends,

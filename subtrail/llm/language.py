@@ -120,8 +120,8 @@ def train_language_model(
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
-    labelled = docs.select(F.col("lang").cast("string"), columns.text_bytes().alias("text")).dropna()
-    partial_counts = labelled.mapInArrow(
+    labelled = docs.select(F.col("lang").cast("string"), columns.text_bytes().alias("text"))
+    partial_counts = labelled.dropna().mapInArrow(
         partial(_count_grams, order=order), "lang string, gram long, seen long"
     )
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
@@ -197,7 +197,8 @@ def _grams(texts: Texts, order: int) -> Iterator[tuple[int, np.ndarray]]:
     """For every byte, it and the ``order`` bytes before it as one integer, a portion at a time."""
     padded = np.pad(texts.data, (7, 0))
     first_bytes = np.minimum(texts.lengths, order)
-    near_start, known = arrays.ranges(texts.offsets[:-1], first_bytes), arrays.ranges(1, first_bytes)
+    near_start = arrays.ranges(texts.offsets[:-1], first_bytes)
+    known = arrays.ranges(1, first_bytes)
     filler = int.from_bytes(bytes([_BEFORE_TEXT] * (order + 1)))
     for start in range(0, len(texts.data), 2 * arrays.PORTION_BYTES):
         ending_here = arrays.octets(padded)[start : start + 2 * arrays.PORTION_BYTES].byteswap()
@@ -215,7 +216,8 @@ def _last_bytes(grams: np.ndarray, count: np.ndarray | int) -> np.ndarray:
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     def added_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         grouped = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False)
-        return grouped.aggregate([("seen", "sum")]).rename_columns({"seen_sum": "seen"}).to_batches()
+        sums = grouped.aggregate([("seen", "sum")])
+        return sums.rename_columns({"seen_sum": "seen"}).to_batches()
 
     held: list[pa.Table] = []
     for batch in batches:
@@ -223,7 +225,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language)))
             for _, grams in _grams(texts, order):
                 gram, seen = np.unique(grams, return_counts=True)
-                held.append(pa.table({"lang": pa.repeat(language, len(gram)), "gram": gram, "seen": seen}))
+                lang = pa.repeat(language, len(gram))
+                held.append(pa.table({"lang": lang, "gram": gram, "seen": seen}))
                 if sum(map(len, held)) > _MAX_HELD_COUNTS:
                     yield from added_up(held)
                     held = []

@@ -1,8 +1,9 @@
 """Each corpus operator applied to its whole table of a dataset, with production settings.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``, ``text``),
-``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
-``text``). Results carry digests in place of bulky outputs, so that runs are easy to compare.
+The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``,
+``text``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``, ``turn``,
+``role``, ``text``). Results carry digests in place of bulky outputs, so that runs are easy to
+compare.
 """
 
 import os

@@ -156,9 +156,8 @@ def _secret_spans(
     kinds = F.lit([*PATTERN_KINDS, *(character_class.kind for character_class in classes)])
 
     def numbered(matches: Column, kind: Column) -> Column:
-        return F.transform(
-            matches, lambda m: F.struct(m.start.alias("start"), kind.alias("kind"), m.end.alias("end"))
-        )
+        spans = F.transform(matches, lambda match: F.struct(match.start, kind, match.end))
+        return spans.cast("array<struct<start: long, kind: int, end: long>>")
 
     def named(span: Column) -> Column:
         return F.struct(
@@ -168,7 +167,9 @@ def _secret_spans(
     return F.transform(F.sort_array(F.flatten(F.transform(F.array(*by_kind), numbered))), named)
 
 
-def _random_runs(text: Column, character_class: CharacterClass, allow_list: Sequence[str]) -> Column:
+def _random_runs(
+    text: Column, character_class: CharacterClass, allow_list: Sequence[str]
+) -> Column:
     _, alphabet, window, min_bits = character_class
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
@@ -186,7 +187,9 @@ def _matches(text: Column, pattern: str) -> Column:
     """
 
     def place(match: Column, end: Column) -> Column:
-        return F.struct(match.alias("text"), (end - F.length(match)).alias("start"), end.alias("end"))
+        return F.struct(
+            match.alias("text"), (end - F.length(match)).alias("start"), end.alias("end")
+        )
 
     def placed(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), 1, F.size(found)))

@@ -23,10 +23,10 @@ _SKETCH_PRECISION = 20
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """One row per input row: ``doc_id``, ``text``, ``size``, ``byte_offset``, ``shard``, ``slot``.
 
-    ``size`` is the text's UTF-8 bytes plus one, and ``byte_offset`` the size of all documents before
-    it. The corpus is cut into ``shards`` equal targets, and a document goes to the one that holds
-    its middle, so a shard misses its target by at most the largest document. ``slot`` counts a
-    shard's documents from zero. The result does not depend on partitioning or settings. ``docs``
+    ``size`` is the text's UTF-8 bytes plus one, and ``byte_offset`` the size of all documents
+    before it. The corpus is cut into ``shards`` equal targets, and a document goes to the one that
+    holds its middle, so a shard misses its target by at most the largest document. ``slot`` counts
+    a shard's documents from zero. The result does not depend on partitioning or settings. ``docs``
     is read several times, so it should be a stored table.
 
     A null text has size one and stays null. Texts are never split, so one that is longer than a

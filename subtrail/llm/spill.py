@@ -60,7 +60,8 @@ class BucketQueue:
     """A disk-backed priority queue of 64-bit items, for a small range of integer priorities.
 
     Items of one priority keep their order of arrival, and are taken a chunk at a time from either
-    end. A stretch of items is an array while it is in memory and a ``range`` once it is in the file.
+    end. A stretch of items is an array while it is in memory and a ``range`` once it is in the
+    file.
     """
 
     def __init__(self, space: Workspace):
@@ -78,7 +79,9 @@ class BucketQueue:
             self._file.close()
 
     def push(self, priority: int, items: np.ndarray) -> None:
-        self._buckets[priority].extend(items[part].copy() for part in self._space.chunks(len(items)))
+        self._buckets[priority].extend(
+            items[part].copy() for part in self._space.chunks(len(items))
+        )
         self._bytes_held += items.nbytes
         if self._bytes_held > self._space.memory_bytes:
             self._spill()

@@ -96,7 +96,9 @@ def _splits_before_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(
+            map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        )
         and all(
             token["content"].isascii()
             and " " not in token["content"]

@@ -81,7 +81,8 @@ def top_inner_products(
 
 
 def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    rows = rows.dropna()
     blocks = math.ceil(max(rows.count(), 1) / size)
     block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))
     return rows.select("vec_id", "vector", block).toDF("vec_id", "vector", name), blocks
@@ -121,9 +122,8 @@ def _summarize(values: np.ndarray, size: int) -> np.ndarray:
 def _search_cell(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
     if not len(query_rows) or not len(candidate_rows):
         return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
-    longest = max(
-        pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (query_rows, candidate_rows)
-    )
+    lengths = (pc.list_value_length(rows["vector"]) for rows in (query_rows, candidate_rows))
+    longest = max(pc.max(each).as_py() for each in lengths)
     width = math.ceil(max(longest, 1) / SEGMENT_SIZES[0]) * SEGMENT_SIZES[0]
     queries, candidates = _Vectors.of(query_rows, width), _Vectors.of(candidate_rows, width)
     scores = np.full((len(queries.ids), k), _NO_SCORE)
@@ -140,7 +140,9 @@ def _search_cell(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
         start = slab.stop
     rows, places = np.nonzero(scores > _NO_SCORE)
     vec_ids = candidates.ids[winners[rows, places]]
-    return pa.table({"query_id": queries.ids[rows], "vec_id": vec_ids, "score": scores[rows, places]})
+    return pa.table(
+        {"query_id": queries.ids[rows], "vec_id": vec_ids, "score": scores[rows, places]}
+    )
 
 
 def _survivors(

@@ -42,7 +42,7 @@ class Words(NamedTuple):
         return arrays.to_binary(letters, arrays.offsets_of(self.ends - self.starts))
 
     def shingles(self, size: int) -> np.ndarray:
-        """For every word, a hash of the ``size`` words from it on, or of those its text has left."""
+        """For every word, a hash of the ``size`` words from it on, or of all that are left."""
         hashes = arrays.hash_spans(self.data, self.starts, self.ends - self.starts)
         last_words = self.offsets[1:][self.counts > 0] - 1
         shingles = hashes

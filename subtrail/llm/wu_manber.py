@@ -26,9 +26,10 @@ class PatternTable:
         self.width = patterns.shape[1]
         self._block = min(_BLOCK_SYMBOLS, self.width)
         self._slot_bits = (_SLOTS_PER_BLOCK * patterns.size).bit_length()
-        self._shifts = np.full(1 << self._slot_bits, min(self.width - self._block + 1, 255), np.uint8)
+        longest_shift = min(self.width - self._block + 1, 255)
+        self._shifts = np.full(1 << self._slot_bits, longest_shift, np.uint8)
         symbols, ends = patterns.ravel(), np.arange(1, len(patterns) + 1) * self.width
-        for shift in reversed(range(int(self._shifts[0]))):
+        for shift in reversed(range(longest_shift)):
             self._shifts[self._slots(symbols, ends - shift)] = shift
         keys = self._bucket_keys(symbols, ends)
         self._by_bucket = np.argsort(keys)

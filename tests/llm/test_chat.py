@@ -19,7 +19,9 @@ def trained(view):
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    said = [("system", "Be kind"), ("ana", "Hi 😀"), ("bo li", "Hello"), ("cy", "Hey"), ("ana", "Bye")]
+    said = [
+        ("system", "Be kind"), ("ana", "Hi 😀"), ("bo li", "Hello"), ("cy", "Hey"), ("ana", "Bye")
+    ]
     ana, bo, cy = rotate(spark, [(1, turn, *each) for turn, each in enumerate(said)][::-1])
     assert ana.text == (
         "<|im_start|>system\nBe kind<|im_end|>\n"

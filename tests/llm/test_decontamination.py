@@ -81,7 +81,9 @@ def test_items_of_every_length_over_few_words(spark):
     assert_rows(found, brute_force(rows, items))
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])]
+)
 def test_empty_tables(spark, rows, items):
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
     assert_rows(found, brute_force(rows, items))

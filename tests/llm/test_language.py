@@ -94,11 +94,14 @@ def test_ties_and_empty_tables(spark):
     assert rows_of(identify_languages(docs, train(spark, []))) == [(1, "und", 0.0, None)]
 
 
-def test_the_query_is_accurate_and_learns_nothing_from_held_out_rows(spark, medium_dataset, tmp_path):
+def test_the_query_is_accurate_and_learns_nothing_from_held_out_rows(
+    spark, medium_dataset, tmp_path
+):
     rows = table_rows(medium_dataset, "documents")
     held_out = {r["doc_id"]: r["lang"] for r in rows if zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1}
     relabelled = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in rows]
     pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
     found = language_id(spark, str(tmp_path)).collect()
-    assert len(found) == len(rows) and {row.doc_id for row in found if row.held_out} == set(held_out)
+    assert len(found) == len(rows)
+    assert {row.doc_id for row in found if row.held_out} == set(held_out)
     assert sum(held_out.get(row.doc_id) == row.lang_pred for row in found) >= 0.97 * len(held_out)

@@ -99,7 +99,9 @@ def test_a_hot_group_loses_no_link_that_bypasses_its_first_member(spark, as_if_l
     rows += [(200 + n, rows[50][1]) for n in range(60)]
     # With bands of one component nearly all of the group meets in every bucket.
     rule = SimilarityRule(bands=8, band_size=1)
-    assert_rows(near_duplicate_classes(documents(spark, rows), rule, side_docs=16), brute_force(rows))
+    assert_rows(
+        near_duplicate_classes(documents(spark, rows), rule, side_docs=16), brute_force(rows)
+    )
 
 
 def test_an_empty_table(spark):

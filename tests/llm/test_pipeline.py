@@ -30,7 +30,9 @@ REDACTED = f"{prose(4, 100)} [REDACTED] {prose(5, 20)}"
 
 def write_corpus(folder, rows):
     pq.write_table(arrow_table(rows, SCHEMA), folder / "documents.parquet")
-    pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), folder / "benchmark.parquet")
+    pq.write_table(
+        arrow_table([(1, ITEM)], "item_id bigint, text string"), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 

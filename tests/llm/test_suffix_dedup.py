@@ -32,26 +32,37 @@ def brute_force(rows, width):
         for at in range(len(data) - width + 1):
             if doc_id is not None and first[data[at : at + width]] < doc_id:
                 gone[at : at + width] = [True] * width
-        runs = [list(run) for hit, run in itertools.groupby(range(len(data)), gone.__getitem__) if hit]
+        runs = [
+            list(run) for hit, run in itertools.groupby(range(len(data)), gone.__getitem__) if hit
+        ]
         kept = bytes(byte for byte, hit in zip(data, gone) if not hit)
         yield doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
 
 
 @settings(deadline=None, max_examples=150)
-@given(FEW_SYMBOLS, st.integers(1, 3), st.sampled_from([1, 9, 50]), st.sampled_from([64, 2048, 1 << 20]))
+@given(
+    FEW_SYMBOLS,
+    st.integers(1, 3),
+    st.sampled_from([1, 9, 50]),
+    st.sampled_from([64, 2048, 1 << 20]),
+)
 def test_suffixes_and_common_prefixes_are_exact(unit, repeats, limit, memory):
     text = unit * repeats
     chunks = sort_suffixes(np.frombuffer(text, np.uint8), limit, Workspace(memory))
     found = [pair for positions, common in chunks for pair in zip(positions, common)]
     order = sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
-    shared = [os.path.commonprefix([text[a:], text[b:]]) for a, b in zip([len(text), *order], order)]
+    shared = [
+        os.path.commonprefix([text[a:], text[b:]]) for a, b in zip([len(text), *order], order)
+    ]
     assert found == [(at, min(limit, len(prefix))) for at, prefix in zip(order, shared)]
 
 
 def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array():
     text = np.frombuffer((prose(1, 50_000) * 2).encode(), np.uint8)
     tracemalloc.start()
-    total = sum(int(positions.sum()) for positions, _ in sort_suffixes(text, 50, Workspace(1 << 18)))
+    total = sum(
+        int(positions.sum()) for positions, _ in sort_suffixes(text, 50, Workspace(1 << 18))
+    )
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert total == len(text) * (len(text) - 1) // 2

@@ -25,7 +25,9 @@ def brute_force(queries, candidates, k):
     )
     for query_id, query in asking:
         scored = [(-sum(map(math.prod, zip(query, own))), n) for n, own in offered if n != query_id]
-        yield from ((query_id, rank + 1, n, -score) for rank, (score, n) in enumerate(sorted(scored)[:k]))
+        yield from (
+            (query_id, rank + 1, n, -score) for rank, (score, n) in enumerate(sorted(scored)[:k])
+        )
 
 
 @pytest.mark.parametrize(("width", "spread"), [(3, 2), (64, 1000), (70, 2**27)])
@@ -34,9 +36,8 @@ def test_blocks_of_vectors_with_ties_and_copies(spark, width, spread):
     values[::3] = values[0]
     values[1::50] = values[0] + (np.arange(width) == 1)
     rows = list(enumerate(values.tolist()))
-    found = top_inner_products(
-        vectors(spark, rows[::20]), vectors(spark, rows), 10, queries_per_block=12, candidates_per_block=250
-    )
+    blocks = {"queries_per_block": 12, "candidates_per_block": 250}
+    found = top_inner_products(vectors(spark, rows[::20]), vectors(spark, rows), 10, **blocks)
     assert_rows(found, brute_force(rows[::20], rows, 10))
 
 
@@ -61,7 +62,9 @@ def test_quantizing_floors_and_rejects(spark):
 
 def test_bounds_spare_most_exact_scores(monkeypatch):
     rng = np.random.default_rng(1)
-    values = np.repeat(rng.integers(-500, 500, (4000, 8)), 8, axis=1) + rng.integers(20, size=(4000, 64))
+    values = np.repeat(
+        rng.integers(-500, 500, (4000, 8)), 8, axis=1
+    ) + rng.integers(20, size=(4000, 64))
     table = pa.table({"vec_id": range(4000), "vector": values.tolist()})
     survivors, scored = top_k._survivors, []
 
