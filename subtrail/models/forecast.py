@@ -1,11 +1,12 @@
 """Next week's hourly volume, for capacity planning.
 
-An hour's forecast is the product of three things learned from the weeks before: the usual volume
+An hour's forecast is the product of three things learned from all earlier events: the usual volume
 of its weekday, the level of the latest days against their usual volume, and the hour's share of
-an ordinary day. The first two are medians, so peak days and outages do not move them.
+an ordinary day. The first two are medians, so peak days and outages do not move them. In them a day
+weighs as much as its volume, up to a typical day's, so the stray days of wrong clocks hardly count.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import HOUR_MS, floor_div
@@ -18,14 +19,13 @@ _LEVEL_DAYS = 7
 _ORDINARY = (0.5, 1.5)
 
 
-def forecast_week(events: DataFrame, start_ms: int, history_weeks: int = 6) -> DataFrame:
+def forecast_week(events: DataFrame, start_ms: int) -> DataFrame:
     """The ``forecast`` for each of the 168 hours from ``start_ms``, beside the ``actual`` count.
 
-    The log is read once. Everything after that has at most one row per hour of the weeks used.
+    The log is read once. Everything after that has at most one row per hour that has events.
     """
     hour = floor_div(F.col("ts_ms") - start_ms, HOUR_MS)
-    relevant = events.where(hour.between(-history_weeks * _WEEK_HOURS, _WEEK_HOURS - 1))
-    counts = materialize(relevant.groupBy(hour.alias("hour")).count(), "hourly-counts")
+    counts = materialize(events.groupBy(hour.alias("hour")).count(), "hourly-counts")
     weekdays, hours = _learn_rhythm(_with_calendar(counts.where(F.col("hour") < 0)))
     week = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).toDF("hour")
     return (
@@ -43,13 +43,17 @@ def forecast_week(events: DataFrame, start_ms: int, history_weeks: int = 6) -> D
 
 def _learn_rhythm(past: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``expected`` volume per weekday, and the ``share`` of each hour of the day."""
+    volumes = past.groupBy("day", "weekday").agg(F.sum("count").alias("volume"))
+    typical = volumes.agg(_weighted_median("volume", "volume").cast("long")).scalar()
+    usual = _weighted_median("volume", "weight").over(Window.partitionBy("weekday"))
     days = (
-        past.groupBy("day", "weekday")
-        .agg(F.sum("count").alias("volume"))
-        .withColumn("usual", F.median("volume").over(Window.partitionBy("weekday")))
+        volumes.withColumn("weight", F.least("volume", typical))
+        .withColumn("usual", usual)
         .withColumn("level", F.col("volume") / F.col("usual"))
     )
-    level = days.orderBy(F.desc("day")).limit(_LEVEL_DAYS).agg(F.median("level")).scalar()
+    days = materialize(days, "daily-volumes")
+    latest = days.orderBy(F.desc("day")).limit(_LEVEL_DAYS)
+    level = latest.agg(_weighted_median("level", "weight")).scalar()
     weekdays = days.select("weekday", "usual").distinct()
     ordinary = past.join(days.where(F.col("level").between(*_ORDINARY)), "day", "left_semi")
     hours = ordinary.groupBy("hour_of_day").agg(F.sum("count").alias("volume"))
@@ -60,6 +64,10 @@ def _learn_rhythm(past: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _weighted_median(value: str, weight: str) -> Column:
+    return F.percentile(value, 0.5, F.col(weight))
+
+
 def _with_calendar(hours: DataFrame) -> DataFrame:
     day = floor_div(F.col("hour"), 24)
     return hours.withColumns(

@@ -41,7 +41,8 @@ def train_inactivity(activity: DataFrame, model_path: str) -> None:
         F.col("id").cast("double").alias("label"),
         F.lit(0.001).alias("weight"),
     )
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.union(prior))
+    regression = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight")
+    model = regression.fit(examples.union(prior))
     with files.new_output(activity.sparkSession, model_path) as draft:
         model.save(draft)
 

@@ -125,6 +125,24 @@ def test_the_forecast_ignores_peaks_outages_and_the_future(spark):
     assert [row.forecast for row in rows] == pytest.approx([usual(hour) for hour in range(168)])
 
 
+def test_the_forecast_learns_from_every_earlier_week_despite_stray_clocks(spark):
+    mornings = [("A", -day * DAY + 6 * HOUR) for day in range(1, 43)] * 20
+    evenings = [("A", -day * DAY + 18 * HOUR) for day in range(57, 71)] * 20
+    stray = [("clock", -day * DAY) for day in range(9000, 9200)]
+    rows = sorted(forecast_week(events_frame(spark, mornings + evenings + stray), 0).collect())
+    expected = [{6: 15, 18: 5}.get(hour % 24, 0) for hour in range(168)]
+    assert [row.forecast for row in rows] == pytest.approx(expected)
+
+
+def test_the_prior_of_the_inactivity_model_is_faint(spark, tmp_path):
+    # Nobody goes silent, so only the prior speaks for that outcome.
+    events = [(f"S{n}", day * DAY) for n in range(1, 4) for day in range(-42, 0, n)]
+    activity = inactivity.activity_around(events_frame(spark, events), 0)
+    inactivity.train_inactivity(activity, f"{tmp_path}/model")
+    scored = inactivity.score_inactivity(activity, f"{tmp_path}/model")
+    assert max(row.score for row in scored.collect()) < 0.002
+
+
 def test_planted_machines_rank_first_with_their_reason(spark):
     rng = random.Random(5)
 
