@@ -82,8 +82,11 @@ def ms_to_wall_clock(ts_ms: Column, tz: str = UTC) -> Column:
 
 def format_wall_clock(wall_clock: Column, date_separator: str = "-") -> Column:
     """A whole-second wall clock as ``yyyy-MM-dd HH:mm:ss``, with the given date separator."""
-    # Spark puts a plus sign before years after 9999; it has no replacement here and so is dropped.
-    return F.translate(wall_clock.cast("string"), "-+", date_separator)
+    text = wall_clock.cast("string")
+    # Spark signs years before 0 and after 9999. The minus sign stays, and the plus sign is dropped.
+    separated = F.translate(text, "-+", date_separator)
+    before_year_zero = wall_clock < F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
+    return F.when(before_year_zero, F.overlay(separated, F.lit("-"), 1)).otherwise(separated)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

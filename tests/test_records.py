@@ -9,6 +9,7 @@ from subtrail.functions.fields import day_key, subscriber_key
 from subtrail.functions.times import format_wall_clock, instant_ms, ms_to_wall_clock
 from subtrail.operators.counts import count_by_day, count_by_kind, count_by_subscriber, rank_counts
 from subtrail.operators.records import drop_empty, parse_lines, to_cells, to_events, to_records
+from subtrail.operators.versions import render_history
 from tests import plain
 from tests.helpers import assert_rows, frame, lines_frame, rows_of
 
@@ -144,3 +145,9 @@ def test_any_line_is_parsed_as_in_plain_python(spark, lines):
     rules = (plain.subscriber_key, plain.day_key, plain.event_ms)
     expected = [(line, len(plain.fields(line)), *(rule(line) for rule in rules)) for line in lines]
     assert_rows(keyed(spark, lines).select("line", "n_fields", "key", "day", "ts_ms"), expected)
+
+
+def test_the_all_zero_date_keeps_its_sign_in_a_listing(spark):
+    lines = lines_frame(spark, ["1\tA\t0000-00-00 00:00:00.0", "2\tA\t0000-01-01 00:00:00"])
+    listed = render_history(to_cells(to_events(lines))).select("version_time")
+    assert_rows(listed, [("-0001/11/30 00:00:00",), ("0000/01/01 00:00:00",)])
