@@ -1,47 +1,24 @@
 """Assigning row keys to the key ranges that a history is stored in."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtrail.operators.joins import lookup_join
+from subtrail.operators.ordering import constant_array, search_sorted
 
-# The most start keys that are compiled into a comparison tree.
-MAX_FENCES = 64
+# The start keys travel with the plan. Each range is also a folder of every load.
+MAX_RANGES = 200_000
 
 
 def with_range_id(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add the ``range_id`` of the range with the greatest ``start_key`` not above ``row_key``.
 
-    A small range table becomes a binary search inside the projection, which needs no join. Of a
-    larger one, a fixed number of start keys serve as fences for that search, and each cell is
-    compared only with the ranges behind its fence.
+    This is a binary search inside the projection, so the cells keep their partitions and order.
     """
-    lowest_first = [F.col("start_key") != "", F.xxhash64("start_key")]
-    chosen = ranges.select("start_key", "range_id").orderBy(*lowest_first).take(MAX_FENCES + 1)
-    if not chosen or chosen[0].start_key != "":
+    rows = ranges.select("start_key", "range_id").coalesce(1).take(MAX_RANGES + 1)
+    if len(rows) > MAX_RANGES:
+        raise ValueError(f"a history cannot have more than {MAX_RANGES} key ranges")
+    if {row.start_key for row in rows} & {"", None} != {""}:
         raise ValueError("one key range must start at the empty key, and none at null")
-    fences = sorted(chosen[:MAX_FENCES])
-    if len(chosen) <= MAX_FENCES:
-        return cells.withColumn("range_id", _search(F.col("row_key"), fences))
-
-    in_order = Window.partitionBy("_fence").orderBy("start_key")
-    bounded = ranges.withColumn("_fence", _search(F.col("start_key"), fences)).select(
-        "_fence", "range_id", "start_key", F.lead("start_key").over(in_order).alias("_end_key")
-    )
-    fenced = cells.drop("range_id").withColumn("_fence", _search(F.col("row_key"), fences))
-    return (
-        lookup_join(fenced, bounded, ["_fence"], spread=F.xxhash64("row_key", "ts_ms"))
-        .where(F.col("row_key") >= F.col("start_key"))
-        .where(F.col("_end_key").isNull() | (F.col("row_key") < F.col("_end_key")))
-        .drop("_fence", "start_key", "_end_key")
-    )
-
-
-def _search(key: Column, fences: Sequence[Row]) -> Column:
-    if len(fences) == 1:
-        return F.lit(fences[0].range_id).cast("long")
-    middle = len(fences) // 2
-    below, above = _search(key, fences[:middle]), _search(key, fences[middle:])
-    return F.when(key < fences[middle].start_key, below).otherwise(above)
+    start_keys, range_ids = zip(*sorted(rows))
+    place = search_sorted(F.col("row_key"), start_keys[1:], "string")
+    return cells.withColumn("range_id", constant_array(range_ids, "long")[place])

@@ -27,7 +27,7 @@ def range_sort(
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
-    """An array literal. It is passed to Spark in one piece, which matters for thousands of values."""
+    """An array literal that goes to Spark in one piece, however many values it has."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
@@ -70,3 +70,31 @@ def with_running_total(
         .join(offsets, block_key)
         .select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias(name))
     )
+
+
+def with_previous(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    *,
+    within: Sequence[str],
+    block: Column,
+    order: Column,
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the group's row before this one, or null for its first row.
+
+    Groups are cut into blocks as in ``with_running_total``, and only each block's last value meets
+    the others. ``value`` must not be null, and ``order`` must have no ties.
+    """
+    block_key = [*within, "_block"]
+    inside = Window.partitionBy(*block_key).orderBy(order)
+    linked = rows.withColumns({"_block": block, "_value": value}).withColumns(
+        {
+            "_inside": F.lag("_value").over(inside),
+            "_is_last": F.isnull(F.lead("_block").over(inside)),
+        }
+    )
+    from_before = F.lag("_value").over(Window.partitionBy(*within).orderBy("_block"))
+    carried = linked.where("_is_last").select(*block_key, from_before.alias("_carried"))
+    previous = F.coalesce("_inside", "_carried").alias(name)
+    return linked.join(carried, block_key).select(*rows.columns, previous)
