@@ -4,13 +4,16 @@ Joining requests to versions on the key would pair each request for a hot subscr
 that subscriber's versions. Instead the requests' bounds are sorted in among the versions, and one
 running count, taken hour by hour, gives every version and every bound its place. An answer is
 then a run of places, so the work grows with the input and the output, never with their product.
+
+The history is scanned once, for the keys and times that the requests reach. Places are counted on
+keys and times alone, and values are fetched for the answers last.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtrail.functions.times import floor_div, hour_number
-from subtrail.operators.joins import lookup_join, restrict_to_keys, scan_spread
+from subtrail.operators.joins import MAX_PUSHED_KEYS, Lookup, lookup_join, scan_spread, sift
 from subtrail.operators.ordering import with_running_total
 from subtrail.operators.records import LOG_FAMILY, LOG_QUALIFIER
 from subtrail.operators.versions import (
@@ -46,17 +49,17 @@ def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """
     wanted = F.coalesce("max_versions", F.lit(MAX_VERSIONS)).alias("wanted")
     asks = _with_closed_span(requests).select("request_id", "row_key", "span.*", wanted)
-    asks = asks.where(F.col("wanted") > 0).distinct()
-    requested = _requested(cells, asks)
+    asks = asks.where(F.col("wanted") > 0)
+    versions = _store_versions(_requested(cells, asks))
 
     spread = F.col("request_id")
-    asks = lookup_join(asks, requested.select(*COLUMN).distinct(), ["row_key"], spread=spread)
+    columns = versions.narrowed(versions.table.select(*COLUMN).distinct())
+    asks = lookup_join(asks.distinct(), columns, ["row_key"], spread=spread)
     ends = F.stack(F.lit(2), F.lit(False), "first_ms", F.lit(True), "last_ms")
     bounds = asks.select("request_id", *COLUMN, "wanted", ends.alias("is_end", "ts_ms"))
     bounds = materialize(bounds, "request-bounds")
-    timeline = _timeline(merge_loads(requested), bounds)
+    marks, places = _timeline(versions.table, bounds)
 
-    marks = timeline.where("is_bound").select(*VERSION, "place", "is_version")
     first_inside = F.col("place") + F.when(F.col("is_version"), 0).otherwise(1)
     first_wanted = F.col("place") - F.col("wanted") + 1
     runs = (
@@ -68,13 +71,15 @@ def range_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .where(F.col("oldest") <= F.col("newest"))
     )
-    paged = _placed_versions(timeline).withColumn("page", _page("place"))
+    paged = places.narrowed(places.table.withColumn("page", _page("place")))
     version_no = (F.col("newest") - F.col("place") + 1).cast("int").alias("version_no")
-    return (
+    answers = (
         lookup_join(_with_pages(runs), paged, [*COLUMN, "page"], spread=spread)
         .where(F.col("place").between(F.col("oldest"), F.col("newest")))
-        .select("request_id", "family", "qualifier", version_no, "ts_ms", "value")
+        .select("request_id", *VERSION, version_no)
     )
+    filled = lookup_join(answers, versions, VERSION, spread=spread)
+    return filled.select("request_id", "family", "qualifier", "version_no", "ts_ms", "value")
 
 
 def as_of_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
@@ -85,17 +90,19 @@ def as_of_lookup(cells: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(LOG_FAMILY).alias("family"),
         F.lit(LOG_QUALIFIER).alias("qualifier"),
         _last_included().alias("ts_ms"),
-    ).distinct()
-    requested = _requested(log_column(cells), requests)
-    timeline = _timeline(merge_loads(requested), bounds.dropna())
+    )
+    spans = bounds.dropna().withColumns(
+        {"first_ms": F.lit(_EARLIEST_MS), "last_ms": F.col("ts_ms")}
+    )
+    versions = _store_versions(_requested(log_column(cells), spans))
+    marks, places = _timeline(versions.table, spans)
 
     spread = F.col("request_id")
-    marks = timeline.where("is_bound").select(*VERSION, "place")
-    placed = lookup_join(bounds, marks, VERSION, "left", spread=spread).drop("ts_ms")
-    versions = _placed_versions(timeline)
-    answers = lookup_join(placed, versions, [*COLUMN, "place"], "left", spread=spread)
+    placed = lookup_join(bounds.distinct(), marks, VERSION, "left", spread=spread).drop("ts_ms")
+    answers = lookup_join(placed, places, [*COLUMN, "place"], "left", spread=spread)
+    filled = lookup_join(answers, versions, VERSION, "left", spread=spread)
     versions_before = F.zeroifnull("place").alias("versions_before")
-    return answers.select("request_id", "ts_ms", "value", versions_before)
+    return filled.select("request_id", "ts_ms", "value", versions_before)
 
 
 def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
     spans = _with_closed_span(requests)
     changes = F.stack(F.lit(2), "span.first_ms", F.lit(1), "until_ms", F.lit(-1))
     edges = spans.select("row_key", changes.alias("ts_ms", "change"), F.lit(False).alias("stored"))
-    times = _requested(cells, spans).select(
+    times = _requested(cells.select("row_key", "ts_ms"), spans.select("row_key", "span.*")).select(
         "row_key", "ts_ms", F.lit(0).alias("change"), F.lit(True).alias("stored")
     )
     points = (
@@ -125,8 +132,19 @@ def covered_times(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return swept.where(F.col("stored") & (F.col("open_spans") > 0)).select("row_key", "ts_ms")
 
 
-def _requested(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    return restrict_to_keys(cells, requests, "row_key", spread=scan_spread("ts_ms"))
+def _requested(cells: DataFrame, spans: DataFrame) -> DataFrame:
+    """The cells from the least ``first_ms`` to the greatest ``last_ms`` of their row key."""
+    ends = F.min("first_ms").alias("_from"), F.max("last_ms").alias("_to")
+    reach = Lookup.store(spans.groupBy("row_key").agg(*ends), "requested-spans")
+    # Between these two cases a broadcast drops the other keys just as early.
+    if reach.count <= MAX_PUSHED_KEYS or not reach.fits_broadcast():
+        cells = sift(cells, reach, ["row_key"])
+    joined = lookup_join(cells, reach, ["row_key"], spread=scan_spread("ts_ms"))
+    return joined.where(F.col("ts_ms").between(F.col("_from"), F.col("_to"))).select(cells.columns)
+
+
+def _store_versions(cells: DataFrame) -> Lookup:
+    return Lookup.store(merge_loads(cells).select(*VERSION, "value"), "requested-versions")
 
 
 def _last_included() -> Column:
@@ -143,16 +161,20 @@ def _with_closed_span(requests: DataFrame) -> DataFrame:
     return usable.withColumn("span", span)
 
 
-def _timeline(versions: DataFrame, bounds: DataFrame) -> DataFrame:
-    """One stored row per column and time that is a version, a bound or both.
+def _timeline(versions: DataFrame, bounds: DataFrame) -> tuple[Lookup, Lookup]:
+    """The distinct bounds, each saying whether it ``is_version`` too, and the versions.
 
-    ``place`` counts the column's versions up to and including that time.
+    In both, ``place`` counts the column's versions up to and including that time.
     """
-    marks = bounds.select(*VERSION, F.lit(True).alias("is_bound")).distinct()
+
+    def marked(points: DataFrame, is_version: bool) -> DataFrame:
+        return points.select(*VERSION, F.lit(is_version).alias("is_version"))
+
     points = (
-        versions.select(*VERSION, "value", F.lit(True).alias("is_version"))
-        .join(marks, list(VERSION), "full")
-        .fillna(False)
+        marked(versions, True)
+        .union(marked(bounds, False))
+        .groupBy(*VERSION)
+        .agg(F.max("is_version").alias("is_version"), (~F.min("is_version")).alias("is_bound"))
     )
     placed = with_running_total(
         points,
@@ -162,11 +184,10 @@ def _timeline(versions: DataFrame, bounds: DataFrame) -> DataFrame:
         block=hour_number(F.col("ts_ms")),
         order=F.col("ts_ms"),
     )
-    return materialize(placed, "timeline")
-
-
-def _placed_versions(timeline: DataFrame) -> DataFrame:
-    return timeline.where("is_version").select(*VERSION, "place", "value")
+    timeline = Lookup.store(placed, "timeline")
+    marks = timeline.table.where("is_bound").select(*VERSION, "place", "is_version")
+    places = timeline.table.where("is_version").select(*VERSION, "place")
+    return timeline.narrowed(marks), timeline.narrowed(places)
 
 
 def _with_pages(runs: DataFrame) -> DataFrame:

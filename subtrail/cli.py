@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from subtrail.functions.times import instant_ms
 from subtrail.jobs import (
     cumulative,
+    dumps,
     exports,
     full_run,
     intake,
     loads,
     maintenance,
+    numbering,
     reports,
     summaries,
 )
@@ -34,6 +36,9 @@ from subtrail.sources.text import split_inputs, stream_lines
 from subtrail.streaming import alerts, counts, distinct, versions
 from subtrail.streaming.replay import stream_log_lines
 
+# The exit status of an erasure whose old files are still on storage.
+OLD_FILES_REMAIN = 3
+
 # Each streaming job, with the reader of what it stores. The first ones need nothing but a line's
 # text, and so can also watch raw log files.
 TEXT_STREAMS = {
@@ -57,6 +62,17 @@ def create_history(
     History.create(spark, table, ranges=ranges, cells=cells)
 
 
+def erase_records(spark: SparkSession, table: str, requests: DataFrame) -> None:
+    """Delete what the erase requests cover from a history's loads, archive and rejected lines.
+
+    Files that earlier runs wrote are dropped from the history but never deleted. If there are
+    any, they are printed and the exit status is 3: the erasure is complete once they are removed.
+    """
+    if remaining := erase(spark, table, requests):
+        print(*remaining, sep="\n")
+        raise SystemExit(OLD_FILES_REMAIN)
+
+
 def list_unused(spark: SparkSession, table: str) -> None:
     """Print the paths that a history or a stream's output no longer uses, for removal."""
     for path in Store(spark, table).unused_paths():
@@ -108,6 +124,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "load-batches": loads.load_batches,
     "export-history": exports.export_history,
     "export-timelines": exports.export_timelines,
+    "export-periods": exports.export_periods,
+    "dump-history": dumps.dump_history,
+    "import-dump": dumps.import_dump,
     "export-rejected": exports.rejected_by_loads,
     "restore-log": exports.restore_log,
     "look-up": exports.answer_requests,
@@ -118,11 +137,12 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "refile": maintenance.refile,
     "apply-retention": maintenance.apply_retention,
     "roll-back": maintenance.roll_back,
-    "erase": erase,
+    "erase": erase_records,
     "list-unused": list_unused,
     "structure-log": intake.write_records_table,
     "validate-log": intake.validate_lines,
     "recover-lines": intake.recover_lines,
+    "number-subscribers": numbering.number_subscribers,
     "learn-segments": summaries.learn_segments,
     "assign-segments": summaries.assign_segments,
     "train-inactivity": summaries.train_inactivity,
@@ -155,8 +175,9 @@ PARAMETERS: dict[str, dict[str, Any]] = {
     "log_name": {"help": "a name for this log; a log whose name is known is not added again"},
     "totals": {"help": "the folder that keeps the totals between runs"},
     "report": {"help": "the folder that keeps the report between runs"},
+    "register": {"help": "the folder that keeps the keys and their numbers between runs"},
     "table": {"help": "the folder of the stored table"},
-    "tz": {"help": "the time zone of the times in the text (default: %(default)s)"},
+    "tz": {"help": "the time zone of the times in the text; UTC where it may be left out"},
     "n": {"type": int, "help": "the most versions per column (default: %(default)s)"},
     "range_count": {"type": int, "help": "the number of key ranges to aim for"},
     "keep_from_ms": {"type": instant_ms, "metavar": "keep_from", "help": "an ISO date or time"},

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.lookups import ERASE, covered_times, of_type
-from subtrail.operators.joins import fits_broadcast, lookup_join, scan_spread
+from subtrail.operators.joins import Lookup, lookup_join, scan_spread
+from subtrail.operators.ordering import constant_array
 from subtrail.operators.records import to_records
 from subtrail.operators.versions import cluster_copies
 from subtrail.sources import files
@@ -16,14 +17,17 @@ from subtrail.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# An erasure that would add more parts than this to a table rewrites the affected loads whole.
+MAX_SPLIT_PARTS = 1000
+
 
 @scratch_scope()
 def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     """Delete the cells that ``erase`` requests cover from every load and from the archive.
 
     Replaced cells go too, so no older value shows again. Rejected lines have no time, and go if
-    a request for their subscriber has no bounds. Only files that hold such rows are rewritten,
-    and one commit switches to all of them.
+    a request for their subscriber has no bounds. Only the key ranges of the loads that hold such
+    rows are rewritten, and one commit switches to all of them.
 
     The old files are deleted if this run wrote them. Those that earlier runs wrote are returned
     instead, and the erasure is complete once the storage's owner has removed them.
@@ -31,7 +35,7 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     history = History.open(spark, table)
     spans = of_type(requests, ERASE)
     stored = history.cells().unionByName(history.archive())
-    covered = materialize(covered_times(stored, spans), "covered-times")
+    covered = Lookup.store(covered_times(stored, spans), "covered-times")
     unbounded = spans.where(F.isnull("from_ms") & F.isnull("until_ms"))
     history.commit(
         replace={
@@ -46,14 +50,14 @@ def erase(spark: SparkSession, table: str, requests: DataFrame) -> list[str]:
     return unused
 
 
-def _without_times(history: History, table: str, covered: DataFrame) -> list[str]:
+def _without_times(history: History, table: str, covered: Lookup) -> list[str]:
     def match(parts: list[str], how: str) -> DataFrame:
         cells = with_filing(history.cells(parts=parts))
         return lookup_join(cells, covered, ["row_key", "ts_ms"], how, spread=scan_spread())
 
     def stage(cells: DataFrame) -> dict[int, str]:
         # A broadcast leaves the cells in their order; after a shuffle it has to be restored.
-        in_order = cells if fits_broadcast(covered) else cluster_copies(cells, "load")
+        in_order = cells if covered.fits_broadcast() else cluster_copies(cells, "load")
         return history.stage_cells(in_order)
 
     return _purged(history, table, match, stage)
@@ -75,10 +79,24 @@ def _purged(
     match: Callable[[list[str], str], DataFrame],
     stage: Callable[[DataFrame], dict[int, str]],
 ) -> list[str]:
-    """A table's parts, with each file that holds a matching row exchanged for a clean copy."""
+    """A table's parts, with each folder that holds a matching row exchanged for a clean copy."""
     parts = history.parts(table)
     if not parts:
         return []
-    hit = {row.file for row in match(parts, "left_semi").select("file").distinct().collect()}
-    rewritten = stage(match(sorted(hit), "left_anti").drop("file")) if hit else {}
-    return history.without(parts, hit) + list(rewritten.values())
+    folders = materialize(match(parts, "left_semi").select("folder").distinct(), "hit-folders")
+    hit = {row.folder for row in folders.take(MAX_SPLIT_PARTS + 1)}
+    kept = history.without(parts, hit) if len(hit) <= MAX_SPLIT_PARTS else None
+    if kept is None or len(kept) > len(parts) + MAX_SPLIT_PARTS:
+        hit = _parts_holding(folders, parts)
+        kept = history.without(parts, hit)
+    rewritten = stage(match(sorted(hit), "left_anti").drop("folder")) if hit else {}
+    return kept + list(rewritten.values())
+
+
+def _parts_holding(folders: DataFrame, parts: list[str]) -> set[str]:
+    slash = F.lit("/")
+    holders = F.filter(
+        constant_array(parts, "string"),
+        lambda part: F.concat("folder", slash).startswith(F.concat(part, slash)),
+    )
+    return {part for (part,) in folders.select(F.explode(holders)).distinct().collect()}

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics.history import timelines
 from subtrail.analytics.lookups import READ, as_of_lookup, of_type, range_lookup
+from subtrail.analytics.periods import attribute_periods
 from subtrail.functions.times import UTC
+from subtrail.operators.records import to_events
 from subtrail.operators.versions import (
     COLUMN,
     MAX_VERSIONS,
@@ -17,6 +19,7 @@ from subtrail.operators.versions import (
 )
 from subtrail.sources import files
 from subtrail.sources.history import History, read_history
+from subtrail.sources.scratch import scratch_scope
 from subtrail.sources.text import write_lines
 
 LISTING_SCHEMA = (
@@ -62,6 +65,16 @@ def read_timelines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TIMELINE_SCHEMA).json(path, mode="FAILFAST")
 
 
+@scratch_scope()
+def export_periods(spark: SparkSession, table: str, lines: DataFrame, out: str) -> None:
+    """Write the validity periods of a history's attributes, with the records made under each.
+
+    The records are those in the history and those among ``lines``, which need not be loaded yet.
+    """
+    with files.new_output(spark, out) as draft:
+        attribute_periods(read_history(spark, table), to_events(lines)).write.parquet(draft)
+
+
 def answer_requests(
     spark: SparkSession, table: str, requests: DataFrame, as_of: bool = False
 ) -> DataFrame:

@@ -10,12 +10,11 @@ from subtrail.jobs.exports import export_history, read_listing
 from subtrail.jobs.loads import load_history
 from subtrail.jobs.reports import both_reports, daily_report, subscriber_report
 from subtrail.operators.counts import key_by_subscriber, sum_by
-from subtrail.operators.records import BAD_TIME, TOO_FEW_FIELDS, parse_lines, rejection_counts
+from subtrail.operators.records import BAD_TIME, TOO_FEW_FIELDS, rejection_counts, to_records
 from subtrail.operators.versions import MAX_VERSIONS
 from subtrail.sources import files
-from subtrail.sources.history import History, read_history
+from subtrail.sources.history import History
 from subtrail.sources.reports import read_counts
-from subtrail.sources.text import read_lines
 
 # The outputs of a run, as folders below its own.
 SUBSCRIBER_REPORT = "subscriber_report"
@@ -54,7 +53,7 @@ def run_all(
         export_history(spark, f"{out}/{HISTORY}", f"{out}/{LISTING}", n, tz)
     if not files.exists(spark, f"{out}/{RECONCILIATION}"):
         with files.new_output(spark, f"{out}/{RECONCILIATION}") as draft:
-            _reconcile(spark, inputs, out).write.parquet(draft)
+            _reconcile(spark, out).write.parquet(draft)
 
 
 def read_reconciliation(spark: SparkSession, out: str) -> DataFrame:
@@ -85,15 +84,16 @@ def _check_totals(spark: SparkSession, out: str) -> None:
         )
 
 
-def _reconcile(spark: SparkSession, inputs: str | Sequence[str], out: str) -> DataFrame:
+def _reconcile(spark: SparkSession, out: str) -> DataFrame:
     """Each figure comes from its own output, so the sum is a real check; a mismatch fails."""
     row_key = F.col("row_key").alias("key")
-    records = key_by_subscriber(parse_lines(read_lines(spark, inputs)))
+    history = History.open(spark, f"{out}/{HISTORY}")
+    cells = history.cells("lines bigint").groupBy(row_key)
     totals = sum_by(
         ["key"],
         read_counts(spark, [f"{out}/{SUBSCRIBER_REPORT}"]).withColumnRenamed("cnt", "reported"),
-        records.groupBy("key").agg(*rejection_counts(), F.count("wall_clock").alias("loadable")),
-        read_history(spark, f"{out}/{HISTORY}").groupBy(row_key).agg(F.count("*").alias("stored")),
+        key_by_subscriber(to_records(history.rejected())).groupBy("key").agg(*rejection_counts()),
+        cells.agg(F.sum("lines").alias("loadable"), F.count("*").alias("stored")),
         read_listing(spark, f"{out}/{LISTING}").groupBy(row_key).agg(F.count("*").alias("listed")),
     )
     balanced = F.col("reported") == F.col(TOO_FEW_FIELDS) + F.col(BAD_TIME) + F.col("loadable")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from subtrail.functions.times import UTC
 from subtrail.operators.batches import batch_groups
-from subtrail.operators.records import to_cells, to_events, to_rejected
-from subtrail.operators.versions import cluster_history, dedupe_versions
+from subtrail.operators.records import parse_lines, to_cells
+from subtrail.operators.versions import cluster_history, origin_columns
 from subtrail.sources.history import (
-    CELLS,
     LAST_LOAD_ID,
     LOAD_OF_BATCH,
     REJECTED,
@@ -85,16 +84,9 @@ def stage_batches(history: History, lines: DataFrame, tz: str = UTC) -> Iterator
 def stage_lines(
     history: History, lines: DataFrame, tz: str = UTC
 ) -> dict[int, dict[str, list[str]]]:
-    """Stage lines that have a ``load_id``, and return each load's parts per table.
-
-    Copies of a version are collapsed before cells are sorted, so they never pile up in a task.
-    """
-    lines = lines.withColumn("load_id", F.col("load_id").cast("long"))
-    cells = cluster_history(dedupe_versions(to_cells(to_events(lines, tz))), within=["load_id"])
-    written = {
-        CELLS: history.stage_cells(cells),
-        REJECTED: history.stage_rejected(to_rejected(lines)),
-    }
+    """Stage lines that have a ``load_id`` in one pass, and return each load's parts per table."""
+    rows = _to_load_rows(lines.withColumn("load_id", F.col("load_id").cast("long")), tz)
+    written = history.stage_load(rows)
     loads: dict[int, dict[str, list[str]]] = {}
     for table, parts in written.items():
         for load_id, part in parts.items():
@@ -110,3 +102,29 @@ def publish(history: History, load: StagedLoad) -> None:
     if load.batch_id is not None:
         notes[LOAD_OF_BATCH] = history.load_of_batch | {load.batch_id: load.load_id}
     history.commit(append=load.parts, notes=notes)
+
+
+def _to_load_rows(lines: DataFrame, tz: str) -> DataFrame:
+    """Sorted cells, each with the number of ``lines`` behind it, and then the rejected lines.
+
+    Copies of a version, and each task's copies of a rejected line, are combined before the sort,
+    so they never pile up in one task.
+    """
+    origin = origin_columns(lines)
+    details = ["line", "reason", *({"file_path"} & set(lines.columns))]
+    is_cell, task = F.isnull("reason"), F.spark_partition_id().alias("task")
+    keyed = parse_lines(lines, tz).select(
+        "ts_ms",
+        F.when(is_cell, F.col("tel")).alias("subscriber"),
+        *origin,
+        F.when(~is_cell, F.struct(*details, task)).alias("rejected"),
+        F.when(is_cell, F.col("line")).alias("line"),
+    )
+    events = keyed.groupBy(keyed.columns[:-1]).agg(
+        F.max("line").alias("line"), F.count("*").alias("lines")
+    )
+    cells = to_cells(events, keep=["lines", "rejected"])
+    rows = cluster_history(cells, within=["load_id", "rejected"])
+    copies = F.when(F.isnull("rejected"), 1).otherwise(F.col("lines").cast("int"))
+    expanded = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    return expanded.select("*", "rejected.*").drop("rejected", "task", "copy")

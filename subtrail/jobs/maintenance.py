@@ -8,7 +8,6 @@ the history as it was. Replaced folders stay on storage for readers that are sti
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtrail.functions.times import UTC
 from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     MAX_VERSIONS,
@@ -62,11 +61,13 @@ def rebalance(spark: SparkSession, table: str, range_count: int) -> None:
     recluster(spark, table, materialize(ranges, "key-ranges"))
 
 
-def refile(spark: SparkSession, table: str, tz: str = UTC) -> None:
+def refile(spark: SparkSession, table: str, tz: str) -> None:
     """Store each visible log record under the key and time that its own line names.
 
     This mends loads that ran in the wrong zone or mangled keys. A line without an event time
     stays where it is. If a moved record meets another, the later load wins as always.
+
+    ``tz`` has no default, because any zone but the log's own would move every record.
     """
     history = History.open(spark, table)
     visible = merge_loads(history.cells())

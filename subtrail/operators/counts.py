@@ -52,11 +52,9 @@ def count_by_kind(records: DataFrame, error_key: str = ERROR_KEY) -> DataFrame:
     return keyed.groupBy("kind", "key").agg(F.count("*").alias("cnt"))
 
 
-def rank_counts(
-    counts: DataFrame, within: Sequence[str] = (), partitions: int | None = None
-) -> DataFrame:
+def rank_counts(counts: DataFrame) -> DataFrame:
     """Order counts busiest first, ties by key, with a parallel range sort. Every row is kept."""
-    return range_sort(counts, [*within, F.desc("cnt"), "key"], partitions, split_ties=True)
+    return range_sort(counts, [F.desc("cnt"), "key"], split_ties=True)
 
 
 def with_rank(

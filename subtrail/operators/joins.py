@@ -5,12 +5,14 @@ They support the join types that look at the left rows one by one: ``inner``, ``
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from subtrail.settings import broadcast_limit, rows_per_salt, shuffle_partitions
+from subtrail.sources.scratch import materialize
 
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
@@ -21,9 +23,49 @@ _SALTS_PER_PARTITION = 16
 # Up to this many wanted keys are handed to the scan as a filter.
 MAX_PUSHED_KEYS = 500
 
+# A key filter has a 64-bit word for every few keys, up to this many words: 16 MB of bits.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 5
+
 _FIELD_BYTES = 8
 
 
+class Lookup(NamedTuple):
+    """A table with an upper bound on its rows and on the bytes of each text column.
+
+    The bounds also hold for any subset of its rows and columns, which ``narrowed`` stands for.
+    """
+
+    table: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def store(cls, rows: DataFrame, label: str) -> Self:
+        """Write rows to a scratch table, and measure them in the same pass."""
+        seen = Observation()
+        return cls(materialize(rows.observe(seen, *_size_aggregates(rows)), label), seen.get)
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Self:
+        """Measure rows in a pass of their own."""
+        return cls(rows, rows.agg(*_size_aggregates(rows)).first().asDict())
+
+    @property
+    def count(self) -> int:
+        return self.sizes["_rows"]
+
+    def narrowed(self, subset: DataFrame) -> Self:
+        return self._replace(table=subset)
+
+    def fits_broadcast(self) -> bool:
+        """Whether the table's flat columns, uncompressed, are within the session's limit."""
+        names = self.table.columns
+        fixed_bytes = self.count * _FIELD_BYTES * (len(names) + 1)
+        text_bytes = sum(self.sizes.get(name) or 0 for name in names)
+        return fixed_bytes + text_bytes <= broadcast_limit(self.table.sparkSession)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -68,7 +110,7 @@ def salted_join(
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     on: Sequence[str],
     how: str = "inner",
     *,
@@ -77,24 +119,42 @@ def lookup_join(
 ) -> DataFrame:
     """Join without moving ``rows`` if ``lookup`` is measured to be small, else with salts.
 
-    Measuring runs ``lookup`` once more, so it should be stored or cheap to compute.
+    A plain DataFrame is run once more to measure it, so it should be stored or cheap to compute.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread=spread, size=size)
+    if isinstance(lookup, DataFrame):
+        lookup = Lookup.measure(lookup)
+    if lookup.fits_broadcast():
+        return rows.join(F.broadcast(lookup.table), list(on), how)
+    return salted_join(rows, lookup.table, on, how, spread=spread, size=size)
 
 
-def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str, *, spread: Column) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``.
+def sift(rows: DataFrame, wanted: Lookup, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``wanted``, and a few others, without moving any.
 
-    A few keys become a filter, with which Parquet skips most of a table sorted by that key.
-    More keys are joined.
+    This goes before a join, so that a large table is shuffled only in proportion to ``wanted``.
+    The keys become a Bloom filter of bounded size, which lets through under 1% of the other rows
+    for up to ten million keys. The first key column's values, or else their span, are also handed
+    to the scan, with which Parquet skips most of a table that is sorted by it.
     """
-    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
-    first_keys = [row[key] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-    if len(first_keys) <= MAX_PUSHED_KEYS:
-        return rows.where(F.col(key).isin(first_keys))
-    return lookup_join(rows, keys, [key], "left_semi", spread=spread)
+    keys, first = wanted.table.select(*on), F.col(on[0])
+    if wanted.count <= MAX_PUSHED_KEYS:
+        rows = rows.where(first.isin(list({value for (value,) in keys.select(first).collect()})))
+        if len(on) == 1:
+            return rows
+    else:
+        rows = rows.where(first.between(*keys.agg(F.min(first), F.max(first)).first()))
+
+    words = min(wanted.count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    places = (f"int(shiftright(_hash, {32 + 6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    def hashed(table: DataFrame) -> DataFrame:
+        word = F.col("_hash").bitwiseAND(0xFFFFFFFF) % words
+        return table.withColumn("_hash", F.xxhash64(*on)).withColumn("_word", word)
+
+    key_filter = hashed(keys).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+    probed = hashed(rows).join(F.broadcast(key_filter), "_word")
+    return probed.where(F.col("_set").bitwiseAND(bits) == bits).select(rows.columns)
 
 
 def scan_spread(*columns: str) -> Column:
@@ -105,12 +165,7 @@ def scan_spread(*columns: str) -> Column:
     return F.xxhash64(*columns, F.spark_partition_id())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of flat columns, uncompressed, is within the session's broadcast limit."""
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    fixed_bytes = _FIELD_BYTES * (len(table.columns) + 1)
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + fixed_bytes
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def _size_aggregates(rows: DataFrame) -> list[Column]:
+    texts = (field for field in rows.schema if isinstance(field.dataType, StringType | BinaryType))
+    totals = (F.sum(F.octet_length(field.name)).alias(field.name) for field in texts)
+    return [F.count("*").alias("_rows"), *totals]

@@ -3,6 +3,7 @@
 The input of each step has a ``line`` column; other columns, such as ``file_path``, pass through.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -71,16 +72,22 @@ def to_rejected(lines: DataFrame) -> DataFrame:
 
 
 def to_cells(
-    events: DataFrame, family: str = LOG_FAMILY, qualifier: str = LOG_QUALIFIER
+    events: DataFrame,
+    family: str = LOG_FAMILY,
+    qualifier: str = LOG_QUALIFIER,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One history cell per event: keyed by subscriber, versioned by time, holding the line."""
+    """One history cell per event: keyed by subscriber, versioned by time, holding the line.
+
+    An event's load, its batch and the columns in ``keep`` stay with the cell.
+    """
     return events.select(
         F.col("subscriber").alias("row_key"),
         F.lit(family).alias("family"),
         F.lit(qualifier).alias("qualifier"),
         "ts_ms",
         F.col("line").alias("value"),
-        *(name for name in ("load_id", "batch_id") if name in events.columns),
+        *(name for name in ("load_id", "batch_id", *keep) if name in events.columns),
     )
 
 

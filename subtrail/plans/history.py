@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from subtrail.analytics import history, lookups
-from subtrail.plans.common_sql import VISIBLE, records_of
-from subtrail.sources.dataset import read_table
+from subtrail.jobs.exports import export_periods
+from subtrail.plans.common_sql import EVENTS, VISIBLE, records_of
+from subtrail.sources.dataset import read_table, table_path
+from subtrail.sources.scratch import scratch_path
 
 
 def history_current_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,5 +135,33 @@ FROM requests LEFT JOIN answers USING (request_id)
 """
 
 
+def history_attribute_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the periods in which each attribute kept a value, with the records made under each."""
+    out, lines = scratch_path(spark, "periods"), read_table(spark, sf_dir, "log_lines")
+    export_periods(spark, table_path(sf_dir, "history_cells"), lines, out)
+    return spark.read.parquet(out)
+
+
+HISTORY_ATTRIBUTE_PERIODS_SQL = f"""
+WITH {EVENTS}, {VISIBLE},
+starts AS (
+    SELECT * FROM visible WHERE NOT (family = 'f' AND qualifier = 'q')
+    QUALIFY value IS DISTINCT FROM
+        lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts_ms)
+), periods AS (
+    SELECT row_key, family, qualifier, ts_ms AS from_ms,
+        lead(ts_ms) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts_ms) AS until_ms, value
+    FROM starts
+), times AS (
+    SELECT subscriber, ts_ms FROM events
+    UNION SELECT row_key, ts_ms FROM history_cells WHERE family = 'f' AND qualifier = 'q'
+)
+SELECT periods.*, count(ts_ms) AS records
+FROM periods LEFT JOIN times
+    ON subscriber = row_key AND ts_ms >= from_ms AND coalesce(ts_ms < until_ms, true)
+GROUP BY ALL
+"""
+
+
 def _read_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookups.of_type(read_table(spark, sf_dir, "history_requests"), lookups.READ)

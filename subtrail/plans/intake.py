@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics import quality
 from subtrail.functions.times import format_wall_clock, wall_clock_to_ms
-from subtrail.jobs import intake
-from subtrail.operators.records import parse_lines
+from subtrail.jobs import intake, numbering
+from subtrail.operators.records import parse_lines, to_events
 from subtrail.plans.common_sql import EVENTS, RECORDS, records_of
 from subtrail.sources.dataset import log_files_as_tree, read_table
 from subtrail.sources.scratch import scratch_path
@@ -182,3 +182,24 @@ reach AS (
 )
 SELECT file_path, group_path, group_files, group_records FROM members JOIN sizes USING (group_path)
 """
+
+
+def subscriber_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give subscribers lasting numbers batch by batch, and put them in the lines for the keys."""
+    lines, register = read_table(spark, sf_dir, "log_lines"), scratch_path(spark, "register")
+    numbering.number_subscribers(lines, register, scratch_path(spark, "numbered-log"))
+    numbered = numbering.with_numbers(to_events(lines), numbering.read_register(spark, register))
+    return numbered.select("line_id", "subscriber_no", "numbered_line")
+
+
+SUBSCRIBER_NUMBERING_SQL = rf"""
+WITH {EVENTS},
+register AS (
+    SELECT subscriber, row_number() OVER (ORDER BY min((batch_id, line_id))) AS subscriber_no
+    FROM events GROUP BY subscriber
+)
+SELECT line_id, subscriber_no,
+    array_to_string([fields[1], subscriber_no::VARCHAR] || string_split(line, chr(9))[3:], chr(9))
+        AS numbered_line
+FROM events JOIN register USING (subscriber)
+"""

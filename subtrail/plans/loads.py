@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.history import load_preview
+from subtrail.jobs.dumps import dump_history, import_dump
 from subtrail.jobs.exports import export_history, export_timelines, read_listing, read_timelines
 from subtrail.jobs.loads import load_batches, load_history, publish, stage_batches
 from subtrail.operators.records import to_cells, to_events
@@ -151,3 +152,26 @@ def raw_files_to_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
         load_history(spark, [log_files_as_tree(spark, sf_dir)], table, RAW_FILES_ZONE)
         export_history(spark, table, out, tz=RAW_FILES_ZONE)
     return read_listing(spark, out).select("row_key", "ts_ms", "version_time", "value")
+
+
+def history_dump_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Print the history as a text dump, and migrate that dump into a new stored history."""
+    table = scratch_path(spark, "history")
+    with scratch_scope():
+        dump = scratch_path(spark, "dump")
+        dump_history(spark, table_path(sf_dir, "history_cells"), dump)
+        import_dump(spark, [dump], table)
+    return History.open(spark, table).cells("printed bigint").select(*VERSION, "value", "printed")
+
+
+HISTORY_DUMP_IMPORT_SQL = rf"""
+WITH {VISIBLE}
+SELECT row_key, family, qualifier, visible.ts_ms - (visible.ts_ms % 1000 + 1000) % 1000 AS ts_ms,
+    arg_max(value, visible.ts_ms) AS value, count(*) AS printed
+FROM visible
+WHERE NOT regexp_matches(row_key || family || qualifier || visible.value, '[\r\n]')
+    AND NOT contains(family || qualifier, ' ')
+    AND visible.ts_ms BETWEEN epoch_ms(TIMESTAMP '0001-01-01')
+        AND epoch_ms(TIMESTAMP '9999-12-31 23:59:59.999')
+GROUP BY ALL
+"""

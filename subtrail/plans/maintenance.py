@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.analytics.history import range_fill, rollback_effects, visible_differences
-from subtrail.functions.times import instant_ms
+from subtrail.functions.times import UTC, instant_ms
 from subtrail.jobs import maintenance
 from subtrail.jobs.erasure import erase
 from subtrail.operators.versions import COLUMN
@@ -138,7 +138,7 @@ FROM marked GROUP BY row_key
 def history_refile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move records stored under the wrong key or time to where their line says, and list that."""
     history = cells_as_history(spark, sf_dir)
-    maintenance.refile(spark, history.root)
+    maintenance.refile(spark, history.root, UTC)
     return visible_differences(history.cells(), read_history(spark, history.root))
 
 

@@ -6,14 +6,12 @@ its rows were delivered, so that the same jobs can run on it. They change no row
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtrail.operators.ordering import range_sort
 from subtrail.operators.records import to_events
-from subtrail.settings import shuffle_partitions
 from subtrail.sources.history import CELL_SCHEMA, RANGE_SCHEMA, History
 from subtrail.sources.reports import REPORT
 from subtrail.sources.scratch import scratch_path
 from subtrail.sources.task_files import write_files
-from subtrail.sources.text import write_lines
+from subtrail.sources.text import write_filed_lines, write_lines
 
 LOG_LINE_SCHEMA = (
     "line_id bigint, batch_id bigint, file_path string, arrived_at timestamp_ntz, line string"
@@ -65,9 +63,7 @@ def log_files_as_tree(spark: SparkSession, folder: str) -> str:
 def reports_as_archive(spark: SparkSession, folder: str) -> str:
     """Write ``report_lines`` as an archive of text reports, and return its scratch folder."""
     path = scratch_path(spark, "report-archive")
-    lines = read_table(spark, folder, "report_lines")
-    in_order = range_sort(lines, [*REPORT, "line_id"], shuffle_partitions(spark))
-    in_order.select(*REPORT, "line").write.partitionBy(*REPORT).text(path)
+    write_filed_lines(read_table(spark, folder, "report_lines"), path, REPORT, ["line_id"])
     return path
 
 

@@ -4,10 +4,11 @@ This is the only module that deletes, and it deletes only paths that it named it
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray, JavaList, JavaSet
+from pyspark.sql import DataFrame, SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
 
@@ -73,6 +74,39 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def scanned_uris(scan: DataFrame) -> DataFrame:
+    """The escaped ``path`` of every file that a scan reads. The list stays in the JVM."""
+    return _as_paths(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def unlisted_files(scan: DataFrame, inputs: Sequence[str], recursive: bool) -> DataFrame:
+    """The ``path`` of each file of the inputs that Spark's listing omits as a copy in progress.
+
+    The folders are walked a level at a time, and all lists stay in the JVM.
+    """
+    spark = scan.sparkSession
+    hadoop, commons = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.commons
+    listed = _as_set(spark, hadoop.util.StringUtils.stringToPath(scan._jdf.inputFiles()))
+
+    def unlisted(statuses: JavaArray) -> JavaSet:
+        paths = _as_set(spark, hadoop.fs.FileUtil.stat2Paths(statuses))
+        paths.removeAll(listed)
+        return paths
+
+    found = spark._jvm.java.util.HashSet()
+    for path in inputs:
+        system, location = _resolve(spark, path)
+        found.addAll(unlisted(system.globStatus(location)))
+    # A file lists as itself, so the set stops changing once it holds no folder.
+    while True:
+        parents = commons.collections4.IteratorUtils.toArray(found.iterator(), location.getClass())
+        below = unlisted(system.listStatus(parents, hadoop.fs.GlobFilter("[!_.]*")))
+        if below.equals(found) or not recursive:
+            names = commons.lang3.ArrayUtils.toStringArray(below.toArray())
+            return _as_paths(spark, names).where(r"path RLIKE r'\._COPYING_(/|\z)'")
+        found = below
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _resolve(spark, path)
@@ -153,6 +187,21 @@ def remove_those_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return foreign
 
 
+def _as_list(spark: SparkSession, array: JavaArray) -> JavaList:
+    iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
+    return iterators.toList(iterators.getIterator(array))
+
+
+def _as_set(spark: SparkSession, array: JavaArray) -> JavaSet:
+    return spark._jvm.java.util.HashSet(_as_list(spark, array))
+
+
+def _as_paths(spark: SparkSession, names: JavaArray) -> DataFrame:
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = spark._jsparkSession.createDataset(_as_list(spark, names), strings)
+    return DataFrame(table.toDF(), spark).toDF("path")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.operators.key_ranges import with_range_id
@@ -21,7 +21,7 @@ from subtrail.operators.versions import (
 )
 from subtrail.sources import files
 from subtrail.sources.parquet import read_checked
-from subtrail.sources.store import Store, scanned_file
+from subtrail.sources.store import Store, scanned_folder
 
 CELL_SCHEMA = (
     "row_key string, family string, qualifier string, ts_ms bigint, value string, load_id bigint"
@@ -118,7 +118,24 @@ class History(Store):
         A cell is filed under its ``load_id`` unless a ``load`` column names another part for it,
         as when loads are merged. ``ranges`` overrides the history's own.
         """
-        folders = {"load": "load" if "load" in cells.columns else "load_id"}
+        return self._parts_by_load(self._stage_filed(cells, ranges))
+
+    def stage_load(self, rows: DataFrame) -> dict[str, dict[int, str]]:
+        """Stage cells and rejected lines in one write, and return each table's part per load.
+
+        The rejected lines are the rows that have a ``reason``.
+        """
+        table = F.when(F.isnull("reason"), CELLS).otherwise(REJECTED)
+        staged = self._stage_filed(rows, None, table=table)
+        return {name: self._parts_by_load(f"{staged}/table={name}") for name in (CELLS, REJECTED)}
+
+    def stage_rejected(self, rejected: DataFrame) -> dict[int, str]:
+        """Stage rejected lines that have a ``load_id``, and return each load's part."""
+        filed = rejected.withColumn("load", F.col("load_id")).hint("rebalance")
+        return self._parts_by_load(self.stage(filed, ["load"]))
+
+    def _stage_filed(self, cells: DataFrame, ranges: DataFrame | None, **outer: Column) -> str:
+        folders = outer | {"load": "load" if "load" in cells.columns else "load_id"}
         ranges = self.ranges() if ranges is None else ranges
         if ranges is not None:
             cells, folders["range"] = with_range_id(cells, ranges), "range_id"
@@ -126,13 +143,7 @@ class History(Store):
         # with its own, by folder only. Values that come out of a generator are never constant.
         values = F.inline(F.array(F.struct(*folders.values()))).alias(*folders)
         filed = cells.select(*cells.drop("load").columns, values)
-        ordered = filed.sortWithinPartitions(*folders, *history_order())
-        return self._parts_by_load(self.stage(ordered, list(folders)))
-
-    def stage_rejected(self, rejected: DataFrame) -> dict[int, str]:
-        """Stage rejected lines that have a ``load_id``, and return each load's part."""
-        filed = rejected.withColumn("load", F.col("load_id")).hint("rebalance")
-        return self._parts_by_load(self.stage(filed, ["load"]))
+        return self.stage(filed.sortWithinPartitions(*folders, *history_order()), list(folders))
 
     def _parts_by_load(self, staged: str) -> dict[int, str]:
         return dict(sorted((load_of(part), part) for part in self.subparts(staged)))
@@ -144,9 +155,9 @@ def load_of(part: str) -> int:
 
 
 def with_filing(scan: DataFrame) -> DataFrame:
-    """Add to a scan of a history's parts each row's ``file``, and the ``load`` it is filed in."""
-    load = F.regexp_extract(scanned_file(), _LOAD_FOLDER, 1).cast("long")
-    return scan.withColumns({"file": scanned_file(), "load": load})
+    """Add to a scan of a history's parts each row's ``folder``, and the ``load`` it is filed in."""
+    load = F.regexp_extract("_metadata.file_path", f"^.*{_LOAD_FOLDER}", 1).cast("long")
+    return scan.withColumns({"folder": scanned_folder(), "load": load})
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

@@ -6,16 +6,15 @@ reports, in folders named ``run_id=<n>/kind=<subscriber|day>``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtrail.functions.fields import TAB
 from subtrail.operators.counts import rank_counts
 from subtrail.operators.ordering import with_running_total
-from subtrail.settings import shuffle_partitions
 from subtrail.sources import files
 from subtrail.sources.files import STRICT
-from subtrail.sources.text import BYTE_ORDER_MARK, read_filed_lines, read_lines
+from subtrail.sources.text import BYTE_ORDER_MARK, read_filed_lines, read_lines, write_filed_lines
 
 REPORT = ("run_id", "kind")
 REPORT_FOLDERS = "run_id bigint, kind string"
@@ -81,21 +80,19 @@ def write_counts(counts: DataFrame, path: str, single_file: bool = False) -> Non
         ranked = counts.repartition(1).sortWithinPartitions(F.desc("cnt"), "key")
     else:
         ranked = rank_counts(counts)
+    # Readers drop a byte order mark that opens a file, so a first key that starts with U+FEFF
+    # is given one to drop.
+    opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    mark = F.when(opens_file & F.col("key").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     with files.new_output(counts.sparkSession, path) as draft:
-        _report_text(ranked).write.text(draft)
+        ranked.select(F.concat_ws("", mark, _report_line())).write.text(draft)
 
 
 def write_archive(counts: DataFrame, root: str) -> None:
     """Write one ranked report per ``run_id`` and ``kind``, all in one parallel sort."""
-    # Left to itself, Spark would give many small reports to one task, which creates files slowly.
-    ranked = rank_counts(counts, REPORT, shuffle_partitions(counts.sparkSession))
-    _report_text(ranked, *REPORT).write.partitionBy(*REPORT).text(root)
+    lines = counts.select(*REPORT, "cnt", _report_line().alias("line"))
+    write_filed_lines(lines, root, REPORT, [F.desc("cnt"), F.substring_index("line", TAB, 1)])
 
 
-def _report_text(ranked: DataFrame, *keep: str) -> DataFrame:
-    # Readers drop a byte order mark that opens a file, so a first key that starts with U+FEFF
-    # is given one to drop.
-    opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
-    mark = F.when(opens_file & F.col("key").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    line = F.concat_ws("", mark, "key", F.lit(TAB), F.col("cnt").cast("string"))
-    return ranked.select(*keep, line.alias("line"))
+def _report_line() -> Column:
+    return F.concat_ws("", "key", F.lit(TAB), F.col("cnt").cast("string"))

@@ -6,6 +6,7 @@ file, so they see a change whole or not at all, wherever the job stops. Publishi
 data and therefore also works on object stores. One job at a time may write to a store.
 """
 
+import bisect
 import json
 from collections import deque
 from collections.abc import Mapping, Sequence, Set
@@ -33,10 +34,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
-        commits = files.children(spark, f"{self.root}/{_COMMITS}")
         state = {"commit_no": 0, "tables": {}, "notes": {}}
-        if commits:
-            state = json.loads(files.read_text(spark, f"{self.root}/{_COMMITS}/{commits[-1]}"))
+        if newest := self._newest_commit():
+            state = json.loads(files.read_text(spark, self._commit_path(newest)))
         elif files.children(spark, self.root):
             raise FileExistsError(f"{root} already holds other data")
         self.commit_no: int = state["commit_no"]
@@ -89,9 +89,14 @@ class Store:
             tables[name] = [*tables.get(name, ()), *parts]
         commit_no, notes = self.commit_no + 1, self.notes | dict(notes or {})
         state = json.dumps({"commit_no": commit_no, "tables": tables, "notes": notes}, indent=1)
-        files.write_text(self.spark, f"{self.root}/{_COMMITS}/{commit_no:012d}.json", state)
+        files.write_text(self.spark, self._commit_path(commit_no), state)
         self.commit_no, self._tables, self.notes = commit_no, tables, notes
 
+    def staged_folders(self) -> set[str]:
+        """The paths that ``stage`` wrote and that some table still uses, wholly or in part."""
+        used = (part.split("/")[1] for parts in self._tables.values() for part in parts)
+        return {f"{self.root}/{_DATA}/{name}" for name in used}
+
     def unused_paths(self) -> list[str]:
         """Folders and files that no table uses: replaced ones, and what stopped jobs left."""
         used = {part for parts in self._tables.values() for part in parts}
@@ -113,7 +118,21 @@ class Store:
                 kept.append(part)
         return kept
 
+    def _commit_path(self, commit_no: int) -> str:
+        return f"{self.root}/{_COMMITS}/{commit_no:012d}.json"
+
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_missing(commit_no: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(commit_no))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
 
-def scanned_file() -> Column:
-    """On a scan of a store: the file that a row comes from, named as a part."""
-    return F.concat(F.lit(f"{_DATA}/"), F.substring_index("_metadata.file_path", f"/{_DATA}/", -1))
+def scanned_folder() -> Column:
+    """On a scan of a store: the folder of the file that a row comes from, named as a part."""
+    return F.regexp_extract("_metadata.file_path", f"^.*/({_DATA}/.*)/", 1)

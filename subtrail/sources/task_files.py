@@ -1,51 +1,166 @@
-"""Byte-level file access from inside tasks, for what Spark's own sources cannot do."""
+"""Byte-level file access from inside tasks, for what Spark's own sources cannot do.
 
-from collections.abc import Callable, Iterator
-from urllib.parse import quote
+Files are opened through PyArrow, with one client per task and file system. PyArrow finds its
+credentials in the executors' environment, not in Spark's Hadoop settings.
+"""
+
+import bisect
+import bz2
+import codecs
+import sys
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtrail.sources import files
 
+# The functions below travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHUNK_BYTES = 4 << 20
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+
+# Writers of length-prefixed blocks compress a few hundred kilobytes at a time.
+_MAX_BLOCK_CHUNK_BYTES = 128 << 20
 
-def visit_files(rows: DataFrame, visit: Callable[..., None]) -> DataFrame:
-    """An empty frame whose evaluation calls ``visit(file_system, path, **other_columns)`` per row.
 
-    ``rows`` has a ``path`` column in the form that Hadoop prints. ``visit`` must be safe to
-    repeat, since tasks are retried. Pass a nested function: it travels with the task, so
-    executors do not need this package.
+def read_file_lines(listing: DataFrame) -> DataFrame:
+    """One row per ``line`` of the file at each ``path``, with the listing's other columns.
+
+    A file is unpacked in chunks if its name ends in ``.gz``, ``.bz2``, ``.deflate``, ``.snappy``
+    or ``.lz4``, and fails the query unless all of it unpacks. Any other file is plain text.
     """
 
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                scheme, _, location = row.pop("path").partition(":")
-                scheme = "s3" if scheme == "s3a" else scheme
-                visit(*FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}"), **row)
-        return iter(())
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, system, path in _located(batches):
+            try:
+                with system.open_input_stream(path, compression=None) as raw:
+                    for lines in _lines(_unpacker(path)(raw)):
+                        carried = (pa.repeat(cell[0], len(lines)) for cell in row.columns[1:])
+                        columns = [*carried, pa.array(lines, pa.binary())]
+                        yield pa.record_batch(columns, [*row.column_names[1:], "line"])
+            except (OSError, zlib.error, pa.ArrowInvalid) as error:
+                raise OSError(f"{path} cannot be read whole: {error}") from error
 
-    return rows.mapInArrow(visit_all, "path string")
+    others = listing.drop("path")
+    schema = others.withColumn("line", F.lit(None).cast("binary")).schema
+    lines = listing.select("path", *others.columns).mapInArrow(read, schema)
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 
 
 def write_files(bodies: DataFrame, root: str) -> None:
     """Publish a new folder that holds each row's ``body`` at its relative ``file_path``."""
 
-    def write(system: FileSystem, path: str, body: bytes) -> None:
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as target:
-            target.write(body)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, system, path in _located(batches):
+            system.create_dir(path.rpartition("/")[0])
+            with system.open_output_stream(path, compression=None) as target:
+                target.write(row["body"][0].as_py())
+        return iter(())
 
     escapes = F.col("file_path").rlike(r"(?:^|/)\.\.(?:/|\z)")
     failure = F.raise_error(F.format_string("%s leaves its folder", "file_path"))
     with files.new_output(bodies.sparkSession, root) as draft:
         files.make_folder(bodies.sparkSession, draft)
         path = F.when(escapes, failure).otherwise(F.concat(F.lit(f"{draft}/"), "file_path"))
-        run(visit_files(bodies.select(path.alias("path"), "body"), write))
+        run(bodies.select(path.alias("path"), "body").mapInArrow(write, "path string"))
 
 
 def run(rows: DataFrame) -> None:
     """Evaluate every row of a frame and keep none."""
     rows.write.format("noop").mode("append").save()
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, FileSystem, str]]:
+    """Each row, with the file system and the name there of its ``path`` as Hadoop prints it."""
+    clients: dict[str, tuple[FileSystem, str]] = {}
+    for batch in batches:
+        for number, path in enumerate(batch["path"].to_pylist()):
+            uri = urlsplit(quote(path, safe="/:@"))
+            root = f"{'s3' if uri.scheme == 's3a' else uri.scheme}://{uri.netloc}/"
+            if root not in clients:
+                clients[root] = FileSystem.from_uri(root)
+            system, top = clients[root]
+            yield batch.slice(number, 1), system, top.rstrip("/") + unquote(uri.path)
+
+
+def _lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The lines of a text that comes in chunks, without a leading byte order mark."""
+    rest, mark = b"", codecs.BOM_UTF8
+    for chunk in chunks:
+        text = rest + chunk
+        # A carriage return at the very end may be the first half of a line ending.
+        if end := max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1:
+            yield text[:end].removeprefix(mark).splitlines()
+            mark = b""
+        rest = text[end:]
+    yield rest.removeprefix(mark).splitlines()
+
+
+def _unpacker(path: str) -> Callable[[pa.NativeFile], Iterator[bytes]]:
+    return {
+        "gz": partial(_stream_chunks, new_decoder=partial(zlib.decompressobj, _GZIP_FORMAT)),
+        "bz2": partial(_stream_chunks, new_decoder=bz2.BZ2Decompressor),
+        "deflate": partial(_stream_chunks, new_decoder=zlib.decompressobj),
+        "snappy": partial(_block_chunks, codec="snappy"),
+        "lz4": partial(_block_chunks, codec="lz4_raw"),
+    }.get(path.rpartition(".")[2], _plain_chunks)
+
+
+def _plain_chunks(raw: pa.NativeFile) -> Iterator[bytes]:
+    return iter(partial(raw.read, _CHUNK_BYTES), b"")
+
+
+def _stream_chunks(raw: pa.NativeFile, new_decoder: Callable) -> Iterator[bytes]:
+    """Streams may follow one another, but nothing else may, and the last must be complete."""
+    decoder, packed = new_decoder(), b""
+    while True:
+        if decoder.eof:
+            decoder, packed = new_decoder(), decoder.unused_data or raw.read(_CHUNK_BYTES)
+            if not packed:
+                return
+        chunk = decoder.decompress(packed, _CHUNK_BYTES)
+        # zlib hands back the input that it had no room for, whereas bzip2 keeps it.
+        packed = getattr(decoder, "unconsumed_tail", b"")
+        if chunk:
+            yield chunk
+        elif not decoder.eof and not (packed := raw.read(_CHUNK_BYTES)):
+            raise OSError("the archive ends early")
+
+
+def _block_chunks(raw: pa.NativeFile, codec: str) -> Iterator[bytes]:
+    """A block is its unpacked length, then packed chunks, each after its own length."""
+
+    def exactly(size: int) -> bytes:
+        if size > _MAX_BLOCK_CHUNK_BYTES or len(data := raw.read(size)) < size:
+            raise OSError("a block is cut off or its length is wrong")
+        return data
+
+    while first_byte := raw.read(1):
+        missing = int.from_bytes(first_byte + exactly(3))
+        while missing:
+            packed = exactly(int.from_bytes(exactly(4)))
+            chunk = _unpack_chunk(packed, pa.Codec(codec), min(missing, _MAX_BLOCK_CHUNK_BYTES))
+            missing -= len(chunk)
+            yield chunk
+
+
+def _unpack_chunk(packed: bytes, codec: pa.Codec, most: int) -> bytes:
+    """The decoder does not report a chunk's size, which is the least that it unpacks into."""
+
+    def fits(size: int) -> bool:
+        try:
+            codec.decompress(packed, size)
+        except (OSError, pa.ArrowInvalid):
+            return False
+        return True
+
+    size = bisect.bisect_left(range(most), True, key=fits) if fits(most - 1) else most
+    return codec.decompress(packed, size, asbytes=True)

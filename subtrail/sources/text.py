@@ -1,29 +1,38 @@
 """Log text files.
 
-Lines end at LF, CR or CRLF. Archives are unpacked by their extension, a leading byte order mark
-is dropped, and invalid UTF-8 becomes U+FFFD. Below an input, files and folders whose names start
-with ``_`` or ``.`` are skipped. A missing input or a broken archive is an error.
+Lines end at LF, CR or CRLF. A leading byte order mark is dropped, and invalid UTF-8 becomes U+FFFD.
+A name that ends in ``.gz``, ``.bz2``, ``.deflate``, ``.snappy`` or ``.lz4``, in lower case, means
+an archive, and any other name plain text. Below an input, files and folders whose names start with
+``_`` or ``.`` are skipped. A missing input, or an archive that does not unpack whole, is an error.
+
+Spark's own scan reads ordinary and gzip files. The others are *irregular* and read by
+``read_file_lines``, because that scan skips damaged parts of the other archives without an error,
+and takes some plain files for archives.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from subtrail.functions.fields import evaluated_once
-from subtrail.sources import files, task_files
+from subtrail.operators.numbering import number_pieces
+from subtrail.operators.ordering import range_sort
+from subtrail.settings import shuffle_partitions
+from subtrail.sources import files
 from subtrail.sources.files import ANY_AGE, STRICT
+from subtrail.sources.task_files import read_file_lines
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# The 48-bit markers that open a bzip2 block and close a bzip2 stream.
-_BZIP2_BLOCK = 0x314159265359
-_BZIP2_END = 0x177245385090
+# The extensions for which Spark's scan chooses a decoder, in either case.
+_SPARK_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _GLOB_SYMBOL = r"[*?\[\]{}\\]"
@@ -46,30 +55,33 @@ def read_lines(
     ``with_path`` adds ``file_path``, at some cost per line. It starts at the last name that the
     input spells out: both ``logs/east`` and ``logs/east/*.gz`` give ``east/a.gz``.
     """
-    paths = split_inputs(inputs) if isinstance(inputs, str) else list(inputs)
-    if not paths:
-        raise ValueError("at least one input path is needed")
-    lines, archives = [], []
-    for source in _group_inputs(spark, paths, recursive):
-        scan = source.scan(spark.read)
-        listed = scan.inputFiles()
-        may_be_hidden = any("/_" in uri or "/." in uri for uri in listed)
-        lines.append(source.lines(source.visible(scan) if may_be_hidden else scan, with_path))
-        if _has_bzip2(listed):
-            archives.append(source.bzip2_files(spark.read))
-    if archives:
-        task_files.run(_check_bzip2(reduce(DataFrame.union, archives)))
-    return reduce(DataFrame.union, lines)
+    groups = _group_inputs(spark, inputs, recursive)
+    origin = ["file_path"] if with_path else []
+    return reduce(DataFrame.union, (group.read(origin) for group in groups))
+
+
+def read_numbered_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
+    """Like ``read_lines`` with paths, and with each line's ``line_no`` in its file, from 1.
+
+    Files of different inputs that have the same ``file_path`` differ in ``input_no``.
+    """
+    scans = (
+        group.read(["file_path", "split_start"]).withColumn("input_no", F.lit(number))
+        for number, group in enumerate(_group_inputs(spark, inputs))
+    )
+    lines, file = reduce(DataFrame.union, scans), ["input_no", "file_path"]
+    numbered = number_pieces(lines, "line_no", within=file, piece=F.col("split_start"))
+    return numbered.drop("split_start")
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """The ``line`` of every file that lands below ``landing``, at most ``max_files`` at a time."""
-    reader = spark.readStream.options(**ANY_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    (source,) = _group_inputs(spark, [landing])
-    lines = source.lines(source.visible(source.scan(reader)))
-    return lines.union(_check_bzip2(source.bzip2_files(spark.readStream.options(**ANY_AGE))))
+    """The ``line`` of every file that lands below ``landing``.
+
+    A delivery takes at most ``max_files`` files. One whose name ends in ``._COPYING_`` has not
+    landed yet: Hadoop renames it when it is complete, and reading it now would count it twice.
+    """
+    (group,) = _group_inputs(spark, [landing])
+    return group.stream(ANY_AGE | ({"maxFilesPerTrigger": max_files} if max_files else {}))
 
 
 def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
@@ -80,22 +92,45 @@ def read_filed_lines(spark: SparkSession, root: str, folders: str) -> DataFrame:
     if files.exists(spark, root) and not files.children(spark, root):
         return spark.createDataFrame([], f"{folders}, line string")
     scan = spark.read.options(**STRICT).schema(f"value string, {folders}").text(root)
-    if _has_bzip2(scan.inputFiles()):
-        (source,) = _group_inputs(spark, [root])
-        task_files.run(_check_bzip2(source.bzip2_files(spark.read)))
-    return scan.withColumn("line", F.make_valid_utf8("value")).drop("value")
+    lines = scan.withColumn("line", F.make_valid_utf8("value"))
+    if files.scanned_uris(scan).where(_is_irregular("path")).isEmpty():
+        return lines.drop("value")
+    irregular = _is_irregular("_metadata.file_path")
+    listing = spark.read.load(root, "binaryFile", f"{_LISTING_SCHEMA}, {folders}", **STRICT)
+    unpacked = read_file_lines(listing.where(irregular).select("path", *scan.columns[1:]))
+    return lines.where(~irregular).drop("value").union(unpacked)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Publish the ``line`` column as new text files that ``read_lines`` reads back unchanged.
 
     A null line is written empty. A line that starts with U+FEFF gets an empty line before it,
     which jobs ignore, because at the start of a file it would pass for a byte order mark.
+    ``folders`` names columns by which the files are put into ``name=value`` folders.
     """
     line = F.col("line")
     text = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     with files.new_output(lines.sparkSession, path) as draft:
-        lines.select(text).write.text(draft)
+        lines.select(*folders, text).write.partitionBy(*folders).text(draft)
+
+
+def write_filed_lines(
+    lines: DataFrame, root: str, folders: Sequence[str], order: Sequence[Column | str]
+) -> None:
+    """Write the ``line`` column, sorted in parallel, so that ``read_filed_lines`` gives it back.
+
+    Readers drop a byte order mark that opens a file, so a first line that starts with U+FEFF is
+    given one to drop.
+    """
+    # Left to itself, Spark would give many small folders to one task, which creates files slowly.
+    partitions = shuffle_partitions(lines.sparkSession)
+    ordered = range_sort(lines, [*folders, *order], partitions, split_ties=True)
+    line, marked = F.col("line"), F.col("line").startswith(BYTE_ORDER_MARK)
+    if not lines.where(marked).isEmpty():
+        ordered = _with_opens_file(ordered, folders)
+        line = F.when(marked & F.col("opens_file"), F.concat(F.lit(BYTE_ORDER_MARK), line))
+        line = line.otherwise(F.col("line"))
+    ordered.select(*folders, line.alias("line")).write.partitionBy(*folders).text(root)
 
 
 def split_inputs(inputs: str) -> list[str]:
@@ -112,43 +147,72 @@ class _Inputs:
     """Inputs below one ``parent`` that share a scan, as a batch or as a stream."""
 
     def __init__(self, spark: SparkSession, parent: str, paths: list[str], recursive: bool) -> None:
-        prefix = files.uri_location(spark, parent).rstrip("/") + "/"
-        start = F.instr("_metadata.file_path", prefix) + len(prefix)
-        self._relative = F.substr("_metadata.file_path", start)
-        self._path = paths if len(paths) > 1 else paths[0]
-        self._options = STRICT | {"recursiveFileLookup": recursive}
-
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.options(**self._options).text(self._path)
-
-    def lines(self, scan: DataFrame, with_path: bool = False) -> DataFrame:
+        self._spark, self._paths, self._recursive = spark, paths, recursive
+        self._parent = parent.rstrip("/") + "/"
+        self._escaped_parent = files.uri_location(spark, parent).rstrip("/") + "/"
+        self._relative = _after(self._escaped_parent, "_metadata.file_path")
+
+    def read(self, origin: list[str]) -> DataFrame:
+        """The lines, after those of ``file_path`` and ``split_start`` that ``origin`` names."""
+        scan = self._load(self._spark.read, "text", "value string")
+        unlisted = files.unlisted_files(scan, self._paths, self._recursive).withColumns(
+            {"file_path": _after(self._parent, "path"), "split_start": F.lit(0)}
+        )
+        listings = [] if unlisted.isEmpty() else [unlisted.where(~_has_hidden(F.col("file_path")))]
+        # A filter on the path drops files before they are opened, but it also runs for every
+        # line. So the filters are added only if there are files for them to drop.
+        uris = files.scanned_uris(scan)
+        if not uris.where(_has_hidden(_after(self._escaped_parent, "path"))).isEmpty():
+            scan = self._visible(scan)
+        if not uris.where(_is_irregular("path")).isEmpty():
+            scan = scan.where(~_is_irregular("_metadata.file_path"))
+            listings.append(self._irregular_files(self._spark.read))
+        unpacked = (read_file_lines(listing.select("path", *origin)) for listing in listings)
+        return reduce(DataFrame.union, unpacked, self._lines(scan, origin))
+
+    def stream(self, options: dict[str, str | int]) -> DataFrame:
+        scan = self._load(self._spark.readStream.options(**options), "text", "value string")
+        regular = self._visible(scan).where(~_is_irregular("_metadata.file_path"))
+        irregular = self._irregular_files(self._spark.readStream.options(**options))
+        return self._lines(regular, []).union(read_file_lines(irregular.select("path")))
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, kind: str, schema: str
+    ) -> DataFrame:
+        path = self._paths if len(self._paths) > 1 else self._paths[0]
+        return reader.load(path, kind, schema, **STRICT, recursiveFileLookup=self._recursive)
+
+    def _irregular_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        listing = self._visible(self._load(reader, "binaryFile", _LISTING_SCHEMA))
+        return listing.where(_is_irregular("_metadata.file_path")).withColumns(self._origin())
+
+    def _lines(self, scan: DataFrame, origin: list[str]) -> DataFrame:
         line = evaluated_once(F.make_valid_utf8("value")).alias("line")
-        if not with_path:
-            return scan.select(line)
+        return scan.select(*(self._origin()[name].alias(name) for name in origin), line)
+
+    def _origin(self) -> dict[str, Column]:
         # In a URI a plus sign is itself, but url_decode would read it as a space.
         decoded = F.url_decode(F.replace(self._relative, F.lit("+"), F.lit("%2B")))
         file_path = F.when(self._relative.contains("%"), decoded).otherwise(self._relative)
-        return scan.select(file_path.alias("file_path"), line)
+        return {"file_path": file_path, "split_start": F.col("_metadata.file_block_start")}
 
-    def visible(self, scan: DataFrame) -> DataFrame:
+    def _visible(self, scan: DataFrame) -> DataFrame:
         # Spark skips most hidden names itself, but not those that hold "=" or that a pattern's
-        # folder part matches. A filter on the path drops such files before they are opened, but
-        # it also runs for every line.
+        # folder part matches.
         may_be_hidden = _has_hidden(F.col("_metadata.file_path"))
         return scan.where(F.when(may_be_hidden, ~_has_hidden(self._relative)).otherwise(True))
 
-    def bzip2_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        listing = reader.load(
-            self._path, "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.bz2", **self._options
-        )
-        return self.visible(listing).select("path", "length")
-
 
-def _group_inputs(spark: SparkSession, paths: list[str], recursive: bool = True) -> list[_Inputs]:
+def _group_inputs(
+    spark: SparkSession, inputs: str | Sequence[str], recursive: bool = True
+) -> list[_Inputs]:
     """Group the inputs into few scans, so that a long list of files or folders stays cheap.
 
     A scan reads a file once, so only inputs that cannot overlap share one: distinct siblings.
     """
+    paths = split_inputs(inputs) if isinstance(inputs, str) else inputs
+    if not paths:
+        raise ValueError("at least one input path is needed")
     groups, repeats = defaultdict(list), Counter()
     for path in (files.qualify(spark, path) for path in paths):
         fixed, *pattern = re.split(_UNESCAPED_GLOB_START, path, maxsplit=1)
@@ -163,25 +227,29 @@ def _has_hidden(path: Column) -> Column:
     return path.contains("/_") | path.contains("/.")
 
 
-def _has_bzip2(uris: Sequence[str]) -> bool:
-    return any(uri.endswith(".bz2") for uri in uris)
+def _after(prefix: str, path: str) -> Column:
+    return F.substr(path, F.instr(path, prefix) + len(prefix))
 
 
-def _check_bzip2(archives: DataFrame) -> DataFrame:
-    """Fail on files that do not start and end like bzip2 archives.
+def _is_irregular(uri: str) -> Column:
+    name = F.substring_index(uri, "/", -1)
+    extension = F.substring_index(name, ".", -1)
+    misread = name.contains(".") & (extension != "gz") & F.lower(extension).isin(*_SPARK_EXTENSIONS)
+    # Hadoop's local file system cannot open a file that has a colon in its name.
+    return misread | (name.contains(":") & F.col(uri).startswith("file:"))
 
-    Hadoop searches such a file for compressed blocks and reads nothing, silently, where it finds
-    none. Damage inside a block is caught by the block's checksum when it is unpacked.
-    """
 
-    def check(system: FileSystem, path: str, length: int) -> None:
-        with system.open_input_file(path) as archive:
-            head = archive.read(10)
-            tail = int.from_bytes(archive.read_at(11, max(length - 11, 0)), "big")
-        # The end marker is followed by a 32-bit checksum and up to 7 bits of padding.
-        endings = {(tail >> (32 + padding)) & (2**48 - 1) for padding in range(8)}
-        opening = int.from_bytes(head[4:], "big") if head.startswith(b"BZh") else None
-        if opening not in (_BZIP2_BLOCK, _BZIP2_END) or _BZIP2_END not in endings:
-            raise OSError(f"{path} is not a complete bzip2 archive")
-
-    return task_files.visit_files(archives, check)
+def _with_opens_file(ordered: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Mark each task's first row of every folder. A window would undo the sort to do that."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in batches:
+            before = pa.concat_arrays([last, batch["folder"][:-1]])
+            last = batch["folder"][-1:]
+            yield batch.append_column("opens_file", pc.not_equal(batch["folder"], before))
+
+    place, folder = F.monotonically_increasing_id(), F.to_json(F.struct(*folders))
+    rows = ordered.select(*folders, "line", place.alias("place"), folder.alias("folder"))
+    marked = rows.mapInArrow(mark, rows.withColumn("opens_file", F.lit(True)).schema)
+    return marked.sortWithinPartitions(*folders, "place")

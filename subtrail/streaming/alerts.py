@@ -5,26 +5,27 @@ the closed alerts, and a late record that lands in one simply splits it or joins
 Spells lie more than a whole silence apart, so even the busiest subscriber has few.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subtrail.functions.times import WEEK_MS, ms_to_wall_clock
+from subtrail.functions.times import WEEK_MS, utc_timestamp_to_ms
+from subtrail.operators.joins import Lookup
 from subtrail.operators.records import to_events
 from subtrail.operators.spells import merge_spans, to_spans
 from subtrail.sources.store import Store
-from subtrail.streaming.runner import Change, start_deliveries
-from subtrail.streaming.tables import KeyedTable
+from subtrail.sources.tables import Change, KeyedTable
+from subtrail.streaming.runner import start_deliveries
 
-_CLOCK = "latest_arrival"
+_CLOCK = "latest_arrival_ms"
+_NO_CLOCK = -(2**63)
 
+# A subscriber falls silent when the clock passes ``due_ms``. It is null once they have.
 _SUBSCRIBERS = KeyedTable(
     "alerts",
-    "subscriber",
     "subscriber string, spells array<struct<start_ms: bigint, end_ms: bigint, events: bigint>>,"
-    " alerts array<struct<last_ms: bigint, resumed_ms: bigint>>",
+    " alerts array<struct<last_ms: bigint, resumed_ms: bigint>>, due_ms bigint",
+    key=("subscriber",),
 )
 
 
@@ -38,22 +39,25 @@ def start_silence_alerts(
     """
 
     def stage(store: Store, delivery: DataFrame) -> Change:
-        clock = _advance_clock(store.notes.get(_CLOCK), delivery)
-        last_ms = F.try_element_at("spells", F.lit(-1))["end_ms"]
-        is_silent = _as_timestamp(clock) > ms_to_wall_clock(last_ms + silence_ms)
-        has_open_alert = F.size("alerts") == F.size("spells")
-
-        arrived = _nest(to_spans(to_events(delivery), ["subscriber"], silence_ms), "arrived")
-        spans = (
-            _SUBSCRIBERS.read(store)
-            .join(arrived, "subscriber", "full")
-            .where(F.col("arrived").isNotNull() | (is_silent & ~has_open_alert))
-            .withColumn("spans", F.flatten(F.array_compact(F.array("spells", "arrived"))))
-            .select("subscriber", F.inline("spans"))
+        before = store.notes.get(_CLOCK, _NO_CLOCK)
+        clock = _advance_clock(before, delivery)
+        falls_due = (F.col("due_ms") >= before) & (F.col("due_ms") < clock)
+        due = _SUBSCRIBERS.stored(store).where(falls_due).select("subscriber")
+        arrived = to_spans(to_events(delivery), ["subscriber"], silence_ms)
+        touched = Lookup.store(arrived.unionByName(due, allowMissingColumns=True), "touched")
+
+        known = _SUBSCRIBERS.look_up(store, touched).join(touched.table, "subscriber", "left_semi")
+        spans = known.select("subscriber", F.inline("spells")).union(touched.table.dropna())
+        in_order = F.sort_array(F.collect_list(F.struct("start_ms", "end_ms", "events")))
+        due_ms = F.element_at("spells", -1)["end_ms"] + silence_ms
+        updated = (
+            merge_spans(spans, ["subscriber"], silence_ms)
+            .groupBy("subscriber")
+            .agg(in_order.alias("spells"))
+            .withColumn("alerts", _alerts(due_ms < clock))
+            .withColumn("due_ms", F.when(due_ms >= clock, due_ms))
         )
-        spells = _nest(merge_spans(spans, ["subscriber"], silence_ms), "spells")
-        change = _SUBSCRIBERS.stage_update(store, spells.withColumn("alerts", _alerts(is_silent)))
-        return replace(change, notes={_CLOCK: clock})
+        return _SUBSCRIBERS.stage(store, updated) | Change(notes={_CLOCK: clock})
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 
@@ -63,18 +67,10 @@ def read_silence_alerts(spark: SparkSession, path: str) -> DataFrame:
     return _SUBSCRIBERS.read(Store(spark, path)).select("subscriber", F.inline("alerts"))
 
 
-def _advance_clock(clock: str | None, delivery: DataFrame) -> str | None:
-    latest = F.greatest(F.max("arrived_at"), _as_timestamp(clock))
-    return delivery.agg(latest.cast("string")).first()[0]
-
-
-def _as_timestamp(clock: str | None) -> Column:
-    return F.lit(clock).cast("timestamp_ntz")
-
-
-def _nest(spans: DataFrame, name: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("start_ms", "end_ms", "events")))
-    return spans.groupBy("subscriber").agg(in_order.alias(name))
+def _advance_clock(clock: int, delivery: DataFrame) -> int:
+    """The latest arrival so far, rounded up to a millisecond."""
+    latest = utc_timestamp_to_ms(F.max("arrived_at") + F.expr("INTERVAL '0.000999' SECOND"))
+    return delivery.agg(F.greatest(latest, F.lit(clock))).first()[0]
 
 
 def _alerts(is_silent: Column) -> Column:

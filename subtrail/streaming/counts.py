@@ -20,25 +20,25 @@ from subtrail.operators.records import (
 )
 from subtrail.settings import overridden, shuffle_partitions
 from subtrail.sources.store import Store
+from subtrail.sources.tables import KeyedTable
 from subtrail.streaming.runner import start_deliveries
-from subtrail.streaming.tables import KeyedTable
 
 # Every partition of state writes files with every delivery, so keys that follow the calendar rather
 # than the volume get no more partitions than this.
 _FEW_PARTITIONS = 32
 
-_COUNTS = KeyedTable("counts", "key", "key string, cnt bigint")
+_COUNTS = KeyedTable("counts", "key string, cnt bigint", key=("key",))
 _WINDOWS = KeyedTable(
     "windows",
-    "window_ms",
     "window_ms bigint, lines bigint, too_few_fields bigint, bad_time bigint, rejected_share double",
+    key=("window_ms",),
 )
 
 
 def start_subscriber_counts(lines: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Keep a stored table of lines per subscriber key current."""
     counts = count_by_subscriber(to_records(drop_empty(lines)))
-    return start_deliveries(counts, Store(lines.sparkSession, out), _COUNTS.stage_update, every)
+    return start_deliveries(counts, Store(lines.sparkSession, out), _COUNTS.stage, every)
 
 
 def start_day_counts(lines: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
@@ -78,4 +78,4 @@ def _start_with_few_keys(
     spark = totals.sparkSession
     partitions = min(shuffle_partitions(spark), _FEW_PARTITIONS)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return start_deliveries(totals, Store(spark, out), table.stage_update, every)
+        return start_deliveries(totals, Store(spark, out), table.stage, every)

@@ -2,35 +2,32 @@
 
 A watermark would forget too early, and one wrong clock would push it decades ahead. Spark's
 ``dropDuplicates`` would hold a second copy of the log as state and send all copies of a record to
-one task. So these streams collapse each delivery first and check it against their own output,
-reading only the event days that the delivery touches.
+one task. So these streams parse and collapse each delivery once, and check it against those rows
+of their own output that pass a filter of the delivery's keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subtrail.functions.times import DAY_MS, day_number, hour_start, ms_to_wall_clock
-from subtrail.operators.counts import sum_by
-from subtrail.operators.joins import restrict_to_keys
+from subtrail.functions.times import DAY_MS, hour_start, ms_to_wall_clock
+from subtrail.operators.joins import Lookup
 from subtrail.operators.records import to_events
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
 from subtrail.sources.store import Store
-from subtrail.streaming.runner import Change, start_deliveries
-from subtrail.streaming.tables import GrowingTable
+from subtrail.sources.tables import Change, GrowingTable, SummedTable
+from subtrail.streaming.runner import start_deliveries
 
 _CLEANED = GrowingTable(
     "cleaned",
-    "line string, subscriber string, ts_ms bigint, day bigint, digest binary",
-    order=("ts_ms", "digest"),
+    "line string, subscriber string, ts_ms bigint, digest binary",
+    key=("ts_ms", "digest"),
 )
-_VISITS = GrowingTable(
-    "visits",
-    "day bigint, hour_ms bigint, subscriber string, on_time bigint, late bigint, is_first boolean",
-    order=("hour_ms", "subscriber"),
+_VISITS = GrowingTable("visits", "hour_ms bigint, subscriber string", key=("hour_ms", "subscriber"))
+_LATE = GrowingTable("late", LOG_LINE_SCHEMA, key=("line_id",))
+_HOURS = SummedTable(
+    "hours", "hour_ms bigint, on_time bigint, late bigint, subscribers bigint", key=("hour_ms",)
 )
-_LATE = GrowingTable("late", LOG_LINE_SCHEMA, order=("line_id",))
-_HOUR_SCHEMA = "hour_ms bigint, on_time bigint, late bigint, subscribers bigint"
 
 
 def start_cleaned_log(lines: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
@@ -40,19 +37,17 @@ def start_cleaned_log(lines: DataFrame, out: str, every: str | None = None) -> S
     """
 
     def stage(store: Store, delivery: DataFrame) -> Change:
-        events = to_events(delivery.select("line")).withColumn("day", day_number(F.col("ts_ms")))
-        records = events.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
-            *(F.any_value(name).alias(name) for name in events.columns)
-        )
-        fresh = records.join(_on_days_of(events, store, _CLEANED), "digest", "left_anti")
-        return Change(replace={_CLEANED.name: _CLEANED.stage_append(store, fresh)})
+        events = to_events(delivery.select("line").distinct())
+        records = Lookup.store(events.withColumn("digest", F.unhex(F.sha2("line", 256))), "records")
+        seen = _CLEANED.look_up(store, records)
+        return _CLEANED.stage(store, records.table.join(seen, "digest", "left_anti"))
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 
 
 def read_cleaned_log(spark: SparkSession, path: str) -> DataFrame:
     """Everything that ``start_cleaned_log`` has passed on."""
-    return _CLEANED.read(Store(spark, path)).drop("day", "digest")
+    return _CLEANED.read(Store(spark, path)).drop("digest")
 
 
 def start_hourly_volume(
@@ -66,46 +61,35 @@ def start_hourly_volume(
     is_late = F.coalesce(F.col("arrived_at") > deadline, F.lit(False))
 
     def stage(store: Store, delivery: DataFrame) -> Change:
-        events = to_events(delivery).withColumns(
-            {"day": day_number(F.col("ts_ms")), "hour_ms": hour_start(F.col("ts_ms"))}
-        )
-        visit = ["hour_ms", "subscriber"]
-        seen = _on_days_of(events, store, _VISITS).where("is_first")
-        visits = (
-            events.groupBy("day", *visit)
-            .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
-            .join(seen.select(*visit, "is_first"), visit, "left")
-            .withColumn("is_first", F.col("is_first").isNull() & (F.col("on_time") > 0))
-        )
-        visit_parts = _VISITS.stage_append(store, visits)
-        added = store.read_parts(visit_parts[-1:], _VISITS.schema).select(
-            "hour_ms", "on_time", "late", F.col("is_first").cast("long").alias("subscribers")
+        parsed = to_events(delivery).select(
+            hour_start(F.col("ts_ms")).alias("hour_ms"),
+            F.when(~is_late, F.col("subscriber")).alias("subscriber"),
+            F.when(is_late, F.struct(*delivery.columns)).alias("late"),
         )
-        totals = sum_by(["hour_ms"], store.read("hours", _HOUR_SCHEMA), added)
-        late = events.where(is_late).select(*delivery.columns)
-        return Change(
-            replace={
-                _VISITS.name: visit_parts,
-                _LATE.name: _LATE.stage_append(store, late),
-                "hours": [store.stage(totals)],
-            }
+        events = Lookup.store(parsed, "events")
+        visits = events.table.select(*_VISITS.key).dropna()
+        seen = _VISITS.look_up(store, events.narrowed(visits))
+        change = _VISITS.stage(store, visits.distinct().join(seen, list(_VISITS.key), "left_anti"))
+
+        firsts = _VISITS.stored(store, change.tables[_VISITS.name][-1:])
+        amounts = events.table.select(
+            "hour_ms",
+            F.isnull("late").cast("long").alias("on_time"),
+            F.isnotnull("late").cast("long").alias("late"),
+        ).unionByName(
+            firsts.select("hour_ms", F.lit(1).alias("subscribers")), allowMissingColumns=True
         )
+        late = events.table.where(F.isnotnull("late")).select("late.*")
+        return change | _HOURS.stage(store, _HOURS.combine(amounts)) | _LATE.stage(store, late)
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 
 
 def read_hourly_volume(spark: SparkSession, path: str) -> DataFrame:
     """The hours that ``start_hourly_volume`` has stored so far."""
-    return Store(spark, path).read("hours", _HOUR_SCHEMA)
+    return _HOURS.read(Store(spark, path))
 
 
 def read_late_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that ``start_hourly_volume`` has set aside as late."""
     return _LATE.read(Store(spark, path))
-
-
-def _on_days_of(delivery: DataFrame, store: Store, table: GrowingTable) -> DataFrame:
-    stored = table.read(store)
-    if not store.parts(table.name):
-        return stored
-    return restrict_to_keys(stored, delivery, "day", spread=F.struct(*table.order))

@@ -4,9 +4,9 @@ Spark hands over a delivery again, under the same number, if it stopped before r
 done. The number is committed together with the delivery's changes, so a repeat is recognised.
 """
 
+from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,24 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from subtrail.sources import files, task_files
 from subtrail.sources.scratch import scratch_scope
 from subtrail.sources.store import Store
+from subtrail.sources.tables import Change
 
 _LAST_DELIVERY = "last_delivery"
 
-# A part that this run wrote and replaced stays for readers for at least this many deliveries.
-CLEAR_EVERY = 10
+# A part that this run wrote and replaced stays for readers for this many deliveries.
+KEEP_FOR_DELIVERIES = 10
 
 AnyStore = TypeVar("AnyStore", bound=Store)
 
 
-@dataclass(frozen=True)
-class Change:
-    """What a delivery has staged, in the terms of ``Store.commit``."""
-
-    append: dict[str, list[str]] = field(default_factory=dict)
-    replace: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 def start_deliveries(
     stream: DataFrame,
     store: AnyStore,
@@ -43,20 +35,20 @@ def start_deliveries(
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it works off what has
     landed and ends. Its checkpoint lies in the store, so the next start resumes from there.
     """
-    retired: list[str] = []
+    retired: deque[set[str]] = deque()
 
     def apply(delivery: DataFrame, number: int) -> None:
         if number <= store.notes.get(_LAST_DELIVERY, -1):
             # Spark's own state only advances if the delivery is computed.
             task_files.run(delivery)
             return
-        if number and number % CLEAR_EVERY == 0:
-            files.remove_those_own(store.spark, retired)
-            retired[:] = store.unused_paths()
         with scratch_scope():
             change = stage(store, delivery)
-        notes = change.notes | {_LAST_DELIVERY: number}
-        store.commit(append=change.append, replace=change.replace, notes=notes)
+        used = store.staged_folders()
+        store.commit(replace=change.tables, notes=change.notes | {_LAST_DELIVERY: number})
+        retired.append(used - store.staged_folders())
+        if len(retired) > KEEP_FOR_DELIVERIES:
+            files.remove_those_own(store.spark, retired.popleft())
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

@@ -10,20 +10,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.functions.times import UTC
 from subtrail.jobs.loads import stage_lines
+from subtrail.operators.joins import Lookup
 from subtrail.operators.records import to_cells, to_events
-from subtrail.operators.versions import COLUMN, MAX_VERSIONS, latest_versions, merge_loads
-from subtrail.sources.history import LAST_LOAD_ID, History
-from subtrail.sources.scratch import materialize
+from subtrail.operators.versions import (
+    COLUMN,
+    MAX_VERSIONS,
+    cluster_history,
+    dedupe_versions,
+    latest_versions,
+    merge_loads,
+)
+from subtrail.sources.history import (
+    CELLS,
+    LAST_LOAD_ID,
+    REJECTED,
+    REJECTED_SCHEMA,
+    History,
+    load_of,
+)
 from subtrail.sources.store import Store
-from subtrail.streaming.runner import Change, start_deliveries
-from subtrail.streaming.tables import KeyedTable
+from subtrail.sources.tables import Change, KeyedTable, add_parts
+from subtrail.streaming.runner import start_deliveries
 
 _STREAM_LOAD_ID = "stream_load_id"
 
 _NEWEST = KeyedTable(
     "newest",
-    "row_key",
     "row_key string, versions array<struct<ts_ms: bigint, batch_id: bigint, value: string>>",
+    key=("row_key",),
 )
 
 
@@ -40,8 +54,19 @@ def start_history_load(
         is_open = history.notes.get(_STREAM_LOAD_ID) == history.last_load_id
         load_id = history.last_load_id + (0 if is_open else 1)
         staged = stage_lines(history, delivery.withColumn("load_id", F.lit(load_id)), tz)
-        notes = {LAST_LOAD_ID: load_id, _STREAM_LOAD_ID: load_id}
-        return Change(append=staged.get(load_id, {}), notes=notes)
+
+        def fold_cells(parts: list[str]) -> list[str]:
+            cells = cluster_history(dedupe_versions(history.cells(parts=parts)))
+            return list(history.stage_cells(cells).values())
+
+        def fold_rejected(parts: list[str]) -> list[str]:
+            return list(history.stage_rejected(history.read_parts(parts, REJECTED_SCHEMA)).values())
+
+        change = Change(notes={LAST_LOAD_ID: load_id, _STREAM_LOAD_ID: load_id})
+        for name, fold in ((CELLS, fold_cells), (REJECTED, fold_rejected)):
+            new = staged.get(load_id, {}).get(name, [])
+            change |= add_parts(history, name, new, fold, lambda part: load_of(part) == load_id)
+        return change
 
     return start_deliveries(lines, History(lines.sparkSession, table), stage, every)
 
@@ -58,16 +83,17 @@ def start_newest_versions(
         newest = latest_versions(merge_loads(to_cells(to_events(delivery))), n)
         entries = F.collect_list(F.struct("ts_ms", "batch_id", "value")).alias("arrived")
         arrived = newest.groupBy(*COLUMN).agg(entries).select("row_key", "arrived")
-        arrived = materialize(arrived, "arrived-versions")
-        stored = _NEWEST.latest(_NEWEST.revisions(store).join(arrived, "row_key", "left_semi"))
+        arrived = Lookup.store(arrived, "arrived-versions")
+        stored = _NEWEST.look_up(store, arrived)
         candidates = F.concat("arrived", F.coalesce("versions", F.array()))
         best_first = F.sort_array(candidates, asc=False)
-        merged = arrived.join(stored, "row_key", "left").withColumn("versions", best_first)
+        merged = arrived.table.join(stored, "row_key", "left").withColumn("versions", best_first)
         winners = F.filter(
             "versions",
             lambda entry, index: ~entry["ts_ms"].eqNullSafe(F.get("versions", index - 1)["ts_ms"]),
         )
-        return _NEWEST.stage_update(store, merged.withColumn("versions", F.slice(winners, 1, n)))
+        updated = merged.select("row_key", F.slice(winners, 1, n).alias("versions"))
+        return _NEWEST.stage(store, updated)
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 

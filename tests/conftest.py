@@ -48,18 +48,25 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dataset():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def datasets():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dataset():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dataset(datasets):
+    return f"{datasets}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dataset():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dataset(datasets):
+    return f"{datasets}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dataset(datasets):
+    return f"{datasets}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building test input and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,19 @@ def write_file(path: Path, content: bytes | list[str]) -> str:
     return str(path)
 
 
+def in_blocks(codec, *blocks):
+    """A length-prefixed archive; each block is a list of chunks of text."""
+
+    def sized(data):
+        return len(data).to_bytes(4) + data
+
+    return b"".join(
+        sum(map(len, chunks)).to_bytes(4)
+        + b"".join(sized(pa.compress(chunk, codec, asbytes=True)) for chunk in chunks)
+        for chunks in blocks
+    )
+
+
 def part_lines(folder):
     """The lines of a folder's part files, in the order of their names."""
     parts = sorted(Path(folder).glob("part-*"))
@@ -72,7 +86,8 @@ def rows_of(result):
 def assert_rows(result, expected):
     """Assert that a result holds exactly the expected rows, in any order."""
     actual, wanted = Counter(rows_of(result)), Counter(expected)
-    assert (list(actual - wanted)[:5], list(wanted - actual)[:5]) == ([], [])
+    surplus, missing = list(actual - wanted)[:5], list(wanted - actual)[:5]
+    assert not surplus and not missing, f"\nsurplus: {surplus}\nmissing: {missing}"
 
 
 def run_sql(dataset, sql):
@@ -94,6 +109,23 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark):
+    """Count the rows ``read`` from files and ``shuffled`` by the stages that run in the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head() + 1
+
+    first, totals = next_stage(), Counter()
+    yield totals
+    for number in range(first, next_stage() - 1):
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 class Stop(Exception):
     """Stands for a job being killed at a chosen point."""
 

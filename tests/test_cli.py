@@ -10,6 +10,7 @@ from subtrail.cli import COMMANDS, main
 from subtrail.jobs.exports import read_listing
 from subtrail.plans.catalog import QUERIES
 from subtrail.plans.history import HISTORY_AS_OF_LOOKUP_SQL
+from subtrail.sources import files
 from tests.helpers import assert_matches_sql, assert_rows, part_lines, rows_of, write_file
 
 OLD, NEW = "1\tA\t2024-01-01 08:00:00", "2\tA\t2024-01-02 08:00:00"
@@ -51,6 +52,17 @@ def test_a_history_from_creation_to_export(spark, logs, odd_dataset, tmp_path, c
     assert capsys.readouterr().out.count(f"{table}/_data/") == 1
 
 
+def test_an_erasure_tells_by_its_status_that_old_files_remain(
+    spark, odd_dataset, tmp_path, monkeypatch, capsys
+):
+    table = f"{tmp_path}/history"
+    main(["create-history", table, "--cells", f"{odd_dataset}/history_cells.parquet"])
+    monkeypatch.setattr(files, "_own_paths", set())
+    with pytest.raises(SystemExit, match="3"):
+        main(["erase", table, f"{odd_dataset}/history_requests.parquet"])
+    assert f"{table}/_data/" in capsys.readouterr().out
+
+
 def test_requests_are_answered(spark, odd_dataset, tmp_path):
     tables = [f"{odd_dataset}/history_{name}.parquet" for name in ("cells", "requests")]
     main(["look-up", *tables, f"{tmp_path}/out", "--as-of"])

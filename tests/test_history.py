@@ -8,9 +8,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from subtrail.jobs import maintenance
+from subtrail.jobs import erasure, maintenance
 from subtrail.jobs.erasure import erase
 from subtrail.jobs.exports import export_history, history_report
+from subtrail.jobs.full_run import run_all
 from subtrail.jobs.loads import load_batches, load_history, publish, stage_batches
 from subtrail.operators.batches import BATCHES_PER_GROUP
 from subtrail.operators.versions import merge_loads
@@ -19,7 +20,7 @@ from subtrail.sources import files
 from subtrail.sources.dataset import cells_as_history
 from subtrail.sources.history import CELLS, History, append_history, read_history
 from subtrail.sources.store import Store
-from tests.helpers import Stop, assert_rows, frame, rows_of, stop, table_rows, write_file
+from tests.helpers import Stop, assert_rows, frame, rows_of, stop, table_rows, work_done, write_file
 
 # The load, row key, time and value of each stored cell, and what readers see of them.
 STORED = [
@@ -62,7 +63,7 @@ def sort_keys_in(path):
 def on_storage(table, column):
     """A column's values in all files below a table's folder, whether in use or not."""
     tables = (pq.ParquetFile(path).read() for path in Path(table).rglob("*.parquet"))
-    return {row[column] for part in tables for row in part.to_pylist() if column in row}
+    return {row.get(column) for part in tables for row in part.to_pylist()} - {None}
 
 
 @pytest.fixture
@@ -92,7 +93,7 @@ def test_files_are_sorted_and_stay_within_one_key_range(spark, as_if_large, tmp_
     load_history(spark, write_file(tmp_path / "log", log), f"{tmp_path}/history")
 
     stretches = []
-    for path in tmp_path.glob("history/_data/*/load=1/range=*/*.parquet"):
+    for path in tmp_path.glob("history/_data/*/table=cells/load=1/range=*/*.parquet"):
         cells = sort_keys_in(path)
         assert {f"range={range_of[key]}" for key, _ in cells} == {path.parent.name}
         stretches.append(cells)
@@ -115,6 +116,14 @@ def test_rejected_lines_are_reported_and_a_reload_changes_nothing(spark, tmp_pat
     assert_rows(History(spark, table).rejected(), rejected)
 
 
+@pytest.mark.parametrize(("job", "passes"), [(load_history, 1), (run_all, 2)])
+def test_the_log_is_read_as_seldom_as_possible(spark, tmp_path, job, passes):
+    log = write_file(tmp_path / "log", [line("A", 1)] * 10_000 + ["short"] * 3)
+    with work_done(spark) as rows:
+        job(spark, log, f"{tmp_path}/out")
+    assert rows["read"] // 10_000 == passes and rows["shuffled"] < 100
+
+
 def test_a_restart_skips_published_batches(spark, tmp_path):
     rows = [(4, line("A", 1)), (6, ""), (9, line("A", 1, number=0)), (9, line("A", 2))]
     lines, table = frame(spark, rows, "batch_id bigint, line string"), f"{tmp_path}/history"
@@ -173,8 +182,9 @@ def test_a_job_that_stops_before_its_commit_changes_nothing(spark, table, monkey
     assert_rows(History(spark, table).archive(), [])
 
 
-@pytest.mark.parametrize("starts", [[""], ["", "HOT", "S05"]])
-def test_rewritten_files_are_sorted_and_do_not_overlap(spark, odd_dataset, as_if_large, starts):
+@pytest.mark.parametrize("ranges", [1, 3, 64, 65, 5000])
+def test_rewritten_files_are_sorted_and_do_not_overlap(spark, odd_dataset, as_if_large, ranges):
+    starts = ["", "HOT", "S05", *(f"S{number}" for number in range(5000))][:ranges]
     table = cells_as_history(spark, odd_dataset).root
     maintenance.recluster(spark, table, frame(spark, enumerate(starts), "history_ranges"))
     erase(spark, table, erase_requests(spark, ("A", None, None)))
@@ -229,14 +239,22 @@ def test_erasure_removes_replaced_cells_from_storage_and_spares_other_loads(spar
     assert spared in History(spark, table).parts(CELLS)
 
 
-def test_erasure_rewrites_only_the_files_that_it_must(spark, as_if_large, tmp_path):
-    table, rows = f"{tmp_path}/history", [(1, f"K{n:03d}", n, f"v{n}") for n in range(300)]
+@pytest.mark.parametrize(("max_split_parts", "rewritten"), [(2, 1), (1, 4), (0, 4)])
+def test_erasure_rewrites_key_ranges_or_whole_loads_to_keep_parts_few(
+    spark, as_if_large, tmp_path, monkeypatch, max_split_parts, rewritten
+):
+    def folders():
+        return {path.rpartition("/")[0] for path in read_history(spark, table).inputFiles()}
+
+    monkeypatch.setattr(erasure, "MAX_SPLIT_PARTS", max_split_parts)
+    table, rows = f"{tmp_path}/history", [(1, f"K{n:03d}", n, f"v{n}") for n in range(400)]
+    ranges = frame(spark, enumerate(["", "K1", "K2", "K3"]), "history_ranges")
+    History.create(spark, table, ranges=ranges)
     append_history(cells_frame(spark, rows), table)
     for erased in (rows.pop(), rows.pop(0)):
-        before = set(read_history(spark, table).inputFiles())
+        before = folders()
         assert erase(spark, table, erase_requests(spark, (erased[1], None, None))) == []
-        after = set(read_history(spark, table).inputFiles())
-        assert len(before) >= 3 and len(before - after) == 1
+        assert len(before) == 4 and len(before - folders()) == rewritten
     assert_rows(stored(spark, table), rows)
     assert on_storage(table, "value") == {row[3] for row in rows}
     maintenance.roll_back(spark, table, 1)
@@ -261,6 +279,15 @@ def test_erasure_only_names_the_files_of_earlier_runs(spark, table, monkeypatch)
     assert_rows(visible(spark, table), [row for row in VISIBLE if row[2] != "f"])
 
 
+def test_refiling_needs_the_zone_and_leaves_a_right_history_alone(spark, tmp_path):
+    table = f"{tmp_path}/history"
+    load_history(spark, write_file(tmp_path / "log", [line("A", 0)]), table, "Asia/Shanghai")
+    with pytest.raises(TypeError, match="tz"):
+        maintenance.refile(spark, table)
+    maintenance.refile(spark, table, "Asia/Shanghai")
+    assert_rows(visible(spark, table), [("A", -8 * 3_600_000, line("A", 0))])
+
+
 def test_rebalanced_ranges_are_even_but_for_single_large_rows(spark, odd_dataset):
     cells = table_rows(odd_dataset, "history_cells")
     keys = [version[0] for version in {tuple(cell.values())[:4] for cell in cells}]

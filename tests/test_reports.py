@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from subtrail.analytics.reports import audit_reports
 from subtrail.jobs import cumulative, full_run, reports
+from subtrail.plans.reports import report_resort
 from subtrail.settings import overridden
 from subtrail.sources.history import History
 from subtrail.sources.reports import read_counts, read_ranked, write_counts
-from tests.helpers import Stop, assert_rows, frame, part_lines, stop, write_file
+from tests.helpers import Stop, assert_rows, frame, part_lines, stop, write_dataset, write_file
 
 LOG = [
     "1\tA\t2024-01-01 10:00:00",
@@ -154,3 +155,13 @@ def test_a_full_run_fails_if_a_subscriber_does_not_add_up(spark, log, tmp_path):
     with pytest.raises(PySparkException, match="the report and the log disagree"):
         full_run.run_all(spark, [log], f"{tmp_path}/out")
     assert not (tmp_path / "out/reconciliation").exists()
+
+
+def test_a_key_with_a_byte_order_mark_stays_verbatim_in_every_report(spark, tmp_path):
+    counts = [("\ufeffA", 5), ("\ufeffA", 5), ("A", 3), ("\ufeffB", 1)]
+    expected = [(run, "day", *count, n + 1) for run in range(9) for n, count in enumerate(counts)]
+    rows = [
+        (n, run, kind, date(2024, 1, 1), f"{key}\t{cnt}")
+        for n, (run, kind, key, cnt, _) in enumerate(expected)
+    ]
+    assert_rows(report_resort(spark, write_dataset(tmp_path, report_lines=rows)), expected)

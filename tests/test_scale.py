@@ -12,14 +12,14 @@ from subtrail.jobs.exports import history_report
 from subtrail.operators import joins
 from subtrail.operators.components import connected_components
 from subtrail.operators.counts import count_by_subscriber
-from subtrail.operators.key_ranges import MAX_FENCES, with_range_id
+from subtrail.operators.key_ranges import with_range_id
 from subtrail.operators.ordering import with_running_total
 from subtrail.operators.records import to_records
 from subtrail.operators.versions import cluster_history, latest_versions
 from subtrail.plans.catalog import QUERIES
 from subtrail.settings import overridden
 from subtrail.sources.dataset import read_events, read_table, table_path
-from tests.helpers import assert_rows, final_plan, frame, rows_of
+from tests.helpers import assert_rows, final_plan, frame, rows_of, work_done
 from tests.plain import HOUR
 
 
@@ -72,15 +72,24 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark):
         assert "_salt" not in plan("short") and "_salt" in plan("long" * 300)
 
 
-def test_a_few_wanted_keys_reach_the_scan_and_many_are_joined(spark, odd_dataset, monkeypatch):
+def test_a_few_wanted_keys_reach_the_scan_and_many_are_filtered(spark, odd_dataset, monkeypatch):
     cells = read_table(spark, odd_dataset, "history_cells")
-    wanted = frame(spark, [("A",), ("A",), ("",), (None,)], "row_key string")
-    pushed = joins.restrict_to_keys(cells, wanted, "row_key", spread=F.col("ts_ms"))
+    keys = frame(spark, [("A",), ("A",), ("",), ("zz",), (None,)], "row_key string")
+    wanted = joins.Lookup.store(keys, "wanted")
+    expected = rows_of(cells.join(keys, "row_key", "left_semi"))
+    pushed = joins.sift(cells, wanted, ["row_key"])
     assert "PushedFilters: [In(row_key" in final_plan(pushed)
+    assert_rows(pushed, expected)
     monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 1)
-    joined = joins.restrict_to_keys(cells, wanted, "row_key", spread=F.col("ts_ms"))
-    assert "LeftSemi" in final_plan(joined)
-    assert_rows(joined, rows_of(pushed))
+    assert_rows(joins.sift(cells, wanted, ["row_key"]), expected)
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1 << 21, 200), (1000, 1500), (1, 95_000)])
+def test_a_key_filter_of_any_size_keeps_every_wanted_row(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    wanted = joins.Lookup.measure(spark.range(0, 100_000, 20))
+    kept = {row.id for row in joins.sift(spark.range(100_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 100_000, 20)) and len(kept) <= 5000 + most_others
 
 
 def test_clustering_spreads_the_hot_key(spark, many_tasks):
@@ -103,7 +112,7 @@ def test_latest_versions_below_and_above_sparks_own_limit(spark, n):
     assert_rows(hot.select("version_no", "ts_ms"), expected)
 
 
-@pytest.mark.parametrize("count", [1, MAX_FENCES, MAX_FENCES + 1, 400])
+@pytest.mark.parametrize("count", [1, 64, 65, 400])
 def test_keys_find_their_range_among_few_and_many(spark, count):
     starts = ["", *sorted(map(str, random.Random(count).sample(range(500), count - 1)))]
     ranges = frame(spark, [(-n, start) for n, start in enumerate(starts)], "history_ranges")
@@ -143,6 +152,17 @@ def test_lookups_do_not_pair_requests_with_versions(spark):
     assert_rows(answer, [(count, count)])
 
 
+@pytest.mark.parametrize("lookup", [range_lookup, as_of_lookup])
+def test_a_narrow_request_scans_the_history_once_and_moves_only_its_span(spark, tmp_path, lookup):
+    spark.range(20_000, numPartitions=1).selectExpr(
+        "'hot' row_key", "'f' family", "'q' qualifier", "id ts_ms", "'v' value", "1L load_id"
+    ).write.parquet(f"{tmp_path}/cells")
+    requests = frame(spark, [(1, "read", "hot", 5, 10, None)], "history_requests")
+    with work_done(spark) as rows:
+        assert lookup(spark.read.parquet(f"{tmp_path}/cells"), requests).collect()
+    assert 20_000 <= rows["read"] < 21_000 and rows["shuffled"] < 200
+
+
 @pytest.mark.parametrize("name", ["daily_report", "history_as_of_lookup", "daily_demand_index"])
 def test_a_result_outlives_everything_that_executors_hold(spark, odd_dataset, as_if_large, name):
     result = QUERIES[name](spark, odd_dataset)

@@ -2,6 +2,8 @@
 
 import bz2
 import gzip
+import random
+import zlib
 from functools import partial
 from types import SimpleNamespace
 
@@ -9,13 +11,24 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from subtrail.plans.catalog import QUERIES
 from subtrail.settings import overridden
-from subtrail.sources import files
+from subtrail.sources import files, task_files
 from subtrail.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from subtrail.sources.store import Store
 from subtrail.sources.task_files import write_files
-from subtrail.sources.text import read_lines, split_inputs, write_lines
-from tests.helpers import assert_rows, final_plan, frame, lines_frame, rows_of, write_file
+from subtrail.sources.text import read_filed_lines, read_lines, split_inputs, write_lines
+from tests.helpers import (
+    assert_rows,
+    final_plan,
+    frame,
+    in_blocks,
+    lines_frame,
+    rows_of,
+    stop,
+    write_dataset,
+    write_file,
+)
 
 TEXT = b"".join(b"%d\tkey\n" % number for number in range(2000))
 DAMAGED = {
@@ -26,8 +39,24 @@ DAMAGED = {
     "no-block.bz2": b"BZh9" + bytes(6) + bz2.compress(TEXT)[10:],
     "cut.bz2": bz2.compress(TEXT)[:-5],
     "zeroed.bz2": bz2.compress(TEXT)[:300] + bytes(8) + bz2.compress(TEXT)[308:],
+    "second-stream.bz2": bz2.compress(TEXT) + b"X" + bz2.compress(TEXT)[1:],
+    "plain.deflate": b"80" + TEXT,
+    "cut.deflate": zlib.compress(TEXT)[:-2],
+    "plain.snappy": TEXT,
+    "cut.snappy": in_blocks("snappy", [TEXT], [TEXT])[:-9],
+    "plain.lz4": TEXT,
+    "short.lz4": (len(TEXT) + 1).to_bytes(4) + in_blocks("lz4_raw", [TEXT])[4:],
 }
 
+TWO_DAYS = b"\xef\xbb\xbf1\tA\tmon\r\n2\t\xff\ttue"
+NAMED = {
+    "a.deflate": zlib.compress(TWO_DAYS),
+    "a.bz2": bz2.compress(TWO_DAYS[:11]) + bz2.compress(b"") + bz2.compress(TWO_DAYS[11:]),
+    "a.snappy": in_blocks("snappy", [TWO_DAYS[:2], TWO_DAYS[2:11]], [TWO_DAYS[11:]], []),
+    "a.lz4": in_blocks("lz4_raw", [TWO_DAYS[:2], TWO_DAYS[2:11]], [TWO_DAYS[11:]]),
+    "a 10:00.gz": gzip.compress(TWO_DAYS),
+} | dict.fromkeys(["a.zst", "a.gzip", "a.GZ", "a+%20.Bz2", "a 10:00.log", "lz4"], TWO_DAYS)
+
 read_with_path = partial(read_lines, with_path=True)
 
 
@@ -83,6 +112,48 @@ def test_damaged_archives_fail_even_in_a_tolerant_session(spark, tmp_path, name)
         read_lines(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    "query",
+    ["log_file_scan", "raw_files_to_reports", "raw_files_to_listing", "stream_daily_report"],
+)
+def test_a_damaged_marker_inside_an_archive_publishes_nothing(spark, tmp_path, monkeypatch, query):
+    text = b"".join(b"1\t%x\t2024-01-01 00:00:00\n" % hash((n,)) for n in range(10_000))
+    packed = bytearray(bz2.compress(text, 1))
+    bits, marker = f"{int.from_bytes(packed):0{8 * len(packed)}b}", f"{0x314159265359:048b}"
+    packed[bits.index(marker, len(bits) // 3) // 8 + 2] ^= 0xFF
+    dataset = write_dataset(tmp_path, log_files=[("east/a.bz2", bytes(packed))])
+    monkeypatch.setattr(Store, "commit", stop)
+    with pytest.raises((Py4JJavaError, PySparkException), match="a.bz2 cannot be read whole"):
+        QUERIES[query](spark, dataset).collect()
+
+
+def test_the_name_alone_decides_how_a_file_is_read(spark, tmp_path, monkeypatch):
+    named = NAMED | dict.fromkeys(["a._COPYING_", "only/a b._COPYING_", "b._COPYING_/a"], TWO_DAYS)
+    hidden = dict.fromkeys(["_a._COPYING_", ".b/a._COPYING_", "_c=1/a.zst"], TWO_DAYS)
+    bodies = [
+        (f"east/{name}", body) for name, body in (named | hidden | {"empty.bz2": b""}).items()
+    ]
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", stop)
+    lines = QUERIES["log_file_scan"](spark, write_dataset(tmp_path, log_files=bodies))
+    texts = ["1\tA\tmon", "2\t\ufffd\ttue"]
+    assert_rows(lines, [(f"east/{name}", line) for name in named for line in texts])
+
+
+def test_a_stream_reads_files_by_the_same_rule(spark, tmp_path):
+    bodies = [(f"top{n % 3}/{name}", body) for n, (name, body) in enumerate(NAMED.items())]
+    counts = QUERIES["stream_daily_report"](spark, write_dataset(tmp_path, log_files=bodies))
+    assert_rows(counts, [("mon", len(NAMED)), ("tue", len(NAMED))])
+
+
+def test_a_long_archive_is_read_whole_in_small_chunks(spark, tmp_path, monkeypatch):
+    text = bytes(random.Random(1).choices(b"abcdefgh\r\n", k=250_000))
+    write_file(tmp_path / "run=1/a.bz2", bz2.compress(text, 1))
+    write_file(tmp_path / "run=2/a", ["plain"])
+    monkeypatch.setattr(task_files, "_CHUNK_BYTES", 333)
+    expected = [(2, "plain"), *((1, line.decode()) for line in text.splitlines())]
+    assert_rows(read_filed_lines(spark, str(tmp_path), "run bigint"), expected)
+
+
 def test_commas_inside_a_pattern_do_not_separate_inputs():
     assert split_inputs("a,b/{c,d}/*,e,") == ["a", "b/{c,d}/*", "e"]
 
@@ -145,3 +216,11 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit(notes={"by": "second"})
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
+
+
+def test_the_newest_commit_is_found_without_listing_any(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    monkeypatch.setattr(files, "children", stop)
+    for number in range(1, 19):
+        store.commit(notes={"number": number})
+        assert Store(spark, str(tmp_path)).notes == {"number": number}

@@ -14,11 +14,12 @@ from subtrail.operators.counts import with_rank
 from subtrail.operators.versions import VERSION, merge_loads
 from subtrail.plans import streams
 from subtrail.plans.intake import REJECTED_LINES_SQL
+from subtrail.sources import tables
 from subtrail.sources.dataset import LOG_LINE_SCHEMA, cells_as_history
-from subtrail.sources.history import History
+from subtrail.sources.history import CELLS, REJECTED, History
 from subtrail.sources.store import Store
 from subtrail.sources.text import stream_lines
-from subtrail.streaming import alerts, counts, distinct, runner, tables, versions
+from subtrail.streaming import alerts, counts, distinct, runner, versions
 from subtrail.streaming.replay import stream_log_lines
 from tests import plain
 from tests.helpers import (
@@ -27,6 +28,7 @@ from tests.helpers import (
     assert_rows,
     stop,
     table_rows,
+    work_done,
     write_file,
 )
 
@@ -166,7 +168,7 @@ def test_a_running_stream_picks_up_files_and_fails_on_a_broken_archive(spark, tm
         assert_rows(counts.read_current_counts(spark, out), [("mon", 2), ("tue", 1)])
         # This file is damaged on purpose.
         land("c.bz2", b"4\tA\tmon")
-        with pytest.raises(StreamingQueryException, match="c.bz2 is not a complete bzip2 archive"):
+        with pytest.raises(StreamingQueryException, match="c.bz2 cannot be read whole"):
             query.awaitTermination(120)
     finally:
         query.stop()
@@ -182,7 +184,7 @@ def test_a_file_that_was_written_long_ago_is_not_skipped(spark, tmp_path):
 
 
 def test_a_long_stream_keeps_few_parts(spark, tmp_path):
-    deliveries = 2 * runner.CLEAR_EVERY + 1
+    deliveries = 2 * runner.KEEP_FOR_DELIVERIES + 1
     for number in range(deliveries):
         write_file(tmp_path / "landing" / f"{number}.log", ["1\tA", f"2\tK{number}"])
     lines, out = stream_lines(spark, f"{tmp_path}/landing", max_files=1), f"{tmp_path}/out"
@@ -199,7 +201,48 @@ def test_a_growing_table_folds_its_parts_like_a_counter(spark, tmp_path, monkeyp
     store, table = Store(spark, str(tmp_path)), tables.GrowingTable("ids", "id bigint", ("id",))
     part_counts = []
     for number in range(13):
-        store.commit(replace={"ids": table.stage_append(store, spark.range(number, number + 1))})
+        change = table.stage(store, spark.range(number, number + 1))
+        store.commit(replace=change.tables, notes=change.notes)
         part_counts.append(len(store.parts("ids")))
     assert part_counts == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3]
     assert_rows(table.read(store), [(number,) for number in range(13)])
+
+
+def test_a_history_stream_folds_its_own_parts_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    feed, line = Feed(spark, tmp_path, versions.start_history_load), "1\tA\t1970-01-01 00:00:0{}"
+    load_history(spark, write_file(tmp_path / "log", [line.format(9)]), feed.out)
+    (loaded,) = History(spark, feed.out).parts(CELLS)
+    for number in range(5):
+        feed.deliver([(0, 1, "f", None, line.format(number)), (1, 1, "f", None, "short")])
+    history = History(spark, feed.out)
+    assert history.parts(CELLS)[0] == loaded
+    assert [len(history.parts(name)) for name in (CELLS, REJECTED)] == [3, 2]
+    expected = [(1, 9000), *((2, 1000 * number) for number in range(5))]
+    assert_rows(history.cells().select("load_id", "ts_ms"), expected)
+    assert_rows(history.rejected().select("line"), [("short",)] * 5)
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        alerts.start_silence_alerts,
+        distinct.start_cleaned_log,
+        distinct.start_hourly_volume,
+        versions.start_newest_versions,
+    ],
+)
+def test_a_delivery_shuffles_no_more_against_twenty_times_the_state(
+    spark, as_if_large, tmp_path_factory, start
+):
+    def lines(subscribers):
+        return [(n, 1, "f", plain.EPOCH, f"1\tS{n}\t1970-01-01 00:00:00") for n in subscribers]
+
+    shuffled = []
+    for stored in (1000, 20_000):
+        feed = Feed(spark, tmp_path_factory.mktemp("feed"), start)
+        feed.deliver(lines(range(stored)))
+        with work_done(spark) as rows:
+            feed.deliver(lines(range(-300, 300)))
+        shuffled.append(rows["shuffled"])
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
