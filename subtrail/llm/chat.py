@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtrail.llm.columns import let, running, text_or_empty
-from subtrail.operators.joins import salted_join
+from subtrail.operators.joins import Lookup, lookup_join, salted_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -24,18 +24,22 @@ def rotate_perspectives(turns: DataFrame, *, turns_per_part: int = 1024) -> Data
     """Render every dialogue for each participant, with a mask of what that participant says.
 
     ``turns`` has ``conv_id``, an integer ``turn``, the speaker in ``role``, and ``text``. Every
-    role but ``system`` is a participant. Returns ``conv_id``, ``perspective``, ``part``,
+    role but ``system`` is a participant. Returns ``conv_id``, ``perspective``, ``part``, ``piece``,
     ``n_turns``, the rendered ``text``, ``mask`` and ``n_trained``. The mask lists the spans to
     train on, in code points with the end excluded: the assistant's texts and their end markers.
-    ``n_trained`` is their total length. A row holds the turns whose number, divided by
-    ``turns_per_part``, is its ``part``, so no task gathers a dialogue of unbounded length. The
-    parts in order give the whole dialogue.
+    ``n_trained`` is their total length.
+
+    No task gathers a dialogue of unbounded length. A row holds the turns whose number, divided by
+    ``turns_per_part``, is its ``part``. A part that equal numbers swell to over twice that size is
+    cut further, by number and hash; otherwise ``piece`` is 0. The rows in order of part and piece
+    give the whole dialogue.
 
     A null text is empty, and texts of any length are kept whole, but markers inside them are
     defused with a space. A turn without a role is said by the user ``unknown``, who gets no
-    perspective. Turns without a number count as number -1. Equal numbers are ordered by role and
-    text, and wholly repeated turns count once. Turns without a ``conv_id`` belong to no dialogue.
-    Dialogues without a participant, and an empty table, give no rows. Other columns are ignored.
+    perspective. Turns without a number count as number -1. Within a row, equal numbers are ordered
+    by role and text, and wholly repeated turns count once. Turns without a ``conv_id`` belong to no
+    dialogue. Dialogues without a participant, and an empty table, give no rows. Other columns are
+    ignored.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     said = turns.where(F.col("conv_id").isNotNull()).select(
@@ -45,25 +49,35 @@ def rotate_perspectives(turns: DataFrame, *, turns_per_part: int = 1024) -> Data
         F.col("role").cast("string").alias("role"),
         _defuse(text_or_empty()).alias("text"),
     )
-    parts = said.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
+    parts = _with_piece(said, turns_per_part).groupBy("conv_id", "part", "piece").agg(in_order)
     participants = (
         said.groupBy("conv_id", F.col("role").alias("perspective"))
         .agg(F.count("*").alias("own_turns"))
         .where(F.col("perspective") != SYSTEM)
     )
-    views = salted_join(parts, participants, ["conv_id"], spread=F.col("part"), size="own_turns")
+    spread = F.struct("part", "piece")
+    views = salted_join(parts, participants, ["conv_id"], spread=spread, size="own_turns")
     rendered = F.transform("turns", lambda one: _render_turn(one, F.col("perspective")))
     return views.select(
         "conv_id",
         "perspective",
         "part",
+        "piece",
         F.size("turns").alias("n_turns"),
         F.inline(F.array(let(rendered, _join_turns))),
     )
 
 
+def _with_piece(said: DataFrame, size: int) -> DataFrame:
+    counts = said.groupBy("conv_id", "part").count()
+    swollen = Lookup.store(counts.where(F.col("count") > 2 * size), "swollen-parts")
+    content, pieces_per_number = F.xxhash64("role", "text"), F.ceil(F.col("count") / size)
+    piece = F.col("turn") % size * pieces_per_number + F.pmod(content, pieces_per_number)
+    marked = lookup_join(said, swollen, ["conv_id", "part"], "left", spread=content)
+    return marked.withColumn("piece", F.zeroifnull(piece))
+
+
 def _defuse(text: Column) -> Column:
     for marker in (TURN_START, TURN_END):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))

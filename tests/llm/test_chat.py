@@ -64,6 +64,15 @@ def test_a_long_dialogue_is_cut_into_parts_that_add_up(spark, as_if_large):
         assert [text for part in own for text in trained(part)] == trained(whole)
 
 
+def test_a_flood_of_equal_turn_numbers_is_cut_into_pieces(spark):
+    rows = [(1, number % 2, "ana", f"{number % 2} {number}") for number in range(400)]
+    pieces = rotate(spark, rows, turns_per_part=16)
+    said = [text for piece in pieces for text in trained(piece)]
+    assert max(piece.n_turns for piece in pieces) <= 32
+    assert sorted(said) == sorted(row[3] for row in rows)
+    assert [text[0] for text in said] == ["0"] * 200 + ["1"] * 200
+
+
 def test_an_empty_table(spark):
     assert rotate(spark, []) == []
 
