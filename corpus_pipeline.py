@@ -6,6 +6,8 @@ null and empty texts, the second keeps one of repeated rows, rows without an id
 texts count whole, extra columns are carried up to the packing, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from subtrail.llm.near_dedup import drop_near_duplicates
 from subtrail.llm.packing import pack_documents
 from subtrail.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table
 from subtrail.llm.secret_scan import redact_secrets
-from subtrail.sources.scratch import materialize
+from subtrail.session import start_session
+from subtrail.sources import files
+from subtrail.sources.scratch import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("result", help="the new folder for the packed pieces")
+    arguments = parser.parse_args()
+    spark = start_session()
+    with scratch_scope(), files.new_output(spark, arguments.result) as draft:
+        run(spark, arguments.dataset).write.parquet(draft)
+
+
+if __name__ == "__main__":
+    main()
