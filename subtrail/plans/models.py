@@ -37,7 +37,7 @@ def inactivity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hourly_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast a week's hourly volume from the weeks before it, beside the actual counts."""
+    """Forecast a week's hourly volume from all earlier events, beside the actual counts."""
     return forecast_week(read_events(spark, sf_dir), FORECAST_START_MS)
 
 
