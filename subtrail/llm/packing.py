@@ -36,7 +36,7 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents' token ids into pieces, and pack those into full sequences and steps.
 
-    A document is its ids by the tokenizer file, which the driver reads, and then ``end_id``.
+    A document is its ids by the tokenizer file, which executors need not have, and ``end_id``.
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within the document's
     ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, and its ``offset`` in sequence
     ``sequence_id``. A sequence has the length ``context`` of its tier, and is trained by one

@@ -16,8 +16,8 @@ from subtrail.operators.ordering import constant_array, search_sorted
 from subtrail.settings import shuffle_partitions
 from subtrail.sources import files
 
-# The quantile sketch that finds the cuts is this many times finer than a part.
-_SKETCH_PRECISION = 20
+# The cuts only share out the work, so a sample of this many keys per part is enough to place them.
+_KEYS_PER_PART = 32
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -83,7 +83,9 @@ def _cuts(keyed: DataFrame) -> list[int]:
     """Keys that cut the rows into a few parts of about equal count per shuffle partition."""
     parts = 4 * shuffle_partitions(keyed.sparkSession)
     shares = constant_array([part / parts for part in range(1, parts)], "double")
-    quantiles = keyed.agg(F.percentile_approx("key", shares, _SKETCH_PRECISION * parts))
+    wanted = _KEYS_PER_PART * parts
+    sample = keyed.sample(wanted / max(keyed.count(), wanted), seed=0)
+    quantiles = sample.agg(F.percentile_approx("key", shares, wanted))
     return sorted(set(quantiles.first()[0] or []))
 
 
