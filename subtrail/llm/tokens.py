@@ -2,10 +2,11 @@
 
 import itertools
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from subtrail.llm import arrays
@@ -15,7 +16,14 @@ from subtrail.llm.arrays import Texts
 _MAX_REMEMBERED = 400_000
 _MAX_REMEMBERED_BYTES = 40
 
-_BYTES_PER_CALL = 1 << 17
+# The tokenizer is fastest on texts of about this many words.
+_WORDS_PER_TEXT = 64
+
+_PORTION_BYTES = 8 << 20
+
+# The first bytes of characters that are certainly no white space.
+_STARTS_VISIBLE = np.zeros(256, bool)
+_STARTS_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 class Encoder:
@@ -38,7 +46,7 @@ class Encoder:
         if self._tokenizer is None:
             self._load()
         encode = self._encode_by_word if self._by_word else self._encode_whole
-        ids, counts = zip(*map(encode, texts.portions()))
+        ids, counts = zip(*map(encode, texts.portions(_PORTION_BYTES)))
         return np.concatenate(ids), np.concatenate(counts)
 
     def _load(self) -> None:
@@ -49,42 +57,50 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _ids_of(self, text: str | list[str]) -> list[int]:
-        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return self._tokenizer.encode_batch_fast([text], **options)[0].ids
+    def _ids_of(self, texts: Texts) -> Iterator[list[int]]:
+        for text in arrays.to_binary(*texts).to_pylist():
+            [found] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            yield found.ids
 
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids_of(text.decode()) for text in arrays.to_binary(*texts).to_pylist()]
+        ids = list(self._ids_of(texts))
         return _flatten(ids), np.array([len(own) for own in ids])
 
     def _encode_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        data = texts.data
-        # A space after a visible ASCII character always starts a new token.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut = _word_starts(texts.data)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = arrays.to_binary(data, cuts).dictionary_encode()
-        packed = Texts.of(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        words = arrays.to_binary(texts.data, cuts).dictionary_encode()
+        packed = Texts.of(self._packed_ids(words.dictionary).take(words.indices))
         text_offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)]
         return packed.data.view("<u4"), np.diff(text_offsets) // 4
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        lengths = np.array([len(words[number]) for number in missing], np.int64)
-        ids = _flatten(
-            self._ids_of([words[number].decode() for number in missing[part]])
-            for part in arrays.weighted_slices(lengths, _BYTES_PER_CALL)
-        )
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        known = map(self._remembered.get, words.to_numpy(zero_copy_only=False))
+        packed = pa.array(list(known), pa.binary())
+        new_words = words.filter(packed.is_null())
+        new_ids = self._encode_words(Texts.of(new_words))
+        short = np.flatnonzero(Texts.of(new_words).lengths <= _MAX_REMEMBERED_BYTES)
+        kept = short[: _MAX_REMEMBERED - len(self._remembered)]
+        self._remembered |= zip(new_words.take(kept).to_pylist(), new_ids.take(kept).to_pylist())
+        return pc.replace_with_mask(packed, packed.is_null(), new_ids)
+
+    def _encode_words(self, words: Texts) -> pa.Array:
+        """Encode words several at a time, and part their ids again by the bytes they stand for."""
+        may_follow = _word_starts(words.data)[words.offsets]
+        may_follow[:-1] &= words.lengths > 1
+        may_follow[::_WORDS_PER_TEXT] = False
+        ids = _flatten(self._ids_of(Texts(words.data, words.offsets[~may_follow])))
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
-        per_word = arrays.to_binary(ids, np.searchsorted(token_offsets, arrays.offsets_of(lengths)))
-        for number, own in zip(missing, per_word.to_pylist()):
-            packed[number] = own
-            has_room = len(self._remembered) < _MAX_REMEMBERED
-            if has_room and len(words[number]) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[words[number]] = own
-        return pa.array(packed, pa.large_binary())
+        return arrays.to_binary(ids, np.searchsorted(token_offsets, words.offsets))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The spaces before a visible character, which start a new token whatever precedes them."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
+    return starts
 
 
 def _splits_before_words(definition: dict) -> bool:
