@@ -4,8 +4,9 @@ Two documents are *linked* if they share a band of their signatures and the weig
 similarity of their shingle bags reaches the threshold. A class is a connected group of links.
 
 1. Exact copies are set aside behind their first document.
-2. Every member of a band's bucket is verified against the bucket's first member. That settles
-   nearly all buckets, with work linear in their size.
+2. Every member of a band's bucket is verified against the bucket's *pivot*: the member with the
+   most company in all its buckets, which in a group of copies is the one nearest to the original.
+   That settles nearly all buckets, with work linear in their size.
 3. Where a bucket still spans several classes, its members outside the largest class are compared
    with all others. A large bucket is cut into a grid of bounded cells for that, and a cell returns
    at most one link per class. So no link is lost, and pairs are never listed.
@@ -98,7 +99,7 @@ def _find_classes(docs: DataFrame, rule: SimilarityRule, side_docs: int) -> Data
     members = _shared_buckets(originals.withColumnRenamed("original", "doc_id"))
     texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
 
-    settled = connected_components(_links_to_first_members(members, texts, rule))
+    settled = connected_components(_links_to_pivots(members, texts, rule))
     further = _links_across_classes(members, settled, texts, rule, side_docs)
     return connected_components(settled.union(further).union(copies["doc_id", "original"]))
 
@@ -116,14 +117,19 @@ def _band_keys(texts: Texts, rule: SimilarityRule) -> pa.Array:
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, with the bucket's ``first`` and ``size``."""
-    members = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "bytes")
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("size")
-    )
-    shared = materialize(buckets.where(F.col("size") > 1), "buckets")
-    joined = salted_join(members, shared, ["bucket"], spread=F.col("doc_id"), size="size")
-    return materialize(joined, "members")
+    """The members of all buckets that have several, with the bucket's ``pivot`` and ``size``."""
+
+    def with_facts(members: DataFrame, buckets: DataFrame) -> DataFrame:
+        return salted_join(members, buckets, ["bucket"], spread=F.col("doc_id"), size="size")
+
+    everyone = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "bytes")
+    size = F.count("*").alias("size")
+    shared = materialize(everyone.groupBy("bucket").agg(size).where(F.col("size") > 1), "buckets")
+    company = F.sum("size").over(Window.partitionBy("doc_id"))
+    members = with_facts(everyone, shared).select(*everyone.columns, company.alias("company"))
+    members = materialize(members, "members")
+    pivot = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("pivot")
+    return materialize(with_facts(members, members.groupBy("bucket").agg(pivot, size)), "pivots")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -131,43 +137,41 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _links_to_first_members(
-    members: DataFrame, texts: DataFrame, rule: SimilarityRule
-) -> DataFrame:
-    pairs = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
-    partners = pairs.groupBy("first").agg(F.count("*").alias("partners"))
-    firsts = texts.toDF("first", "first_text").join(partners, "first")
+def _links_to_pivots(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    pairs = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
+    partners = pairs.groupBy("pivot").agg(F.count("*").alias("partners"))
+    pivots = texts.toDF("pivot", "pivot_text").join(partners, "pivot")
     both = salted_join(
-        pairs.join(texts, "doc_id"), firsts, ["first"], spread=F.col("doc_id"), size="partners"
+        pairs.join(texts, "doc_id"), pivots, ["pivot"], spread=F.col("doc_id"), size="partners"
     )
-    return both.mapInArrow(partial(_verify_pairs, rule=rule), "doc_id long, first long")
+    return both.mapInArrow(partial(_verify_pairs, rule=rule), "doc_id long, pivot long")
 
 
 def _verify_pairs(
     batches: Iterator[pa.RecordBatch], rule: SimilarityRule
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = Texts.of(batch["text"]).lengths + Texts.of(batch["first_text"]).lengths
+        sizes = Texts.of(batch["text"]).lengths + Texts.of(batch["pivot_text"]).lengths
         for part in arrays.weighted_slices(sizes, arrays.PORTION_BYTES):
             pairs = batch[part]
             left, right = (
                 Bags.of(
                     Texts.of(pairs[name]), rule.shingle_words
-                ) for name in ("text", "first_text")
+                ) for name in ("text", "pivot_text")
             )
             (own, own_pair), (other, other_pair) = left.unrolled(), right.unrolled()
             table = np.sort(other + arrays.mix(other_pair))
             shared, _ = arrays.find(table, own + arrays.mix(own_pair))
             common = np.bincount(own_pair[shared], minlength=len(pairs))
             similar = _is_similar(common, left.sizes + right.sizes, rule)
-            yield pairs.select(["doc_id", "first"]).filter(similar)
+            yield pairs.select(["doc_id", "pivot"]).filter(similar)
 
 
 def _links_across_classes(
     members: DataFrame, classes: DataFrame, texts: DataFrame, rule: SimilarityRule, side_docs: int
 ) -> DataFrame:
-    """Links between the classes of a bucket that comparing with its first member left apart."""
-    others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("first")))
+    """Links between the classes of a bucket that comparing with its pivot left apart."""
+    others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("pivot")))
     others = materialize(_with_class(others, classes), "classified")
     weight = F.greatest(F.lit(1 / side_docs), F.col("bytes") / _SIDE_BYTES)
     per_class = others.groupBy("bucket", "class_id").agg(

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from subtrail.llm import arrays
+from subtrail.llm import arrays, near_dedup
 from subtrail.llm.bag_minhash import Bags, signatures
 from subtrail.llm.near_dedup import SimilarityRule, drop_near_duplicates, near_duplicate_classes
 from subtrail.llm.queries import near_duplicates
@@ -91,7 +91,7 @@ def test_odd_rows_weights_and_the_threshold(spark):
     assert_rows(kept.select("doc_id"), [(None,), *{(first,) for _, first in expected}])
 
 
-def test_a_hot_group_loses_no_link_that_bypasses_its_first_member(spark, as_if_large):
+def test_a_hot_group_loses_no_link_that_bypasses_its_pivot(spark, as_if_large):
     rng = random.Random(1)
     base = prose(1, 150)
     rows = [(n, with_edits(base, *rng.sample(range(150), 6))) for n in range(40)]
@@ -104,6 +104,14 @@ def test_a_hot_group_loses_no_link_that_bypasses_its_first_member(spark, as_if_l
     )
 
 
+def test_copies_that_only_their_original_links_need_no_grid(spark, monkeypatch):
+    rng, original = random.Random(2), prose(1, 150)
+    rows = [(n, with_edits(original, *rng.sample(range(150), 3))) for n in range(300)]
+    monkeypatch.setattr(near_dedup, "_compare_cell", None)
+    classes = near_duplicate_classes(documents(spark, [*rows, (300, original)]))
+    assert_rows(classes, [(n, 0) for n in range(301)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
