@@ -160,6 +160,18 @@ def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.view(np.int64)
 
 
+def range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least value of each range, by a sparse table. No range may be empty."""
+    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+    table[:1] = values
+    for power in range(1, len(table)):
+        half = 1 << power - 1
+        np.minimum(table[power - 1, :-half], table[power - 1, half:], out=table[power, :-half])
+    powers = np.frexp(stops - starts)[1] - 1
+    rows, flat = powers * np.int64(len(values)), table.ravel()
+    return np.minimum(flat[rows + starts], flat[rows + stops - (1 << powers)])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     values = values.view(np.uint64)

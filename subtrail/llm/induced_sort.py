@@ -7,9 +7,9 @@ through a priority queue induces the order of all L suffixes, and a falling swee
 suffixes. The stars themselves are ordered by recursion on a text at most half as long, with one
 symbol for each stretch between two stars.
 
-Queues spill to disk and long arrays are mapped from files, so a task holds only a fixed number of
-chunks, however long the shard is. Common-prefix lengths are measured between neighbouring stars,
-and reach all other suffixes through the queues.
+At every level, common-prefix lengths travel through the queues with the suffixes. Those of the
+stars come from the level below, expanded from stretches to symbols. Queues spill to disk and long
+arrays are mapped from files, so a task holds a fixed number of chunks however long the shard is.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,6 +24,7 @@ from subtrail.llm.spill import BucketQueue, GrowingArray, Workspace
 # suffix before it in its queue.
 _COMMON_BITS = 15
 MAX_COMMON = (1 << _COMMON_BITS) - 2
+_NO_TUPLES = np.zeros(0, np.int64)
 
 
 def sort_suffixes(
@@ -36,10 +37,7 @@ def sort_suffixes(
     """
     if not len(text):
         return
-    padded = space.zeros(len(text) + 8, np.uint8)
-    padded[: len(text)] = text
-    level = _Level(padded[: len(text)], np.arange(257), space)
-    for tuples in _sort(level, _Ruler(arrays.octets(padded), len(text), max_common)):
+    for tuples in _sort(_Level(text, np.arange(257), max_common, space)):
         yield _positions(tuples), _common(tuples)
 
 
@@ -47,11 +45,13 @@ class _Level(NamedTuple):
     """The text of one level of the recursion.
 
     ``bounds`` cuts its alphabet into *bands*, the priorities of the queues. A band is either one
-    symbol, or several that together occur no more often than a chunk is long.
+    symbol, or several that together occur no more often than a chunk is long. Common prefixes are
+    counted up to ``limit`` symbols.
     """
 
     text: np.ndarray
     bounds: np.ndarray
+    limit: int
     space: Workspace
 
     def by_band(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,96 +62,93 @@ class _Level(NamedTuple):
         order = np.argsort(bands, kind="stable")
         return order, bands[order]
 
-
-class _Ruler(NamedTuple):
-    """Measures common prefixes by comparing the text, eight bytes at a time."""
-
-    octets: np.ndarray
-    size: int
-    limit: int
-
-    def measure(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        most = np.minimum(self.limit, self.size - np.maximum(left, right))
-        common = np.zeros(len(left), np.int64)
-        live, skipped = np.arange(len(left)), 0
+    def extend(self, left: np.ndarray, right: np.ndarray, known: np.ndarray | int) -> np.ndarray:
+        """The common prefixes of pairs of suffixes that share at least ``known`` symbols."""
+        most = np.minimum(self.limit, len(self.text) - np.maximum(left, right))
+        common = np.minimum(known, most)
+        live = np.flatnonzero(common < most)
         while len(live):
-            unequal = self.octets[left[live] + skipped] ^ self.octets[right[live] + skipped]
-            common[live] += np.bitwise_count((unequal - 1) & ~unequal) >> 3
-            skipped += 8
-            live = live[(unequal == 0) & (most[live] > skipped)]
-        return np.minimum(common, most)
+            done = common[live]
+            live = live[self.text[left[live] + done] == self.text[right[live] + done]]
+            common[live] += 1
+            live = live[common[live] < most[live]]
+        return common
 
 
 class _CommonPrefixes:
     """Carries common-prefix lengths from the suffixes of one sweep to those that they induce.
 
-    Two suffixes induced one after the other under the same byte share that byte, and then the
-    least of the lengths that the sweep has passed between their two successors.
+    Two suffixes induced under the same symbol share it, and then the least of the lengths that the
+    sweep has passed between their successors. Each tuple gets that value against the one pushed to
+    its band before it.
     """
 
-    def __init__(self, ruler: _Ruler):
-        self._ruler = ruler
-        self._last_position = ruler.size
-        self.least_since_push = np.full(256, -1, np.int16)
+    def __init__(self, level: _Level):
+        self._level = level
+        self._last_position = len(level.text)
+        self._least_since_push = np.full(len(level.bounds), -1, np.int16)
 
     def turn(self, seeds: np.ndarray) -> np.ndarray:
         """Make tuples that are read backwards refer to their new predecessors."""
         positions, common = _positions(seeds), np.roll(_common(seeds), 1)
-        common[:1] = self._ruler.measure(np.array([self._last_position]), positions[:1])
+        common[:1] = self._level.extend(np.array([self._last_position]), positions[:1], 0)
+        self._last_position = positions[-1]
         return _tuples(positions, common)
 
-    def induce(self, tuples: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The lengths for the suffixes before ``tuples[sources]``, which are sorted by symbol."""
+    def induce(self, tuples: np.ndarray, sources: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The lengths for the suffixes before ``tuples[sources]``, which are sorted by band."""
         self._last_position = _positions(tuples[-1])
-        common = np.append(_common(tuples), np.int16(self._ruler.limit))
-        groups = arrays.runs(symbols)
+        common = np.append(_common(tuples), np.int16(self._level.limit))
+        groups = arrays.runs(bands)
         firsts, lasts = groups[:-1], groups[1:] - 1
-        from_start = np.minimum.accumulate(common)
-        to_end = np.minimum.accumulate(common[::-1])[::-1]
-        least = np.roll(np.minimum.reduceat(common, sources + 1), 1)
-        carried = self.least_since_push
-        least[firsts] = np.minimum(carried[symbols[firsts]], from_start[sources[firsts]])
-        np.minimum(carried, from_start[-1], out=carried)
-        carried[symbols[lasts]] = to_end[sources[lasts] + 1]
-        return np.minimum(least + 1, self._ruler.limit)
+        starts = np.concatenate([sources[:1], sources[:-1], sources[lasts]]) + 1
+        starts[firsts] = 0
+        stops = np.concatenate([sources + 1, np.full(len(lasts), len(common))])
+        least = arrays.range_minima(common, starts, stops)
+        carried = self._least_since_push
+        least[firsts] = np.minimum(least[firsts], carried[bands[firsts]])
+        np.minimum(carried, common.min(), out=carried)
+        carried[bands[lasts]] = least[len(sources) :]
+        return np.minimum(least[: len(sources)] + 1, self._level.limit)
 
 
-def _sort(level: _Level, ruler: _Ruler | None = None) -> Iterator[np.ndarray]:
-    """All suffix tuples of a level in falling order; with common prefixes if there is a ruler."""
+def _sort(level: _Level) -> Iterator[np.ndarray]:
+    """All suffix tuples of a level, in falling order."""
 
     def seeds() -> Iterator[np.ndarray]:
         previous = len(level.text)
-        for stars in _sort_stars(level):
-            before = np.concatenate([[previous], stars[:-1]])
-            yield _tuples(stars, ruler.measure(before, stars) if ruler else 0)
+        for stars, known in _sort_stars(level):
+            yield _tuples(stars, level.extend(np.append(previous, stars[:-1]), stars, known))
             previous = stars[-1]
 
-    return (tuples for tuples, _ in _induce_from(level, seeds(), ruler))
+    return (tuples for tuples, _ in _induce_from(level, seeds(), with_common=True))
 
 
-def _sort_stars(level: _Level) -> Iterator[np.ndarray]:
-    """The positions of the stars, in falling order of their suffixes."""
-    text, _, space = level
+def _sort_stars(level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
+    """The stars in falling order, and the length of the whole stretches shared with the last."""
+    text, space = level.text, level.space
     stars = _find_stars(level)
     if not len(stars):
         return
     # Induction from unordered stars sorts them by their text up to the next star.
     roughly_sorted = GrowingArray(space, np.int64)
     unordered = (_tuples(stars[part], 0) for part in space.chunks(len(stars)))
-    for tuples, is_s in _induce_from(level, unordered, None):
+    for tuples, is_s in _induce_from(level, unordered, with_common=False):
         positions = _positions(tuples[is_s])
         roughly_sorted.append(positions[(positions > 0) & (text[positions - 1] > text[positions])])
     reduced = _name_stretches(level, stars, roughly_sorted.values[::-1])
     if reduced.bounds[-1] == len(stars):
-        yield from (roughly_sorted.values[part] for part in space.chunks(len(stars)))
-    else:
-        del roughly_sorted
-        yield from (stars[_positions(tuples)] for tuples in _sort(reduced))
+        yield from ((roughly_sorted.values[part], 0) for part in space.chunks(len(stars)))
+        return
+    del roughly_sorted
+    for tuples in _sort(reduced):
+        numbers = _positions(tuples)
+        yield stars[numbers], stars[numbers + _common(tuples)] - stars[numbers]
 
 
 def _find_stars(level: _Level) -> np.ndarray:
     """The positions at which the text falls and, at its next change, rises."""
-    text, _, space = level
+    text, space = level.text, level.space
     stars = GrowingArray(space, np.int64)
     changes = np.zeros(0, np.int64)
     for part in space.chunks(len(text) - 1):
@@ -163,8 +160,8 @@ def _find_stars(level: _Level) -> np.ndarray:
 
 
 def _name_stretches(level: _Level, stars: np.ndarray, rising: np.ndarray) -> _Level:
-    """The next level: for each star, the rank of its stretch among the distinct stretches."""
-    text, _, space = level
+    """The next level: for each star, the rank of its stretch, which has two symbols or more."""
+    text, space = level.text, level.space
     number_at = space.zeros(len(text) // 2 + 1, np.min_scalar_type(len(text)))
     for part in space.chunks(len(stars)):
         number_at[stars[part] >> 1] = np.arange(part.start, part.stop)
@@ -179,7 +176,7 @@ def _name_stretches(level: _Level, stars: np.ndarray, rising: np.ndarray) -> _Le
         names[numbers[1:]] = fresh_names
         name = int(fresh_names[-1])
         bounds += [name, name + 1]
-    return _Level(names, np.unique(bounds), space)
+    return _Level(names, np.unique(bounds), (level.limit + 1) // 2, space)
 
 
 def _differs_from_previous(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -195,29 +192,29 @@ def _differs_from_previous(text: np.ndarray, starts: np.ndarray, lengths: np.nda
 
 
 def _induce_from(
-    level: _Level, falling_stars: Iterable[np.ndarray], ruler: _Ruler | None
+    level: _Level, falling_stars: Iterable[np.ndarray], *, with_common: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Both sweeps: all suffix tuples in falling order, with a mask of the S suffixes."""
     with BucketQueue(level.space) as stars, BucketQueue(level.space) as l_suffixes:
         for tuples in falling_stars:
             order, bands = level.by_band(level.text[_positions(tuples)])
             _push_sorted(stars, bands, tuples[order])
-        for band, tuples, induced in _sweep(level, stars, ruler, rising=True):
+        for band, tuples, induced in _sweep(level, stars, with_common, rising=True):
             l_suffixes.push(band, tuples[induced])
-        for _, tuples, induced in _sweep(level, l_suffixes, ruler, rising=False):
+        for _, tuples, induced in _sweep(level, l_suffixes, with_common, rising=False):
             yield tuples, induced
 
 
 def _sweep(
-    level: _Level, seeds: BucketQueue, ruler: _Ruler | None, *, rising: bool
+    level: _Level, seeds: BucketQueue, with_common: bool, *, rising: bool
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Pass the bands in one direction; each suffix queues the one before it if that lies ahead.
 
     ``seeds`` were queued in the opposite direction. Yields each band's tuples in order, with a
     mask of those that were induced. Under one symbol these come before the seeds.
     """
-    text, bounds, space = level
-    prefixes = _CommonPrefixes(ruler) if ruler else None
+    text, bounds, _, space = level
+    prefixes = _CommonPrefixes(level) if with_common else None
     direction, reaches = (1, np.greater_equal) if rising else (-1, np.less_equal)
 
     def queue_predecessors(tuples: np.ndarray, from_symbol: int) -> None:
@@ -237,8 +234,10 @@ def _sweep(
             symbols = range(bounds[band], bounds[band + 1])
             last_symbol = symbols[::direction][-1]
             queued, seeded = queue.drain(band), seeds.drain(band, newest_first=True)
+            seeded = map(prefixes.turn, seeded) if prefixes else seeded
             if len(symbols) > 1:
-                tuples, induced = _induce_within(text, symbols, direction, queued, seeded)
+                given = (np.concatenate([_NO_TUPLES, *chunks]) for chunks in (queued, seeded))
+                tuples, induced = _induce_within(level, symbols, direction, *given, with_common)
                 if len(tuples):
                     queue_predecessors(tuples, last_symbol + direction)
                     yield band, tuples, induced
@@ -246,25 +245,26 @@ def _sweep(
             for tuples in queued:
                 queue_predecessors(tuples, last_symbol)
                 yield band, tuples, np.ones(len(tuples), bool)
-            for tuples in map(prefixes.turn, seeded) if prefixes else seeded:
+            for tuples in seeded:
                 queue_predecessors(tuples, last_symbol + direction)
                 yield band, tuples, np.zeros(len(tuples), bool)
 
 
 def _induce_within(
-    text: np.ndarray,
+    level: _Level,
     band: range,
     direction: int,
-    queued: Iterable[np.ndarray],
-    seeded: Iterable[np.ndarray],
+    queued: np.ndarray,
+    seeds: np.ndarray,
+    with_common: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sweep a band of rare symbols in one step, since a step per symbol would move few tuples.
 
     First all suffixes are gathered that the given ones induce inside the band. Then each takes
     its place by its symbol and by the place of its successor.
     """
-    queued = np.concatenate([np.zeros(0, np.int64), *queued])
-    front = _positions(np.concatenate([queued, *seeded]))
+    text, tuples = level.text, np.concatenate([queued, seeds])
+    front = _positions(tuples)
     given = total = len(front)
     is_seed = np.arange(given) >= len(queued)
     generations, successors, least_step = [front], [np.arange(given)], is_seed
@@ -281,7 +281,27 @@ def _induce_within(
     arrival[:given] = np.arange(given) + is_seed
     keys = text[positions].astype(np.int64) * (direction * (given + 1)) + arrival
     order = _order_by_chains(keys, np.concatenate(successors))
-    return _tuples(positions[order], 0), arrival[order] <= len(queued)
+    origins = np.sign(arrival[order] - len(queued))
+    common = _common_within(level, positions[order], order, origins, tuples) if with_common else 0
+    return _tuples(positions[order], common), origins <= 0
+
+
+def _common_within(
+    level: _Level, positions: np.ndarray, places: np.ndarray, origins: np.ndarray, given: np.ndarray
+) -> np.ndarray:
+    """The common prefixes of a band's sorted suffixes.
+
+    Neighbours that came from the same queue, at ``places`` of ``given``, share the least of the
+    lengths carried between them. Those induced inside the band, of origin 0, are compared.
+    """
+    common, symbols = np.zeros(len(positions), np.int64), level.text[positions]
+    later = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
+    is_carried = (origins[later] == origins[later - 1]) & (origins[later] != 0)
+    carried, others = later[is_carried], later[~is_carried]
+    between = places[carried - 1] + 1, places[carried] + 1
+    common[carried] = arrays.range_minima(_common(given), *between)
+    common[others] = level.extend(positions[others - 1], positions[others], 1)
+    return common
 
 
 def _order_by_chains(keys: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -74,9 +74,8 @@ def test_odd_rows_make_a_round_trip(spark, tokenizer):
 def test_sequences_and_steps_are_full_and_balanced(spark, lengths):
     rng = random.Random(1)
     rows = [(n, prose(n, rng.choice(lengths))) for n in range(1500)]
-    pieces = pack_documents(
-        documents(spark, rows), default_tokenizer(), end_id=1, ranks=4
-    ).collect()
+    docs = documents(spark, rows)
+    pieces = pack_documents(docs, default_tokenizer(), end_id=1, ranks=4).collect()
     sequences = grouped(sorted(pieces, key=lambda piece: piece.offset), "sequence_id")
     for own in sequences:
         assert [piece.offset for piece in own] == [tokens_in(own[:n]) for n in range(len(own))]

@@ -62,9 +62,8 @@ def test_quantizing_floors_and_rejects(spark):
 
 def test_bounds_spare_most_exact_scores(monkeypatch):
     rng = np.random.default_rng(1)
-    values = np.repeat(
-        rng.integers(-500, 500, (4000, 8)), 8, axis=1
-    ) + rng.integers(20, size=(4000, 64))
+    values = np.repeat(rng.integers(-500, 500, (4000, 8)), 8, axis=1)
+    values += rng.integers(20, size=values.shape)
     table = pa.table({"vec_id": range(4000), "vector": values.tolist()})
     survivors, scored = top_k._survivors, []
 
