@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtrail.functions.times import DAY_MS, hour_start, ms_to_wall_clock
+from subtrail.operators.counts import sum_by
 from subtrail.operators.joins import Lookup
 from subtrail.operators.records import to_events
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
@@ -72,15 +73,13 @@ def start_hourly_volume(
         change = _VISITS.stage(store, visits.distinct().join(seen, list(_VISITS.key), "left_anti"))
 
         firsts = _VISITS.stored(store, change.tables[_VISITS.name][-1:])
-        amounts = events.table.select(
-            "hour_ms",
-            F.isnull("late").cast("long").alias("on_time"),
-            F.isnotnull("late").cast("long").alias("late"),
-        ).unionByName(
-            firsts.select("hour_ms", F.lit(1).alias("subscribers")), allowMissingColumns=True
+        hours = sum_by(
+            ["hour_ms"],
+            events.table.selectExpr("hour_ms", "nvl2(late, 0, 1) on_time", "nvl2(late, 1, 0) late"),
+            firsts.select("hour_ms", F.lit(1).alias("subscribers")),
         )
         late = events.table.where(F.isnotnull("late")).select("late.*")
-        return change | _HOURS.stage(store, _HOURS.combine(amounts)) | _LATE.stage(store, late)
+        return change | _HOURS.stage(store, hours) | _LATE.stage(store, late)
 
     return start_deliveries(lines, Store(lines.sparkSession, out), stage, every)
 
