@@ -7,9 +7,9 @@ similarity of their shingle bags reaches the threshold. A class is a connected g
 2. Every member of a band's bucket is verified against the bucket's *pivot*: the member with the
    most company in all its buckets, which in a group of copies is the one nearest to the original.
    That settles nearly all buckets, with work linear in their size.
-3. Where a bucket still spans several classes, its members outside the largest class are compared
-   with all others. A large bucket is cut into a grid of bounded cells for that, and a cell returns
-   at most one link per class. So no link is lost, and pairs are never listed.
+3. Where the members around a pivot still span several classes, those outside the largest class are
+   compared with all others. Many members are cut into a grid of bounded cells for that, and a cell
+   returns at most one link per class. So no link is lost, and pairs are never listed.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ from subtrail.llm import arrays, columns, tasks
 from subtrail.llm.arrays import Texts
 from subtrail.llm.bag_minhash import Bags, signatures
 from subtrail.operators.components import connected_components
-from subtrail.operators.joins import salted_join
+from subtrail.operators.joins import Lookup, salted_join, sift
 from subtrail.settings import overridden
 from subtrail.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -96,8 +96,11 @@ def _find_classes(docs: DataFrame, rule: SimilarityRule, side_docs: int) -> Data
     )
     digests = signed.select("digest", "doc_id")
     copies = salted_join(digests, originals, ["digest"], spread=F.col("doc_id"), size="copies")
-    members = _shared_buckets(originals.withColumnRenamed("original", "doc_id"))
-    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
+    members = _members_around_pivots(originals.withColumnRenamed("original", "doc_id"))
+    involved = members.select("doc_id").union(members.select("pivot")).distinct()
+    involved = Lookup.store(involved, "candidate-ids")
+    texts = sift(texts, involved, ["doc_id"]).join(involved.table, "doc_id")
+    texts = materialize(texts, "candidates")
 
     settled = connected_components(_links_to_pivots(members, texts, rule))
     further = _links_across_classes(members, settled, texts, rule, side_docs)
@@ -116,8 +119,8 @@ def _band_keys(texts: Texts, rule: SimilarityRule) -> pa.Array:
     return arrays.to_lists(keys, np.repeat(rows, rule.bands), len(bags.sizes))
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, with the bucket's ``pivot`` and ``size``."""
+def _members_around_pivots(signed: DataFrame) -> DataFrame:
+    """Each document, with its ``bytes``, once for every other one that is its ``pivot``."""
 
     def with_facts(members: DataFrame, buckets: DataFrame) -> DataFrame:
         return salted_join(members, buckets, ["bucket"], spread=F.col("doc_id"), size="size")
@@ -129,7 +132,9 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     members = with_facts(everyone, shared).select(*everyone.columns, company.alias("company"))
     members = materialize(members, "members")
     pivot = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("pivot")
-    return materialize(with_facts(members, members.groupBy("bucket").agg(pivot, size)), "pivots")
+    pivoted = with_facts(members, members.groupBy("bucket").agg(pivot, size))
+    around = pivoted.where(F.col("doc_id") != F.col("pivot")).select("pivot", "doc_id", "bytes")
+    return materialize(around.distinct(), "pivots")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
-    pairs = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
+    pairs = members.select("doc_id", "pivot")
     partners = pairs.groupBy("pivot").agg(F.count("*").alias("partners"))
     pivots = texts.toDF("pivot", "pivot_text").join(partners, "pivot")
     both = salted_join(
@@ -154,11 +159,8 @@ def _verify_pairs(
         sizes = Texts.of(batch["text"]).lengths + Texts.of(batch["pivot_text"]).lengths
         for part in arrays.weighted_slices(sizes, arrays.PORTION_BYTES):
             pairs = batch[part]
-            left, right = (
-                Bags.of(
-                    Texts.of(pairs[name]), rule.shingle_words
-                ) for name in ("text", "pivot_text")
-            )
+            left = Bags.of(Texts.of(pairs["text"]), rule.shingle_words)
+            right = Bags.of(Texts.of(pairs["pivot_text"]), rule.shingle_words)
             (own, own_pair), (other, other_pair) = left.unrolled(), right.unrolled()
             table = np.sort(other + arrays.mix(other_pair))
             shared, _ = arrays.find(table, own + arrays.mix(own_pair))
@@ -170,27 +172,21 @@ def _verify_pairs(
 def _links_across_classes(
     members: DataFrame, classes: DataFrame, texts: DataFrame, rule: SimilarityRule, side_docs: int
 ) -> DataFrame:
-    """Links between the classes of a bucket that comparing with its pivot left apart."""
-    others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("pivot")))
-    others = materialize(_with_class(others, classes), "classified")
+    """Links between the classes around a pivot that comparing with it left apart."""
+    members = materialize(_with_class(members, classes), "classified")
     weight = F.greatest(F.lit(1 / side_docs), F.col("bytes") / _SIDE_BYTES)
-    per_class = others.groupBy("bucket", "class_id").agg(
-        F.count("*").alias("docs"),
-        F.sum(weight).alias("weight"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("members"),
+    per_class = members.groupBy("pivot", "class_id").agg(
+        F.count("*").alias("docs"), F.sum(weight).alias("weight")
     )
     grids = (
-        per_class.groupBy("bucket")
+        per_class.groupBy("pivot")
         .agg(
             F.max(F.struct("docs", "class_id", "weight")).alias("main"),
-            *(F.sum(name).alias(name) for name in ("docs", "weight", "members")),
+            *(F.sum(name).alias(name) for name in ("docs", "weight")),
         )
         .where(F.col("docs") > F.col("main.docs"))
-        # The same documents often meet in several bands. One of those buckets is enough.
-        .withColumn("nth", F.row_number().over(Window.partitionBy("members").orderBy("bucket")))
-        .where(F.col("nth") == 1)
         .select(
-            "bucket",
+            "pivot",
             "docs",
             F.col("main.class_id").alias("main_class"),
             F.ceil(F.col("weight") - F.col("main.weight")).alias("grid_rows"),
@@ -198,16 +194,16 @@ def _links_across_classes(
         )
     )
     placed = salted_join(
-        others, materialize(grids, "grids"), ["bucket"], spread=F.col("doc_id"), size="docs"
+        members, materialize(grids, "grids"), ["pivot"], spread=F.col("doc_id"), size="docs"
     )
-    cells = placed.select("bucket", "doc_id", "class_id", F.inline(_cells())).join(texts, "doc_id")
-    return cells.groupBy("bucket", "grid_row", "grid_column").applyInArrow(
+    cells = placed.join(texts, "doc_id").select("pivot", "class_id", "text", F.inline(_cells()))
+    return cells.groupBy("pivot", "grid_row", "grid_column").applyInArrow(
         lambda cell: _compare_cell(cell, rule), "class_id long, root long"
     )
 
 
 def _cells() -> Column:
-    """A member fills one column of its bucket's grid, and outside the main class a row too."""
+    """A member fills one column of its pivot's grid, and outside the main class a row too."""
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
