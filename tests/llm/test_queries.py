@@ -1,5 +1,6 @@
-"""Running the corpus queries: from the command line, and after executors are lost."""
+"""Running the corpus queries: from the command line, on empty tables, and after executor loss."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from subtrail.llm.__main__ import QUERIES, main
@@ -12,6 +13,14 @@ def test_the_command_line_writes_a_query_s_result(spark, small_dataset, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, small_dataset, tmp_path, name):
+    for table in ("documents", "benchmark", "embeddings", "conversations"):
+        empty = pq.read_schema(f"{small_dataset}/{table}.parquet").empty_table()
+        pq.write_table(empty, tmp_path / f"{table}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("name", ["suffix_array_dedup", "passage_dedup", "balanced_shards"])
 def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, small_dataset, name):
     result = QUERIES[name](spark, small_dataset)
