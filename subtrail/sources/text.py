@@ -10,6 +10,7 @@ Spark's own scan reads ordinary and gzip files. The others are *irregular* and r
 and takes some plain files for archives.
 """
 
+import logging
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -29,11 +30,15 @@ from subtrail.sources import files
 from subtrail.sources.files import ANY_AGE, STRICT
 from subtrail.sources.task_files import read_file_lines
 
+log = logging.getLogger(__name__)
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The extensions for which Spark's scan chooses a decoder, in either case.
 _SPARK_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
+_MAX_NAMED_FILES = 20
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _GLOB_SYMBOL = r"[*?\[\]{}\\]"
 _UNESCAPED_GLOB_START = r"(?<!\\)[*?\[{]"
@@ -79,6 +84,7 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
 
     A delivery takes at most ``max_files`` files. One whose name ends in ``._COPYING_`` has not
     landed yet: Hadoop renames it when it is complete, and reading it now would count it twice.
+    Such files are named in a warning when the stream starts.
     """
     (group,) = _group_inputs(spark, [landing])
     return group.stream(ANY_AGE | ({"maxFilesPerTrigger": max_files} if max_files else {}))
@@ -155,10 +161,8 @@ class _Inputs:
     def read(self, origin: list[str]) -> DataFrame:
         """The lines, after those of ``file_path`` and ``split_start`` that ``origin`` names."""
         scan = self._load(self._spark.read, "text", "value string")
-        unlisted = files.unlisted_files(scan, self._paths, self._recursive).withColumns(
-            {"file_path": _after(self._parent, "path"), "split_start": F.lit(0)}
-        )
-        listings = [] if unlisted.isEmpty() else [unlisted.where(~_has_hidden(F.col("file_path")))]
+        unlisted = self._unlisted_files(scan)
+        listings = [] if unlisted.isEmpty() else [unlisted]
         # A filter on the path drops files before they are opened, but it also runs for every
         # line. So the filters are added only if there are files for them to drop.
         uris = files.scanned_uris(scan)
@@ -171,6 +175,9 @@ class _Inputs:
         return reduce(DataFrame.union, unpacked, self._lines(scan, origin))
 
     def stream(self, options: dict[str, str | int]) -> DataFrame:
+        unlisted = self._unlisted_files(self._load(self._spark.read, "text", "value string"))
+        for row in unlisted.take(_MAX_NAMED_FILES):
+            log.warning("%s is left out until it has its final name", row.path)
         scan = self._load(self._spark.readStream.options(**options), "text", "value string")
         regular = self._visible(scan).where(~_is_irregular("_metadata.file_path"))
         irregular = self._irregular_files(self._spark.readStream.options(**options))
@@ -182,6 +189,11 @@ class _Inputs:
         path = self._paths if len(self._paths) > 1 else self._paths[0]
         return reader.load(path, kind, schema, **STRICT, recursiveFileLookup=self._recursive)
 
+    def _unlisted_files(self, scan: DataFrame) -> DataFrame:
+        origin = {"file_path": _after(self._parent, "path"), "split_start": F.lit(0)}
+        unlisted = files.unlisted_files(scan, self._paths, self._recursive).withColumns(origin)
+        return unlisted.where(~_has_hidden(F.col("file_path")))
+
     def _irregular_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         listing = self._visible(self._load(reader, "binaryFile", _LISTING_SCHEMA))
         return listing.where(_is_irregular("_metadata.file_path")).withColumns(self._origin())

@@ -17,7 +17,14 @@ from subtrail.sources import files, task_files
 from subtrail.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from subtrail.sources.store import Store
 from subtrail.sources.task_files import write_files
-from subtrail.sources.text import read_filed_lines, read_lines, split_inputs, write_lines
+from subtrail.sources.text import (
+    read_filed_lines,
+    read_lines,
+    split_inputs,
+    stream_lines,
+    write_lines,
+)
+from subtrail.streaming.counts import read_current_counts, start_day_counts
 from tests.helpers import (
     assert_rows,
     final_plan,
@@ -145,6 +152,16 @@ def test_a_stream_reads_files_by_the_same_rule(spark, tmp_path):
     assert_rows(counts, [("mon", len(NAMED)), ("tue", len(NAMED))])
 
 
+def test_a_stream_names_a_copy_in_progress_and_counts_it_once(spark, tmp_path, caplog):
+    landing, out = tmp_path / "landing", f"{tmp_path}/out"
+    write_file(landing / "a._COPYING_", TWO_DAYS)
+    start_day_counts(stream_lines(spark, str(landing)), out).awaitTermination()
+    assert "a._COPYING_ is left out" in caplog.text
+    (landing / "a._COPYING_").rename(landing / "a")
+    start_day_counts(stream_lines(spark, str(landing)), out).awaitTermination()
+    assert_rows(read_current_counts(spark, out), [("mon", 1), ("tue", 1)])
+
+
 def test_a_long_archive_is_read_whole_in_small_chunks(spark, tmp_path, monkeypatch):
     text = bytes(random.Random(1).choices(b"abcdefgh\r\n", k=250_000))
     write_file(tmp_path / "run=1/a.bz2", bz2.compress(text, 1))
