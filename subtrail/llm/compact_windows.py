@@ -26,6 +26,16 @@ class Windows(NamedTuple):
     value: np.ndarray
 
 
+class PairedWindows(NamedTuple):
+    """Like ``Windows``, for a ``value`` made of two min-hashes."""
+
+    first: np.ndarray
+    stop: np.ndarray
+    one_centre: np.ndarray
+    other_centre: np.ndarray
+    value: np.ndarray
+
+
 def compact_windows(tokens: np.ndarray, offsets: np.ndarray, width: int, seed: int) -> Windows:
     """The windows of all passages of ``width`` tokens, under the hash function ``seed``.
 
@@ -39,14 +49,15 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, width: int, seed: i
     return Windows(first, stop, leftmost, hashes[leftmost])
 
 
-def intersect(one: Windows, other: Windows, cuts: np.ndarray) -> Windows:
+def intersect(one: Windows, other: Windows, cuts: np.ndarray) -> PairedWindows:
     """The windows of passages that share both min-hashes. New ones also begin at ``cuts``."""
     first = np.sort(np.concatenate([one.first, other.first, cuts]))
     first = first[arrays.runs(first)[:-1]]
     a, b = arrays.locate(one.first, first), arrays.locate(other.first, first)
     stop = one.stop[a]
     stop[:-1] = np.minimum(stop[:-1], first[1:])
-    return Windows(first, stop, one.centre[a], arrays.mix(arrays.mix(one.value[a]) + other.value[b]))
+    value = arrays.mix(arrays.mix(one.value[a]) + other.value[b])
+    return PairedWindows(first, stop, one.centre[a], other.centre[b], value)
 
 
 def _wide_nodes(

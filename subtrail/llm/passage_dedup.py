@@ -6,7 +6,8 @@ square of a text.
 
 1. Pairs of min-hashes are tallied over the corpus. A tile that shares one with an earlier
    document asks about the first tile that has it. So a passage of a million documents makes a
-   million comparisons, never all pairs.
+   million comparisons, never all pairs. That first tile may hold only a part of the passage, so
+   min-hashes over whole passages are tallied too, which only an exact copy can share.
 2. For each asking tile and its source, the compact windows of all hash functions are joined on
    their values. Passages that enough of the joined intervals cover are candidates.
 3. Each candidate is verified against the passage of the source that the join lines it up with.
@@ -18,13 +19,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.llm import arrays
 from subtrail.llm.arrays import Texts
 from subtrail.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, SharedKeys
-from subtrail.llm.compact_windows import Windows, compact_windows, intersect
+from subtrail.llm.compact_windows import PairedWindows, Windows, compact_windows, intersect
 from subtrail.llm.words import Words
 
 _TILE_PASSAGES = 1024
@@ -47,7 +49,8 @@ class PassageRule(NamedTuple):
     Their sets of shingles must have a Jaccard ``similarity`` of at least this, and the passage
     must begin and end with shingles that the source has. ``min_collisions`` of the ``hashes``
     functions must agree before that is checked. With the defaults, a lone passage right at the
-    threshold is a candidate 997 times in 1,000, and an exact copy always.
+    threshold is a candidate 997 times in 1,000, and an exact copy always. Still earlier documents
+    with large parts of a passage can hide its source, but never that of 95 words copied exactly.
     """
 
     words: int = 50
@@ -72,9 +75,9 @@ def remove_repeated_passages(
     """Remove the passages that a document with a smaller id holds too, exactly or nearly.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, the removed ``spans`` as
-    UTF-8 byte offsets with the end excluded, and the ``source_ids`` of the documents that they were
-    verified against. Passages are judged on the input. A source that many documents ask about is
-    repeated for every ``docs_per_salt`` of them, which spreads them over tasks.
+    UTF-8 byte offsets with the end excluded, and ``source_ids``: for each span, the earliest
+    document that it was verified against. Passages are judged on the input. A source that many
+    documents ask about is repeated for every ``docs_per_salt`` of them, to spread them over tasks.
 
     A null text comes back empty, and texts of any length are searched whole. Repeats inside one
     document stay, and so do repeats between rows with the same id. A row without an id neither
@@ -114,21 +117,37 @@ class _Tokens(NamedTuple):
         return cls(words.shingles(size)[firsts], offsets, words.starts[firsts], ends)
 
     def windows(self, rule: PassageRule) -> list[Windows]:
-        return [compact_windows(self.hashes, self.offsets, rule.width, n) for n in range(rule.hashes)]
-
-    def apart(self) -> Self:
-        """The same tokens, changed so that only texts of the same number can share one."""
-        numbers = arrays.owners(self.offsets).view(np.uint64)
-        return self._replace(hashes=self.hashes + numbers * arrays.GOLDEN)
+        return [
+            compact_windows(self.hashes, self.offsets, rule.width, n) for n in range(rule.hashes)
+        ]
+
+    def passages(self, width: int) -> Self:
+        """For each token, a hash of the ``width`` tokens from it on, or of all that are left."""
+        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes)])
+        text_ends = np.repeat(self.offsets[1:], np.diff(self.offsets))
+        ends = np.minimum(np.arange(len(self.hashes)) + width, text_ends)
+        return self._replace(hashes=totals[ends] - totals[:-1])
+
+    def are_in(self, others: Self) -> np.ndarray:
+        """For each token, whether the other text of the same number has it too."""
+        own, theirs = (
+            pa.array(each.hashes + arrays.owners(each.offsets).view(np.uint64) * arrays.GOLDEN)
+            for each in (self, others)
+        )
+        return pc.is_in(own, theirs).to_numpy(zero_copy_only=False)
 
 
 class _Bands(NamedTuple):
-    """The windows of all pairs of hash functions, for a portion of a block's texts."""
+    """The windows of a portion of a block's texts.
+
+    The first ``paired`` are those of pairs of hash functions, and the rest of whole passages.
+    """
 
     texts: Texts
     first_row: int
     tokens: _Tokens
-    windows: Windows
+    windows: PairedWindows
+    paired: int
     rows: np.ndarray
     tiles: np.ndarray
 
@@ -141,11 +160,13 @@ def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
         counts = -(-passages // _TILE_PASSAGES)
         cuts = np.repeat(tokens.offsets[:-1], counts) + arrays.ranges(0, counts) * _TILE_PASSAGES
         single = tokens.windows(rule)
-        paired = (intersect(one, other, cuts) for one, other in zip(single[::2], single[1::2]))
-        windows = Windows(*map(np.concatenate, zip(*paired)))
+        whole = compact_windows(tokens.passages(rule.width).hashes, tokens.offsets, rule.width, 0)
+        pairs = [intersect(*two, cuts) for two in [*zip(single[::2], single[1::2]), (whole, whole)]]
+        windows = PairedWindows(*map(np.concatenate, zip(*pairs)))
+        paired = len(windows.first) - len(pairs[-1].first)
         rows = arrays.locate(tokens.offsets, windows.first)
         tiles = (windows.first - tokens.offsets[rows]) // _TILE_PASSAGES
-        yield _Bands(portion, first_row, tokens, windows, rows, tiles)
+        yield _Bands(portion, first_row, tokens, windows, paired, rows, tiles)
         first_row += len(portion.lengths)
 
 
@@ -164,7 +185,7 @@ def _cut_excerpts(
     """The parts of a block's tiles that ask about a source, and the tiles that are asked about."""
     doc_ids, texts = block.identified()
     tables = (
-        _excerpts_of(bands, doc_ids[bands.first_row :], shared, rule.width, docs_per_salt)
+        _excerpts_of(bands, doc_ids[bands.first_row :], shared, rule, docs_per_salt)
         for bands in _find_bands(texts, rule)
     )
     table = pa.concat_tables(tables)
@@ -172,9 +193,14 @@ def _cut_excerpts(
 
 
 def _excerpts_of(
-    bands: _Bands, doc_ids: np.ndarray, shared: SharedKeys, width: int, docs_per_salt: int
+    bands: _Bands, doc_ids: np.ndarray, shared: SharedKeys, rule: PassageRule, docs_per_salt: int
 ) -> pa.Table:
     found, tally = shared.look_up(bands.windows.value)
+    is_source = tally.first_doc == doc_ids[bands.rows[found]]
+    telling = found >= bands.paired
+    telling[~telling] = _is_telling(bands, found[~telling], tally.first_doc[~telling], rule)
+    needed = np.where(is_source, tally.first_place == bands.tiles[found], telling)
+    found, tally = found[needed], tally.take(needed)
     links = np.stack([bands.rows[found], bands.tiles[found], tally.first_doc, tally.first_place])
     order = np.lexsort(links)
     heads = arrays.runs(*links[:, order])[:-1]
@@ -185,8 +211,8 @@ def _excerpts_of(
 
     # Room on both sides lets passages be compared that only overlap those with a shared band.
     tokens = bands.tokens
-    starts = tokens.starts[np.maximum(first - width, tokens.offsets[rows])]
-    ends = tokens.ends[np.minimum(stop + 2 * width, tokens.offsets[rows + 1]) - 1]
+    starts = tokens.starts[np.maximum(first - rule.width, tokens.offsets[rows])]
+    ends = tokens.ends[np.minimum(stop + 2 * rule.width, tokens.offsets[rows + 1]) - 1]
 
     # A source has seen the counts of all that ask about it, so it offers every salt they can pick.
     asks = doc_ids[rows] != source_ids
@@ -202,12 +228,35 @@ def _excerpts_of(
             "excerpt": bands.texts.excerpts(starts, ends),
         }
     )
-    copies[~asks & (links[1, order[heads]] != source_tiles)] = 0
     repeated = table.take(arrays.owners(arrays.offsets_of(copies)))
     return repeated.append_column("salt", [arrays.ranges(first_salts, copies)])
 
 
-def _compare_pairs(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _is_telling(
+    bands: _Bands, found: np.ndarray, source_ids: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Which shared windows are worth asking about.
+
+    A passage whose bands all name one source is *settled*. A window that only overlaps settled
+    passages, and takes both its min-hashes from them, says nothing that they do not.
+    """
+    windows = PairedWindows(*(column[found] for column in bands.windows))
+    size, lengths = len(bands.tokens.hashes), windows.stop - windows.first
+    tags, changes = arrays.mix(source_ids) | 1, np.zeros(size + 1, np.uint64)
+    np.add.at(changes, windows.first, tags)
+    np.subtract.at(changes, windows.stop, tags)
+    passages = arrays.ranges(windows.first, lengths)
+    settled = np.cumsum(changes)[passages] == np.repeat(tags * (rule.hashes // 2), lengths)
+    holds_settled = np.logical_or.reduceat(settled, arrays.offsets_of(lengths)[:-1])
+    reach = np.zeros(size, np.int64)
+    reach[passages[settled]] = passages[settled] + rule.width
+    explained = np.maximum.accumulate(reach) > np.arange(size)
+    return holds_settled | ~explained[windows.one_centre] | ~explained[windows.other_centre]
+
+
+def _compare_pairs(
+    batches: Iterator[pa.RecordBatch], rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = Texts.of(batch["excerpt"]).lengths + Texts.of(batch["source"]).lengths
         for part in arrays.weighted_slices(sizes, 2 * _PORTION_BYTES):
@@ -246,7 +295,9 @@ def _join_windows(
     for own, other in zip(asking.windows(rule), source.windows(rule)):
         other_keys, own_keys = keys_of(other, source), keys_of(own, asking)
         order = np.argsort(other_keys)
-        low, high = (np.searchsorted(other_keys[order], own_keys, side) for side in ("left", "right"))
+        low, high = (
+            np.searchsorted(other_keys[order], own_keys, side) for side in ("left", "right")
+        )
         edges[own.first[low < high]] += 1
         edges[own.stop[low < high]] -= 1
         a, b = np.repeat(np.arange(len(low)), high - low), order[arrays.ranges(low, high - low)]
@@ -256,32 +307,30 @@ def _join_windows(
     enough = np.cumsum(edges)[passages] >= rule.min_collisions
     passages, partners = passages[enough], (passages + np.repeat(shifts, stop - first))[enough]
     pairs = arrays.locate(asking.offsets, passages)
-    return passages, np.clip(partners, source.offsets[pairs], source.offsets[pairs + 1] - rule.width)
+    return passages, np.clip(
+        partners, source.offsets[pairs], source.offsets[pairs + 1] - rule.width
+    )
 
 
 def _verify(
     asking: _Tokens, source: _Tokens, passages: np.ndarray, partners: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """Those of the passages that are copies of their partners by the rule."""
-    in_source = np.zeros(len(asking.hashes), bool)
-    in_source[arrays.find(np.sort(source.apart().hashes), asking.apart().hashes)[0]] = True
-    framed = in_source[passages] & in_source[passages + rule.width - 1]
-    passages, partners = passages[framed], partners[framed]
+    """Those of the candidate passages that are copies by the rule."""
+    # In text that repeats itself the join lines passages up ambiguously, so those with the very
+    # same shingles are sought all over the source.
     is_copy = np.zeros(len(asking.hashes), bool)
+    is_copy[passages] = asking.passages(rule.width).are_in(source.passages(rule.width))[passages]
+
+    in_source = asking.are_in(source)
+    is_open = ~is_copy[passages] & in_source[passages] & in_source[passages + rule.width - 1]
+    passages, partners, steps = passages[is_open], partners[is_open], np.arange(rule.width)
     for at in range(0, len(passages), _VERIFIED_AT_ONCE):
-        own, other = (
-            np.lib.stride_tricks.sliding_window_view(tokens.hashes, rule.width)[starts]
-            for tokens, starts in (
-                (asking, passages[at : at + _VERIFIED_AT_ONCE]),
-                (source, partners[at : at + _VERIFIED_AT_ONCE]),
-            )
-        )
-        similar = (own == other).all(axis=1)
-        own, other = own[~similar], other[~similar]
+        part = slice(at, at + _VERIFIED_AT_ONCE)
+        own = asking.hashes[passages[part, None] + steps]
+        other = source.hashes[partners[part, None] + steps]
         union = _count_distinct(np.hstack([own, other]))
         common = _count_distinct(own) + _count_distinct(other) - union
-        similar[~similar] = common / union >= rule.similarity
-        is_copy[passages[at : at + _VERIFIED_AT_ONCE][similar]] = True
+        is_copy[passages[part][common / union >= rule.similarity]] = True
     return np.flatnonzero(is_copy)
 
 
@@ -292,7 +341,11 @@ def _count_distinct(rows: np.ndarray) -> np.ndarray:
 
 def _remove_spans(block: Block, spans: pa.Table) -> pa.Table:
     removed, kept = block.cut(spans)
-    rows, sources = np.unique(np.stack([spans["row"], spans["source_id"]]), axis=1)
+    offsets, rows = block.texts.offsets, removed.value_parent_indices().to_numpy()
+    run_starts = offsets[rows] + removed.values.field("start").to_numpy()
+    runs = arrays.locate(run_starts, offsets[spans["row"].to_numpy()] + spans["start"].to_numpy())
+    sources = np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(sources, runs, spans["source_id"].to_numpy())
     return pa.table(
         {
             "doc_id": block.doc_ids,

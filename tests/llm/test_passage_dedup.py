@@ -76,6 +76,13 @@ def test_a_passage_of_most_documents_is_salted_and_kept_once(spark):
     assert_rows(result.select("doc_id", "text", "source_ids"), [(*rows[0], ()), *expected])
 
 
+def test_earlier_holders_of_parts_do_not_hide_a_long_exact_copy(spark):
+    line = f"{prose(1, 9)} "
+    rows = [(n, f"{prose(100 + n, 50)} {line * 4}{prose(300 + n, 50)}") for n in range(150)]
+    result = remove_repeated_passages(documents(spark, [*rows, (200, line * 12), (201, line * 12)]))
+    assert_rows(result.where("size(spans) > 0").select("doc_id", "text"), [(201, " ")])
+
+
 def test_odd_rows(spark):
     text, long, own = prose(1, 80), prose(2, 120_000), prose(3, 60)
     shouted = text.encode().upper().decode().replace(" ", ", ")
@@ -91,6 +98,8 @@ def test_odd_rows(spark):
         (7, f"{own} {own}", f"{own} {own}"),
         (8, "la " * 5000, "la " * 5000),
         (9, "la " * 3000, " "),
+        (10, "do re " * 40 + prose(4, 60), "do re " * 40 + prose(4, 60)),
+        (11, "re do " * 400, " "),
     ]
     result = remove_repeated_passages(documents(spark, [case[:2] for case in cases]))
     assert_rows(result.select("doc_id", "text"), [case[::2] for case in cases])
