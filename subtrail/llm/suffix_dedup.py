@@ -7,7 +7,7 @@ meet in the same shard:
 1. Each window picks an *anchor*, a part of itself that depends on its bytes alone. Neighbouring
    windows mostly pick the same one. A window whose anchor no other document has cannot repeat.
 2. All other windows are routed by what is known of their anchor, and runs of them travel as
-   *fragments* of text. Equal fragments are combined before and after the shuffle.
+   *fragments* of text. Of equal fragments only the first document's keeps its bytes.
 3. Each shard sorts the suffixes of its fragments by external induced sorting. Suffixes that share
    a window are then adjacent, and all but those of the first document are marked.
 """
@@ -20,24 +20,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from subtrail.llm import arrays
 from subtrail.llm.arrays import Texts
 from subtrail.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, SharedKeys
 from subtrail.llm.induced_sort import MAX_COMMON, sort_suffixes
 from subtrail.llm.spill import GrowingArray, Workspace
+from subtrail.settings import shuffle_partitions
 
 # Anchors with up to this many occurrences follow the first document that has them, so a passage
-# and its few copies travel in one piece. More frequent ones are spread by their own hash.
+# and its few copies travel in one piece. More frequent ones are also spread by their count.
 _FEW_OCCURRENCES = 16
 
+# Shards are small while that takes few tasks. Beyond that they grow, and are sorted on disk.
 _BLOCKS_PER_SHARD = 2
+_MAX_SHARDS_PER_PARTITION = 4
+
 _WINDOWS_AT_ONCE = 1 << 16
 _NO_DOC = np.iinfo(np.int64).max
 
 _SPAN = "block long, row long, start long, end long"
-_FRAGMENT = f"{_SPAN}, doc_id long, route long, fragment binary"
+_FRAGMENT = f"{_SPAN}, doc_id long, route long, is_hot boolean, fragment binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 # Where a fragment lies in its document, and at which offset its bytes lie in the shard.
@@ -72,8 +77,11 @@ def remove_repeated_strings(
         partial(_cut_fragments, width=min_bytes, hot_occurrences=hot_occurrences),
         _FRAGMENT,
     )
+    most_shards = _MAX_SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    shards = min(math.ceil(corpus.blocks / _BLOCKS_PER_SHARD), most_shards)
     spans = (
-        fragments.repartition(math.ceil(corpus.blocks / _BLOCKS_PER_SHARD), "route")
+        _spread_distinct(fragments, min_bytes)
+        .repartition(shards, "route")
         .sortWithinPartitions("fragment", "doc_id")
         .mapInArrow(partial(_search_shard, width=min_bytes, space=Workspace(memory_bytes)), _SPAN)
     )
@@ -81,69 +89,75 @@ def remove_repeated_strings(
 
 
 class _Anchors(NamedTuple):
-    """The windows that start from ``first`` up to ``stop`` have an anchor with hash ``key``."""
+    """The windows from ``first`` up to ``stop`` share the anchor from ``start`` to ``end``."""
 
     first: np.ndarray
     stop: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
     key: np.ndarray
 
 
 def _find_anchors(texts: Texts, width: int) -> _Anchors:
-    """A window's anchor is the three fifths of it whose first bytes have the least hash."""
-    length = math.ceil(width * 3 / 5)
-    choices = width - length + 1
-    grams = arrays.octets(np.pad(texts.data, (0, choices + 7)))
-    scramble = arrays.GOLDEN << 8 * max(0, 8 - length)
+    """Pick anchors by mod-sampling (Groot Koerkamp and Pibiri, WABI 2024).
+
+    The place of a window's least 8-byte hash, modulo the number of choices, is that of its anchor.
+    """
+    choices = max(1, (width - 7) // 2)
+    length = width - choices + 1
+    grams = arrays.octets(np.pad(texts.data, (0, 2 * choices + 7)))
     fits = arrays.window_fits(texts.offsets, width)
     found = [np.zeros((3, 0), np.int64)]
     for at in range(0, len(fits), _WINDOWS_AT_ONCE):
         fitting = fits[at : at + _WINDOWS_AT_ONCE]
-        hashes = grams[at : at + len(fitting) + choices - 1] * scramble
-        picks = np.where(fitting, arrays.sliding_argmin(hashes, choices), -1)
+        hashes = grams[at : at + len(fitting) + 2 * choices - 1] * arrays.GOLDEN
+        least = arrays.sliding_argmin(hashes, 2 * choices)
+        least -= choices * (least >= np.arange(choices, choices + len(least)))
+        picks = np.where(fitting, least, -1)
         edges = arrays.runs(picks)
         real = np.flatnonzero(fitting[edges[:-1]])
         found.append(at + np.stack([edges[real], edges[real + 1], picks[edges[real]]]))
-    first, stop, position = np.concatenate(found, axis=1)
-    return _Anchors(first, stop, arrays.hash_spans(texts.data, position, length))
+    first, stop, start = np.concatenate(found, axis=1)
+    keys = arrays.hash_spans(texts.data, start, length)
+    return _Anchors(first, stop, start, start + length, keys)
 
 
 def _anchor_occurrences(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     doc_ids, texts = block.identified()
-    first, _, keys = _find_anchors(texts, width)
+    first, *_, keys = _find_anchors(texts, width)
     return keys, doc_ids[arrays.locate(texts.offsets, first)], np.zeros(len(keys), np.int32)
 
 
 def _route_windows(
-    texts: Texts, shared: SharedKeys, width: int, hot_occurrences: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Routes, starts and ends of fragments that hold every window with a shared anchor."""
+    texts: Texts, shared: SharedKeys, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end, route and anchor count of fragments with all windows of shared anchors."""
     anchors = _find_anchors(texts, width)
     found, tally = shared.look_up(anchors.key)
-    first, stop, key = (column[found] for column in anchors)
-    hot = tally.occurrences > hot_occurrences
-    few = (tally.occurrences <= _FEW_OCCURRENCES) & ~hot
-    many = ~few & ~hot
-
-    # A byte of room between the documents keeps their fragments apart while they are merged.
-    room = arrays.locate(texts.offsets, first[few])
-    routes, starts, ends = arrays.merge_spans(
-        tally.first_doc[few], first[few] + room, stop[few] + width - 1 + room
-    )
-    room = arrays.locate(texts.offsets + np.arange(len(texts.offsets)), starts)
-    yield routes, starts - room, ends - room
-
-    yield key[many].view(np.int64), first[many], stop[many] + width - 1
-
-    windows = arrays.ranges(first[hot], stop[hot] - first[hot])
-    for part in np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1):
-        yield arrays.hash_spans(texts.data, part, width).view(np.int64), part, part + width
+    anchors = _Anchors(*(column[found] for column in anchors))
+    counts = np.maximum(tally.occurrences, _FEW_OCCURRENCES)
+    routes = arrays.mix(tally.first_doc).view(np.int64) + counts
+    rows = arrays.locate(texts.offsets, anchors.first)
+    runs = arrays.runs(routes, rows, found - np.arange(len(found)))
+    heads, tails = runs[:-1], runs[1:] - 1
+    start, end = anchors.first[heads], anchors.stop[tails] + width - 1
+
+    # What the anchors of a frequent passage cover is the same in all its copies. Cut off from the
+    # windows that reach beyond it on either side, it is one fragment however often it occurs.
+    has_core = (counts[heads] > _FEW_OCCURRENCES) & (end - start >= 3 * width)
+    core_start = np.where(has_core, anchors.start[heads], start)
+    core_end = np.where(has_core, anchors.end[tails], end)
+    starts = np.concatenate([start, core_start, core_end - width + 1])
+    ends = np.concatenate([core_start + width - 1, core_end, end])
+    real = ends - starts >= width
+    sources = np.tile(heads, 3)[real]
+    return starts[real], ends[real], routes[sources], counts[sources]
 
 
 def _cut_fragments(block: Block, shared: SharedKeys, width: int, hot_occurrences: int) -> pa.Table:
     """A block's fragments. Those equal to one of an earlier document in it go without bytes."""
     doc_ids, texts = block.identified()
-    routed = _route_windows(texts, shared, width, hot_occurrences)
-    routes, starts, ends = map(np.concatenate, zip(*routed))
+    starts, ends, routes, counts = _route_windows(texts, shared, width)
     fragments = texts.excerpts(starts, ends)
     rows = arrays.locate(texts.offsets, starts)
     starts, ends = starts - texts.offsets[rows], ends - texts.offsets[rows]
@@ -164,11 +178,36 @@ def _cut_fragments(block: Block, shared: SharedKeys, width: int, hot_occurrences
             "end": np.concatenate([ends[own], copy_ends]),
             "doc_id": doc_ids[rows],
             "route": np.concatenate([routes[own], doc_ids[copy_rows]]),
+            "is_hot": np.pad(counts[own] > hot_occurrences, (0, len(copy_rows))),
             "fragment": pa.concat_arrays([fragments.filter(own), no_bytes]),
         }
     )
 
 
+def _spread_distinct(fragments: DataFrame, width: int) -> DataFrame:
+    """Take the bytes from later copies of a fragment, and route hot windows by their own hash."""
+    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("route", "fragment"))
+    distinct = fragments.withColumns(
+        {
+            "fragment": F.when(is_first, F.col("fragment")),
+            "route": F.when(is_first, F.col("route")).otherwise(F.col("doc_id")),
+            "is_hot": is_first & F.col("is_hot"),
+        }
+    )
+    whole = (F.col("end") - F.col("start")).cast("int")
+    size = F.when(F.col("is_hot"), width).otherwise(whole)
+    piece = F.substring("fragment", F.col("skipped") + 1, size)
+    pieces = distinct.withColumn("skipped", F.explode(F.sequence(F.lit(0), whole - size)))
+    return pieces.withColumns(
+        {
+            "start": F.col("start") + F.col("skipped"),
+            "end": F.col("start") + F.col("skipped") + size,
+            "route": F.when(F.col("is_hot"), F.xxhash64(piece)).otherwise(F.col("route")),
+            "fragment": piece,
+        }
+    )
+
+
 class _Shard:
     """The distinct fragments of one shard as one text, and the places that they came from."""
 
@@ -195,7 +234,9 @@ class _Shard:
 
         new = Texts.of(fragments.filter(is_new))
         docs = np.repeat(places["doc_id"][is_new], new.lengths)
-        self._first_docs.append(np.where(arrays.window_fits(new.offsets, self._width), docs, _NO_DOC))
+        self._first_docs.append(
+            np.where(arrays.window_fits(new.offsets, self._width), docs, _NO_DOC)
+        )
         self._text.append(new.data)
 
     def repeated_spans(self) -> Iterator[pa.RecordBatch]:
@@ -246,7 +287,8 @@ def _search_shard(
     for batch in batches:
         yield batch.filter(batch["fragment"].is_null()).select(["block", "row", "start", "end"])
         rows = batch.drop_null()
-        for part in arrays.weighted_slices(Texts.of(rows["fragment"]).lengths, arrays.PORTION_BYTES):
+        lengths = Texts.of(rows["fragment"]).lengths
+        for part in arrays.weighted_slices(lengths, arrays.PORTION_BYTES):
             shard.add(rows[part])
     yield from shard.repeated_spans()
 
