@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_collections import JavaArray, JavaList, JavaSet
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
@@ -18,6 +19,8 @@ STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # By default a file stream skips files that were last changed a week before its newest one.
 ANY_AGE = {"maxFileAge": "36500d"}
 
+_ITERATORS = "commons.collections4.IteratorUtils"
+
 _own_paths: set[str] = set()
 
 
@@ -85,24 +88,25 @@ def unlisted_files(scan: DataFrame, inputs: Sequence[str], recursive: bool) -> D
     The folders are walked a level at a time, and all lists stay in the JVM.
     """
     spark = scan.sparkSession
-    hadoop, commons = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.commons
-    listed = _as_set(spark, hadoop.util.StringUtils.stringToPath(scan._jdf.inputFiles()))
+    to_paths = _apache(spark, "hadoop.util.StringUtils").stringToPath
+    listed = _as_set(spark, to_paths(scan._jdf.inputFiles()))
+    visible = _apache(spark, "hadoop.fs.GlobFilter")("[!_.]*")
 
     def unlisted(statuses: JavaArray) -> JavaSet:
-        paths = _as_set(spark, hadoop.fs.FileUtil.stat2Paths(statuses))
+        paths = _as_set(spark, _apache(spark, "hadoop.fs.FileUtil").stat2Paths(statuses))
         paths.removeAll(listed)
         return paths
 
-    found = spark._jvm.java.util.HashSet()
+    found = getattr(spark._jvm, "java.util.HashSet")()
     for path in inputs:
         system, location = _resolve(spark, path)
         found.addAll(unlisted(system.globStatus(location)))
     # A file lists as itself, so the set stops changing once it holds no folder.
     while True:
-        parents = commons.collections4.IteratorUtils.toArray(found.iterator(), location.getClass())
-        below = unlisted(system.listStatus(parents, hadoop.fs.GlobFilter("[!_.]*")))
+        parents = _apache(spark, _ITERATORS).toArray(found.iterator(), location.getClass())
+        below = unlisted(system.listStatus(parents, visible))
         if below.equals(found) or not recursive:
-            names = commons.lang3.ArrayUtils.toStringArray(below.toArray())
+            names = _apache(spark, "commons.lang3.ArrayUtils").toStringArray(below.toArray())
             return _as_paths(spark, names).where(r"path RLIKE r'\._COPYING_(/|\z)'")
         found = below
 
@@ -187,21 +191,25 @@ def remove_those_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return foreign
 
 
+def _apache(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _as_list(spark: SparkSession, array: JavaArray) -> JavaList:
-    iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
+    iterators = _apache(spark, _ITERATORS)
     return iterators.toList(iterators.getIterator(array))
 
 
 def _as_set(spark: SparkSession, array: JavaArray) -> JavaSet:
-    return spark._jvm.java.util.HashSet(_as_list(spark, array))
+    return getattr(spark._jvm, "java.util.HashSet")(_as_list(spark, array))
 
 
 def _as_paths(spark: SparkSession, names: JavaArray) -> DataFrame:
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    strings = _apache(spark, "spark.sql.Encoders").STRING()
     table = spark._jsparkSession.createDataset(_as_list(spark, names), strings)
     return DataFrame(table.toDF(), spark).toDF("path")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _apache(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -14,7 +14,7 @@ import logging
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -196,12 +196,13 @@ class _Inputs:
 
     def _irregular_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         listing = self._visible(self._load(reader, "binaryFile", _LISTING_SCHEMA))
-        return listing.where(_is_irregular("_metadata.file_path")).withColumns(self._origin())
+        return listing.where(_is_irregular("_metadata.file_path")).withColumns(self._origin)
 
     def _lines(self, scan: DataFrame, origin: list[str]) -> DataFrame:
         line = evaluated_once(F.make_valid_utf8("value")).alias("line")
-        return scan.select(*(self._origin()[name].alias(name) for name in origin), line)
+        return scan.select(*(self._origin[name].alias(name) for name in origin), line)
 
+    @cached_property
     def _origin(self) -> dict[str, Column]:
         # In a URI a plus sign is itself, but url_decode would read it as a space.
         decoded = F.url_decode(F.replace(self._relative, F.lit("+"), F.lit("%2B")))
@@ -243,6 +244,7 @@ def _after(prefix: str, path: str) -> Column:
     return F.substr(path, F.instr(path, prefix) + len(prefix))
 
 
+@cache
 def _is_irregular(uri: str) -> Column:
     name = F.substring_index(uri, "/", -1)
     extension = F.substring_index(name, ".", -1)
