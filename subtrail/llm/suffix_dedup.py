@@ -135,7 +135,8 @@ def _route_windows(
     anchors = _find_anchors(texts, width)
     found, tally = shared.look_up(anchors.key)
     anchors = _Anchors(*(column[found] for column in anchors))
-    counts = np.maximum(tally.occurrences, _FEW_OCCURRENCES)
+    # Counts are rounded up to powers of two, so that small differences do not break a run.
+    counts = np.int64(1) << np.frexp(np.maximum(tally.occurrences, _FEW_OCCURRENCES) - 1)[1]
     routes = arrays.mix(tally.first_doc).view(np.int64) + counts
     rows = arrays.locate(texts.offsets, anchors.first)
     runs = arrays.runs(routes, rows, found - np.arange(len(found)))
