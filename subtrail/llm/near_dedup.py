@@ -10,6 +10,8 @@ similarity of their shingle bags reaches the threshold. A class is a connected g
 3. Where the members around a pivot still span several classes, those outside the largest class are
    compared with all others. Many members are cut into a grid of bounded cells for that, and a cell
    returns at most one link per class. So no link is lost, and pairs are never listed.
+4. A large grid first sheds the members that share too little with other classes to link with any
+   of them. That is exact too, and keeps the work on pages of one template linear.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from subtrail.llm import arrays, columns, tasks
 from subtrail.llm.arrays import Texts
 from subtrail.llm.bag_minhash import Bags, signatures
+from subtrail.llm.overlap_filter import GRID, measure_reach, narrow_grids
 from subtrail.operators.components import connected_components
 from subtrail.operators.joins import Lookup, salted_join, sift
 from subtrail.settings import overridden
@@ -32,6 +35,9 @@ from subtrail.sources.scratch import materialize, scratch_path, scratch_scope
 # A side of a grid cell holds about this much text at most.
 _SIDE_BYTES = 1 << 20
 
+# Up to this many rows, repeating a grid's texts moves less data than counting their shingles.
+_FEW_GRID_ROWS = 4
+
 _SHINGLES_AT_ONCE = 4096
 
 # Each step ends in a stored table, after which its shuffle files only take up disk.
@@ -173,12 +179,30 @@ def _links_across_classes(
     members: DataFrame, classes: DataFrame, texts: DataFrame, rule: SimilarityRule, side_docs: int
 ) -> DataFrame:
     """Links between the classes around a pivot that comparing with it left apart."""
-    members = materialize(_with_class(members, classes), "classified")
     weight = F.greatest(F.lit(1 / side_docs), F.col("bytes") / _SIDE_BYTES)
+    members = materialize(_with_class(members, classes).withColumn("weight", weight), "classified")
+    grids = materialize(_size_grids(members), "grids")
+    seats = _seats(members, grids)
+    is_large = F.col("grid_rows") > _FEW_GRID_ROWS
+    if not grids.where(is_large).isEmpty():
+        crowd = materialize(seats.where(is_large), "crowd")
+        docs = crowd.select("doc_id", "class_id").distinct().join(texts, "doc_id")
+        reaches = measure_reach(docs, rule.similarity, rule.shingle_words)
+        seats = seats.where(~is_large).union(narrow_grids(crowd, reaches))
+    cells = seats.join(texts, "doc_id").select(
+        *GRID, "asks", "class_id", "text", F.inline(_cells())
+    )
+    return cells.groupBy(*GRID, "grid_row", "grid_column").applyInArrow(
+        lambda cell: _compare_cell(cell, rule), "class_id long, root long"
+    )
+
+
+def _size_grids(members: DataFrame) -> DataFrame:
+    """For each pivot with several classes around it: the largest, and the size of the grid."""
     per_class = members.groupBy("pivot", "class_id").agg(
-        F.count("*").alias("docs"), F.sum(weight).alias("weight")
+        F.count("*").alias("docs"), F.sum("weight").alias("weight")
     )
-    grids = (
+    return (
         per_class.groupBy("pivot")
         .agg(
             F.max(F.struct("docs", "class_id", "weight")).alias("main"),
@@ -193,17 +217,18 @@ def _links_across_classes(
             F.ceil("weight").alias("grid_columns"),
         )
     )
-    placed = salted_join(
-        members, materialize(grids, "grids"), ["pivot"], spread=F.col("doc_id"), size="docs"
-    )
-    cells = placed.join(texts, "doc_id").select("pivot", "class_id", "text", F.inline(_cells()))
-    return cells.groupBy("pivot", "grid_row", "grid_column").applyInArrow(
-        lambda cell: _compare_cell(cell, rule), "class_id long, root long"
-    )
+
+
+def _seats(members: DataFrame, grids: DataFrame) -> DataFrame:
+    """Every member of a grid is asked, and those outside its main class also ask."""
+    placed = salted_join(members, grids, ["pivot"], spread=F.col("doc_id"), size="docs")
+    sides = F.array_distinct(F.array(F.lit(False), F.col("class_id") != F.col("main_class")))
+    seats = placed.withColumn("asks", F.explode(sides)).withColumn("quarter", F.lit(0))
+    return seats.drop("bytes", "docs", "main_class")
 
 
 def _cells() -> Column:
-    """A member fills one column of its pivot's grid, and outside the main class a row too."""
+    """A seat that asks fills one row of its grid, and any other one column."""
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
@@ -211,14 +236,12 @@ def _cells() -> Column:
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
-    def cell(row: Column, column: Column, asks: bool) -> Column:
-        return F.struct(
-            row.alias("grid_row"), column.alias("grid_column"), F.lit(asks).alias("asks")
-        )
+    def cell(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("grid_row"), column.alias("grid_column"))
 
-    column = F.transform(every("grid_rows"), lambda row: cell(row, own("grid_columns"), False))
-    row = F.transform(every("grid_columns"), lambda column: cell(own("grid_rows"), column, True))
-    return F.when(F.col("class_id") == F.col("main_class"), column).otherwise(F.concat(column, row))
+    row = F.transform(every("grid_columns"), lambda column: cell(own("grid_rows"), column))
+    column = F.transform(every("grid_rows"), lambda row: cell(row, own("grid_columns")))
+    return F.when(F.col("asks"), row).otherwise(column)
 
 
 def _compare_cell(cell: pa.Table, rule: SimilarityRule) -> pa.Table:

@@ -10,8 +10,9 @@ import pytest
 from subtrail.llm import arrays, near_dedup
 from subtrail.llm.bag_minhash import Bags, signatures
 from subtrail.llm.near_dedup import SimilarityRule, drop_near_duplicates, near_duplicate_classes
+from subtrail.llm.overlap_filter import measure_reach
 from subtrail.llm.queries import near_duplicates
-from tests.helpers import assert_rows, table_rows
+from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import documents, prose, shingles_of, with_edits, words_of
 
 
@@ -91,7 +92,8 @@ def test_odd_rows_weights_and_the_threshold(spark):
     assert_rows(kept.select("doc_id"), [(None,), *{(first,) for _, first in expected}])
 
 
-def test_a_hot_group_loses_no_link_that_bypasses_its_pivot(spark, as_if_large):
+@pytest.mark.parametrize("side_docs", [6, 32])
+def test_a_hot_group_loses_no_link_that_bypasses_its_pivot(spark, as_if_large, side_docs):
     rng = random.Random(1)
     base = prose(1, 150)
     rows = [(n, with_edits(base, *rng.sample(range(150), 6))) for n in range(40)]
@@ -100,7 +102,7 @@ def test_a_hot_group_loses_no_link_that_bypasses_its_pivot(spark, as_if_large):
     # With bands of one component nearly all of the group meets in every bucket.
     rule = SimilarityRule(bands=8, band_size=1)
     assert_rows(
-        near_duplicate_classes(documents(spark, rows), rule, side_docs=16), brute_force(rows)
+        near_duplicate_classes(documents(spark, rows), rule, side_docs=side_docs), brute_force(rows)
     )
 
 
@@ -112,6 +114,22 @@ def test_copies_that_only_their_original_links_need_no_grid(spark, monkeypatch):
     assert_rows(classes, [(n, 0) for n in range(301)])
 
 
+def test_pages_of_one_template_are_told_apart_without_a_grid(spark, monkeypatch):
+    template = prose(1, 170)
+    rows = [(n, f"{template} {prose(100 + n, 30)}") for n in range(400)]
+    monkeypatch.setattr(near_dedup, "_FEW_GRID_ROWS", 0)
+    monkeypatch.setattr(near_dedup, "_compare_cell", None)
+    assert_rows(near_duplicate_classes(documents(spark, rows)), [(n, n) for n in range(400)])
+
+
+def test_reach_counts_other_classes_only_and_includes_the_threshold(spark):
+    words = prose(4, 104).split()
+    long, short = " ".join(words), " ".join(words[:84])
+    rows = [(1, 1, long), (2, 1, long), (3, 3, short), (4, 4, prose(5, 50)), (5, 5, "")]
+    docs = frame(spark, rows, "doc_id bigint, class_id bigint, text string")
+    assert_rows(measure_reach(docs, 0.8, 5), [(1, 100, 80), (2, 100, 80), (3, 80, 100)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
