@@ -6,11 +6,13 @@ square of a text.
 
 1. Pairs of min-hashes are tallied over the corpus. A tile that shares one with an earlier
    document asks about the first tile that has it. So a passage of a million documents makes a
-   million comparisons, never all pairs. That first tile may hold only a part of the passage, so
-   min-hashes over whole passages are tallied too, which only an exact copy can share.
+   million comparisons, never all pairs.
 2. For each asking tile and its source, the compact windows of all hash functions are joined on
    their values. Passages that enough of the joined intervals cover are candidates.
 3. Each candidate is verified against the passage of the source that the join lines it up with.
+4. A first tile may hold only a part of a passage, and so stand between its true copies. A passage
+   with all its pairs shared is a *suspect*, and all its copies ask the tile that their first pair
+   names. If that tile lacks it, they meet each other by a hash of the whole passage instead.
 """
 
 from collections.abc import Iterator
@@ -33,10 +35,11 @@ _TILE_PASSAGES = 1024
 _VERIFIED_AT_ONCE = 1 << 13
 _PORTION_BYTES = 1 << 19
 
-_SPAN = "block long, row long, start long, end long, source_id long"
+_SPAN = "block long, row long, start long, end long, source_id long, passage long"
 _EXCERPT = (
     "source_id long, source_tile long, salt long, asks boolean,"
-    " block long, row long, start long, excerpt binary"
+    " block long, row long, doc_id long, start long, excerpt binary,"
+    " suspects array<struct<first: long, stop: long>>"
 )
 _RESULT = (
     "doc_id long, text binary, spans array<struct<start: long, end: long>>, source_ids array<long>"
@@ -49,8 +52,8 @@ class PassageRule(NamedTuple):
     Their sets of shingles must have a Jaccard ``similarity`` of at least this, and the passage
     must begin and end with shingles that the source has. ``min_collisions`` of the ``hashes``
     functions must agree before that is checked. With the defaults, a lone passage right at the
-    threshold is a candidate 997 times in 1,000, and an exact copy always. Still earlier documents
-    with large parts of a passage can hide its source, but never that of 95 words copied exactly.
+    threshold is a candidate 997 times in 1,000. Still earlier documents with large parts of a
+    passage can hide the source of a near copy. An exact copy is always found.
     """
 
     words: int = 50
@@ -96,7 +99,7 @@ def remove_repeated_passages(
     source = F.first("excerpt").over(source_first.rowsBetween(Window.unboundedPreceding, 0))
     pairs = excerpts.withColumn("source", source).where("asks")
     spans = pairs.mapInArrow(partial(_compare_pairs, rule=rule), _SPAN)
-    cleaned = corpus.map_with(spans, _remove_spans, _RESULT)
+    cleaned = corpus.map_with(_with_first_holders(spans), _remove_spans, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -140,14 +143,14 @@ class _Tokens(NamedTuple):
 class _Bands(NamedTuple):
     """The windows of a portion of a block's texts.
 
-    The first ``paired`` are those of pairs of hash functions, and the rest of whole passages.
+    A *band* is a pair of hash functions. The first ``leading`` windows are the first band's.
     """
 
     texts: Texts
     first_row: int
     tokens: _Tokens
     windows: PairedWindows
-    paired: int
+    leading: int
     rows: np.ndarray
     tiles: np.ndarray
 
@@ -160,13 +163,11 @@ def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
         counts = -(-passages // _TILE_PASSAGES)
         cuts = np.repeat(tokens.offsets[:-1], counts) + arrays.ranges(0, counts) * _TILE_PASSAGES
         single = tokens.windows(rule)
-        whole = compact_windows(tokens.passages(rule.width).hashes, tokens.offsets, rule.width, 0)
-        pairs = [intersect(*two, cuts) for two in [*zip(single[::2], single[1::2]), (whole, whole)]]
+        pairs = [intersect(*two, cuts) for two in zip(single[::2], single[1::2])]
         windows = PairedWindows(*map(np.concatenate, zip(*pairs)))
-        paired = len(windows.first) - len(pairs[-1].first)
         rows = arrays.locate(tokens.offsets, windows.first)
         tiles = (windows.first - tokens.offsets[rows]) // _TILE_PASSAGES
-        yield _Bands(portion, first_row, tokens, windows, paired, rows, tiles)
+        yield _Bands(portion, first_row, tokens, windows, len(pairs[0].first), rows, tiles)
         first_row += len(portion.lengths)
 
 
@@ -196,26 +197,29 @@ def _excerpts_of(
     bands: _Bands, doc_ids: np.ndarray, shared: SharedKeys, rule: PassageRule, docs_per_salt: int
 ) -> pa.Table:
     found, tally = shared.look_up(bands.windows.value)
+    suspects, holders = _find_suspects(bands, found, rule)
     is_source = tally.first_doc == doc_ids[bands.rows[found]]
-    telling = found >= bands.paired
-    telling[~telling] = _is_telling(bands, found[~telling], tally.first_doc[~telling], rule)
+    telling = _is_telling(bands, found, tally.first_doc, rule)
     needed = np.where(is_source, tally.first_place == bands.tiles[found], telling)
-    found, tally = found[needed], tally.take(needed)
+    needed[holders] = True
+    found, tally, holders = found[needed], tally.take(needed), np.cumsum(needed)[holders] - 1
     links = np.stack([bands.rows[found], bands.tiles[found], tally.first_doc, tally.first_place])
     order = np.lexsort(links)
     heads = arrays.runs(*links[:, order])[:-1]
-    rows, _, source_ids, source_tiles = links[:, order[heads]]
+    rows, tiles, source_ids, source_tiles = links[:, order[heads]]
     first = np.minimum.reduceat(bands.windows.first[found[order]], heads)
     stop = np.maximum.reduceat(bands.windows.stop[found[order]], heads)
     salts = np.maximum.reduceat(tally.docs[order], heads) // docs_per_salt + 1
 
     # Room on both sides lets passages be compared that only overlap those with a shared band.
     tokens = bands.tokens
-    starts = tokens.starts[np.maximum(first - rule.width, tokens.offsets[rows])]
+    first_tokens = np.maximum(first - rule.width, tokens.offsets[rows])
+    starts = tokens.starts[first_tokens]
     ends = tokens.ends[np.minimum(stop + 2 * rule.width, tokens.offsets[rows + 1]) - 1]
+    carriers = arrays.locate(heads, np.argsort(order))[holders]
 
     # A source has seen the counts of all that ask about it, so it offers every salt they can pick.
-    asks = doc_ids[rows] != source_ids
+    asks = (doc_ids[rows] != source_ids) | (tiles != source_tiles)
     copies = np.where(asks, 1, salts)
     first_salts = asks * (arrays.mix(doc_ids[rows]).view(np.int64) % salts)
     table = pa.table(
@@ -224,14 +228,39 @@ def _excerpts_of(
             "source_tile": source_tiles,
             "asks": asks,
             "row": bands.first_row + rows,
+            "doc_id": doc_ids[rows],
             "start": starts - bands.texts.offsets[rows],
             "excerpt": bands.texts.excerpts(starts, ends),
+            "suspects": _as_runs(suspects - first_tokens[carriers], carriers, len(rows)),
         }
     )
     repeated = table.take(arrays.owners(arrays.offsets_of(copies)))
     return repeated.append_column("salt", [arrays.ranges(first_salts, copies)])
 
 
+def _find_suspects(
+    bands: _Bands, found: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that share all their bands, and which of ``found`` is each one's first band."""
+    first, stop = bands.windows.first[found], bands.windows.stop[found]
+    size = len(bands.tokens.hashes) + 1
+    shared_bands = np.cumsum(np.bincount(first, minlength=size) - np.bincount(stop, minlength=size))
+    leading = np.flatnonzero(found < bands.leading)
+    lengths = (stop - first)[leading]
+    passages = arrays.ranges(first[leading], lengths)
+    is_suspect = shared_bands[passages] == rule.hashes // 2
+    return passages[is_suspect], np.repeat(leading, lengths)[is_suspect]
+
+
+def _as_runs(passages: np.ndarray, excerpts: np.ndarray, count: int) -> pa.Array:
+    """For each of ``count`` excerpts, a list of its runs of consecutive passages."""
+    edges = arrays.runs(excerpts, passages - np.arange(len(passages)))
+    excerpts, first, stop = arrays.merge_spans(
+        excerpts[edges[:-1]], passages[edges[:-1]], passages[edges[1:] - 1] + 1
+    )
+    return arrays.to_lists(arrays.to_structs(first=first, stop=stop), excerpts, count)
+
+
 def _is_telling(
     bands: _Bands, found: np.ndarray, source_ids: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
@@ -260,26 +289,51 @@ def _compare_pairs(
     for batch in batches:
         sizes = Texts.of(batch["excerpt"]).lengths + Texts.of(batch["source"]).lengths
         for part in arrays.weighted_slices(sizes, 2 * _PORTION_BYTES):
-            pairs = batch[part]
-            texts = Texts.of(pairs["excerpt"])
-            asking = _Tokens.of(texts, rule.shingle_words)
-            source = _Tokens.of(Texts.of(pairs["source"]), rule.shingle_words)
-            passages = _verify(asking, source, *_join_windows(asking, source, rule), rule)
-            numbers, starts, ends = arrays.merge_spans(
-                arrays.locate(asking.offsets, passages),
-                asking.starts[passages],
-                asking.ends[passages + rule.width - 1],
-            )
-            shift = pairs["start"].to_numpy()[numbers] - texts.offsets[numbers]
-            yield pa.record_batch(
-                {
-                    "block": pairs["block"].take(numbers),
-                    "row": pairs["row"].take(numbers),
-                    "start": starts + shift,
-                    "end": ends + shift,
-                    "source_id": pairs["source_id"].take(numbers),
-                }
-            )
+            yield from _compare_portion(batch[part], rule)
+
+
+def _compare_portion(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The verified spans, then the suspects that their source lacks.
+
+    Only the latter have a ``passage`` hash, and they name their own document as the source.
+    """
+    texts = Texts.of(pairs["excerpt"])
+    asking = _Tokens.of(texts, rule.shingle_words)
+    source = _Tokens.of(Texts.of(pairs["source"]), rule.shingle_words)
+
+    def extents(passages: np.ndarray) -> tuple[np.ndarray, ...]:
+        numbers = arrays.locate(asking.offsets, passages)
+        return numbers, asking.starts[passages], asking.ends[passages + rule.width - 1]
+
+    def spans(places: tuple[np.ndarray, ...], sources: str, hashes: pa.Array) -> pa.RecordBatch:
+        numbers, starts, ends = places
+        shift = pairs["start"].to_numpy()[numbers] - texts.offsets[numbers]
+        return pa.record_batch(
+            {
+                "block": pairs["block"].take(numbers),
+                "row": pairs["row"].take(numbers),
+                "start": starts + shift,
+                "end": ends + shift,
+                "source_id": pairs[sources].take(numbers),
+                "passage": hashes,
+            }
+        )
+
+    # In text that repeats itself the join lines passages up ambiguously, so those with the very
+    # same shingles are sought all over the source.
+    whole = asking.passages(rule.width)
+    is_exact = whole.are_in(source.passages(rule.width))
+    copies = _verify(asking, source, is_exact, *_join_windows(asking, source, rule), rule)
+    is_later = pairs["doc_id"].to_numpy() > pairs["source_id"].to_numpy()
+    merged = arrays.merge_spans(*extents(copies[is_later[arrays.locate(asking.offsets, copies)]]))
+    yield spans(merged, "source_id", pa.nulls(len(merged[0]), pa.int64()))
+
+    runs = pairs["suspects"].flatten()
+    first, stop = (runs.field(name).to_numpy() for name in ("first", "stop"))
+    before = np.repeat(asking.offsets[:-1], pairs["suspects"].value_lengths().to_numpy())
+    suspects = arrays.ranges(before + first, stop - first)
+    lacking = suspects[~is_exact[suspects]]
+    yield spans(extents(lacking), "doc_id", pa.array(whole.hashes[lacking].view(np.int64)))
 
 
 def _join_windows(
@@ -313,13 +367,16 @@ def _join_windows(
 
 
 def _verify(
-    asking: _Tokens, source: _Tokens, passages: np.ndarray, partners: np.ndarray, rule: PassageRule
+    asking: _Tokens,
+    source: _Tokens,
+    is_exact: np.ndarray,
+    passages: np.ndarray,
+    partners: np.ndarray,
+    rule: PassageRule,
 ) -> np.ndarray:
     """Those of the candidate passages that are copies by the rule."""
-    # In text that repeats itself the join lines passages up ambiguously, so those with the very
-    # same shingles are sought all over the source.
     is_copy = np.zeros(len(asking.hashes), bool)
-    is_copy[passages] = asking.passages(rule.width).are_in(source.passages(rule.width))[passages]
+    is_copy[passages] = is_exact[passages]
 
     in_source = asking.are_in(source)
     is_open = ~is_copy[passages] & in_source[passages] & in_source[passages + rule.width - 1]
@@ -339,7 +396,29 @@ def _count_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
+def _with_first_holders(spans: DataFrame) -> DataFrame:
+    """Give the first suspect with each hash in a block the corpus's first holder as its source.
+
+    Only that one leaves its block, so even a passage of every document costs one row per block.
+    """
+    place = F.row_number().over(Window.partitionBy("block", "passage").orderBy("source_id"))
+    stays_in = F.when(F.col("passage").isNull() | (place > 1), F.col("block"))
+    first = F.min("source_id").over(Window.partitionBy("stays_in", "passage"))
+    routed = spans.withColumn("stays_in", stays_in)
+    return routed.withColumn("source_id", F.nvl2("passage", first, "source_id")).drop("stays_in")
+
+
+def _settle_suspects(block: Block, spans: pa.Table) -> pa.Table:
+    """A block's verified spans, and those of its suspects that an earlier document holds."""
+    firsts = spans.group_by("passage", use_threads=False).aggregate([("source_id", "min")])
+    groups = pc.index_in(spans["passage"], value_set=firsts["passage"], skip_nulls=True)
+    sources = pc.coalesce(firsts["source_id_min"].take(groups), spans["source_id"])
+    settled = spans.drop_columns("source_id").append_column("source_id", sources)
+    return settled.filter(pc.less(sources, block.doc_ids.take(spans["row"])))
+
+
 def _remove_spans(block: Block, spans: pa.Table) -> pa.Table:
+    spans = _settle_suspects(block, spans)
     removed, kept = block.cut(spans)
     offsets, rows = block.texts.offsets, removed.value_parent_indices().to_numpy()
     run_starts = offsets[rows] + removed.values.field("start").to_numpy()

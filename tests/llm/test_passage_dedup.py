@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from subtrail.llm import arrays
 from subtrail.llm.compact_windows import compact_windows
-from subtrail.llm.passage_dedup import remove_repeated_passages
+from subtrail.llm.passage_dedup import PassageRule, remove_repeated_passages
 from subtrail.llm.queries import passage_dedup
 from tests.helpers import assert_rows, final_plan, rows_of, table_rows
 from tests.llm.corpora import documents, prose, shingles_of, with_edits, words_of
@@ -83,6 +83,28 @@ def test_earlier_holders_of_parts_do_not_hide_a_long_exact_copy(spark):
     assert_rows(result.where("size(spans) > 0").select("doc_id", "text"), [(201, " ")])
 
 
+def test_exact_copies_are_found_although_earlier_documents_hold_all_their_parts(spark):
+    passages = [prose(700 + n, 50) for n in range(12)]
+    heads = [passage.rpartition(" ")[0] for passage in passages]
+    tails = [passage.partition(" ")[2] for passage in passages]
+    # The first holders also have the parts themselves, a tile before the whole passage.
+    holders = [
+        f"{head} {prose(800 + n, 60)} {tail} {prose(900 + n, 1100)} {passage}"
+        for n, (head, tail, passage) in enumerate(zip(heads, tails, passages))
+    ]
+    earlier = heads[:8] + tails[:8] + holders
+
+    def in_context(texts):
+        return [
+            (n, f"{prose(1000 + n, 60)} {text} {prose(2000 + n, 60)}")
+            for n, text in enumerate(texts)
+        ]
+
+    docs = documents(spark, in_context(earlier + passages * 3))
+    cleaned = remove_repeated_passages(docs, PassageRule(similarity=1.0), block_bytes=40_000)
+    assert_rows(cleaned.select("doc_id", "text"), in_context(earlier + [""] * 36))
+
+
 def test_odd_rows(spark):
     text, long, own = prose(1, 80), prose(2, 120_000), prose(3, 60)
     shouted = text.encode().upper().decode().replace(" ", ", ")
