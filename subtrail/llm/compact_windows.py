@@ -42,8 +42,8 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, width: int, seed: i
     ``tokens`` are 64-bit hashes, and ``offsets`` cuts them into texts.
     """
     hashes = tokens * (arrays.mix(np.array([seed + 1])) | 1)
-    leftmost, rightmost = _wide_nodes(hashes, offsets, width)
-    left, right = _subtree_ranges(hashes[leftmost] >> 32, leftmost, rightmost, offsets)
+    leftmost, rightmost, texts = _wide_nodes(hashes, offsets, width)
+    left, right = _subtree_ranges(hashes[leftmost] >> 32, leftmost, rightmost, texts, offsets)
     first = np.maximum(left, leftmost - width + 1)
     stop = np.minimum(rightmost, right - width) + 1
     return Windows(first, stop, leftmost, hashes[leftmost])
@@ -60,38 +60,33 @@ def intersect(one: Windows, other: Windows, cuts: np.ndarray) -> PairedWindows:
     return PairedWindows(first, stop, one.centre[a], other.centre[b], value)
 
 
-def _wide_nodes(
-    hashes: np.ndarray, offsets: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _wide_nodes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The top of the tree: the tokens that are the minimum of some passage.
 
-    Tied neighbours make one node, given by its leftmost and its rightmost token.
+    Tied neighbours make one node, given by its leftmost token, its rightmost token and its text.
     """
     minima = arrays.sliding_argmin(hashes, width)
     minima = minima[arrays.window_fits(offsets, width)[: len(minima)]]
     tokens = minima[arrays.runs(minima)[:-1]]
-    ties = arrays.runs(hashes[tokens], arrays.locate(offsets, tokens))
-    return tokens[ties[:-1]], tokens[ties[1:] - 1]
+    texts = arrays.owners(np.searchsorted(tokens, offsets))
+    ties = arrays.runs(hashes[tokens], texts)
+    return tokens[ties[:-1]], tokens[ties[1:] - 1], texts[ties[:-1]]
 
 
 def _subtree_ranges(
-    keys: np.ndarray, leftmost: np.ndarray, rightmost: np.ndarray, offsets: np.ndarray
+    keys: np.ndarray,
+    leftmost: np.ndarray,
+    rightmost: np.ndarray,
+    texts: np.ndarray,
+    offsets: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A node's subtree reaches up to its nearest ancestor on either side, or to the text's end."""
-    texts = arrays.locate(offsets, leftmost)
-    on_left = _nearest_before(keys, np.less_equal)
-    on_right = len(keys) - 1 - _nearest_before(keys[::-1], np.less)[::-1]
-    left = np.append(rightmost + 1, 0)[on_left]
-    right = np.append(leftmost, offsets[-1])[on_right]
-    return np.maximum(left, offsets[texts]), np.minimum(right, offsets[texts + 1])
-
-
-def _nearest_before(keys: np.ndarray, is_above: np.ufunc) -> np.ndarray:
-    """For each node the nearest earlier one that is above it, or -1, by pointer jumping."""
-    nearest = np.arange(len(keys)) - 1
-    live = np.arange(1, len(keys))
-    while len(live):
-        live = live[~is_above(keys[nearest[live]], keys[live])]
-        nearest[live] = nearest[nearest[live]]
-        live = live[nearest[live] >= 0]
-    return nearest
+    """A node's subtree reaches up to its nearest ancestor on either side, or to the text's end.
+
+    Only an ancestor within a passage's width of the node bounds its window. No passage fits
+    between the two, and so no other wide node: such an ancestor is the node's neighbour.
+    """
+    left, right = offsets[texts], offsets[texts + 1]
+    same_text, descends = texts[:-1] == texts[1:], keys[:-1] <= keys[1:]
+    left[1:] = np.where(same_text & descends, rightmost[:-1] + 1, left[1:])
+    right[:-1] = np.where(same_text & ~descends, leftmost[1:], right[:-1])
+    return left, right

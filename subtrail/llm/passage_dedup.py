@@ -119,6 +119,12 @@ class _Tokens(NamedTuple):
         ends = words.ends[firsts + size - 1]
         return cls(words.shingles(size)[firsts], offsets, words.starts[firsts], ends)
 
+    def only(self, texts: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The tokens of some of the texts, and their numbers among all tokens."""
+        counts = np.diff(self.offsets)[texts]
+        kept, offsets = arrays.ranges(self.offsets[texts], counts), arrays.offsets_of(counts)
+        return type(self)(self.hashes[kept], offsets, self.starts[kept], self.ends[kept]), kept
+
     def windows(self, rule: PassageRule) -> list[Windows]:
         return [
             compact_windows(self.hashes, self.offsets, rule.width, n) for n in range(rule.hashes)
@@ -323,9 +329,11 @@ def _compare_portion(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Re
     # same shingles are sought all over the source.
     whole = asking.passages(rule.width)
     is_exact = whole.are_in(source.passages(rule.width))
-    copies = _verify(asking, source, is_exact, *_join_windows(asking, source, rule), rule)
+    is_copy = is_exact & arrays.window_fits(asking.offsets, rule.width)
+    is_copy[_near_copies(asking, source, is_exact, rule)] = True
     is_later = pairs["doc_id"].to_numpy() > pairs["source_id"].to_numpy()
-    merged = arrays.merge_spans(*extents(copies[is_later[arrays.locate(asking.offsets, copies)]]))
+    copies = np.flatnonzero(is_copy & np.repeat(is_later, np.diff(asking.offsets)))
+    merged = arrays.merge_spans(*extents(copies))
     yield spans(merged, "source_id", pa.nulls(len(merged[0]), pa.int64()))
 
     runs = pairs["suspects"].flatten()
@@ -336,17 +344,38 @@ def _compare_portion(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Re
     yield spans(extents(lacking), "doc_id", pa.array(whole.hashes[lacking].view(np.int64)))
 
 
+def _near_copies(
+    asking: _Tokens, source: _Tokens, is_exact: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The passages that are copies by the rule, though not exact ones.
+
+    Such a passage begins and ends with shingles of the source, so only pairs with one are joined.
+    """
+    inexact = np.flatnonzero(arrays.window_fits(asking.offsets, rule.width) & ~is_exact)
+    if not len(inexact):
+        return inexact
+    in_source, is_open = asking.are_in(source), np.zeros(len(is_exact), bool)
+    is_open[inexact] = in_source[inexact] & in_source[inexact + rule.width - 1]
+    pairs = np.unique(arrays.locate(asking.offsets, np.flatnonzero(is_open)))
+    if not len(pairs):
+        return pairs
+    (own, numbers), (other, _) = asking.only(pairs), source.only(pairs)
+    return numbers[_verify(own, other, *_join_windows(own, other, is_open[numbers], rule), rule)]
+
+
 def _join_windows(
-    asking: _Tokens, source: _Tokens, rule: PassageRule
+    asking: _Tokens, source: _Tokens, is_open: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The passages with enough colliding min-hashes, and those they line up with in the source."""
+    """The open passages with enough colliding min-hashes, and their partners in the source."""
 
     def keys_of(windows: Windows, tokens: _Tokens) -> np.ndarray:
         return windows.value + arrays.mix(arrays.locate(tokens.offsets, windows.first))
 
     edges = np.zeros(len(asking.hashes) + 1, np.int32)
-    lined_up = []
+    open_before, lined_up = arrays.offsets_of(is_open), []
     for own, other in zip(asking.windows(rule), source.windows(rule)):
+        wanted = np.flatnonzero(open_before[own.stop] > open_before[own.first])
+        own = Windows(*(column[wanted] for column in own))
         other_keys, own_keys = keys_of(other, source), keys_of(own, asking)
         order = np.argsort(other_keys)
         low, high = (
@@ -358,7 +387,7 @@ def _join_windows(
         lined_up.append(np.stack([other.centre[b] - own.centre[a], own.first[a], own.stop[a]]))
     shifts, first, stop = arrays.merge_spans(*np.concatenate(lined_up, axis=1))
     passages = arrays.ranges(first, stop - first)
-    enough = np.cumsum(edges)[passages] >= rule.min_collisions
+    enough = is_open[passages] & (np.cumsum(edges)[passages] >= rule.min_collisions)
     passages, partners = passages[enough], (passages + np.repeat(shifts, stop - first))[enough]
     pairs = arrays.locate(asking.offsets, passages)
     return passages, np.clip(
@@ -367,20 +396,10 @@ def _join_windows(
 
 
 def _verify(
-    asking: _Tokens,
-    source: _Tokens,
-    is_exact: np.ndarray,
-    passages: np.ndarray,
-    partners: np.ndarray,
-    rule: PassageRule,
+    asking: _Tokens, source: _Tokens, passages: np.ndarray, partners: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """Those of the candidate passages that are copies by the rule."""
-    is_copy = np.zeros(len(asking.hashes), bool)
-    is_copy[passages] = is_exact[passages]
-
-    in_source = asking.are_in(source)
-    is_open = ~is_copy[passages] & in_source[passages] & in_source[passages + rule.width - 1]
-    passages, partners, steps = passages[is_open], partners[is_open], np.arange(rule.width)
+    """Those of the candidate passages that are similar enough to a partner."""
+    is_copy, steps = np.zeros(len(asking.hashes), bool), np.arange(rule.width)
     for at in range(0, len(passages), _VERIFIED_AT_ONCE):
         part = slice(at, at + _VERIFIED_AT_ONCE)
         own = asking.hashes[passages[part, None] + steps]
