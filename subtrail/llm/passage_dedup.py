@@ -4,15 +4,16 @@ The tokens of a text are its word shingles, and compact windows give the min-has
 passages. Long texts are handled in *tiles* of a thousand passages, so no step grows with the
 square of a text.
 
-1. Pairs of min-hashes are tallied over the corpus. A tile that shares one with an earlier
-   document asks about the first tile that has it. So a passage of a million documents makes a
-   million comparisons, never all pairs.
+1. Shingles and pairs of min-hashes are tallied over the corpus. A passage with too many shingles
+   that no other document has is ruled out. Any other asks about the first tile that has one of its
+   pairs.
 2. For each asking tile and its source, the compact windows of all hash functions are joined on
    their values. Passages that enough of the joined intervals cover are candidates.
 3. Each candidate is verified against the passage of the source that the join lines it up with.
 4. A first tile may hold only a part of a passage, and so stand between its true copies. A passage
-   with all its pairs shared is a *suspect*, and all its copies ask the tile that their first pair
-   names. If that tile lacks it, they meet each other by a hash of the whole passage instead.
+   that it lacks is a *suspect* if the pair has further holders. The excerpts with suspects that
+   asked about one tile all meet in a grid of bounded cells. There a suspect is compared with every
+   earlier excerpt that could be its source, until one is. Exact copies of the tile stay out.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtrail.llm import arrays
@@ -33,13 +34,20 @@ from subtrail.llm.words import Words
 
 _TILE_PASSAGES = 1024
 _VERIFIED_AT_ONCE = 1 << 13
+_TRIED_AT_ONCE = 1 << 19
 _PORTION_BYTES = 1 << 19
 
-_SPAN = "block long, row long, start long, end long, source_id long, passage long"
+# A side of a grid cell takes the documents of this many salts.
+_SALTS_PER_SIDE = 4
+
+_RUNS = "array<struct<first: long, stop: long>>"
+_SPAN = "block long, row long, start long, end long, source_id long"
 _EXCERPT = (
-    "source_id long, source_tile long, salt long, asks boolean,"
-    " block long, row long, doc_id long, start long, excerpt binary,"
-    " suspects array<struct<first: long, stop: long>>"
+    "source_id long, source_tile long, salt long, salts long, asks boolean,"
+    f" block long, row long, doc_id long, start long, excerpt binary, suspects {_RUNS}"
+)
+_SPAN_OR_SEAT = (
+    f"{_SPAN}, source_tile long, salts long, doc_id long, excerpt binary, suspects {_RUNS}"
 )
 _RESULT = (
     "doc_id long, text binary, spans array<struct<start: long, end: long>>, source_ids array<long>"
@@ -52,8 +60,7 @@ class PassageRule(NamedTuple):
     Their sets of shingles must have a Jaccard ``similarity`` of at least this, and the passage
     must begin and end with shingles that the source has. ``min_collisions`` of the ``hashes``
     functions must agree before that is checked. With the defaults, a lone passage right at the
-    threshold is a candidate 997 times in 1,000. Still earlier documents with large parts of a
-    passage can hide the source of a near copy. An exact copy is always found.
+    threshold is a candidate 997 times in 1,000. An exact copy is always found.
     """
 
     words: int = 50
@@ -67,6 +74,11 @@ class PassageRule(NamedTuple):
         """The shingles of a passage."""
         return self.words - self.shingle_words + 1
 
+    def slack(self, source_shingles: int = 0) -> int:
+        """The most shingles of a copy that a source with at least so many distinct ones lacks."""
+        least = max(source_shingles, self.similarity * self.width)
+        return int(round((self.width - self.similarity * least) / (1 + self.similarity), 6))
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -91,15 +103,18 @@ def remove_repeated_passages(
         raise ValueError("a passage needs a shingle, and an even number of hashes that can collide")
     corpus = BlockedCorpus(docs, block_bytes)
     excerpts = corpus.map_with_shared_keys(
-        partial(_band_occurrences, rule=rule),
+        partial(_key_occurrences, rule=rule),
         partial(_cut_excerpts, rule=rule, docs_per_salt=docs_per_salt),
         _EXCERPT,
     )
     source_first = Window.partitionBy("source_id", "source_tile", "salt").orderBy("asks")
-    source = F.first("excerpt").over(source_first.rowsBetween(Window.unboundedPreceding, 0))
-    pairs = excerpts.withColumn("source", source).where("asks")
-    spans = pairs.mapInArrow(partial(_compare_pairs, rule=rule), _SPAN)
-    cleaned = corpus.map_with(_with_first_holders(spans), _remove_spans, _RESULT)
+    head = source_first.rowsBetween(Window.unboundedPreceding, 0)
+    of_source = {"source": F.first("excerpt").over(head), "salts": F.first("salts").over(head)}
+    pairs = excerpts.withColumns(of_source).where("asks")
+    compared = pairs.mapInArrow(partial(_compare_pairs, rule=rule), _SPAN_OR_SEAT)
+    cells = compared.withColumn("cell", F.explode(_cells())).groupBy("cell")
+    spans = cells.applyInArrow(lambda cell: _compare_cell(cell, rule), _SPAN)
+    cleaned = corpus.map_with(spans, _remove_spans, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -147,16 +162,12 @@ class _Tokens(NamedTuple):
 
 
 class _Bands(NamedTuple):
-    """The windows of a portion of a block's texts.
-
-    A *band* is a pair of hash functions. The first ``leading`` windows are the first band's.
-    """
+    """The windows of a portion of a block's texts. A *band* is a pair of hash functions."""
 
     texts: Texts
     first_row: int
     tokens: _Tokens
     windows: PairedWindows
-    leading: int
     rows: np.ndarray
     tiles: np.ndarray
 
@@ -173,16 +184,23 @@ def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
         windows = PairedWindows(*map(np.concatenate, zip(*pairs)))
         rows = arrays.locate(tokens.offsets, windows.first)
         tiles = (windows.first - tokens.offsets[rows]) // _TILE_PASSAGES
-        yield _Bands(portion, first_row, tokens, windows, len(pairs[0].first), rows, tiles)
+        yield _Bands(portion, first_row, tokens, windows, rows, tiles)
         first_row += len(portion.lengths)
 
 
-def _band_occurrences(block: Block, rule: PassageRule) -> tuple[np.ndarray, ...]:
+def _key_occurrences(block: Block, rule: PassageRule) -> tuple[np.ndarray, ...]:
     doc_ids, texts = block.identified()
-    found = (
-        (bands.windows.value, doc_ids[bands.first_row + bands.rows], bands.tiles)
-        for bands in _find_bands(texts, rule)
-    )
+    found, shingles = [], []
+    for bands in _find_bands(texts, rule):
+        found.append((bands.windows.value, doc_ids[bands.first_row + bands.rows], bands.tiles))
+        shingles.append(bands.tokens.hashes)
+
+    # All that matters of a shingle is whether it recurs, so it gets the last two ids as holders.
+    # They compress well, and never displace the first holder of a band that is mistaken for it.
+    keys, counts = np.unique(np.concatenate(shingles), return_counts=True)
+    last_id, last_tile = np.iinfo(np.int64).max, np.iinfo(np.int32).max
+    for own, holder in [(keys, last_id), (keys[counts > 1], last_id - 1)]:
+        found.append((own, np.full(len(own), holder), np.full(len(own), last_tile)))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -203,12 +221,17 @@ def _excerpts_of(
     bands: _Bands, doc_ids: np.ndarray, shared: SharedKeys, rule: PassageRule, docs_per_salt: int
 ) -> pa.Table:
     found, tally = shared.look_up(bands.windows.value)
-    suspects, holders = _find_suspects(bands, found, rule)
-    is_source = tally.first_doc == doc_ids[bands.rows[found]]
-    telling = _is_telling(bands, found, tally.first_doc, rule)
-    needed = np.where(is_source, tally.first_place == bands.tiles[found], telling)
-    needed[holders] = True
-    found, tally, holders = found[needed], tally.take(needed), np.cumsum(needed)[holders] - 1
+    has_tile = tally.first_place < np.iinfo(np.int32).max
+    found, tally = found[has_tile], tally.take(has_tile)
+    possible = _possible_copies(bands, found, shared, rule)
+    low, high = (np.searchsorted(possible, edge[found]) for edge in bands.windows[:2])
+    in_first_doc = tally.first_doc == doc_ids[bands.rows[found]]
+    is_source = in_first_doc & (tally.first_place == bands.tiles[found])
+    counts = np.where(~is_source & (tally.occurrences > 2), high - low, 0)
+    needed = is_source | (low < high)
+    suspects = possible[arrays.ranges(low, counts)]
+    holders = np.repeat(np.cumsum(needed) - 1, counts)
+    found, tally = found[needed], tally.take(needed)
     links = np.stack([bands.rows[found], bands.tiles[found], tally.first_doc, tally.first_place])
     order = np.lexsort(links)
     heads = arrays.runs(*links[:, order])[:-1]
@@ -232,6 +255,7 @@ def _excerpts_of(
         {
             "source_id": source_ids,
             "source_tile": source_tiles,
+            "salts": salts.astype(np.int64),
             "asks": asks,
             "row": bands.first_row + rows,
             "doc_id": doc_ids[rows],
@@ -244,18 +268,29 @@ def _excerpts_of(
     return repeated.append_column("salt", [arrays.ranges(first_salts, copies)])
 
 
-def _find_suspects(
-    bands: _Bands, found: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The passages that share all their bands, and which of ``found`` is each one's first band."""
+def _possible_copies(
+    bands: _Bands, found: np.ndarray, shared: SharedKeys, rule: PassageRule
+) -> np.ndarray:
+    """The passages of the windows ``found`` that share enough shingles to be or to have a copy."""
+    hashes = bands.tokens.hashes
     first, stop = bands.windows.first[found], bands.windows.stop[found]
-    size = len(bands.tokens.hashes) + 1
-    shared_bands = np.cumsum(np.bincount(first, minlength=size) - np.bincount(stop, minlength=size))
-    leading = np.flatnonzero(found < bands.leading)
-    lengths = (stop - first)[leading]
-    passages = arrays.ranges(first[leading], lengths)
-    is_suspect = shared_bands[passages] == rule.hashes // 2
-    return passages[is_suspect], np.repeat(leading, lengths)[is_suspect]
+    reached = np.flatnonzero(_inside(first, stop + rule.width - 1, len(hashes)))
+    is_own = np.zeros(len(hashes), bool)
+    is_own[np.delete(reached, shared.look_up(hashes[reached])[0])] = True
+    passages = np.flatnonzero(_inside(first, stop, len(hashes)))
+    return passages[_count_in(is_own, passages, rule) <= rule.slack()]
+
+
+def _inside(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
+    """A mask of ``size`` tokens that is true inside the ranges, which may overlap."""
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
+    return np.cumsum(edges[:size]) > 0
+
+
+def _count_in(is_marked: np.ndarray, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """How many marked tokens each passage has."""
+    before = arrays.offsets_of(is_marked)
+    return before[passages + rule.width] - before[passages]
 
 
 def _as_runs(passages: np.ndarray, excerpts: np.ndarray, count: int) -> pa.Array:
@@ -267,26 +302,11 @@ def _as_runs(passages: np.ndarray, excerpts: np.ndarray, count: int) -> pa.Array
     return arrays.to_lists(arrays.to_structs(first=first, stop=stop), excerpts, count)
 
 
-def _is_telling(
-    bands: _Bands, found: np.ndarray, source_ids: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """Which shared windows are worth asking about.
-
-    A passage whose bands all name one source is *settled*. A window that only overlaps settled
-    passages, and takes both its min-hashes from them, says nothing that they do not.
-    """
-    windows = PairedWindows(*(column[found] for column in bands.windows))
-    size, lengths = len(bands.tokens.hashes), windows.stop - windows.first
-    tags, changes = arrays.mix(source_ids) | 1, np.zeros(size + 1, np.uint64)
-    np.add.at(changes, windows.first, tags)
-    np.subtract.at(changes, windows.stop, tags)
-    passages = arrays.ranges(windows.first, lengths)
-    settled = np.cumsum(changes)[passages] == np.repeat(tags * (rule.hashes // 2), lengths)
-    holds_settled = np.logical_or.reduceat(settled, arrays.offsets_of(lengths)[:-1])
-    reach = np.zeros(size, np.int64)
-    reach[passages[settled]] = passages[settled] + rule.width
-    explained = np.maximum.accumulate(reach) > np.arange(size)
-    return holds_settled | ~explained[windows.one_centre] | ~explained[windows.other_centre]
+def _suspects_of(excerpts: pa.RecordBatch, tokens: _Tokens) -> np.ndarray:
+    runs = excerpts["suspects"].flatten()
+    first, stop = (runs.field(name).to_numpy() for name in ("first", "stop"))
+    before = np.repeat(tokens.offsets[:-1], excerpts["suspects"].value_lengths().to_numpy())
+    return arrays.ranges(before + first, stop - first)
 
 
 def _compare_pairs(
@@ -299,62 +319,162 @@ def _compare_pairs(
 
 
 def _compare_portion(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The verified spans, then the suspects that their source lacks.
+    """The verified spans, then the *seats*: the excerpts with suspects that their source lacks.
 
-    Only the latter have a ``passage`` hash, and they name their own document as the source.
+    A seat can be the source of another. It asks only about suspects that would remove more text.
     """
     texts = Texts.of(pairs["excerpt"])
     asking = _Tokens.of(texts, rule.shingle_words)
     source = _Tokens.of(Texts.of(pairs["source"]), rule.shingle_words)
+    owners, source_ids = arrays.owners(asking.offsets), pairs["source_id"].to_numpy()
+    is_later = (pairs["doc_id"].to_numpy() > source_ids)[owners]
+    is_open = is_later & arrays.window_fits(asking.offsets, rule.width)
+    is_exact, copies = _find_copies(asking, source, is_open, rule)
+    spans = _as_spans(pairs, texts, asking, copies, source_ids[owners[copies]], rule)
+
+    suspects = _suspects_of(pairs, asking)
+    lacking = suspects[~is_exact[suspects]]
+    stays = ~_inside(copies, copies + rule.width, len(owners))
+    unsettled = lacking[_count_in(stays, lacking, rule) > 0]
+    runs = _as_runs(unsettled - asking.offsets[owners[unsettled]], owners[unsettled], len(pairs))
+    seats = pairs.drop_columns(["salt", "asks", "source", "suspects"])
+    seats = seats.append_column("suspects", runs).take(np.unique(owners[lacking]))
+    yield from pa.concat_tables([spans, pa.table(seats)], promote_options="default").to_batches()
+
+
+def _as_spans(
+    excerpts: pa.RecordBatch,
+    texts: Texts,
+    tokens: _Tokens,
+    passages: np.ndarray,
+    source_ids: np.ndarray,
+    rule: PassageRule,
+) -> pa.Table:
+    """The runs of bytes that sorted passages cover, each with the least of their sources."""
+    firsts, lasts = tokens.starts[passages], tokens.ends[passages + rule.width - 1]
+    numbers = arrays.locate(tokens.offsets, passages)
+    numbers, starts, ends = arrays.merge_spans(numbers, firsts, lasts)
+    shift = excerpts["start"].to_numpy()[numbers] - texts.offsets[numbers]
+    return pa.table(
+        {
+            "block": excerpts["block"].take(numbers),
+            "row": excerpts["row"].take(numbers),
+            "start": starts + shift,
+            "end": ends + shift,
+            "source_id": np.minimum.reduceat(source_ids, np.searchsorted(firsts, starts)),
+        }
+    )
 
-    def extents(passages: np.ndarray) -> tuple[np.ndarray, ...]:
-        numbers = arrays.locate(asking.offsets, passages)
-        return numbers, asking.starts[passages], asking.ends[passages + rule.width - 1]
-
-    def spans(places: tuple[np.ndarray, ...], sources: str, hashes: pa.Array) -> pa.RecordBatch:
-        numbers, starts, ends = places
-        shift = pairs["start"].to_numpy()[numbers] - texts.offsets[numbers]
-        return pa.record_batch(
-            {
-                "block": pairs["block"].take(numbers),
-                "row": pairs["row"].take(numbers),
-                "start": starts + shift,
-                "end": ends + shift,
-                "source_id": pairs[sources].take(numbers),
-                "passage": hashes,
-            }
-        )
 
+def _cells() -> Column:
+    """A seat meets each side of its grid in one cell. A span only passes through."""
+    sides = F.ceil(F.col("salts") / _SALTS_PER_SIDE)
+    own = F.pmod(F.xxhash64("doc_id"), sides)
+
+    def cell(other: Column) -> Column:
+        return F.xxhash64("source_id", "source_tile", F.least(own, other), F.greatest(own, other))
+
+    of_seat = F.transform(F.sequence(F.lit(0), sides - 1), cell)
+    return F.when(F.col("excerpt").isNull(), F.array("block")).otherwise(of_seat)
+
+
+def _compare_cell(cell: pa.Table, rule: PassageRule) -> pa.Table:
+    """The spans of a cell, and those of its suspects that an earlier seat is a source of."""
+    is_seat = pc.field("excerpt").is_valid()
+    spans = cell.filter(~is_seat).select(["block", "row", "start", "end", "source_id"])
+    if len(cell) - len(spans) < 2 or not len(pc.list_flatten(cell["suspects"])):
+        return spans
+    seats = pa.concat_batches(cell.filter(is_seat).sort_by("doc_id").to_batches())
+    texts, doc_ids = Texts.of(seats["excerpt"]), seats["doc_id"].to_numpy()
+    tokens = _Tokens.of(texts, rule.shingle_words)
+    suspects = _within_reach(tokens, _suspects_of(seats, tokens), rule)
+    earlier = np.searchsorted(doc_ids, doc_ids)[arrays.locate(tokens.offsets, suspects)]
+    holders, suspects, low, high = _holders_of_ends(tokens, suspects, earlier, rule)
+
+    # Holders are tried from the earliest on, more of them each time, until one is a source.
+    sources, step = np.full(len(tokens.hashes), len(seats)), 1
+    while len(left := np.flatnonzero(low < high)):
+        left = left[holders[low[left]] < sources[suspects[left]]]
+        suspects, low, high = suspects[left], low[left], high[left]
+        counts = np.minimum(high - low, step)
+        tried = np.repeat(suspects, counts), holders[arrays.ranges(low, counts)]
+        for copies, partners in _try_partners(tokens, *tried, rule):
+            np.minimum.at(sources, copies, partners)
+        low, step = low + counts, min(2 * step, _TRIED_AT_ONCE // (len(low) + 1) + 1)
+    copies = np.flatnonzero(sources < len(seats))
+    found = _as_spans(seats, texts, tokens, copies, doc_ids[sources[copies]], rule)
+    return pa.concat_tables([spans, found])
+
+
+def _within_reach(tokens: _Tokens, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The passages of which the texts before them hold enough shingles for a source."""
+    order = np.argsort(tokens.hashes, kind="stable")
+    recurs = tokens.hashes[order[1:]] == tokens.hashes[order[:-1]]
+    is_new, is_repeat = np.ones(len(order), bool), np.zeros(len(order), bool)
+    is_new[order[1:]] = ~recurs
+    is_repeat[order[1:]] = recurs & (np.diff(order) < rule.width)
+    every = np.flatnonzero(arrays.window_fits(tokens.offsets, rule.width))
+    least_distinct = rule.width - _count_in(is_repeat, every, rule).max()
+    return passages[_count_in(is_new, passages, rule) <= rule.slack(least_distinct)]
+
+
+def _holders_of_ends(
+    tokens: _Tokens, passages: np.ndarray, earlier: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, ...]:
+    """A list of texts, and passages with the ranges of it in which their sources must be.
+
+    A source is among the first ``earlier`` texts and has both ends, so the rarer end is looked up.
+    """
+    count, owners = len(tokens.offsets) - 1, arrays.owners(tokens.offsets)
+    ends = np.stack([tokens.hashes[passages], tokens.hashes[passages + rule.width - 1]])
+    wanted = np.unique(ends)
+    found, places = arrays.find(wanted, tokens.hashes)
+    listed = np.unique(places * count + owners[found])
+    heads = np.searchsorted(wanted, ends) * count
+    low, high = np.searchsorted(listed, heads), np.searchsorted(listed, heads + earlier)
+    rarer = np.argmin(high - low, axis=0)
+    return listed % count, passages, rarer.choose(low), rarer.choose(high)
+
+
+def _try_partners(
+    tokens: _Tokens, passages: np.ndarray, partners: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The passages that are copies from the text named as their partner, with that text."""
+    sizes, owners = np.diff(tokens.offsets), arrays.locate(tokens.offsets, passages)
+    order = np.lexsort((partners, owners))
+    places = (passages - tokens.offsets[owners])[order]
+    edges = arrays.runs(owners[order], partners[order])
+    owners, partners = owners[order[edges[:-1]]], partners[order[edges[:-1]]]
+    for part in arrays.weighted_slices(8 * (sizes[owners] + sizes[partners]), 2 * _PORTION_BYTES):
+        (asking, numbers), (source, _) = tokens.only(owners[part]), tokens.only(partners[part])
+        own, is_open = edges[part.start : part.stop + 1], np.zeros(len(numbers), bool)
+        is_open[np.repeat(asking.offsets[:-1], np.diff(own)) + places[own[0] : own[-1]]] = True
+        _, copies = _find_copies(asking, source, is_open, rule)
+        yield numbers[copies], partners[part][arrays.locate(asking.offsets, copies)]
+
+
+def _find_copies(
+    asking: _Tokens, source: _Tokens, is_open: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each passage is an open one that the source has exactly, and all open copies."""
     # In text that repeats itself the join lines passages up ambiguously, so those with the very
     # same shingles are sought all over the source.
-    whole = asking.passages(rule.width)
-    is_exact = whole.are_in(source.passages(rule.width))
-    is_copy = is_exact & arrays.window_fits(asking.offsets, rule.width)
-    is_copy[_near_copies(asking, source, is_exact, rule)] = True
-    is_later = pairs["doc_id"].to_numpy() > pairs["source_id"].to_numpy()
-    copies = np.flatnonzero(is_copy & np.repeat(is_later, np.diff(asking.offsets)))
-    merged = arrays.merge_spans(*extents(copies))
-    yield spans(merged, "source_id", pa.nulls(len(merged[0]), pa.int64()))
-
-    runs = pairs["suspects"].flatten()
-    first, stop = (runs.field(name).to_numpy() for name in ("first", "stop"))
-    before = np.repeat(asking.offsets[:-1], pairs["suspects"].value_lengths().to_numpy())
-    suspects = arrays.ranges(before + first, stop - first)
-    lacking = suspects[~is_exact[suspects]]
-    yield spans(extents(lacking), "doc_id", pa.array(whole.hashes[lacking].view(np.int64)))
+    is_exact = is_open & asking.passages(rule.width).are_in(source.passages(rule.width))
+    is_copy = is_exact.copy()
+    is_copy[_near_copies(asking, source, np.flatnonzero(is_open & ~is_exact), rule)] = True
+    return is_exact, np.flatnonzero(is_copy)
 
 
 def _near_copies(
-    asking: _Tokens, source: _Tokens, is_exact: np.ndarray, rule: PassageRule
+    asking: _Tokens, source: _Tokens, inexact: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """The passages that are copies by the rule, though not exact ones.
+    """Those of the ``inexact`` passages that are copies by the rule.
 
     Such a passage begins and ends with shingles of the source, so only pairs with one are joined.
     """
-    inexact = np.flatnonzero(arrays.window_fits(asking.offsets, rule.width) & ~is_exact)
     if not len(inexact):
         return inexact
-    in_source, is_open = asking.are_in(source), np.zeros(len(is_exact), bool)
+    in_source, is_open = asking.are_in(source), np.zeros(len(asking.hashes), bool)
     is_open[inexact] = in_source[inexact] & in_source[inexact + rule.width - 1]
     pairs = np.unique(arrays.locate(asking.offsets, np.flatnonzero(is_open)))
     if not len(pairs):
@@ -415,29 +535,7 @@ def _count_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
-def _with_first_holders(spans: DataFrame) -> DataFrame:
-    """Give the first suspect with each hash in a block the corpus's first holder as its source.
-
-    Only that one leaves its block, so even a passage of every document costs one row per block.
-    """
-    place = F.row_number().over(Window.partitionBy("block", "passage").orderBy("source_id"))
-    stays_in = F.when(F.col("passage").isNull() | (place > 1), F.col("block"))
-    first = F.min("source_id").over(Window.partitionBy("stays_in", "passage"))
-    routed = spans.withColumn("stays_in", stays_in)
-    return routed.withColumn("source_id", F.nvl2("passage", first, "source_id")).drop("stays_in")
-
-
-def _settle_suspects(block: Block, spans: pa.Table) -> pa.Table:
-    """A block's verified spans, and those of its suspects that an earlier document holds."""
-    firsts = spans.group_by("passage", use_threads=False).aggregate([("source_id", "min")])
-    groups = pc.index_in(spans["passage"], value_set=firsts["passage"], skip_nulls=True)
-    sources = pc.coalesce(firsts["source_id_min"].take(groups), spans["source_id"])
-    settled = spans.drop_columns("source_id").append_column("source_id", sources)
-    return settled.filter(pc.less(sources, block.doc_ids.take(spans["row"])))
-
-
 def _remove_spans(block: Block, spans: pa.Table) -> pa.Table:
-    spans = _settle_suspects(block, spans)
     removed, kept = block.cut(spans)
     offsets, rows = block.texts.offsets, removed.value_parent_indices().to_numpy()
     run_starts = offsets[rows] + removed.values.field("start").to_numpy()

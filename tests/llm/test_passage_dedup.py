@@ -105,6 +105,21 @@ def test_exact_copies_are_found_although_earlier_documents_hold_all_their_parts(
     assert_rows(cleaned.select("doc_id", "text"), in_context(earlier + [""] * 36))
 
 
+@pytest.mark.parametrize("line_words, docs_per_salt", [(40, 500), (44, 20)])
+def test_near_copies_behind_a_frequent_line_match_brute_force(spark, line_words, docs_per_salt):
+    line = prose(1, line_words)
+    sources = [f"{line} {prose(3000 + n, 10)}" for n in range(30)]
+    texts = [f"{prose(1000 + n, 12)} {line} {prose(2000 + n, 12)}" for n in range(300)]
+    texts += sources + [with_edits(source, line_words + 4) for source in sources]
+    rows = list(enumerate(texts))
+    options = {"docs_per_salt": docs_per_salt, "block_bytes": 50_000}
+    result = remove_repeated_passages(documents(spark, rows), **options).collect()
+    found = {row.doc_id: removed_words(texts[row.doc_id], row.spans) for row in result}
+    assert found == dict(brute_force(rows, 0.8))
+    named = {row.doc_id: row.source_ids for row in result if row.spans}
+    assert named == {330 + n: [300 + n] for n in range(30)}
+
+
 def test_odd_rows(spark):
     text, long, own = prose(1, 80), prose(2, 120_000), prose(3, 60)
     shouted = text.encode().upper().decode().replace(" ", ", ")
