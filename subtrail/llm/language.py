@@ -6,6 +6,7 @@ are frozen while scoring, so a byte's code length depends on its context alone,
 to the language that codes it shortest.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -13,13 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subtrail.llm import arrays, columns, tasks
 from subtrail.llm.arrays import Texts
 from subtrail.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # A text is read as if line breaks stood before it.
@@ -47,11 +50,14 @@ class _Depth(NamedTuple):
 
 
 class ContextTree:
-    """One language's statistics, from the counts of its grams of ``order + 1`` bytes."""
+    """One language's statistics, from the grams and counts of its last depths up to ``order``.
+
+    The first of these ``levels`` must be whole, because all shorter contexts are summed from it.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], order: int):
         self._depths: list[_Depth] = []
-        for depth in range(order + 1):
+        for depth, (grams, counts) in enumerate(levels[:1] * (order + 1 - len(levels)) + levels):
             own, inverse = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
             seen = np.bincount(inverse, counts, len(own)).astype(np.int64)
             in_parent = seen
@@ -113,10 +119,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the byte contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-    All such texts are counted whole, repeated rows as often as they occur. The model is
-    broadcast, so its size is bounded: each of the L languages keeps the grams that make up at
-    least L / ``max_grams`` of its text, which cannot be more than ``max_grams`` in all. Rarer ones
-    are coded through escapes. Null and empty texts teach nothing, and other columns are ignored.
+    All such texts are counted whole, repeated rows as often as they occur, and every gram is kept
+    if there are at most ``max_grams``. The model is broadcast, so a depth with more grams than that
+    leaves out its rarest contexts, with a warning. Their bytes are coded in shorter contexts, and
+    every context that stays has its counts from all the data. Null and empty texts teach nothing,
+    and other columns are ignored.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -125,17 +132,18 @@ def train_language_model(
         partial(_count_grams, order=order), "lang string, gram long, seen long"
     )
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
-    counts = materialize(counts, "grams")
-    totals = counts.groupBy("lang").agg(F.sum("seen").alias("total"))
-    least_share = totals.count() / max_grams
-    if least_share > 1:
+    levels = [materialize(counts, "grams")]
+    while (depth := order + 1 - len(levels)) and levels[0].count() > max_grams:
+        shorter = levels[0].groupBy("lang", (F.col("gram") % (1 << 8 * depth)).alias("gram"))
+        levels.insert(0, materialize(shorter.agg(F.sum("seen").alias("seen")), "grams"))
+    if not depth and levels[0].select("lang").distinct().count() > max_grams:
         raise ValueError("there are more languages than max_grams")
-    frequent = F.col("seen") >= F.col("total") * least_share
-    kept = counts.join(F.broadcast(totals), "lang").where(frequent).drop("total").toArrow()
+    kept = [levels[0].toArrow(), *_frequent_contexts(levels[1:], max_grams)]
     trees = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == language)
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["seen"].to_numpy(), order)
+    for language in sorted(kept[0]["lang"].unique().to_pylist()):
+        tables = (level.filter(pc.field("lang") == language) for level in kept)
+        own = [(table["gram"].to_numpy(), table["seen"].to_numpy()) for table in tables]
+        trees[language] = ContextTree(own, order)
     return LanguageModel(trees, order)
 
 
@@ -172,6 +180,26 @@ def keep_identified(
     return docs.where(columns.let(_prediction(docs.sparkSession, model), is_sure))
 
 
+def _frequent_contexts(levels: list[DataFrame], max_grams: int) -> Iterator[pa.Table]:
+    """Per depth, all grams of the contexts with the largest shares of their language that fit.
+
+    The share that is too small never falls with the depth, so a context keeps its parent.
+    """
+    too_small = 0.0
+    for counts in levels:
+        totals = counts.groupBy("lang").agg(F.sum("seen").alias("total"))
+        in_context = F.sum("seen").over(Window.partitionBy("lang", F.shiftright("gram", 8)))
+        with_totals = counts.join(F.broadcast(totals), "lang")
+        grams = with_totals.withColumn("share", in_context / F.col("total"))
+        sizes = grams.groupBy("share").count().toArrow().sort_by([("share", "descending")])
+        needed = np.cumsum(sizes["count"].to_numpy())
+        fitting = np.searchsorted(needed, max_grams, "right")
+        too_small = max(too_small, sizes["share"][fitting].as_py())
+        kept = grams.where(F.col("share") > too_small).select(counts.columns).toArrow()
+        log.warning("max_grams leaves %d of the %d grams of a depth", len(kept), needed[-1])
+        yield kept
+
+
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(
         f"struct<{_PREDICTION}>"

@@ -65,6 +65,33 @@ def test_probabilities_add_up_to_one_also_in_a_pruned_model(spark, max_grams):
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_short_prose_with_a_rare_token_survives_in_a_corpus_of_megabytes(spark):
+    # The token is made up for the test.
+    text = f"{prose(30, 8, ALPHABETS['aa'])} 9Q86Z081884X7K659W2M"
+    bulk = {lang: prose(31, 2000, own) for lang, own in ALPHABETS.items()}
+    rows = [(lang, f"{own} " * 100) for lang, own in bulk.items() for _ in range(4)]
+    model = train(spark, [*rows, ("aa", text)])
+    assert_rows(keep_identified(documents(spark, [(1, text)]), model).select("doc_id"), [(1,)])
+
+
+def test_a_model_that_just_fits_is_whole(spark):
+    grams = {(lang, *pair) for lang, text in SAMPLES for pair in contexts_of(text, 3)}
+    texts = Texts.of(pa.array([text for _, text in SAMPLES]))
+    bits = train(spark, SAMPLES, max_grams=len(grams)).code_lengths(texts)
+    training = [text for lang, text in SAMPLES if lang == "aa"]
+    assert np.allclose(bits[:, 0], [brute_force(training, text, 3) for _, text in SAMPLES])
+
+
+@pytest.mark.parametrize("max_grams", [200, 600])
+def test_a_pruned_model_counts_its_short_contexts_from_all_data(spark, caplog, max_grams):
+    rows = [*SAMPLES, ("aa", "a1 b2 c3")]
+    whole, pruned = (train(spark, rows, max_grams=n).trees["aa"] for n in (10**6, max_grams))
+    assert "max_grams leaves" in caplog.text
+    for context in (b"zza", b"zz1", b"zzz"):
+        grams = int.from_bytes(context) << 8 | np.arange(256)
+        assert np.allclose(pruned.code_lengths(grams), whole.code_lengths(grams))
+
+
 def test_odd_rows_and_a_long_text_that_its_end_decides(spark):
     model = train(spark, SAMPLES)
     first, second = (prose(20, 2000, own) for own in ALPHABETS.values())
