@@ -31,6 +31,9 @@ class CharacterClass(NamedTuple):
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    # Random keys in one letter case, base32 among them, only reach about 4 bits on average.
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 24, 3.6),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 24, 3.6),
 )
 
 # Candidates that look random but are no secrets. A pattern may match any part of a candidate.
