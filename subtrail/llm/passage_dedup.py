@@ -18,6 +18,7 @@ square of a text.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import permutations
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -58,9 +59,11 @@ class PassageRule(NamedTuple):
     """When a passage of ``words`` words counts as a copy of another.
 
     Their sets of shingles must have a Jaccard ``similarity`` of at least this, and the passage
-    must begin and end with shingles that the source has. ``min_collisions`` of the ``hashes``
-    functions must agree before that is checked. With the defaults, a lone passage right at the
-    threshold is a candidate 997 times in 1,000. An exact copy is always found.
+    must begin and end inside the copied text: the source has its first and its last shingle, but
+    for one edit each. The copy must go on beyond such an edit, by one word if a word is changed,
+    and by two if one is added or left out. ``min_collisions`` of the ``hashes`` functions must
+    agree before that is checked. With the defaults, a lone passage right at the threshold is a
+    candidate 997 times in 1,000. An exact copy is always found.
     """
 
     words: int = 50
@@ -119,26 +122,47 @@ def remove_repeated_passages(
 
 
 class _Tokens(NamedTuple):
-    """The whole shingles of some texts, and the byte range of each within all these texts."""
+    """The whole shingles of some texts, and the byte range of each within all these texts.
+
+    The ``stubs`` of a shingle are its hashes without its first word, its second, and so on.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stubs: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, size: int) -> Self:
+    def of(cls, texts: Texts, size: int, with_stubs: bool = True) -> Self:
         words = Words.of(texts)
         firsts = np.flatnonzero(arrays.window_fits(words.offsets, size))
         offsets = np.searchsorted(firsts, words.offsets)
         ends = words.ends[firsts + size - 1]
-        return cls(words.shingles(size)[firsts], offsets, words.starts[firsts], ends)
+        stubs = _stubs(words, size)[firsts] if with_stubs else np.zeros((len(firsts), 0), np.uint64)
+        return cls(words.shingles(size)[firsts], offsets, words.starts[firsts], ends, stubs)
 
     def only(self, texts: np.ndarray) -> tuple[Self, np.ndarray]:
         """The tokens of some of the texts, and their numbers among all tokens."""
         counts = np.diff(self.offsets)[texts]
         kept, offsets = arrays.ranges(self.offsets[texts], counts), arrays.offsets_of(counts)
-        return type(self)(self.hashes[kept], offsets, self.starts[kept], self.ends[kept]), kept
+        rest = (column[kept] for column in (self.starts, self.ends, self.stubs))
+        return type(self)(self.hashes[kept], offsets, *rest), kept
+
+    def marks(self) -> np.ndarray:
+        """For each token, its hash, and its stubs with the place of the missing word added."""
+        places = np.arange(self.stubs.shape[1], dtype=np.uint64)
+        return np.column_stack([self.hashes, self.stubs + places])
+
+    def end_marks(self, passages: np.ndarray, width: int) -> np.ndarray:
+        """For both ends of each passage, the marks of which a source must have one."""
+        texts, lasts = arrays.locate(self.offsets, passages), passages + width - 1
+        low, high, size = self.offsets[texts], self.offsets[texts + 1] - 1, self.stubs.shape[1]
+        head, tail = [self.hashes[passages]], [self.hashes[lasts]]
+        for beyond, own, theirs in _end_edits(size):
+            head.append(self.stubs[np.maximum(passages - beyond, low), own] + theirs)
+            tail.append(self.stubs[np.minimum(lasts + beyond, high), ~own] + (size - 1 - theirs))
+        return np.stack([np.column_stack(head), np.column_stack(tail)])
 
     def windows(self, rule: PassageRule) -> list[Windows]:
         return [
@@ -154,11 +178,35 @@ class _Tokens(NamedTuple):
 
     def are_in(self, others: Self) -> np.ndarray:
         """For each token, whether the other text of the same number has it too."""
-        own, theirs = (
-            pa.array(each.hashes + arrays.owners(each.offsets).view(np.uint64) * arrays.GOLDEN)
-            for each in (self, others)
-        )
-        return pc.is_in(own, theirs).to_numpy(zero_copy_only=False)
+        own, theirs = arrays.owners(self.offsets), arrays.owners(others.offsets)
+        return _are_in(self.hashes, own, others.hashes, theirs)
+
+
+def _stubs(words: Words, size: int) -> np.ndarray:
+    hashes, count = np.pad(words.shingles(1), (0, size)), len(words.starts)
+    stubs = np.zeros((size, count), np.uint64)
+    for left_out, place in permutations(range(size), 2):
+        stubs[left_out] *= arrays.GOLDEN
+        stubs[left_out] += hashes[place : place + count]
+    return stubs.T
+
+
+def _end_edits(size: int) -> list[tuple[int, int, int]]:
+    """Per edit: how far a shingle juts out of the passage, and which word it and its match lose."""
+    last = size - 1
+    changed = [(1, 1, 1), *((0, place, place) for place in range(1, size))]
+    added = [(2, 2, last), (1, 2, last), *((0, place, last) for place in range(2, last))]
+    left_out = [(1, last, 2), *((0, last, place) for place in range(2, last))]
+    return [edit for edit in changed + added + left_out if max(edit) < size]
+
+
+def _are_in(
+    keys: np.ndarray, texts: np.ndarray, other_keys: np.ndarray, other_texts: np.ndarray
+) -> np.ndarray:
+    """For each key, whether it is among the other keys with the same text number."""
+    own, theirs = keys + arrays.mix(texts), other_keys + arrays.mix(other_texts)
+    found = pc.is_in(pa.array(own.ravel()), pa.array(theirs.ravel()))
+    return found.to_numpy(zero_copy_only=False).reshape(keys.shape)
 
 
 class _Bands(NamedTuple):
@@ -175,7 +223,7 @@ class _Bands(NamedTuple):
 def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
     first_row = 0
     for portion in texts.portions(_PORTION_BYTES) if len(texts.lengths) else [texts]:
-        tokens = _Tokens.of(portion, rule.shingle_words)
+        tokens = _Tokens.of(portion, rule.shingle_words, with_stubs=False)
         passages = np.maximum(np.diff(tokens.offsets) - rule.width + 1, 0)
         counts = -(-passages // _TILE_PASSAGES)
         cuts = np.repeat(tokens.offsets[:-1], counts) + arrays.ranges(0, counts) * _TILE_PASSAGES
@@ -426,14 +474,15 @@ def _holders_of_ends(
     A source is among the first ``earlier`` texts and has both ends, so the rarer end is looked up.
     """
     count, owners = len(tokens.offsets) - 1, arrays.owners(tokens.offsets)
-    ends = np.stack([tokens.hashes[passages], tokens.hashes[passages + rule.width - 1]])
-    wanted = np.unique(ends)
-    found, places = arrays.find(wanted, tokens.hashes)
-    listed = np.unique(places * count + owners[found])
-    heads = np.searchsorted(wanted, ends) * count
-    low, high = np.searchsorted(listed, heads), np.searchsorted(listed, heads + earlier)
-    rarer = np.argmin(high - low, axis=0)
-    return listed % count, passages, rarer.choose(low), rarer.choose(high)
+    ends, marks = tokens.end_marks(passages, rule.width), tokens.marks()
+    wanted = pa.array(ends.ravel()).dictionary_encode()
+    places = pc.index_in(pa.array(marks.ravel()), wanted.dictionary).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    listed = np.unique(places[found] * np.int64(count) + owners[found // marks.shape[1]])
+    heads = wanted.indices.to_numpy().reshape(ends.shape) * np.int64(count)
+    low, high = np.searchsorted(listed, heads), np.searchsorted(listed, heads + earlier[:, None])
+    rarer = np.argmin((high - low).sum(axis=2), axis=0), np.arange(len(passages))
+    return listed % count, passages.repeat(ends.shape[2]), low[rarer].ravel(), high[rarer].ravel()
 
 
 def _try_partners(
@@ -470,12 +519,14 @@ def _near_copies(
 ) -> np.ndarray:
     """Those of the ``inexact`` passages that are copies by the rule.
 
-    Such a passage begins and ends with shingles of the source, so only pairs with one are joined.
+    The source has a mark of both ends of such a passage, so only pairs with one are joined.
     """
     if not len(inexact):
         return inexact
-    in_source, is_open = asking.are_in(source), np.zeros(len(asking.hashes), bool)
-    is_open[inexact] = in_source[inexact] & in_source[inexact + rule.width - 1]
+    ends, texts = asking.end_marks(inexact, rule.width), arrays.locate(asking.offsets, inexact)
+    held = _are_in(ends, texts[:, None], source.marks(), arrays.owners(source.offsets)[:, None])
+    is_open = np.zeros(len(asking.hashes), bool)
+    is_open[inexact] = held.any(axis=2).all(axis=0)
     pairs = np.unique(arrays.locate(asking.offsets, np.flatnonzero(is_open)))
     if not len(pairs):
         return pairs

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -21,15 +22,32 @@ def removed_words(text, spans):
     return {n for n, word in enumerate(found) if any(a <= word.start() < b for a, b in spans)}
 
 
+def patterns_of(shingle):
+    """The shingle with a wildcard for each of its words in turn."""
+    return {(*shingle[:place], "*", *shingle[place + 1 :]) for place in range(5)}
+
+
+def openings(words, at):
+    """What a source may read like where a copy that includes the word ``at`` has an early edit."""
+    for edit in range(at, at + 5):
+        for beyond, old, new in [(1, 1, ["*"]), (2, 1, []), (2, 0, ["*"])]:
+            start = min(at, edit - beyond)
+            found = [*words[start:edit], *new, *words[edit + old : edit + 5]]
+            if start >= 0:
+                yield tuple(found[:5]) if new else (*found[:4], "*")
+
+
 def brute_force(rows, similarity):
     """Per document, the words of all passages that are this similar to one of an earlier one."""
-    earlier, holders = [], {}
+    earlier, holders, known = [], {}, set()
     for doc_id, text in sorted(rows):
-        shingles = shingles_of(words_of(text))
+        words = words_of(text)
+        shingles, backwards = shingles_of(words), words[::-1]
         passages = [frozenset(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
         gone = set()
         for at, own in enumerate(passages):
-            if shingles[at] in holders and shingles[at + 45] in holders:
+            closings = (each[::-1] for each in openings(backwards, len(words) - at - 50))
+            if known.intersection(openings(words, at)) and known.intersection(closings):
                 others = (earlier[n] for shingle in own for n in holders.get(shingle, ()))
                 if any(len(own & other) >= similarity * len(own | other) for other in others):
                     gone.update(range(at, at + 50))
@@ -37,6 +55,7 @@ def brute_force(rows, similarity):
             for shingle in own:
                 holders.setdefault(shingle, []).append(len(earlier))
             earlier.append(own)
+        known.update(*map(patterns_of, shingles))
         yield doc_id, gone
 
 
@@ -120,6 +139,27 @@ def test_near_copies_behind_a_frequent_line_match_brute_force(spark, line_words,
     assert named == {330 + n: [300 + n] for n in range(30)}
 
 
+def test_a_short_copy_with_an_edit_near_its_end_goes_whole(spark):
+    source = prose(1, 6000).split()
+    edits = [(["changed"], 1, depth) for depth in range(1, 5)]
+    edits += [(new, old, depth) for new, old in [(["added"], 0), ([], 1)] for depth in range(2, 5)]
+    copies = []
+    for length, (new, old, depth), at_end in product([50, 52, 54], edits, [False, True]):
+        words = source[70 * len(copies) :][: length - len(new) + old]
+        at = len(words) - depth - old if at_end else depth
+        words[at : at + old] = new
+        copies.append(" ".join(words))
+
+    def in_context(texts):
+        rows = [(n, f"{prose(100 + n, 9)} {text} {prose(300 + n, 9)}") for n, text in texts]
+        return [(-1, " ".join(source)), *rows]
+
+    too_short = (len(copies), " ".join(source[5500:5549]))
+    result = remove_repeated_passages(documents(spark, in_context([*enumerate(copies), too_short])))
+    expected = in_context([*enumerate([""] * len(copies)), too_short])
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     text, long, own = prose(1, 80), prose(2, 120_000), prose(3, 60)
     shouted = text.encode().upper().decode().replace(" ", ", ")
