@@ -105,6 +105,12 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting is much faster than ``np.unique`` here."""
+    ordered = np.sort(values)
+    return ordered[runs(ordered)[:-1]]
+
+
 def weighted_slices(weights: np.ndarray, size: int) -> Iterator[slice]:
     """Cut rows into consecutive slices that weigh ``size`` at most, but for their last row."""
     bounds = runs(offsets_of(weights)[:-1] // size).tolist()

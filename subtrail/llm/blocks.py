@@ -6,11 +6,13 @@ once: all steps of one query that group them by block reuse that exchange.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -72,9 +74,23 @@ class Tally(NamedTuple):
         return type(self)(*(column[index] for column in self))
 
 
-# How a tally travels. Half of each key is implied by its bucket, and counts saturate.
-_WIRE_TYPES = Tally(np.uint32, np.int64, np.int32, np.int32, np.int32)
-_MESSAGE = "bucket long, block long, " + ", ".join(f"{name} binary" for name in Tally._fields)
+class Keys(NamedTuple):
+    """The 64-bit hash, document id and place of every occurrence of a key in a block.
+
+    Of the ``bare`` keys it only matters whether they recur, which is far cheaper to find out.
+    """
+
+    hashes: np.ndarray
+    doc_ids: np.ndarray
+    places: np.ndarray
+    bare: np.ndarray = np.zeros(0, np.uint64)
+
+
+# How a tally travels. Half of each key is implied by its bucket, the other half is sent as the
+# step from the key before, and counts saturate. A bare key is answered by one bit.
+_TALLIED = np.dtype(list(zip(Tally._fields, ["<u4", "<i8", "<i4", "<i4", "<i4"])))
+_BARE = np.dtype([("key", "<u4")])
+_MESSAGE = "bucket long, block long, bare boolean, entries binary"
 
 
 class SharedKeys(NamedTuple):
@@ -86,12 +102,20 @@ class SharedKeys(NamedTuple):
 
     tally: Tally
     buckets: int
+    in_other_blocks: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, Tally]:
         """The numbers of the shared ones among ``keys``, and their tallies."""
         found, places = arrays.find(self.tally.key, _shorten(keys, self.buckets))
         return found, self.tally.take(places)
 
+    def recur(self, bare: np.ndarray) -> np.ndarray:
+        """Given all bare keys of the block, whether the corpus has each more than once."""
+        _, places, counts = np.unique(
+            _shorten(bare, self.buckets), return_inverse=True, return_counts=True
+        )
+        return (self.in_other_blocks | (counts > 1))[places]
+
 
 class BlockedCorpus:
     """Documents dealt by hash into blocks. Creating one measures the documents in one pass."""
@@ -114,28 +138,33 @@ class BlockedCorpus:
 
     def map_with_shared_keys(
         self,
-        keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]],
+        keys_of: Callable[[Block], tuple[np.ndarray, ...]],
         work: Callable[[Block, SharedKeys], pa.Table],
         schema: str,
     ) -> DataFrame:
         """Tally keys over the corpus, then apply ``work`` to every block and its shared keys.
 
-        ``keys_of`` gives the 64-bit hash, document id and place of every occurrence. A block
-        sends each key once, so even a key of every document costs one entry per block.
+        ``keys_of`` gives the fields of ``Keys``. A block sends each key once, so even a key of
+        every document costs one entry per block.
         """
         buckets = math.ceil(self.blocks / _BLOCKS_PER_BUCKET)
 
         def tally_block(block: Block) -> pa.Table:
-            keys, doc_ids, places = keys_of(block)
-            tally = _tally_occurrences(_shorten(keys, buckets), doc_ids, places)
-            return _to_messages(tally, np.full(len(tally.key), block.number))
+            keys = Keys(*keys_of(block))
+            tally = _tally_occurrences(_shorten(keys.hashes, buckets), keys.doc_ids, keys.places)
+            bare = arrays.distinct(_shorten(keys.bare, buckets))
+            return pa.concat_tables(
+                _to_messages(fields, np.full(len(fields[0]), block.number), layout)
+                for fields, layout in [(tally, _TALLIED), ([bare], _BARE)]
+            )
 
         def work_on_replies(block: Block, replies: pa.Table) -> pa.Table:
-            tally, _ = _from_messages(replies)
-            return work(block, SharedKeys(tally.take(np.argsort(tally.key)), buckets))
+            tally = Tally(*_from_messages(replies.filter(~pc.field("bare")), _TALLIED)[0])
+            bits = _from_bits(replies.filter(pc.field("bare")).sort_by("bucket")["entries"])
+            return work(block, SharedKeys(tally.take(np.argsort(tally.key)), buckets, bits))
 
-        by_bucket = self.map(tally_block, _MESSAGE).groupBy("bucket")
-        answered = by_bucket.applyInArrow(_tally_bucket, _MESSAGE)
+        by_bucket = self.map(tally_block, _MESSAGE).groupBy("bucket", "bare")
+        answered = by_bucket.applyInArrow(_answer_bucket, _MESSAGE)
         return self.map_with(answered, work_on_replies, schema)
 
     def _grouped(self) -> GroupedData:
@@ -158,9 +187,24 @@ def _tally_occurrences(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
     return _add_up(tally, arrays.runs(tally.key))
 
 
+def _answer_bucket(messages: pa.Table) -> pa.Table:
+    return _mark_recurring(messages) if messages["bare"][0].as_py() else _tally_bucket(messages)
+
+
+def _mark_recurring(messages: pa.Table) -> pa.Table:
+    """Answer each bare key, in the order asked, with whether another block has it too."""
+    (keys,), offsets = _from_messages(messages, _BARE)
+    order = np.argsort(keys)
+    ties = np.flatnonzero(np.diff(keys[order]) == 0)
+    recurs = np.zeros(len(keys), bool)
+    recurs[order[ties]] = recurs[order[ties + 1]] = True
+    return messages.drop_columns("entries").append_column("entries", _to_bits(recurs, offsets))
+
+
 def _tally_bucket(messages: pa.Table) -> pa.Table:
     """Add up the blocks' tallies, and answer each block about its shared keys."""
-    tally, blocks = _from_messages(messages)
+    fields, offsets = _from_messages(messages, _TALLIED)
+    tally, blocks = Tally(*fields), np.repeat(messages["block"].to_numpy(), np.diff(offsets))
     order = np.argsort(tally.key)
     groups = arrays.runs(tally.key[order])
     docs = np.add.reduceat(tally.docs[order], groups[:-1], dtype=np.int64)
@@ -169,7 +213,7 @@ def _tally_bucket(messages: pa.Table) -> pa.Table:
     groups = arrays.runs(tally.key)
     by_block = np.argsort(blocks, kind="stable")
     totals = _add_up(tally, groups).take(arrays.owners(groups)[by_block])
-    return _to_messages(totals, blocks[by_block])
+    return _to_messages(totals, blocks[by_block], _TALLIED)
 
 
 def _add_up(tally: Tally, groups: np.ndarray) -> Tally:
@@ -184,19 +228,54 @@ def _add_up(tally: Tally, groups: np.ndarray) -> Tally:
     return Tally(tally.key[heads], first_doc, first_place, docs, occurrences)
 
 
-def _to_messages(tally: Tally, blocks: np.ndarray) -> pa.Table:
-    """One row for each run of entries with the same bucket and block."""
-    buckets = tally.key >> 32
+def _to_messages(fields: Sequence[np.ndarray], blocks: np.ndarray, layout: np.dtype) -> pa.Table:
+    """One row for each run of entries with the same bucket and block.
+
+    A row has the first bytes of all its entries, then their second bytes, and so on. Most of
+    these stretches are zeros, which the shuffle's compression removes.
+    """
+    buckets = fields[0] >> 32
     offsets = arrays.runs(buckets, blocks)
-    cells = {
-        name: arrays.to_binary(column.astype(dtype), offsets)
-        for name, column, dtype in zip(Tally._fields, tally, _WIRE_TYPES)
-    }
-    return pa.table({"bucket": buckets[offsets[:-1]], "block": blocks[offsets[:-1]], **cells})
-
-
-def _from_messages(messages: pa.Table) -> tuple[Tally, np.ndarray]:
-    tally = Tally(*map(arrays.from_binary, messages.select(Tally._fields).columns, _WIRE_TYPES))
-    sizes = Texts.of(messages["key"]).lengths // tally.key.itemsize
-    buckets, blocks = (np.repeat(messages[name].to_numpy(), sizes) for name in ("bucket", "block"))
-    return tally._replace(key=buckets << 32 | tally.key), blocks
+    heads = offsets[:-1]
+    steps = np.diff(fields[0], prepend=0)
+    steps[heads] = fields[0][heads]
+    entries = np.empty(len(steps), layout)
+    for name, values in zip(layout.names, [steps, *fields[1:]]):
+        entries[name] = values
+    octets = entries.view(np.uint8).reshape(-1, layout.itemsize)
+    cells = [octets[a:b].T.tobytes() for a, b in pairwise(offsets.tolist())]
+    return pa.table(
+        {
+            "bucket": buckets[heads],
+            "block": blocks[heads],
+            "bare": np.full(len(heads), layout == _BARE),
+            "entries": pa.array(cells, pa.binary()),
+        }
+    )
+
+
+def _from_messages(messages: pa.Table, layout: np.dtype) -> tuple[list[np.ndarray], np.ndarray]:
+    """The fields of all entries, and the offsets that cut them into messages."""
+    data, bounds = Texts.of(messages["entries"])
+    size = layout.itemsize
+    octets, offsets = np.empty_like(data), bounds // size
+    for a, b in pairwise(bounds.tolist()):
+        octets[a:b].reshape(-1, size)[:] = data[a:b].reshape(size, -1).T
+    entries = octets.view(layout)
+    totals, counts = arrays.offsets_of(entries["key"]), np.diff(offsets)
+    bases = (messages["bucket"].to_numpy() << 32) - totals[offsets[:-1]]
+    keys = totals[1:] + np.repeat(bases, counts)
+    return [keys, *(entries[name] for name in layout.names[1:])], offsets
+
+
+def _to_bits(flags: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One cell per slice of flags: a byte with the number of unused bits, then a bit per flag."""
+    slices = (flags[a:b] for a, b in pairwise(offsets.tolist()))
+    cells = [bytes([-len(own) % 8]) + np.packbits(own).tobytes() for own in slices]
+    return pa.array(cells, pa.binary())
+
+
+def _from_bits(column: pa.ChunkedArray) -> np.ndarray:
+    cells = (np.frombuffer(cell, np.uint8) for cell in column.to_pylist())
+    flags = (np.unpackbits(cell[1:], count=-int(cell[0]) or None) for cell in cells)
+    return np.concatenate([np.zeros(0, np.uint8), *flags]).view(bool)

@@ -13,7 +13,8 @@ square of a text.
 4. A first tile may hold only a part of a passage, and so stand between its true copies. A passage
    that it lacks is a *suspect* if the pair has further holders. The excerpts with suspects that
    asked about one tile all meet in a grid of bounded cells. There a suspect is compared with every
-   earlier excerpt that could be its source, until one is. Exact copies of the tile stay out.
+   earlier excerpt that could be its source, until one is: a source holds both of its ends and one
+   of its rarest shingles. Exact copies of the tile stay out.
 """
 
 from collections.abc import Iterator
@@ -29,13 +30,14 @@ from pyspark.sql import functions as F
 
 from subtrail.llm import arrays
 from subtrail.llm.arrays import Texts
-from subtrail.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, SharedKeys
+from subtrail.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Keys, SharedKeys
 from subtrail.llm.compact_windows import PairedWindows, Windows, compact_windows, intersect
 from subtrail.llm.words import Words
 
 _TILE_PASSAGES = 1024
-_VERIFIED_AT_ONCE = 1 << 13
-_TRIED_AT_ONCE = 1 << 19
+_VERIFIED_AT_ONCE = 1 << 16
+_SUSPECTS_AT_ONCE = 1 << 14
+_TRIED_AT_ONCE = 1 << 17
 _PORTION_BYTES = 1 << 19
 
 # A side of a grid cell takes the documents of this many salts.
@@ -115,8 +117,11 @@ def remove_repeated_passages(
     of_source = {"source": F.first("excerpt").over(head), "salts": F.first("salts").over(head)}
     pairs = excerpts.withColumns(of_source).where("asks")
     compared = pairs.mapInArrow(partial(_compare_pairs, rule=rule), _SPAN_OR_SEAT)
-    cells = compared.withColumn("cell", F.explode(_cells())).groupBy("cell")
-    spans = cells.applyInArrow(lambda cell: _compare_cell(cell, rule), _SPAN)
+    cells = compared.withColumn("cell", F.explode(_cells()))
+    bundled = cells.withColumn("bundle", _bundle(corpus.blocks))
+    # Seats are few bytes and much work. Left to itself, Spark would merge them into few tasks.
+    bundles = bundled.repartition(corpus.blocks, "bundle").groupBy("bundle")
+    spans = bundles.applyInArrow(lambda bundle: _compare_bundle(bundle, rule), _SPAN)
     cleaned = corpus.map_with(spans, _remove_spans, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
@@ -205,10 +210,39 @@ def _are_in(
 ) -> np.ndarray:
     """For each key, whether it is among the other keys with the same text number."""
     own, theirs = keys + arrays.mix(texts), other_keys + arrays.mix(other_texts)
-    found = pc.is_in(pa.array(own.ravel()), pa.array(theirs.ravel()))
+    own, theirs = own.ravel(), theirs.ravel()
+    found = pc.is_in(pa.array(own), pa.array(theirs[_sift(theirs, own)]))
     return found.to_numpy(zero_copy_only=False).reshape(keys.shape)
 
 
+def _sift(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The numbers of all wanted keys and of a few others, found far faster than exactly."""
+    bits = len(wanted).bit_length() + 3
+    sieve = np.zeros(1 << bits, bool)
+    sieve[(wanted >> 64 - bits).view(np.int64)] = True
+    return np.flatnonzero(sieve[(keys >> 64 - bits).view(np.int64)])
+
+
+def _previous(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the place of the last equal one before it, or -1."""
+    bits = len(hashes).bit_length()
+    keys = np.sort(hashes << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & (1 << bits) - 1).view(np.int64)
+    ties = np.flatnonzero(np.diff(hashes[order]) == 0)
+    previous = np.full(len(hashes), -1)
+    previous[order[ties + 1]] = order[ties]
+    return previous
+
+
+def _count_distinct(
+    previous: np.ndarray, width: int, is_counted: np.ndarray | None = None
+) -> np.ndarray:
+    """For each token, how many different ones there are among the ``width`` from it on."""
+    size = len(previous)
+    tokens = np.arange(size) if is_counted is None else np.flatnonzero(is_counted)
+    return _depth(np.maximum(previous[tokens], tokens - width) + 1, tokens + 1, size)
+
+
 class _Bands(NamedTuple):
     """The windows of a portion of a block's texts. A *band* is a pair of hash functions."""
 
@@ -220,10 +254,14 @@ class _Bands(NamedTuple):
     tiles: np.ndarray
 
 
-def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
+def _tokenize(texts: Texts, rule: PassageRule) -> list[tuple[Texts, _Tokens]]:
+    portions = texts.portions(_PORTION_BYTES) if len(texts.lengths) else [texts]
+    return [(own, _Tokens.of(own, rule.shingle_words, with_stubs=False)) for own in portions]
+
+
+def _find_bands(portions: list[tuple[Texts, _Tokens]], rule: PassageRule) -> Iterator[_Bands]:
     first_row = 0
-    for portion in texts.portions(_PORTION_BYTES) if len(texts.lengths) else [texts]:
-        tokens = _Tokens.of(portion, rule.shingle_words, with_stubs=False)
+    for portion, tokens in portions:
         passages = np.maximum(np.diff(tokens.offsets) - rule.width + 1, 0)
         counts = -(-passages // _TILE_PASSAGES)
         cuts = np.repeat(tokens.offsets[:-1], counts) + arrays.ranges(0, counts) * _TILE_PASSAGES
@@ -236,20 +274,13 @@ def _find_bands(texts: Texts, rule: PassageRule) -> Iterator[_Bands]:
         first_row += len(portion.lengths)
 
 
-def _key_occurrences(block: Block, rule: PassageRule) -> tuple[np.ndarray, ...]:
+def _key_occurrences(block: Block, rule: PassageRule) -> Keys:
     doc_ids, texts = block.identified()
     found, shingles = [], []
-    for bands in _find_bands(texts, rule):
+    for bands in _find_bands(_tokenize(texts, rule), rule):
         found.append((bands.windows.value, doc_ids[bands.first_row + bands.rows], bands.tiles))
         shingles.append(bands.tokens.hashes)
-
-    # All that matters of a shingle is whether it recurs, so it gets the last two ids as holders.
-    # They compress well, and never displace the first holder of a band that is mistaken for it.
-    keys, counts = np.unique(np.concatenate(shingles), return_counts=True)
-    last_id, last_tile = np.iinfo(np.int64).max, np.iinfo(np.int32).max
-    for own, holder in [(keys, last_id), (keys[counts > 1], last_id - 1)]:
-        found.append((own, np.full(len(own), holder), np.full(len(own), last_tile)))
-    return tuple(map(np.concatenate, zip(*found)))
+    return Keys(*map(np.concatenate, zip(*found)), bare=np.concatenate(shingles))
 
 
 def _cut_excerpts(
@@ -257,21 +288,27 @@ def _cut_excerpts(
 ) -> pa.Table:
     """The parts of a block's tiles that ask about a source, and the tiles that are asked about."""
     doc_ids, texts = block.identified()
+    portions = _tokenize(texts, rule)
+    shingles = [tokens.hashes for _, tokens in portions]
+    is_own = np.split(~shared.recur(np.concatenate(shingles)), np.cumsum([*map(len, shingles)]))
     tables = (
-        _excerpts_of(bands, doc_ids[bands.first_row :], shared, rule, docs_per_salt)
-        for bands in _find_bands(texts, rule)
+        _excerpts_of(bands, own, doc_ids[bands.first_row :], shared, rule, docs_per_salt)
+        for bands, own in zip(_find_bands(portions, rule), is_own)
     )
     table = pa.concat_tables(tables)
     return table.append_column("block", [np.full(len(table), block.number)])
 
 
 def _excerpts_of(
-    bands: _Bands, doc_ids: np.ndarray, shared: SharedKeys, rule: PassageRule, docs_per_salt: int
+    bands: _Bands,
+    is_own: np.ndarray,
+    doc_ids: np.ndarray,
+    shared: SharedKeys,
+    rule: PassageRule,
+    docs_per_salt: int,
 ) -> pa.Table:
     found, tally = shared.look_up(bands.windows.value)
-    has_tile = tally.first_place < np.iinfo(np.int32).max
-    found, tally = found[has_tile], tally.take(has_tile)
-    possible = _possible_copies(bands, found, shared, rule)
+    possible = _possible_copies(bands, found, is_own, rule)
     low, high = (np.searchsorted(possible, edge[found]) for edge in bands.windows[:2])
     in_first_doc = tally.first_doc == doc_ids[bands.rows[found]]
     is_source = in_first_doc & (tally.first_place == bands.tiles[found])
@@ -317,22 +354,23 @@ def _excerpts_of(
 
 
 def _possible_copies(
-    bands: _Bands, found: np.ndarray, shared: SharedKeys, rule: PassageRule
+    bands: _Bands, found: np.ndarray, is_own: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
     """The passages of the windows ``found`` that share enough shingles to be or to have a copy."""
-    hashes = bands.tokens.hashes
     first, stop = bands.windows.first[found], bands.windows.stop[found]
-    reached = np.flatnonzero(_inside(first, stop + rule.width - 1, len(hashes)))
-    is_own = np.zeros(len(hashes), bool)
-    is_own[np.delete(reached, shared.look_up(hashes[reached])[0])] = True
-    passages = np.flatnonzero(_inside(first, stop, len(hashes)))
+    passages = np.flatnonzero(_inside(first, stop, len(is_own)))
     return passages[_count_in(is_own, passages, rule) <= rule.slack()]
 
 
+def _depth(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` tokens, how many of the ranges hold it."""
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
+    return np.cumsum(edges[:size])
+
+
 def _inside(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
     """A mask of ``size`` tokens that is true inside the ranges, which may overlap."""
-    edges = np.bincount(first, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
-    return np.cumsum(edges[:size]) > 0
+    return _depth(first, stop, size) > 0
 
 
 def _count_in(is_marked: np.ndarray, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -373,7 +411,9 @@ def _compare_portion(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Re
     """
     texts = Texts.of(pairs["excerpt"])
     asking = _Tokens.of(texts, rule.shingle_words)
-    source = _Tokens.of(Texts.of(pairs["source"]), rule.shingle_words)
+    sources = pairs["source"].dictionary_encode()
+    distinct = _Tokens.of(Texts.of(sources.dictionary), rule.shingle_words)
+    source, _ = distinct.only(sources.indices.to_numpy())
     owners, source_ids = arrays.owners(asking.offsets), pairs["source_id"].to_numpy()
     is_later = (pairs["doc_id"].to_numpy() > source_ids)[owners]
     is_open = is_later & arrays.window_fits(asking.offsets, rule.width)
@@ -426,63 +466,147 @@ def _cells() -> Column:
     return F.when(F.col("excerpt").isNull(), F.array("block")).otherwise(of_seat)
 
 
-def _compare_cell(cell: pa.Table, rule: PassageRule) -> pa.Table:
-    """The spans of a cell, and those of its suspects that an earlier seat is a source of."""
-    is_seat = pc.field("excerpt").is_valid()
-    spans = cell.filter(~is_seat).select(["block", "row", "start", "end", "source_id"])
-    if len(cell) - len(spans) < 2 or not len(pc.list_flatten(cell["suspects"])):
-        return spans
-    seats = pa.concat_batches(cell.filter(is_seat).sort_by("doc_id").to_batches())
-    texts, doc_ids = Texts.of(seats["excerpt"]), seats["doc_id"].to_numpy()
-    tokens = _Tokens.of(texts, rule.shingle_words)
-    suspects = _within_reach(tokens, _suspects_of(seats, tokens), rule)
-    earlier = np.searchsorted(doc_ids, doc_ids)[arrays.locate(tokens.offsets, suspects)]
-    holders, suspects, low, high = _holders_of_ends(tokens, suspects, earlier, rule)
-
-    # Holders are tried from the earliest on, more of them each time, until one is a source.
-    sources, step = np.full(len(tokens.hashes), len(seats)), 1
-    while len(left := np.flatnonzero(low < high)):
-        left = left[holders[low[left]] < sources[suspects[left]]]
-        suspects, low, high = suspects[left], low[left], high[left]
-        counts = np.minimum(high - low, step)
-        tried = np.repeat(suspects, counts), holders[arrays.ranges(low, counts)]
-        for copies, partners in _try_partners(tokens, *tried, rule):
-            np.minimum.at(sources, copies, partners)
-        low, step = low + counts, min(2 * step, _TRIED_AT_ONCE // (len(low) + 1) + 1)
-    copies = np.flatnonzero(sources < len(seats))
-    found = _as_spans(seats, texts, tokens, copies, doc_ids[sources[copies]], rule)
-    return pa.concat_tables([spans, found])
+def _bundle(bundles: int) -> Column:
+    """Most grids are one small cell, and are worked on together. Other cells stay on their own."""
+    is_split = F.col("salts") > _SALTS_PER_SIDE
+    return F.when(is_split, F.col("cell")).otherwise(F.pmod("cell", F.lit(bundles)))
 
 
-def _within_reach(tokens: _Tokens, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The passages of which the texts before them hold enough shingles for a source."""
-    order = np.argsort(tokens.hashes, kind="stable")
-    recurs = tokens.hashes[order[1:]] == tokens.hashes[order[:-1]]
-    is_new, is_repeat = np.ones(len(order), bool), np.zeros(len(order), bool)
-    is_new[order[1:]] = ~recurs
-    is_repeat[order[1:]] = recurs & (np.diff(order) < rule.width)
-    every = np.flatnonzero(arrays.window_fits(tokens.offsets, rule.width))
-    least_distinct = rule.width - _count_in(is_repeat, every, rule).max()
-    return passages[_count_in(is_new, passages, rule) <= rule.slack(least_distinct)]
-
+def _compare_bundle(bundle: pa.Table, rule: PassageRule) -> pa.Table:
+    """The spans of some cells, and those of their suspects that an earlier seat is a source of."""
+    is_seat = pc.field("excerpt").is_valid()
+    spans = [bundle.filter(~is_seat).select(["block", "row", "start", "end", "source_id"])]
+    seats = bundle.filter(is_seat).sort_by([("cell", "ascending"), ("doc_id", "ascending")])
+    edges = arrays.runs(seats["cell"].to_numpy())
+    sizes = np.diff(arrays.offsets_of(pc.binary_length(seats["excerpt"]).to_numpy())[edges])
+    for part in arrays.weighted_slices(sizes, _PORTION_BYTES):
+        cells = seats[edges[part.start] : edges[part.stop]]
+        spans.append(_compare_seats(pa.concat_batches(cells.to_batches()), rule))
+    return pa.concat_tables(spans)
 
-def _holders_of_ends(
-    tokens: _Tokens, passages: np.ndarray, earlier: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, ...]:
-    """A list of texts, and passages with the ranges of it in which their sources must be.
 
-    A source is among the first ``earlier`` texts and has both ends, so the rarer end is looked up.
-    """
-    count, owners = len(tokens.offsets) - 1, arrays.owners(tokens.offsets)
-    ends, marks = tokens.end_marks(passages, rule.width), tokens.marks()
-    wanted = pa.array(ends.ravel()).dictionary_encode()
-    places = pc.index_in(pa.array(marks.ravel()), wanted.dictionary).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    listed = np.unique(places[found] * np.int64(count) + owners[found // marks.shape[1]])
-    heads = wanted.indices.to_numpy().reshape(ends.shape) * np.int64(count)
-    low, high = np.searchsorted(listed, heads), np.searchsorted(listed, heads + earlier[:, None])
-    rarer = np.argmin((high - low).sum(axis=2), axis=0), np.arange(len(passages))
-    return listed % count, passages.repeat(ends.shape[2]), low[rarer].ravel(), high[rarer].ravel()
+def _compare_seats(seats: pa.RecordBatch, rule: PassageRule) -> pa.Table:
+    texts, doc_ids = Texts.of(seats["excerpt"]), seats["doc_id"].to_numpy()
+    tokens = _Tokens.of(texts, rule.shingle_words)
+    index = _SeatIndex(tokens, seats["cell"].to_numpy(), doc_ids, rule)
+    suspects, sources = _suspects_of(seats, tokens), np.full(len(tokens.hashes), len(seats))
+    for at in range(0, len(suspects), _SUSPECTS_AT_ONCE):
+        holders, passages, low, high = index.holders(suspects[at : at + _SUSPECTS_AT_ONCE])
+
+        # Holders are tried from the earliest on, more of them each time, until one is a source.
+        step = 1
+        while len(left := np.flatnonzero(low < high)):
+            left = left[holders[low[left]] < sources[passages[left]]]
+            passages, low, high = passages[left], low[left], high[left]
+            counts = np.minimum(high - low, step)
+            tried = np.repeat(passages, counts), holders[arrays.ranges(low, counts)]
+            for copies, partners in _try_partners(tokens, *index.close_pairs(*tried), rule):
+                np.minimum.at(sources, copies, partners)
+            low, step = low + counts, min(2 * step, _TRIED_AT_ONCE // (len(low) + 1) + 1)
+    copies = np.flatnonzero(sources < len(seats))
+    return _as_spans(seats, texts, tokens, copies, doc_ids[sources[copies]], rule)
+
+
+class _SeatIndex:
+    """Finds the seats that may be the source of a passage. Seats are ordered by cell and id."""
+
+    def __init__(self, tokens: _Tokens, cells: np.ndarray, doc_ids: np.ndarray, rule: PassageRule):
+        self._tokens, self._rule, self._count = tokens, rule, np.int64(len(cells))
+        self._owners, self._previous = arrays.owners(tokens.offsets), _previous(tokens.hashes)
+        heads = arrays.runs(cells), arrays.runs(cells, doc_ids)
+        self._earlier = [np.repeat(edges[:-1], np.diff(edges)) for edges in heads]
+
+        # The fewest different shingles in any passage of each seat, and of its whole cell.
+        fits = arrays.window_fits(tokens.offsets, rule.width)
+        distinct = np.where(fits, _count_distinct(self._previous, rule.width), rule.width)
+        self._fewest = np.minimum.reduceat(distinct, tokens.offsets[:-1])
+        in_cells = np.minimum.reduceat(self._fewest, heads[0][:-1])
+        self._fewest_in_cell = np.repeat(in_cells, np.diff(heads[0]))
+
+        # Seats with a passage that repeats a shingle are listed apart, under odd numbers.
+        self._repeats = self._fewest < rule.width
+        shingles = pa.array(tokens.hashes).dictionary_encode().indices.to_numpy()
+        self._shingles = shingles * np.int64(2)
+        self._by_shingle = self._list(self._shingles + self._repeats[self._owners], self._owners)
+
+    def holders(self, passages: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A list of seats, and passages with the ranges of it in which their sources must be."""
+        of_rarest = self._holders_of_rarest(passages)
+        is_held = _total(of_rarest) > 0
+        passages = passages[is_held]
+        by_mark, of_end = self._holders_of_rarer_end(passages)
+        of_rarest = of_rarest[:, is_held] + len(by_mark)
+        by_end = _total(of_end) <= _total(of_rarest)
+        chosen = (passages[by_end], of_end[:, by_end]), (passages[~by_end], of_rarest[:, ~by_end])
+        passages = np.concatenate([own.repeat(ranges.shape[2]) for own, ranges in chosen])
+        low, high = np.hstack([ranges.reshape(2, -1) for _, ranges in chosen])
+        return np.concatenate([by_mark, self._by_shingle]) % self._count, passages, low, high
+
+    def close_pairs(self, passages: np.ndarray, seats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the given pairs in which the seat has enough of the passage's shingles."""
+        width, size = self._rule.width, len(self._owners)
+        pairs = arrays.distinct(seats * size + passages)
+        seats, passages = np.divmod(pairs, size)
+
+        # Passages that overlap share their tokens, each adding those before the next one begins.
+        added = np.minimum(np.diff(pairs, append=size * self._count), width)
+        tokens, holders = arrays.ranges(passages, added), np.repeat(seats, added)
+        keys = (self._shingles[tokens] + self._repeats[holders]) * self._count + holders
+        is_lacked = np.ones(len(tokens), bool)
+        is_lacked[arrays.find(self._by_shingle, keys)[0]] = False
+        previous = np.maximum(self._previous[tokens] - tokens + np.arange(len(tokens)), -1)
+        lacked, distinct = (
+            _count_distinct(previous, width, own)[arrays.offsets_of(added)[:-1]]
+            for own in (is_lacked, None)
+        )
+        is_close = lacked <= self._most_lacked(distinct, self._fewest[seats])
+        return passages[is_close], seats[is_close]
+
+    def _most_lacked(self, distinct: np.ndarray, fewest: np.ndarray | int) -> np.ndarray:
+        """How many of a copy's different shingles a source with at least ``fewest`` can lack."""
+        similarity = self._rule.similarity
+        theirs = np.maximum(similarity * distinct, fewest)
+        return np.round((distinct - similarity * theirs) / (1 + similarity), 6)
+
+    def _holders_of_rarer_end(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A source has a mark of both ends."""
+        ends, marks = self._tokens.end_marks(passages, self._rule.width), self._tokens.marks()
+        wanted = pa.array(ends.ravel()).dictionary_encode()
+        sifted = _sift(marks.ravel(), wanted.dictionary.to_numpy())
+        places = pc.index_in(marks.ravel()[sifted], wanted.dictionary).fill_null(-1).to_numpy()
+        found = places >= 0
+        listed = self._list(places[found], self._owners[sifted[found] // marks.shape[1]])
+        keys = wanted.indices.to_numpy().reshape(ends.shape)
+        ranges = self._ranges(listed, keys, passages[:, None])
+        return listed, ranges[:, np.argmin(_total(ranges), axis=0), np.arange(len(passages))]
+
+    def _holders_of_rarest(self, passages: np.ndarray) -> np.ndarray:
+        """A source that can lack n different shingles has one of any n + 1 of them."""
+        width = self._rule.width
+        tokens = np.flatnonzero(_inside(passages, passages + width, len(self._owners)))
+        places = np.searchsorted(tokens, passages)[:, None] + np.arange(width)
+        is_repeat = self._previous[tokens][places] >= passages[:, None]
+        distinct = width - is_repeat.sum(axis=1, keepdims=True)
+        ranks, chosen = np.arange(min(self._rule.slack() + 1, width)), []
+        in_cell = self._fewest_in_cell[self._owners[passages], None]
+        for repeats, fewest in enumerate([width, in_cell]):
+            ranges = self._ranges(self._by_shingle, self._shingles[tokens] + repeats, tokens)
+            sizes = np.where(is_repeat, self._count, (ranges[1] - ranges[0])[places])
+            rarest = places[:, :1] + np.argsort(sizes, axis=1)[:, ranks]
+            chosen.append(ranges[:, rarest] * (ranks <= self._most_lacked(distinct, fewest)))
+        return np.concatenate(chosen, axis=2)
+
+    def _list(self, keys: np.ndarray, seats: np.ndarray) -> np.ndarray:
+        return arrays.distinct(keys * self._count + seats)
+
+    def _ranges(self, listed: np.ndarray, keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Where ``listed`` has the holders of the keys that precede the tokens in their cells."""
+        heads, seats = keys * self._count, self._owners[tokens]
+        return np.stack([np.searchsorted(listed, heads + edge[seats]) for edge in self._earlier])
+
+
+def _total(ranges: np.ndarray) -> np.ndarray:
+    return (ranges[1] - ranges[0]).sum(axis=-1)
 
 
 def _try_partners(
@@ -519,14 +643,20 @@ def _near_copies(
 ) -> np.ndarray:
     """Those of the ``inexact`` passages that are copies by the rule.
 
-    The source has a mark of both ends of such a passage, so only pairs with one are joined.
+    The source has most shingles of such a passage and a mark of both its ends, so only pairs with
+    one are joined.
     """
     if not len(inexact):
         return inexact
-    ends, texts = asking.end_marks(inexact, rule.width), arrays.locate(asking.offsets, inexact)
-    held = _are_in(ends, texts[:, None], source.marks(), arrays.owners(source.offsets)[:, None])
+    is_held, previous = asking.are_in(source), _previous(asking.hashes)
+    held, distinct = (_count_distinct(previous, rule.width, own) for own in (is_held, None))
+    similar = inexact[held[inexact] / distinct[inexact] >= rule.similarity]
+    edited = similar[~(is_held[similar] & is_held[similar + rule.width - 1])]
+    ends, texts = asking.end_marks(edited, rule.width), arrays.locate(asking.offsets, edited)
+    marked = _are_in(ends, texts[:, None], source.marks(), arrays.owners(source.offsets)[:, None])
     is_open = np.zeros(len(asking.hashes), bool)
-    is_open[inexact] = held.any(axis=2).all(axis=0)
+    is_open[similar] = True
+    is_open[edited] = marked.any(axis=2).all(axis=0)
     pairs = np.unique(arrays.locate(asking.offsets, np.flatnonzero(is_open)))
     if not len(pairs):
         return pairs
@@ -569,21 +699,23 @@ def _join_windows(
 def _verify(
     asking: _Tokens, source: _Tokens, passages: np.ndarray, partners: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """Those of the candidate passages that are similar enough to a partner."""
-    is_copy, steps = np.zeros(len(asking.hashes), bool), np.arange(rule.width)
-    for at in range(0, len(passages), _VERIFIED_AT_ONCE):
-        part = slice(at, at + _VERIFIED_AT_ONCE)
-        own = asking.hashes[passages[part, None] + steps]
-        other = source.hashes[partners[part, None] + steps]
-        union = _count_distinct(np.hstack([own, other]))
-        common = _count_distinct(own) + _count_distinct(other) - union
-        is_copy[passages[part][common / union >= rule.similarity]] = True
-    return np.flatnonzero(is_copy)
+    """Those of the candidate passages that are similar enough to a partner.
 
-
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+    Candidates that advance in step with their partners are counted in one sweep over both texts.
+    """
+    is_copy, width = np.zeros(len(asking.hashes), bool), rule.width
+    edges = arrays.runs(passages - np.arange(len(passages)), partners - passages)
+    for part in arrays.weighted_slices(np.diff(edges) + width, _VERIFIED_AT_ONCE):
+        heads, counts = edges[part], np.diff(edges[part.start : part.stop + 1])
+        own = asking.hashes[arrays.ranges(passages[heads], counts + width - 1)]
+        other = source.hashes[arrays.ranges(partners[heads], counts + width - 1)]
+        firsts = arrays.ranges(arrays.offsets_of(counts + width - 1)[:-1], counts)
+        both = np.column_stack([own, other]).ravel()
+        union = _count_distinct(_previous(both), 2 * width)[2 * firsts]
+        apart = sum(_count_distinct(_previous(side), width)[firsts] for side in (own, other))
+        is_similar = (apart - union) / union >= rule.similarity
+        is_copy[passages[edges[part.start] : edges[part.stop]][is_similar]] = True
+    return np.flatnonzero(is_copy)
 
 
 def _remove_spans(block: Block, spans: pa.Table) -> pa.Table:

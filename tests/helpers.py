@@ -111,7 +111,7 @@ def final_plan(result):
 
 @contextmanager
 def work_done(spark):
-    """Count the rows ``read`` from files and ``shuffled`` by the stages that run in the block."""
+    """Count the block's ``tasks``, its rows ``read`` and ``shuffled``, and ``shuffled_bytes``."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage():
@@ -124,6 +124,7 @@ def work_done(spark):
     for number in range(first, next_stage() - 1):
         stage = context.statusStore().lastStageAttempt(number)
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        totals.update(tasks=stage.numCompleteTasks(), shuffled_bytes=stage.shuffleWriteBytes())
 
 
 class Stop(Exception):

@@ -2,18 +2,22 @@
 
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from subtrail.llm import arrays
+from subtrail.llm import passage_dedup as dedup
+from subtrail.llm.blocks import BlockedCorpus, Keys
 from subtrail.llm.compact_windows import compact_windows
 from subtrail.llm.passage_dedup import PassageRule, remove_repeated_passages
 from subtrail.llm.queries import passage_dedup
-from tests.helpers import assert_rows, final_plan, rows_of, table_rows
+from tests.helpers import assert_rows, final_plan, rows_of, table_rows, work_done
 from tests.llm.corpora import documents, prose, shingles_of, with_edits, words_of
 
 
@@ -160,6 +164,58 @@ def test_a_short_copy_with_an_edit_near_its_end_goes_whole(spark):
     assert_rows(result.select("doc_id", "text"), expected)
 
 
+def test_text_without_repeats_is_shuffled_in_few_bytes(spark):
+    rows = [(n, prose(n, 1000)) for n in range(200)]
+    with work_done(spark) as work:
+        assert_rows(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text"), rows)
+    assert work["shuffled_bytes"] < 2 * sum(len(text.encode()) for _, text in rows)
+
+
+def test_bare_keys_recur_within_and_across_blocks(spark):
+    def keys_of(block):
+        none = np.zeros(0, np.int64)
+        return Keys(arrays.mix(none), none, none, arrays.mix(block.texts.lengths))
+
+    def marked(block, shared):
+        return pa.table({"doc_id": block.doc_ids, "recurs": shared.recur(keys_of(block).bare)})
+
+    lengths = random.Random(1).choices(range(600), k=600)
+    corpus = BlockedCorpus(documents(spark, enumerate("x" * n for n in lengths)), 20_000)
+    result = corpus.map_with_shared_keys(keys_of, marked, "doc_id long, recurs boolean")
+    counts = Counter(lengths)
+    assert_rows(result, enumerate(counts[length] > 1 for length in lengths))
+
+
+@given(st.lists(st.integers(1, 12), max_size=60), st.integers(1, 8))
+def test_different_tokens_are_counted_for_every_passage(tokens, width):
+    previous = dedup._previous(arrays.mix(np.array(tokens, np.int64)))
+    expected = [len(set(tokens[at : at + width])) for at in range(len(tokens))]
+    assert dedup._count_distinct(previous, width).tolist() == expected
+
+
+@pytest.mark.parametrize(("period", "edited"), [(50, (20, 22)), (28, (24,))])
+def test_near_copies_of_one_text_are_not_all_compared_with_each_other(monkeypatch, period, edited):
+    # The edits leave a text short of the threshold, but with both ends of all the others.
+    words = (prose(1, period).split() * 2)[:50]
+    texts = [
+        " ".join(f"{word}{n}" if at in edited else word for at, word in enumerate(words))
+        for n in range(200)
+    ]
+    texts = ["la " * 50, *texts, with_edits(texts[77], 40)]
+    seat = {"cell": 0, "block": 0, "start": 0, "suspects": [{"first": 0, "stop": 1}]}
+    seats = [seat | {"row": n, "doc_id": n, "excerpt": text} for n, text in enumerate(texts)]
+    compared, find_copies = [], dedup._find_copies
+
+    def counting(asking, *others):
+        compared.append(len(asking.offsets) - 1)
+        return find_copies(asking, *others)
+
+    monkeypatch.setattr(dedup, "_find_copies", counting)
+    spans = dedup._compare_seats(pa.RecordBatch.from_pylist(seats), PassageRule())
+    assert_rows(spans.select(["row", "source_id"]), [(201, 78)])
+    assert sum(compared) == 1
+
+
 def test_odd_rows(spark):
     text, long, own = prose(1, 80), prose(2, 120_000), prose(3, 60)
     shouted = text.encode().upper().decode().replace(" ", ", ")
