@@ -24,6 +24,7 @@ from subtrail.jobs import (
 from subtrail.jobs.erasure import erase
 from subtrail.plans.catalog import QUERIES
 from subtrail.session import start_session
+from subtrail.settings import many_files_per_task
 from subtrail.sketches.distinct import estimate_active
 from subtrail.sketches.membership import candidate_loads
 from subtrail.sources import files
@@ -93,7 +94,8 @@ def run_stream(
         raise ValueError(f"{stream} needs batch ids or arrival times, which raw text lacks")
     lines = (stream_lines if text else stream_log_lines)(spark, landing, max_files)
     start, _ = STREAMS[stream]
-    start(lines, table, every).awaitTermination()
+    with many_files_per_task(spark):
+        start(lines, table, every).awaitTermination()
 
 
 def export_stream(spark: SparkSession, stream: str, table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,12 @@ ROWS_PER_SALT = "spark.subtrail.rowsPerSalt"
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_SMALL_FILES_PER_TASK = 512
+
 
 def rows_per_salt(spark: SparkSession) -> int:
     """How many rows of one key a join leaves in one task."""
@@ -23,7 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast; negative if broadcasts are turned off."""
-    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``64MB``, in bytes."""
+    size = spark.conf.get(key).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
@@ -47,3 +58,15 @@ def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings to run a file stream under, so that a delivery of many files takes few tasks.
+
+    By default Spark looks up each file of a delivery in a task of its own and reads 32 small files
+    per task, and every task reports a few kilobytes to the application.
+    """
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    per_file = size_setting(spark, _SPLIT_BYTES) // _SMALL_FILES_PER_TASK
+    cost = min(size_setting(spark, _OPEN_COST), max(per_file, 1))
+    return overridden(spark, {_LISTING_TASKS: str(tasks), _OPEN_COST: str(cost)})

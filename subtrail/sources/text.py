@@ -85,6 +85,8 @@ def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None
     A delivery takes at most ``max_files`` files. One whose name ends in ``._COPYING_`` has not
     landed yet: Hadoop renames it when it is complete, and reading it now would count it twice.
     Such files are named in a warning when the stream starts.
+
+    Where thousands of files land at a time, run the stream under ``many_files_per_task``.
     """
     (group,) = _group_inputs(spark, [landing])
     return group.stream(ANY_AGE | ({"maxFilesPerTrigger": max_files} if max_files else {}))
@@ -180,7 +182,9 @@ class _Inputs:
             log.warning("%s is left out until it has its final name", row.path)
         scan = self._load(self._spark.readStream.options(**options), "text", "value string")
         regular = self._visible(scan).where(~_is_irregular("_metadata.file_path"))
-        irregular = self._irregular_files(self._spark.readStream.options(**options))
+        # Under a limit per delivery both sources must count the same files.
+        names = {} if "maxFilesPerTrigger" in options else {"pathGlobFilter": _irregular_names()}
+        irregular = self._irregular_files(self._spark.readStream.options(**options, **names))
         return self._lines(regular, []).union(read_file_lines(irregular.select("path")))
 
     def _load(
@@ -253,6 +257,13 @@ def _is_irregular(uri: str) -> Column:
     return misread | (name.contains(":") & F.col(uri).startswith("file:"))
 
 
+def _irregular_names() -> str:
+    """A glob pattern that the name of every irregular file matches."""
+    others = (extension for extension in _SPARK_EXTENSIONS if extension != "gz")
+    any_case = ("".join(f"[{sign}{sign.upper()}]" for sign in extension) for extension in others)
+    return "{*:*," + ",".join(f"*.{extension}" for extension in ["G[zZ]", "gZ", *any_case]) + "}"
+
+
 def _with_opens_file(ordered: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Mark each task's first row of every folder. A window would undo the sort to do that."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from subtrail.settings import many_files_per_task
 from subtrail.sources import files
 from subtrail.sources.dataset import LOG_LINE_SCHEMA
 from subtrail.sources.files import ANY_AGE, STRICT
@@ -31,14 +32,14 @@ def stream_log_lines(spark: SparkSession, landing: str, max_files: int | None =
 def replay_log(lines: DataFrame, start: Start, out: str, deliveries: int = DELIVERIES) -> None:
     """Deliver all collected lines, a few batches at a time, to a streaming job writing ``out``."""
     by_batch = lines.withColumn("batch", F.col("batch_id")).write.partitionBy("batch")
-    with scratch_scope():
+    with scratch_scope(), many_files_per_task(lines.sparkSession):
         for landing in _land(lines.sparkSession, by_batch.parquet, deliveries):
             start(stream_log_lines(lines.sparkSession, landing), out).awaitTermination()
 
 
 def replay_files(bodies: DataFrame, start: Start, out: str, deliveries: int = DELIVERIES) -> None:
     """Deliver raw files, a few top folders at a time, to a streaming job writing ``out``."""
-    with scratch_scope():
+    with scratch_scope(), many_files_per_task(bodies.sparkSession):
         for landing in _land(bodies.sparkSession, partial(write_files, bodies), deliveries):
             start(stream_lines(bodies.sparkSession, landing), out).awaitTermination()
 

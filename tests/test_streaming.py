@@ -29,6 +29,7 @@ from tests.helpers import (
     stop,
     table_rows,
     work_done,
+    write_dataset,
     write_file,
 )
 
@@ -183,6 +184,15 @@ def test_a_file_that_was_written_long_ago_is_not_skipped(spark, tmp_path):
     assert_rows(counts.read_current_counts(spark, feed.out), [("A", 2)])
 
 
+def test_a_delivery_of_many_files_takes_few_tasks(spark, tmp_path):
+    bodies = [(f"east/{number}.log", b"1\tA\tmon") for number in range(600)]
+    dataset, settings = write_dataset(tmp_path, log_files=bodies), spark.conf.getAll
+    with work_done(spark) as work:
+        assert_rows(streams.stream_daily_report(spark, dataset), [("mon", 600)])
+    assert work["tasks"] < 60
+    assert spark.conf.getAll == settings
+
+
 def test_a_long_stream_keeps_few_parts(spark, tmp_path):
     deliveries = 2 * runner.KEEP_FOR_DELIVERIES + 1
     for number in range(deliveries):
