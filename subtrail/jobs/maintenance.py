@@ -5,6 +5,9 @@ the history as it was. Replaced folders stay on storage for readers that are sti
 ``History.unused_paths`` lists them for the storage's owner to remove.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,14 @@ from subtrail.operators.records import to_records, with_event_time
 from subtrail.operators.versions import (
     MAX_VERSIONS,
     VERSION,
-    cluster_history,
     is_log_record,
     latest_versions,
     merge_loads,
+    spread_history,
 )
+from subtrail.settings import bounded_sorts
 from subtrail.sketches.quantiles import split_keys
+from subtrail.sources import files
 from subtrail.sources.history import (
     ARCHIVE,
     CELLS,
@@ -43,9 +48,9 @@ def compact(spark: SparkSession, table: str) -> None:
 
 def recluster(spark: SparkSession, table: str, ranges: DataFrame) -> None:
     """Rewrite the visible versions into new key ranges, which later loads then follow too."""
-    history = History.open(spark, table)
-    cells = _stage_merged(history, merge_loads(history.cells()), ranges)
-    _commit_merged(history, {CELLS: cells, RANGES: [history.stage(ranges)]})
+    with _rewriting(spark, table) as (history, cells):
+        parts = _stage_merged(history, merge_loads(cells), ranges)
+        _commit_merged(history, {CELLS: parts, RANGES: [history.stage(ranges)]})
 
 
 @scratch_scope()
@@ -54,11 +59,13 @@ def rebalance(spark: SparkSession, table: str, range_count: int) -> None:
 
     A row key is never split, so a very large one leaves fewer ranges.
     """
-    splits = split_keys(History.open(spark, table).cells(), range_count)
+    cells = History.open(spark, table).cells()
     first = spark.range(1, numPartitions=1).select("id", F.lit(""))
-    starts = first.union(splits).toDF("range_id", "start_key")
+    starts = first.union(split_keys(cells, range_count)).toDF("range_id", "start_key")
     ranges = starts.groupBy("start_key").agg(F.min("range_id").alias("range_id"))
-    recluster(spark, table, materialize(ranges, "key-ranges"))
+    with bounded_sorts(spark, files.scanned_bytes(cells)):
+        stored = materialize(ranges, "key-ranges")
+    recluster(spark, table, stored)
 
 
 def refile(spark: SparkSession, table: str, tz: str) -> None:
@@ -116,10 +123,19 @@ def roll_back(spark: SparkSession, table: str, load_id: int) -> None:
     history.commit(replace=others, notes={LOAD_OF_BATCH: batches})
 
 
+@contextmanager
+def _rewriting(spark: SparkSession, table: str) -> Iterator[tuple[History, DataFrame]]:
+    """A history and all its cells, with the block's tasks sized for sorting them."""
+    history = History.open(spark, table)
+    cells = history.cells()
+    with bounded_sorts(spark, files.scanned_bytes(cells)):
+        yield history, cells
+
+
 def _stage_merged(
     history: History, versions: DataFrame, ranges: DataFrame | None = None
 ) -> list[str]:
-    merged = cluster_history(versions).withColumn("load", F.lit(history.last_load_id))
+    merged = spread_history(versions).withColumn("load", F.lit(history.last_load_id))
     return list(history.stage_cells(merged, ranges).values())
 
 

@@ -108,6 +108,11 @@ def cluster_history(
     return range_sort(cells, [*within, *history_order()], num_files)
 
 
+def spread_history(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The partitions of ``cluster_history``, left unsorted for a writer that sorts them itself."""
+    return cells.repartitionByRange(*within, *history_order())
+
+
 def cluster_copies(cells: DataFrame, load: str) -> DataFrame:
     """Like ``cluster_history`` within the column ``load``, for cells that may repeat a version."""
     return range_sort(cells, [load, *history_order()], split_ties=True)

@@ -1,5 +1,6 @@
 """The session settings that the library sizes its work by."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -13,9 +14,15 @@ _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _SMALL_FILES_PER_TASK = 512
 
+# In a sort, cells take about ten times their size in Parquet and five times that in a shuffle.
+_SORTED_FILE_BYTES = 16 << 20
+_SORTED_SHUFFLE_BYTES = 32 << 20
+
 
 def rows_per_salt(spark: SparkSession) -> int:
     """How many rows of one key a join leaves in one task."""
@@ -70,3 +77,22 @@ def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
     per_file = size_setting(spark, _SPLIT_BYTES) // _SMALL_FILES_PER_TASK
     cost = min(size_setting(spark, _OPEN_COST), max(per_file, 1))
     return overridden(spark, {_LISTING_TASKS: str(tasks), _OPEN_COST: str(cost)})
+
+
+def bounded_sorts(spark: SparkSession, stored_bytes: int = 0) -> AbstractContextManager[None]:
+    """Settings under which a task sorts a bounded share of a table of ``stored_bytes``.
+
+    A larger table gets more tasks, both to scan it and after each shuffle. A session that already
+    asks for smaller tasks keeps them.
+    """
+    split = min(size_setting(spark, _SPLIT_BYTES), _SORTED_FILE_BYTES)
+    merged = min(size_setting(spark, _MERGED_BYTES), _SORTED_SHUFFLE_BYTES)
+    own = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+    partitions = max(own, math.ceil(stored_bytes / _SORTED_FILE_BYTES))
+    sizes = {
+        _SPLIT_BYTES: split,
+        _MERGED_BYTES: merged,
+        _INITIAL_PARTITIONS: partitions,
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    return overridden(spark, {key: str(size) for key, size in sizes.items()})

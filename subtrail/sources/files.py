@@ -82,6 +82,11 @@ def scanned_uris(scan: DataFrame) -> DataFrame:
     return _as_paths(scan.sparkSession, scan._jdf.inputFiles())
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files that a plain scan reads, from the listing that Spark already has."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def unlisted_files(scan: DataFrame, inputs: Sequence[str], recursive: bool) -> DataFrame:
     """The ``path`` of each file of the inputs that Spark's listing omits as a copy in progress.
 

@@ -19,6 +19,7 @@ from subtrail.operators.versions import (
     dedupe_versions,
     history_order,
 )
+from subtrail.settings import bounded_sorts
 from subtrail.sources import files
 from subtrail.sources.parquet import read_checked
 from subtrail.sources.store import Store, scanned_folder
@@ -67,7 +68,8 @@ class History(Store):
             raise FileExistsError(f"there already is a history at {root}")
         if cells is not None and ranges is not None:
             cells = cluster_copies(cells, "load_id")
-        loads = {} if cells is None else history.stage_cells(cells, ranges)
+        with bounded_sorts(spark):
+            loads = {} if cells is None else history.stage_cells(cells, ranges)
         history.commit(
             replace={
                 CELLS: list(loads.values()),

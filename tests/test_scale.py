@@ -7,7 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from subtrail import settings
 from subtrail.analytics.lookups import as_of_lookup, covered_times, range_lookup
+from subtrail.jobs import maintenance
 from subtrail.jobs.exports import history_report
 from subtrail.operators import joins
 from subtrail.operators.components import connected_components
@@ -19,6 +21,7 @@ from subtrail.operators.versions import cluster_history, latest_versions
 from subtrail.plans.catalog import QUERIES
 from subtrail.settings import overridden
 from subtrail.sources.dataset import read_events, read_table, table_path
+from subtrail.sources.history import History
 from tests.helpers import assert_rows, final_plan, frame, rows_of, work_done
 from tests.plain import HOUR
 
@@ -96,6 +99,30 @@ def test_clustering_spreads_the_hot_key(spark, many_tasks):
     assert largest_task_share(cluster_history(hot_cells(spark))) < 0.15
 
 
+def assert_tasks_do_not_grow(spark, folder, monkeypatch, rewrite):
+    """Each task writes the cells that it sorted, so the largest file shows the largest sort."""
+    monkeypatch.setattr(settings, "_SORTED_FILE_BYTES", 64 << 10)
+    monkeypatch.setattr(settings, "_SORTED_SHUFFLE_BYTES", 64 << 10)
+    largest = []
+    for count in (4000, 24_000):
+        value = F.sha2(F.col("ts_ms").cast("string"), 256)
+        cells = hot_cells(spark, count).withColumns({"value": value, "load_id": F.expr("1L")})
+        table = History.create(spark, f"{folder}/{count}", cells=cells).root
+        with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+            rewrite(table)
+        files = History.open(spark, table).cells().groupBy("_metadata.file_path").count()
+        sizes = [size for _, size in rows_of(files)]
+        assert sum(sizes) == count
+        largest.append(max(sizes))
+    assert largest[1] < 1.5 * largest[0]
+
+
+def test_rebalancing_a_larger_history_takes_no_larger_tasks(spark, tmp_path, monkeypatch):
+    assert_tasks_do_not_grow(
+        spark, tmp_path, monkeypatch, lambda table: maintenance.rebalance(spark, table, 2)
+    )
+
+
 def test_running_totals_are_exact_and_spread(spark, many_tasks):
     rows = spark.range(3000).withColumn("group", F.lit("all"))
     totals = with_running_total(
