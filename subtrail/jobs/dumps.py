@@ -16,9 +16,9 @@ from subtrail.jobs.loads import StagedLoad, publish
 from subtrail.operators.versions import (
     COLUMN,
     by_version,
-    cluster_history,
     history_order,
     merge_loads,
+    spread_history,
 )
 from subtrail.sources import files
 from subtrail.sources.history import CELLS, History, read_history
@@ -66,7 +66,7 @@ def import_dump(spark: SparkSession, inputs: str | Sequence[str], table: str, tz
         F.count("*").alias("printed"),
         F.lit(load_id).cast("long").alias("load_id"),
     )
-    parts = history.stage_cells(cluster_history(cells))
+    parts = history.stage_cells(spread_history(cells))
     publish(history, StagedLoad(load_id, {CELLS: list(parts.values())}))
     return load_id
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from subtrail.functions.times import UTC
 from subtrail.operators.batches import batch_groups
 from subtrail.operators.records import parse_lines, to_cells
-from subtrail.operators.versions import cluster_history, origin_columns
+from subtrail.operators.versions import origin_columns, spread_history
 from subtrail.sources.history import (
     LAST_LOAD_ID,
     LOAD_OF_BATCH,
@@ -105,7 +105,7 @@ def publish(history: History, load: StagedLoad) -> None:
 
 
 def _to_load_rows(lines: DataFrame, tz: str) -> DataFrame:
-    """Sorted cells, each with the number of ``lines`` behind it, and then the rejected lines.
+    """Cells spread by key, each with the number of ``lines`` behind it, and the rejected lines.
 
     Copies of a version, and each task's copies of a rejected line, are combined before the sort,
     so they never pile up in one task.
@@ -124,7 +124,7 @@ def _to_load_rows(lines: DataFrame, tz: str) -> DataFrame:
         F.max("line").alias("line"), F.count("*").alias("lines")
     )
     cells = to_cells(events, keep=["lines", "rejected"])
-    rows = cluster_history(cells, within=["load_id", "rejected"])
+    rows = spread_history(cells, within=["load_id", "rejected"])
     copies = F.when(F.isnull("rejected"), 1).otherwise(F.col("lines").cast("int"))
     expanded = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
     return expanded.select("*", "rejected.*").drop("rejected", "task", "copy")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from subtrail.operators.key_ranges import with_range_id
 from subtrail.operators.versions import (
     cluster_copies,
-    cluster_history,
     dedupe_versions,
     history_order,
+    spread_history,
 )
 from subtrail.settings import bounded_sorts
 from subtrail.sources import files
@@ -177,6 +177,6 @@ def append_history(cells: DataFrame, table: str) -> int:
     history = History(cells.sparkSession, table)
     load_id = history.last_load_id + 1
     load = dedupe_versions(cells.withColumn("load_id", F.lit(load_id).cast("long")))
-    parts = history.stage_cells(cluster_history(load))
+    parts = history.stage_cells(spread_history(load))
     history.commit(append={CELLS: list(parts.values())}, notes={LAST_LOAD_ID: load_id})
     return load_id

@@ -15,10 +15,10 @@ from subtrail.operators.records import to_cells, to_events
 from subtrail.operators.versions import (
     COLUMN,
     MAX_VERSIONS,
-    cluster_history,
     dedupe_versions,
     latest_versions,
     merge_loads,
+    spread_history,
 )
 from subtrail.sources.history import (
     CELLS,
@@ -56,7 +56,7 @@ def start_history_load(
         staged = stage_lines(history, delivery.withColumn("load_id", F.lit(load_id)), tz)
 
         def fold_cells(parts: list[str]) -> list[str]:
-            cells = cluster_history(dedupe_versions(history.cells(parts=parts)))
+            cells = spread_history(dedupe_versions(history.cells(parts=parts)))
             return list(history.stage_cells(cells).values())
 
         def fold_rejected(parts: list[str]) -> list[str]:

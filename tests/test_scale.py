@@ -21,7 +21,8 @@ from subtrail.operators.versions import cluster_history, latest_versions
 from subtrail.plans.catalog import QUERIES
 from subtrail.settings import overridden
 from subtrail.sources.dataset import read_events, read_table, table_path
-from subtrail.sources.history import History
+from subtrail.sources.history import History, append_history
+from subtrail.sources.store import Store
 from tests.helpers import assert_rows, final_plan, frame, rows_of, work_done
 from tests.plain import HOUR
 
@@ -123,6 +124,27 @@ def test_rebalancing_a_larger_history_takes_no_larger_tasks(spark, tmp_path, mon
     )
 
 
+def test_reclustering_a_larger_history_takes_no_larger_tasks(spark, tmp_path, monkeypatch):
+    ranges = frame(spark, [(1, ""), (2, "hot")], "history_ranges")
+    assert_tasks_do_not_grow(
+        spark, tmp_path, monkeypatch, lambda table: maintenance.recluster(spark, table, ranges)
+    )
+
+
+def test_the_tasks_that_write_a_history_sort_once(spark, tmp_path, monkeypatch):
+    sorts, stage = [], Store.stage
+
+    def counting(store, rows, partition_by=()):
+        if partition_by:
+            sorts.append(final_plan(rows).partition("Exchange")[0].count("Sort ["))
+        return stage(store, rows, partition_by)
+
+    monkeypatch.setattr(Store, "stage", counting)
+    append_history(hot_cells(spark, 60).withColumn("value", F.lit("a")), str(tmp_path))
+    maintenance.recluster(spark, str(tmp_path), frame(spark, [(1, "")], "history_ranges"))
+    assert sorts == [1, 1]
+
+
 def test_running_totals_are_exact_and_spread(spark, many_tasks):
     rows = spark.range(3000).withColumn("group", F.lit("all"))
     totals = with_running_total(
