@@ -41,9 +41,9 @@ def compact(spark: SparkSession, table: str) -> None:
 
     Each cell keeps its load id and records in ``dropped`` how many others of its version went.
     """
-    history = History.open(spark, table)
-    visible = merge_loads(history.cells(), dropped=F.count("*") - 1)
-    _commit_merged(history, {CELLS: _stage_merged(history, visible)})
+    with _rewriting(spark, table) as (history, cells):
+        visible = merge_loads(cells, dropped=F.count("*") - 1)
+        _commit_merged(history, {CELLS: _stage_merged(history, visible)})
 
 
 def recluster(spark: SparkSession, table: str, ranges: DataFrame) -> None:
@@ -76,15 +76,12 @@ def refile(spark: SparkSession, table: str, tz: str) -> None:
 
     ``tz`` has no default, because any zone but the log's own would move every record.
     """
-    history = History.open(spark, table)
-    visible = merge_loads(history.cells())
-    lines = visible.withColumnRenamed("ts_ms", "stored_ms").withColumn(
-        "line", F.when(is_log_record(), F.col("value"))
-    )
-    refiled = with_event_time(to_records(lines), tz).withColumns(
-        {"row_key": F.nvl2("ts_ms", "tel", "row_key"), "ts_ms": F.coalesce("ts_ms", "stored_ms")}
-    )
-    _commit_merged(history, {CELLS: _stage_merged(history, merge_loads(refiled))})
+    line = F.when(is_log_record(), F.col("value"))
+    own = {"row_key": F.nvl2("ts_ms", "tel", "row_key"), "ts_ms": F.coalesce("ts_ms", "stored_ms")}
+    with _rewriting(spark, table) as (history, cells):
+        lines = merge_loads(cells).withColumnRenamed("ts_ms", "stored_ms").withColumn("line", line)
+        refiled = with_event_time(to_records(lines), tz).withColumns(own)
+        _commit_merged(history, {CELLS: _stage_merged(history, merge_loads(refiled))})
 
 
 @scratch_scope()
@@ -95,13 +92,13 @@ def apply_retention(
 
     History and archive change in the same commit, so no version is ever lost or in both.
     """
-    history = History.open(spark, table)
-    visible = materialize(merge_loads(history.cells()), "visible-versions")
-    recent = visible.where(F.col("ts_ms") >= keep_from_ms)
-    kept = _stage_merged(history, latest_versions(recent, n).drop("version_no"))
-    expired = visible.join(history.cells(parts=kept), list(VERSION), "left_anti")
-    archive = history.parts(ARCHIVE) + _stage_merged(history, expired)
-    _commit_merged(history, {CELLS: kept, ARCHIVE: archive})
+    with _rewriting(spark, table) as (history, cells):
+        visible = materialize(merge_loads(cells), "visible-versions")
+        recent = visible.where(F.col("ts_ms") >= keep_from_ms)
+        kept = _stage_merged(history, latest_versions(recent, n).drop("version_no"))
+        expired = visible.join(history.cells(parts=kept), list(VERSION), "left_anti")
+        archive = history.parts(ARCHIVE) + _stage_merged(history, expired)
+        _commit_merged(history, {CELLS: kept, ARCHIVE: archive})
 
 
 def roll_back(spark: SparkSession, table: str, load_id: int) -> None:

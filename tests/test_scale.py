@@ -131,6 +131,12 @@ def test_reclustering_a_larger_history_takes_no_larger_tasks(spark, tmp_path, mo
     )
 
 
+def test_compacting_a_larger_history_takes_no_larger_tasks(spark, tmp_path, monkeypatch):
+    assert_tasks_do_not_grow(
+        spark, tmp_path, monkeypatch, lambda table: maintenance.compact(spark, table)
+    )
+
+
 def test_the_tasks_that_write_a_history_sort_once(spark, tmp_path, monkeypatch):
     sorts, stage = [], Store.stage
 
