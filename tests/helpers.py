@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from subtrail.sources.dataset import SCHEMAS
 
@@ -122,7 +123,14 @@ def work_done(spark):
     first, totals = next_stage(), Counter()
     yield totals
     for number in range(first, next_stage() - 1):
-        stage = context.statusStore().lastStageAttempt(number)
+        try:
+            stage = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # Spark remembers a thousand stages. It forgets the skipped ones first, which did no
+            # work, and then the oldest: none that ran is lost while the one before them is known.
+            assert "No stage with id" in str(error)
+            context.statusStore().lastStageAttempt(first - 1)
+            continue
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         totals.update(tasks=stage.numCompleteTasks(), shuffled_bytes=stage.shuffleWriteBytes())
 
